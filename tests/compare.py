@@ -23,7 +23,10 @@ def run_duckdb(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
         for table in TABLES:
-            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+            path = Path(folder, f"{table}.parquet")
+            if path.exists():
+                pattern = path / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(pattern)).create_view(table)
         return connection.sql(statement).to_arrow_table()
 
 

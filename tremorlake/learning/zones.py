@@ -29,12 +29,13 @@ def learn_zones(events: DataFrame, path: str, zones: int = 32, seed: int = 42) -
         .groupBy(*grid_cell(CELLS_PER_DEGREE))
         .agg(F.array(*map(F.avg, AXES)).alias("centroid"), F.count("*").alias("events"))
     )
-    centers = []
-    if cells.rows:
+    if cells.rows <= zones:
+        centers = [cell["centroid"] for cell in cells.frame.collect()]
+    else:
         means = KMeans(k=zones, weightCol="events", seed=seed, tol=1e-3)
         vectors = cells.frame.withColumn("features", array_to_vector(F.col("centroid")))
-        centers = means.fit(vectors).clusterCenters()
-    rows = [(zone, *center.tolist()) for zone, center in enumerate(centers)]
+        centers = [center.tolist() for center in means.fit(vectors).clusterCenters()]
+    rows = [(zone, *center) for zone, center in enumerate(centers)]
     small_frame(events.sparkSession, rows, _CENTER_COLUMNS).coalesce(1).write.parquet(path)
 
 

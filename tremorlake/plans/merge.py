@@ -27,6 +27,7 @@ from tremorlake.operators.upsert import (
 )
 from tremorlake.scratch import Saved, save, short_lived
 from tremorlake.tables.dated import DATE
+from tremorlake.tables.evolution import conform
 from tremorlake.tables.warehouse import Warehouse, refuse_nulls, required_null_counts
 
 log = logging.getLogger(__name__)
@@ -55,8 +56,8 @@ def merge_batch(warehouse: Warehouse, batch: DataFrame, arrival: Sequence[str] =
     With ``arrival``, the integer columns of that name divide the rows into many batches, which
     take effect in that order.
     """
-    staged = warehouse.stage(batch, keep=arrival)
     warehouse.prepare()
+    staged = warehouse.stage(batch, keep=arrival)
     with short_lived():
         plan = _plan(warehouse, staged, arrival)
         touched = frozenset(plan.metrics["old_dates"]) | frozenset(plan.metrics["new_dates"])
@@ -105,6 +106,7 @@ def _new_content(warehouse: Warehouse, plan: Saved, touched: frozenset[date]) ->
 
 def reset_to_batch(warehouse: Warehouse, batch: DataFrame) -> MergeReport:
     """Discard raw and the model, then load a batch. It is staged and checked before that."""
+    warehouse.prepare()
     staged = warehouse.stage(batch)
     with short_lived():
         winners = save(
@@ -130,7 +132,7 @@ def bulk_load(warehouse: Warehouse, catalog: DataFrame) -> None:
         merge_batch(warehouse, catalog)
         return
     schema = warehouse.raw.schema
-    rows = catalog.withColumn(DATE, utc_date("event_time")).to(schema.toNullable())
+    rows = conform(catalog.withColumn(DATE, utc_date("event_time")), schema)
     checks = [count.alias(name) for name, count in required_null_counts(schema).items()]
     figures = rows.agg(F.count("*").alias("rows"), F.collect_set(DATE).alias("dates"), *checks)
     found = figures.first().asDict()

@@ -24,6 +24,7 @@ from tremorlake.functions.geojson import (
 from tremorlake.operators.skew import broadcast_if_small, join_skewed
 from tremorlake.schema import EVENT, feature_schema
 from tremorlake.scratch import save
+from tremorlake.session import small_frame
 
 log = logging.getLogger(__name__)
 
@@ -38,18 +39,19 @@ _BYTES_PER_KEY = 32
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Pages saved as one file each, at any depth. The files of one directory make up one fetch."""
-    return page_file_columns(spark.read.text(folder, wholetext=True, recursiveFileLookup=True))
-
-
-def page_file_columns(texts: DataFrame) -> DataFrame:
-    """Give whole text files, read as a batch or as a stream, the columns of saved pages."""
-    path = F.col("_metadata.file_path")
-    return texts.select(
-        F.xxhash64(path).alias("page_id"),
-        F.xxhash64(F.regexp_replace(path, "/[^/]*$", "")).alias("fetch_id"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        path.alias("source_file"),
-        F.col("value").alias("body"),
+    found = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    path = F.regexp_replace("uri", ":///", ":/").alias("source_file")
+    texts = found.withColumn("uri", F.col("_metadata.file_path")).select(
+        path, F.col("content").cast("string").alias("body")
+    )
+    # A scan passes over empty files, but an empty response is a broken page and must be seen.
+    listed = small_frame(spark, [[uri] for uri in found.inputFiles()], "uri string").select(path)
+    empty = listed.subtract(texts.select("source_file"))
+    return texts.unionByName(empty, allowMissingColumns=True).select(
+        F.xxhash64("source_file").alias("page_id"),
+        F.xxhash64(F.regexp_replace("source_file", "/[^/]*$", "")).alias("fetch_id"),
+        "source_file",
+        "body",
     )
 
 

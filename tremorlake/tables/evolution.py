@@ -6,6 +6,7 @@ requiring, dropping and renaming need a migration planned by a person, and are r
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -15,6 +16,19 @@ from tremorlake.tables.dated import DatedTable
 WIDENINGS = {("int", "bigint"), ("int", "double"), ("bigint", "double"), ("float", "double")}
 
 
+def _check_type(name: str, source: DataType, target: DataType) -> None:
+    step = (source.simpleString(), target.simpleString())
+    if source != target and step not in WIDENINGS:
+        raise UnsafeSchemaChange(f"cannot change {name} from {' to '.join(step)} without loss")
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, taken from ``rows`` by name. Types may widen but never narrow."""
+    for field in schema:
+        _check_type(field.name, rows.schema[field.name].dataType, field.dataType)
+    return rows.to(schema.toNullable())
+
+
 def check_change(current: StructType, wanted: StructType) -> list[str]:
     """Raise ``UnsafeSchemaChange`` unless the change is safe; return the columns that it widens."""
     lost = [name for name in current.names if name not in wanted.names]
@@ -32,10 +46,8 @@ def check_change(current: StructType, wanted: StructType) -> list[str]:
     for old, new in zip(current, wanted):
         if old.nullable and not new.nullable:
             raise UnsafeSchemaChange(f"cannot make {old.name} required")
+        _check_type(old.name, old.dataType, new.dataType)
         if old.dataType != new.dataType:
-            step = (old.dataType.simpleString(), new.dataType.simpleString())
-            if step not in WIDENINGS:
-                raise UnsafeSchemaChange(f"cannot change {old.name} from {' to '.join(step)}")
             widened.append(old.name)
     return widened
 
@@ -58,7 +70,7 @@ def evolve(table: DatedTable, wanted: StructType) -> None:
         restored = F.col(name).cast(wanted[name].dataType).try_cast(current[name].dataType)
         if not rows.where(~restored.eqNullSafe(F.col(name))).isEmpty():
             raise UnsafeSchemaChange(f"some values of {name} have no exact form in the wider type")
-    table.rewrite_dates(table.dates(), rows.to(wanted.toNullable()), wanted)
+    table.rewrite_dates(table.dates(), conform(rows, wanted), wanted)
 
 
 def add_columns(table: DatedTable, *fields: StructField) -> None:

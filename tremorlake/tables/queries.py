@@ -107,11 +107,12 @@ def schema_widen_type(spark: SparkSession, folder: str) -> DataFrame:
     entries = page_entries(dataset.feed_pages(spark, folder).select("body"), as_sent)
     usable = entries.where(F.isnull("reason")).select(*event_columns(F.col("feature"), as_sent))
     events = save(usable).frame
-    fits_integer = F.col("gap").eqNullSafe(F.col("gap").try_cast("long"))
+    as_integer = F.col("gap").try_cast("long")
+    fits_integer = F.col("gap").eqNullSafe(as_integer)
 
     warehouse = empty_warehouse(spark)
     add_columns(warehouse.raw, described("gap", LongType(), comment))
-    merge_batch(warehouse, events.where(fits_integer))
+    merge_batch(warehouse, events.where(fits_integer).withColumn("gap", as_integer))
     widen_column(warehouse.raw, "gap", DoubleType())
     merge_batch(warehouse, events.where(~fits_integer))
     return warehouse.raw.read().drop("event_date")

@@ -24,6 +24,7 @@ from tremorlake.schema import EVENT, MODEL_TABLE, RAW_TABLE
 from tremorlake.scope import Scope
 from tremorlake.scratch import Saved, save_to
 from tremorlake.tables.dated import DATE, DatedTable
+from tremorlake.tables.evolution import conform
 
 
 def required_null_counts(schema: StructType = EVENT) -> dict[str, Column]:
@@ -82,7 +83,7 @@ class Warehouse:
         """
         schema = self.event_schema
         staged = save_to(
-            batch.to(StructType([*schema, *[batch.schema[name] for name in keep]]).toNullable()),
+            conform(batch, StructType([*schema, *[batch.schema[name] for name in keep]])),
             self.stage_path,
             id_bytes=key_bytes("id"),
             **required_null_counts(schema),
