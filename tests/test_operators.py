@@ -121,6 +121,7 @@ def test_components_of_chains_hubs_and_loops(spark, any_size):
     result = connected_components(frame(spark, [{"a": a, "b": b} for a, b in links], "a string, b string"))
 
     expected = [(node, min(group), len(group)) for node, group in naive.components(links).items()]
+    expected = [row for row in expected if row[2] > 1]
     assert sorted(tuples(result)) == sorted(expected)
 
 

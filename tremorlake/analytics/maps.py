@@ -18,7 +18,7 @@ from tremorlake.functions.geo import (
 )
 from tremorlake.functions.measures import seismic_moment
 from tremorlake.functions.times import utc_date
-from tremorlake.operators.proximity import Grid, pair_up
+from tremorlake.operators.proximity import Grid, pair_up, within_km
 from tremorlake.operators.running import sum_after, sum_before, with_running
 from tremorlake.scratch import save
 from tremorlake.session import shuffle_width
@@ -108,7 +108,8 @@ def smoothed_density(
     located = events.where(has_position())
     cell_diagonal_km = math.radians(math.sqrt(2) / cells_per_degree) * EARTH_RADIUS_KM
     cutoff_km = _cutoff_km(located.count(), bandwidth_km, cell_diagonal_km)
-    subdivisions = math.ceil(cell_diagonal_km / _patch_diagonal_km(bandwidth_km, cutoff_km))
+    patch_diagonal_km = _patch_diagonal_km(bandwidth_km, cutoff_km)
+    subdivisions = math.ceil(cell_diagonal_km / patch_diagonal_km)
 
     patch = [F.floor(F.col(c) * (cells_per_degree * subdivisions)) for c in ("latitude", "longitude")]
     patches = save(
@@ -128,10 +129,12 @@ def smoothed_density(
         .withColumns(unit_vector())
     )
 
-    grid = Grid(cell_km=cutoff_km)
+    grid, reach_km = Grid(cell_km=cutoff_km / 2), cutoff_km + patch_diagonal_km
     # Few bytes make many pairs here, so the width of the join is not left to the size of its input.
-    sources = grid.home(patches).repartition(shuffle_width(events.sparkSession), *grid.keys)
-    pairs = pair_up(grid.reached(centres, cutoff_km + cell_diagonal_km), sources, grid.keys)
+    width = shuffle_width(events.sparkSession)
+    reached = grid.reached(centres, reach_km).repartition(width, *grid.keys)
+    sources = grid.home(patches).repartition(width, *grid.keys).hint("shuffle_hash")
+    pairs = pair_up(reached, sources, grid.keys).where(within_km(reach_km))
     exponent = squared_chord("origin", "other") * (-((EARTH_RADIUS_KM / bandwidth_km) ** 2) / 2)
     return pairs.groupBy("origin.cell_lat", "origin.cell_lon", "origin.events").agg(
         F.sum(F.col("other.events") * F.exp(exponent)).alias("density")

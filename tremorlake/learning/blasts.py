@@ -40,7 +40,7 @@ def train_blast_model(events: DataFrame, path: str, seed: int = 42) -> None:
     examples = events.select(_features(), blast_label().cast("double").alias("label"))
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     forest = RandomForestClassifier(
-        numTrees=20, maxDepth=8, maxBins=64, minInstancesPerNode=5, seed=seed
+        numTrees=12, maxDepth=7, maxBins=64, minInstancesPerNode=5, seed=seed
     )
     forest.fit(examples.where(F.isnotnull("label")).withMetadata("label", two_classes)).save(path)
 

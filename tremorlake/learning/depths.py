@@ -14,35 +14,39 @@ from pyspark.sql import functions as F
 
 from tremorlake.operators.skew import broadcast_if_small
 
-# Cell sizes in degrees, finest first. Size 0 marks the row for the whole world.
+# Cell sizes in degrees, finest first.
 CELL_DEGREES = (0.25, 1.0, 4.0, 16.0)
 MIN_EXAMPLES = 10
 
-_CELL = ["cell_degrees", "cell_lat", "cell_lon", "is_blast"]
-_MEDIAN_ACCURACY = 200
-_BYTES_PER_CELL = 96
+# Depths are counted in steps of this size, which bounds the values that a cell's median sees.
+DEPTH_STEP_KM = 0.25
 
+_WHOLE_WORLD = -1
+_BYTES_PER_CELL = 48
 
-def _cell(degrees: float) -> Column:
-    if degrees:
-        indices = [F.floor(F.col(name) / degrees) for name in ("latitude", "longitude")]
-        values = [degrees, *indices, F.col("type").eqNullSafe("quarry blast")]
-    else:
-        values = [0.0, 0, 0, False]
-    return F.struct(*[F.lit(value).alias(name) for name, value in zip(_CELL, values)])
+
+def _cell(level: int) -> Column:
+    """One number for the row's cell on a grid and for its kind, blast or not."""
+    row = F.floor((F.col("latitude") + 90) / CELL_DEGREES[level])
+    column = F.floor((F.col("longitude") + 180) / CELL_DEGREES[level])
+    is_blast = F.col("type").eqNullSafe("quarry blast")
+    return F.shiftleft(row, 32) + F.shiftleft(column, 8) + 2 * level + is_blast.cast("int")
 
 
 def train_depth_model(events: DataFrame, path: str) -> None:
     """Learn from events that have a position and a depth, and save the model in a new folder."""
-    cells = F.inline(F.array(*map(_cell, (*CELL_DEGREES, 0.0))))
+    cells = F.array(*map(_cell, range(len(CELL_DEGREES))), F.lit(_WHOLE_WORLD))
+    depth_km = F.rint(F.col("depth_km") / DEPTH_STEP_KM) * DEPTH_STEP_KM
     (
-        events.select("depth_km", cells)
-        .groupBy(*_CELL)
+        events.select(F.explode(cells).alias("cell"), depth_km.alias("depth_km"))
+        .groupBy("cell", "depth_km")
+        .count()
+        .groupBy("cell")
         .agg(
-            F.count("*").alias("examples"),
-            F.percentile_approx("depth_km", 0.5, _MEDIAN_ACCURACY).alias("median_km"),
+            F.sum("count").alias("examples"),
+            F.percentile("depth_km", 0.5, F.col("count")).alias("median_km"),
         )
-        .where((F.col("examples") >= MIN_EXAMPLES) | (F.col("cell_degrees") == 0))
+        .where((F.col("examples") >= MIN_EXAMPLES) | (F.col("cell") == _WHOLE_WORLD))
         .write.parquet(path)
     )
 
@@ -58,20 +62,20 @@ class DepthModel:
     def load(cls, spark: SparkSession, path: str) -> DepthModel:
         """Open the folder that ``train_depth_model`` wrote."""
         table = spark.read.parquet(path)
-        world = F.max(F.when(F.col("cell_degrees") == 0, F.col("median_km")))
+        world = F.max(F.when(F.col("cell") == _WHOLE_WORLD, F.col("median_km")))
         cells, overall_median = table.agg(F.count("*"), world).first()
         if overall_median is None:
             raise ValueError(f"the depth model at {path} was trained on no events")
-        medians = table.select(F.struct(*_CELL), "median_km")
+        medians = table.select("cell", "median_km")
         return cls(broadcast_if_small(medians, cells * _BYTES_PER_CELL), overall_median)
 
     def predict(self, events: DataFrame) -> DataFrame:
         """Add ``predicted_depth_km`` to events that have a position."""
         looked_up, estimates = events, []
-        for level, degrees in enumerate(CELL_DEGREES):
+        for level in range(len(CELL_DEGREES)):
             cell, median = f"_cell_{level}", f"_median_{level}"
             medians = self.medians.toDF(cell, median)
-            looked_up = looked_up.join(medians, _cell(degrees) == F.col(cell), "left")
+            looked_up = looked_up.join(medians, _cell(level) == F.col(cell), "left")
             estimates.append(median)
         predicted = F.coalesce(*estimates, F.lit(self.overall_median))
         return looked_up.select(*events.columns, predicted.alias("predicted_depth_km"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import GRID_CELL, grid_cell, has_position
-from tremorlake.functions.measures import MIDDLE_BUCKET_FROM, TOP_BUCKET_FROM
+from tremorlake.functions.measures import MIDDLE_BUCKET_FROM, PLAUSIBLE_MAGNITUDES, TOP_BUCKET_FROM
 from tremorlake.functions.times import DAY_MS, MINUTE_MS
 from tremorlake.operators.skew import broadcast_if_small, join_skewed
 from tremorlake.scratch import Saved, save
@@ -33,8 +33,12 @@ DELAY_EDGES_MINUTES = (1, 15, 150, MINUTES_PER_DAY, 10 * MINUTES_PER_DAY)
 CELLS_PER_RING = (1, 8)
 MAGNITUDE_CLASSES = 3
 
+# Smaller events are recorded only in some regions. They can be triggered, but do not trigger.
+MIN_TRIGGER_MAGNITUDE = 3.0
+
 _SHAPE = (MAGNITUDE_CLASSES, len(DELAY_EDGES_MINUTES) - 1, len(CELLS_PER_RING))
 _TERMS = {step: "past_{}_{}_{}".format(*step) for step in product(*map(range, _SHAPE))}
+_POTENCIES = [f"potency_{mag_class}" for mag_class in range(MAGNITUDE_CLASSES)]
 _BLOCK_MINUTES = 90 * MINUTES_PER_DAY
 _BYTES_PER_CELL = 48
 
@@ -154,14 +158,15 @@ def _binned(events: DataFrame) -> DataFrame:
     Potency grows by a factor of 10^0.8 per magnitude, and the classes' fitted productivities
     correct that slope. It is an integer, so that differences of long running sums stay exact.
     """
-    mag = F.least(F.greatest("mag", F.lit(0.0)), F.lit(10.0))
+    mag = F.col("mag")
+    potency = F.ceil(F.pow(10.0, 0.8 * F.least(mag, F.lit(PLAUSIBLE_MAGNITUDES[1]))))
     mag_class = F.when(mag >= TOP_BUCKET_FROM, 2).when(mag >= MIDDLE_BUCKET_FROM, 1).otherwise(0)
     binned = events.where(has_position()).select(
         "id",
         *grid_cell(CELLS_PER_DEGREE),
         F.floor(F.unix_millis("event_time") / MINUTE_MS).alias("minute"),
         mag_class.alias("mag_class"),
-        F.ceil(F.pow(10.0, 0.8 * mag)).alias("potency"),
+        F.when(mag >= MIN_TRIGGER_MAGNITUDE, potency).otherwise(0).alias("potency"),
     )
     return binned.withColumn("cell_lon", _wrapped(F.col("cell_lon")))
 
@@ -172,8 +177,8 @@ def _wrapped(cell_lon: Column) -> Column:
 
 def _per_minute(binned: DataFrame) -> DataFrame:
     potencies = [
-        F.expr(f"sum(if(mag_class = {m}, potency, 0)) AS potency_{m}")
-        for m in range(MAGNITUDE_CLASSES)
+        F.sum(F.when(F.col("mag_class") == mag_class, F.col("potency")).otherwise(0)).alias(name)
+        for mag_class, name in enumerate(_POTENCIES)
     ]
     return binned.groupBy(*GRID_CELL, "minute").agg(F.count("*").alias("events"), *potencies)
 
@@ -191,13 +196,15 @@ def _with_past(minutes: DataFrame) -> DataFrame:
         .withColumn("east", F.explode(F.lit([-1, 0, 1])))
         .withColumn("block", F.explode(F.sequence(*blocks)))
         .withColumn("ring", F.greatest(F.abs("north"), F.abs("east")))
+        .withColumn("is_original", (F.col("ring") == 0) & (F.col("block") == blocks[0]))
+        .where(F.col("is_original") | (F.greatest(*_POTENCIES) > 0))
         .withColumn("cell_lat", F.col("cell_lat") + F.col("north"))
         .withColumn("cell_lon", _wrapped(F.col("cell_lon") + F.col("east")))
     )
 
     def older_than(mag_class: int, edge: int, ring: int) -> str:
         return (
-            f"coalesce(sum(if(ring = {ring}, potency_{mag_class}, 0)) OVER ("
+            f"coalesce(sum(if(ring = {ring}, {_POTENCIES[mag_class]}, 0)) OVER ("
             "PARTITION BY cell_lat, cell_lon, block ORDER BY minute "
             f"RANGE BETWEEN UNBOUNDED PRECEDING AND {DELAY_EDGES_MINUTES[edge]} PRECEDING), 0)"
         )
@@ -206,8 +213,7 @@ def _with_past(minutes: DataFrame) -> DataFrame:
         F.expr(f"{older_than(m, d, r)} - {older_than(m, d + 1, r)}").alias(term)
         for (m, d, r), term in _TERMS.items()
     ]
-    is_original = (F.col("ring") == 0) & (F.col("block") == blocks[0])
-    windowed = spread.select(*GRID_CELL, "minute", "events", is_original.alias("is_original"), *steps)
+    windowed = spread.select(*GRID_CELL, "minute", "events", "is_original", *steps)
     return windowed.where("is_original").drop("is_original")
 
 
@@ -218,7 +224,7 @@ def _exposure(minutes: DataFrame) -> tuple[int, np.ndarray]:
     the catalog or past its end. Only one row per date is collected.
     """
     daily = minutes.groupBy(F.floor(F.col("minute") / MINUTES_PER_DAY))
-    rows = sorted(daily.sum(*[f"potency_{m}" for m in range(MAGNITUDE_CLASSES)]).collect())
+    rows = sorted(daily.sum(*_POTENCIES).collect())
     if not rows:
         return 1, np.zeros(_SHAPE[:2])
     table = np.array(rows, dtype=float)

@@ -54,9 +54,11 @@ def assign_zones(events: DataFrame, path: str) -> DataFrame:
         name: F.lit([center[name] for center in sorted(centers)]).cast("array<double>")
         for name in CENTER
     }
+    # Without null checks, the generated code is small enough for the JVM to compile it.
+    point = {axis: F.coalesce(value, F.lit(0.0)) for axis, value in unit_vector().items()}
     return (
         events.where(has_position())
-        .withColumns(unit_vector())
+        .withColumns(point)
         .select("id", closeness.alias("closeness"))
         .select("id", zone.cast("int").alias("zone"))
         .withColumns({name: F.get(values, "zone") for name, values in lookups.items()})

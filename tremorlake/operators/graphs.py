@@ -22,16 +22,15 @@ FINAL_EDGES = 100_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` of the two text columns of ``links``, with its ``component`` and its ``size``.
+    """Each ``node`` that is linked to another, with its ``component`` and that component's ``size``.
 
-    A component is named after its smallest node. Links hold in both directions, and a link from a
-    node to itself merely declares the node.
+    ``links`` has two text columns and holds in both directions. A component is named after its
+    smallest node.
 
     The method is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into
     its neighbour of lowest hash, which removes a constant share of the nodes in each pass.
     """
-    links = links.toDF("a", "b")
-    edges = save(_simple_edges(links))
+    edges = save(_simple_edges(links.toDF("a", "b")))
     merges: list[Saved] = []
     while edges.rows > FINAL_EDGES:
         merges.append(save(_choose_representatives(edges.frame, seed=len(merges))))
@@ -45,13 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     components = labels.frame.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    linked = join_skewed(labels.frame, components, ["label"], rows=labels.rows)
-    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    return nodes.join(linked, "node", "left").select(
-        "node",
-        F.coalesce("component", "node").alias("component"),
-        F.coalesce("size", F.lit(1)).alias("size"),
-    )
+    return join_skewed(labels.frame, components, ["label"], rows=labels.rows).drop("label")
 
 
 def _simple_edges(links: DataFrame) -> DataFrame:

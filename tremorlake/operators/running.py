@@ -74,7 +74,7 @@ def with_running(
     """
     keys = list(keys)
     share = fair_share(frame.sparkSession, rows)
-    cuts = _cut_points(frame, keys, order, share) if rows > share else None
+    cuts = _cut_points(frame, keys, order, share) if share else None
     if cuts is None or not cuts.rows:
         return frame.withColumns(
             {

@@ -14,14 +14,18 @@ from tremorlake.session import shuffle_width
 BROADCAST_BYTES = 64 * 2**20
 
 # A group below this size is never worth splitting.
-MIN_TASK_ROWS = 100_000
+MIN_TASK_ROWS = 50_000
 
 # Hot groups are cut into about this many pieces at most, all groups together. That bounds every
 # table that describes the pieces, so those tables may be broadcast.
 MAX_PIECES = 2**16
 
+_PIECES_PER_TASK = 4
 _SAMPLES_PER_PIECE = 32
 
+# How many characters are dropped from the end of an id to give its stem, finest first.
+_STEM_CUTS = (0, 3, 6)
+
 # What a hash table spends on a key besides its text.
 _BYTES_PER_KEY = 64
 
@@ -36,9 +40,33 @@ def broadcast_if_small(frame: DataFrame, size_bytes: int) -> DataFrame:
     return F.broadcast(frame) if size_bytes <= BROADCAST_BYTES else frame.hint("merge")
 
 
-def fair_share(spark: SparkSession, rows: int, pieces_per_task: int = 4) -> int:
-    """How many of ``rows`` one key may send to one task before that task lags behind the rest."""
-    pieces = min(pieces_per_task * shuffle_width(spark), MAX_PIECES)
+def prefilter_by_id(table: DataFrame, batch: DataFrame, id_bytes: int) -> DataFrame:
+    """Drop, without shuffling ``table``, rows whose id is surely not in ``batch``.
+
+    ``id_bytes`` is the ``key_bytes`` of the batch's ids. If they are too many to broadcast, their
+    stems stand in for them. Networks number events consecutively, so a batch has few stems, and
+    most of the table has others. Rows that merely share a stem stay, as do all rows if even the
+    stems are too many; the caller's exact join sorts them out.
+    """
+    stems, size_bytes = batch.select(F.col("id").alias("_stem")), id_bytes
+    for dropped in _STEM_CUTS:
+        stem = F.left("id", F.length("id") - dropped) if dropped else F.col("id")
+        if dropped:
+            saved = save(batch.select(stem.alias("_stem")).distinct(), size=key_bytes("_stem"))
+            stems, size_bytes = saved.frame, saved.metrics["size"]
+        if size_bytes <= BROADCAST_BYTES:
+            return table.join(F.broadcast(stems), stem == F.col("_stem"), "left_semi")
+    return table
+
+
+def fair_share(spark: SparkSession, rows: int) -> int | None:
+    """How many of ``rows`` one key may send to one task before that task lags behind the rest.
+
+    None if there are so few rows that looking for hot keys would take longer than they can cost.
+    """
+    if rows <= _PIECES_PER_TASK * MIN_TASK_ROWS:
+        return None
+    pieces = min(_PIECES_PER_TASK * shuffle_width(spark), MAX_PIECES)
     return max(MIN_TASK_ROWS, math.ceil(rows / pieces))
 
 
@@ -84,6 +112,6 @@ def join_skewed(
 ) -> DataFrame:
     """An inner, left, semi or anti join whose left side, of about ``rows`` rows, has hot keys."""
     share = fair_share(skewed.sparkSession, rows)
-    if rows > share:
+    if share:
         skewed, other, keys = salt_hot_keys(skewed, other, keys, share)
     return skewed.join(other, list(keys), how).drop("_salt")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.times import utc_date
-from tremorlake.operators import skew
+from tremorlake.operators.skew import broadcast_if_small, key_bytes, prefilter_by_id
 from tremorlake.operators.upsert import (
     INSERT,
     UPDATE,
@@ -77,10 +77,7 @@ def merge_batch(warehouse: Warehouse, batch: DataFrame, arrival: Sequence[str] =
 
 def _plan(warehouse: Warehouse, staged: Saved, arrival: Sequence[str]) -> Saved:
     """Decide the action for each staged id, and gather the counts and dates of the changes."""
-    target = warehouse.raw.read()
-    if staged.metrics["id_bytes"] <= skew.BROADCAST_BYTES:
-        # The usual daily case: raw is filtered where it is read, and never shuffled.
-        target = target.join(F.broadcast(staged.frame.select("id")), "id", "left_semi")
+    target = prefilter_by_id(warehouse.raw.read(), staged.frame, staged.metrics["id_bytes"])
     if arrival:
         plan = plan_upsert_sequence(target, staged.frame, arrival)
     else:
@@ -90,7 +87,7 @@ def _plan(warehouse: Warehouse, staged: Saved, arrival: Sequence[str]) -> Saved:
         plan.withColumn(DATE, utc_date("event_time")),
         inserted=F.count_if(F.col("action") == INSERT),
         replaced=F.count_if(is_update),
-        replaced_bytes=skew.key_bytes(F.when(is_update, F.col("id"))),
+        replaced_bytes=key_bytes(F.when(is_update, F.col("id"))),
         old_dates=F.collect_set(F.when(is_update, F.col("stored_date"))),
         new_dates=F.collect_set(F.when(is_change(), F.col(DATE))),
     )
@@ -99,7 +96,7 @@ def _plan(warehouse: Warehouse, staged: Saved, arrival: Sequence[str]) -> Saved:
 def _new_content(warehouse: Warehouse, plan: Saved, touched: frozenset[date]) -> DataFrame:
     """What the touched dates hold after the upsert: their other rows, and the changes."""
     updates = plan.frame.where(F.col("action") == UPDATE)
-    replaced_ids = skew.broadcast_if_small(updates.select("id"), plan.metrics["replaced_bytes"])
+    replaced_ids = broadcast_if_small(updates.select("id"), plan.metrics["replaced_bytes"])
     kept = warehouse.raw.read_dates(touched).join(replaced_ids, "id", "left_anti")
     return kept.unionByName(plan.frame.where(is_change()).select(*kept.columns))
 

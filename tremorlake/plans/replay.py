@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.operators.filters import match_scopes
-from tremorlake.operators.skew import broadcast_if_small
+from tremorlake.operators.skew import broadcast_if_small, key_bytes, prefilter_by_id
 from tremorlake.operators.upsert import accepted_versions, stored_keys
 from tremorlake.plans.merge import merge_batch, reset_to_batch
 from tremorlake.scope import resolve_requests
@@ -27,16 +27,12 @@ def replay_batches(warehouse: Warehouse, backlog: DataFrame) -> DataFrame:
     ``raw_total`` after it.
     """
     warehouse.prepare()
-    held = warehouse.raw.read().select("id", "updated")
-    offers = save(
-        backlog.groupBy("id", "batch_id").agg(F.max("updated").alias("updated"))
-    )
-    accepted = accepted_versions(
-        held.join(offers.frame.select("id"), "id", "left_semi"),
-        offers.frame,
-        ["batch_id"],
-        rows=offers.rows,
+    versions = backlog.groupBy("id", "batch_id").agg(F.max("updated").alias("updated"))
+    offers = save(versions, id_bytes=key_bytes("id"))
+    held = prefilter_by_id(
+        warehouse.raw.read().select("id", "updated"), offers.frame, offers.metrics["id_bytes"]
     )
+    accepted = accepted_versions(held, offers.frame, ["batch_id"], rows=offers.rows)
     effects = accepted.groupBy("batch_id").agg(
         F.count_if(F.isnull("previous")).alias("inserted"), F.count("previous").alias("replaced")
     )

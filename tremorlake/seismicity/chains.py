@@ -18,7 +18,7 @@ GROWTH = 8
 
 # The first pass uses slots so short that an event shares its cell with about this many others,
 # and no cell has more than the second number.
-TYPICAL_CROWD, LARGEST_CROWD = 32, 2048
+TYPICAL_CROWD, LARGEST_CROWD = 128, 4096
 
 
 def trace_triggers(
@@ -58,13 +58,14 @@ def _find_parents(points: Saved, reach_km: float, memory_ms: int) -> DataFrame:
     def slot_start(width: int) -> Column:
         return time_ms - F.pmod(time_ms, F.lit(width))
 
-    widths = _slot_widths(points.frame, 2 * reach_km, memory_ms)
+    cell_km = 4 * reach_km
+    widths = _slot_widths(points.frame, cell_km, memory_ms)
     borders = [time_ms, *map(slot_start, widths[1:]), time_ms - memory_ms]
     latest = F.min(F.struct((-F.col("other.time_ms")).alias("age"), "other.id"))
 
     seeking, found = points.frame, []
     for width, until, since in zip(widths, borders, borders[1:]):
-        grid = Grid(2 * reach_km, width)
+        grid = Grid(cell_km, width)
         stretches = seeking.withColumns({"first_ms": since, "last_ms": until - 1})
         reached = grid.reached(stretches, reach_km, F.col("first_ms"), F.col("last_ms"))
         parents = save(

@@ -85,35 +85,40 @@ def find_clusters(events: DataFrame, rule: Neighbourhood = DEFAULT_NEIGHBOURHOOD
         )
     )
     sparse = save(_sparse_neighbours(points, rule)).frame
-    fringe = sparse.where(~F.col("is_core"))
-
-    def neighbours(some: DataFrame) -> DataFrame:
-        return some.select("id", F.explode("nodes").alias("node"))
-
-    fringe_nodes = fringe.select(F.col("id").alias("node"))
-    sparse_links = neighbours(sparse.where("is_core")).join(fringe_nodes, "node", "left_anti")
-    links = save(sparse_links.union(_dense_links(points, rule))).frame
-    clusters = save(connected_components(links).select("node", "component")).frame
+    fringe = sparse.where(~F.col("is_core")).select(F.col("id").alias("node"))
+    to_cores = (
+        sparse.select("id", "is_core", F.explode("nodes").alias("node"))
+        .join(fringe, "node", "left_anti")
+        .select("id", "node", "is_core")
+    )
+    links = to_cores.where("is_core").drop("is_core").union(_dense_links(points, rule))
+    clusters = save(connected_components(links).drop("size")).frame
 
-    cores = join_skewed(points.frame.select("id", "node"), clusters, ["node"], rows=points.rows)
-    nearest = F.min("component")
-    others = (
-        neighbours(fringe)
+    # A core node without links is a cluster of its own.
+    cluster_id = F.coalesce("component", "node")
+    borders = (
+        to_cores.where(~F.col("is_core"))
         .join(clusters, "node", "left")
         .groupBy("id")
-        .agg(F.when(nearest.isNull(), "noise").otherwise("border"), nearest)
+        .agg(F.min(cluster_id))
+        .toDF("node", "cluster_id")
     )
-    return others.union(cores.select("id", F.lit("core"), "component")).toDF(
-        "id", "role", "cluster_id"
+    role = F.when(F.isnull("cluster_id"), "noise").otherwise("border")
+    others = fringe.join(borders, "node", "left").select("node", role, "cluster_id")
+    cores = points.frame.select("id", "node").join(fringe.toDF("id"), "id", "left_anti")
+    return (
+        join_skewed(cores, clusters, ["node"], "left", rows=points.rows)
+        .select("id", F.lit("core").alias("role"), cluster_id.alias("cluster_id"))
+        .union(others)
     )
 
 
 def _sparse_neighbours(points: Saved, rule: Neighbourhood) -> DataFrame:
-    """For each event of a sparse box: whether it is core, and the nodes within reach, its own too.
+    """For each event of a sparse box: whether it is core, and the other nodes within reach.
 
     A box is one node, or a few, and only so many boxes lie within reach. That bounds the set.
     """
-    grid = Grid(2 * rule.reach_km, 2 * rule.reach_ms)
+    grid = Grid(4 * rule.reach_km, 3 * rule.reach_ms)
     time_ms = F.col("time_ms")
     sparse = points.frame.where(~F.col("is_dense"))
     reached = grid.reached(sparse, rule.reach_km, time_ms - rule.reach_ms, time_ms + rule.reach_ms)
@@ -123,7 +128,7 @@ def _sparse_neighbours(points: Saved, rule: Neighbourhood) -> DataFrame:
         .groupBy("origin.id")
         .agg(
             (F.count("*") > rule.min_neighbours).alias("is_core"),
-            F.collect_set("other.node").alias("nodes"),
+            F.array_remove(F.collect_set("other.node"), F.col("origin.id")).alias("nodes"),
         )
     )
 

@@ -29,7 +29,7 @@ TILE_KM = 1500.0
 TILE_MARGIN_KM = 100.0
 
 # A tile takes only so many of its strongest open events into one pass; the others wait.
-EVENTS_PER_TILE = 100_000
+EVENTS_PER_TILE = 80_000
 
 _TILE = [f"tile_{axis}" for axis in AXES]
 _RANK = ["weakness", "time_ms", "id"]
@@ -57,13 +57,12 @@ def decluster(events: DataFrame) -> DataFrame:
             "reach_ms": F.floor(window_days(mag) * DAY_MS),
         }
     )
-    points = still_open = save(located, widest_km=F.max("reach_km"))
+    points = still_open = save(located)
     claims: list[DataFrame] = []
     while still_open.rows or not claims:
         mainshocks = save(_certain_mainshocks(still_open)).frame
         claims.append(save(_claims(mainshocks, points)).frame)
-        unclaimed = still_open.frame.join(claims[-1], "id", "left_anti")
-        still_open = save(unclaimed, widest_km=F.max("reach_km"))
+        still_open = save(still_open.frame.join(claims[-1], "id", "left_anti"))
 
     best = reduce(DataFrame.union, claims).groupBy("id").agg(F.min("claim").alias("claim"))
     role = (
@@ -96,19 +95,20 @@ def _claims(mainshocks: DataFrame, points: Saved) -> DataFrame:
 def _certain_mainshocks(still_open: Saved) -> DataFrame:
     """The open events that their own tile proves to be mainshocks.
 
-    Tiles are cubes around the globe. An event near the outer face of a tile's margin is
-    ``is_exposed``: the window of an event that the tile does not see could hold it.
+    Tiles are cubes around the globe. Each sees its own events, and as guests all those whose window
+    reaches it or its margin. A guest beyond the margin ``is_exposed``: the window of an event that
+    the tile does not see could hold it.
     """
-    widest = (still_open.metrics["widest_km"] or 0) / TILE_KM
     margin = TILE_MARGIN_KM / TILE_KM
-    tiled, overhangs = still_open.frame, []
+    halo = margin + F.col("reach_km") / TILE_KM
+    tiled, is_guest, is_exposed = still_open.frame, F.lit(False), F.lit(False)
     for axis, tile in zip(AXES, _TILE):
         place = F.col(axis) * (EARTH_RADIUS_KM / TILE_KM)
-        tiles = F.sequence(F.floor(place - (margin + widest)), F.floor(place + (margin + widest)))
-        tiled = tiled.withColumn(tile, F.explode(tiles))
-        overhangs.append((F.floor(place) != F.col(tile), F.abs(place - F.col(tile) - 0.5) - 0.5))
-    is_guest, overhang = (F.greatest(*per_axis) for per_axis in zip(*overhangs))
-    tiled = tiled.withColumns({"is_guest": is_guest, "is_exposed": overhang >= margin})
+        reached = F.sequence(F.floor(place - halo), F.floor(place + halo))
+        tiled = tiled.withColumn(tile, F.explode(reached))
+        is_guest |= F.floor(place) != F.col(tile)
+        is_exposed |= ~(place - F.col(tile)).between(-margin, 1 + margin)
+    tiled = tiled.withColumns({"is_guest": is_guest, "is_exposed": is_exposed})
 
     if still_open.rows > EVENTS_PER_TILE:
         stronger = sum_before(F.lit(1))
@@ -118,39 +118,39 @@ def _certain_mainshocks(still_open: Saved) -> DataFrame:
     columns = still_open.frame.columns
 
     def settle(tile: pd.DataFrame) -> pd.DataFrame:
-        in_rank_order = tile.sort_values(_RANK)
-        is_mainshock = _sweep(in_rank_order)
-        return in_rank_order.loc[is_mainshock & ~in_rank_order["is_guest"].to_numpy(), columns]
+        mainshocks = _sweep(tile)
+        return mainshocks.loc[~mainshocks["is_guest"], columns]
 
     ship_code_with_tasks()
     spread = tiled.repartition(shuffle_width(tiled.sparkSession), *_TILE)
     return spread.groupBy(*_TILE).applyInPandas(settle, still_open.frame.schema)
 
 
-def _sweep(tile: pd.DataFrame) -> np.ndarray:
-    """Go through a tile's events in rank order, and tell which are certainly mainshocks.
+def _sweep(tile: pd.DataFrame) -> pd.DataFrame:
+    """Go through a tile's events in rank order, and return those that are certainly mainshocks.
 
     An exposed event may or may not be one, and passes that doubt on to all events in its window.
     """
-    x, y, z = positions = tile[list(AXES)].to_numpy().T
-    time_ms, reach_ms, reach = (tile[c].to_numpy() for c in ("time_ms", "reach_ms", "reach_chord2"))
-    # Sorting along the longest axis narrows each window to one short run of candidates.
-    along = positions[np.argmax(positions.std(axis=1))]
-    order = np.argsort(along)
+    # Sorted along the longest axis, each window's candidates are one short run of rows.
+    axis = AXES[np.argmax(tile[list(AXES)].to_numpy().std(axis=0))]
+    tile = tile.sort_values(axis, ignore_index=True)
+    along, x, y, z, time_ms, reach_ms, reach = (
+        tile[name].to_numpy(copy=True) for name in (axis, *AXES, "time_ms", "reach_ms", "reach_chord2")
+    )
     radius = np.sqrt(reach) * 1.001
-    starts, ends = np.searchsorted(along[order], [along - radius, along + radius])
+    starts, ends = np.searchsorted(along, [along - radius, along + radius])
 
     in_doubt = tile["is_exposed"].to_numpy(copy=True)
     is_covered, is_mainshock = np.zeros((2, len(tile)), dtype=bool)
-    for event in range(len(tile)):
+    for event in tile[_RANK].sort_values(_RANK).index:
         if is_covered[event]:
             continue
-        near = order[starts[event] : ends[event]]
-        near = near[np.abs(time_ms[near] - time_ms[event]) <= reach_ms[event]]
+        delays = time_ms[starts[event] : ends[event]] - time_ms[event]
+        near = starts[event] + np.flatnonzero(np.abs(delays) <= reach_ms[event])
         dx, dy, dz = x[near] - x[event], y[near] - y[event], z[near] - z[event]
         in_window = near[dx * dx + dy * dy + dz * dz <= reach[event]]
         if in_doubt[event]:
             in_doubt[in_window] = True
         else:
             is_mainshock[event] = is_covered[in_window] = True
-    return is_mainshock
+    return tile[is_mainshock]

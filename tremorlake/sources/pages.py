@@ -174,22 +174,21 @@ def read_events(
         .select(unit, *carry, "reason", *event_columns(F.col("feature"), event_schema))
         .where(is_broken | wanted)
     )
-    failed_count, count = (
+    failures = save(
         entries.frame.groupBy(unit)
-        .agg(F.max(is_broken).alias("failed"), F.count("*").alias("entries"))
-        .agg(F.count_if("failed"), F.sum(F.when(~F.col("failed"), F.col("entries"))))
-        .first()
+        .agg(F.max(is_broken).alias("has_failed"), F.count("*").alias("entries"))
+        .where("has_failed"),
+        entries=F.coalesce(F.sum("entries"), F.lit(0)),
     )
-    failed = entries.frame.where(is_broken).select(unit).distinct()
-    events = entries.frame.drop("reason")
-    if failed_count:
-        finding = f"broken data under {failed_count} values of {unit}, first {_first_keys(failed)}"
+    failed, events = failures.frame.select(unit), entries.frame.drop("reason")
+    if failures.rows:
+        finding = f"broken data in {unit} {_first_keys(failed)} ({failures.rows} in all)"
         if strict:
             raise BrokenFetch(finding)
         log.warning("skipping %s", finding)
-        skipped = broadcast_if_small(failed, failed_count * _BYTES_PER_KEY)
+        skipped = broadcast_if_small(failed, failures.rows * _BYTES_PER_KEY)
         events = join_skewed(events, skipped, [unit], "left_anti", rows=entries.rows)
-    return Fetched(events, count or 0, failed, failed_count)
+    return Fetched(events, entries.rows - failures.metrics["entries"], failed, failures.rows)
 
 
 def _first_keys(keys: DataFrame) -> list[int]:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tremorlake.functions.measures import TOP_BUCKET_FROM
 from tremorlake.functions.times import utc_date
-from tremorlake.operators.skew import broadcast_if_small, key_bytes
+from tremorlake.operators.skew import key_bytes, prefilter_by_id
 from tremorlake.operators.upsert import INSERT, UPDATE, accepted_versions, latest_versions
 from tremorlake.scratch import save, short_lived
 from tremorlake.sources.deliveries import flatten_deliveries
@@ -31,8 +31,7 @@ def _arrivals(stream: DataFrame) -> DataFrame:
 def _accepted(known: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The deliveries that take effect, given all versions that are ``known`` to have done so."""
     offers = save(deliveries.distinct(), id_bytes=key_bytes("id"))
-    ids = broadcast_if_small(offers.frame.select("id").distinct(), offers.metrics["id_bytes"])
-    held = latest_versions(known).join(ids, "id", "left_semi")
+    held = latest_versions(prefilter_by_id(known, offers.frame, offers.metrics["id_bytes"]))
     return accepted_versions(held, offers.frame, ARRIVAL, rows=offers.rows)
 
 

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tremorlake.functions.text import is_automatic, is_reviewed
 from tremorlake.functions.times import WEEK_MS
 from tremorlake.operators.running import min_after, with_running
-from tremorlake.operators.skew import broadcast_if_small, join_skewed, key_bytes
-from tremorlake.scratch import short_lived
+from tremorlake.operators.skew import key_bytes, prefilter_by_id
+from tremorlake.scratch import Saved, save, short_lived
 from tremorlake.sources.deliveries import flatten_deliveries
 from tremorlake.streaming.job import StreamJob
 from tremorlake.streaming.sinks import BatchLog, KeyedTable
@@ -44,27 +44,27 @@ class ReviewLatency(StreamJob):
     def apply(self, sightings: DataFrame, batch_id: int) -> None:
         """Log one micro-batch, and bring the waits of its ids up to date."""
         arrived = self._sightings.write(batch_id, sightings.distinct(), id_bytes=key_bytes("id"))
-        ids = broadcast_if_small(arrived.frame.select("id").distinct(), arrived.metrics["id_bytes"])
         known = self._sightings.read()
-        rows = known.count()
         with short_lived():
-            history = join_skewed(known, ids, ["id"], "left_semi", rows=rows)
-            self._waits.upsert(self._first_waits(history, rows), batch_id)
+            history = save(prefilter_by_id(known, arrived.frame, arrived.metrics["id_bytes"]))
+            self._waits.upsert(self._first_waits(history, batch_id), batch_id)
 
-    def _first_waits(self, sightings: DataFrame, rows: int) -> DataFrame:
+    def _first_waits(self, sightings: Saved, batch_id: int) -> DataFrame:
+        """The wait of each id that has an automatic sighting, and any sighting in this batch."""
         followed = with_running(
-            sightings,
+            sightings.frame,
             ["id"],
             ["received_at", "is_review", "batch_id"],
-            rows=rows,
+            rows=sightings.rows,
             next_review=min_after(F.when(F.col("is_review"), F.col("received_at"))),
         )
+        automatic = F.when(~F.col("is_review"), F.struct("received_at", "next_review"))
         wait_ms = F.unix_millis("first.next_review") - F.unix_millis("first.received_at")
         in_time = wait_ms <= self.patience_ms
         return (
-            followed.where(~F.col("is_review"))
-            .groupBy("id")
-            .agg(F.min(F.struct("received_at", "next_review")).alias("first"))
+            followed.groupBy("id")
+            .agg(F.min(automatic).alias("first"), F.max("batch_id").alias("last_batch"))
+            .where(F.isnotnull("first") & (F.col("last_batch") == batch_id))
             .select(
                 "id",
                 F.col("first.received_at").alias("automatic_at"),
