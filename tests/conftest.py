@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tremorlake.operators import graphs, skew
-from tremorlake.seismicity import chains, clusters, declustering
+from tremorlake.seismicity import chains, clusters, companions, declustering
 from tremorlake.session import build_session, overridden
 from tremorlake.tables import dated
 from tremorlake.tables.warehouse import Warehouse
@@ -45,6 +45,8 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
     monkeypatch.setattr(declustering, "EVENTS_PER_TILE", 60)
     monkeypatch.setattr(clusters, "COMPARISONS_PER_PAIR", 4)
     monkeypatch.setattr(chains, "TYPICAL_CROWD", 3)
+    monkeypatch.setattr(companions, "SMALL_BOX", 2)
+    monkeypatch.setattr(companions, "COMPARISONS_PER_EVENT", 0)
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 

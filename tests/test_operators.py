@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tests import naive
 from tests.rows import event, frame, on, plan_of, tuples
-from tremorlake.operators import running
+from tremorlake.operators import running, skew
 from tremorlake.operators.date_ranges import join_date_ranges
 from tremorlake.operators.graphs import connected_components, trace_roots
 from tremorlake.operators.proximity import Grid, locate, pair_up, within_km
-from tremorlake.operators.skew import join_skewed, salt_hot_keys
+from tremorlake.operators.skew import join_skewed, prefilter_by_id, salt_hot_keys
+from tremorlake.scratch import save
 
 
 def skewed_rows(count: int) -> list[dict]:
@@ -81,6 +82,24 @@ def test_salting_bounds_the_rows_of_a_key(spark):
     assert salted.groupBy(*keys).count().agg(F.max("count")).first()[0] < 200
 
 
+@pytest.mark.parametrize(("limit", "kept"), [(10**6, 1500), (200, 2000), (100, 9000), (0, 18000)])
+def test_the_id_prefilter_grows_coarser_but_never_loses_a_match(spark, monkeypatch, limit, kept):
+    def ids(network: str, first: int, end: int):
+        return spark.range(first, end).select(F.format_string(f"{network}%07d", "id").alias("id"))
+
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", limit)
+    table, batch = ids("qa", 0, 9000).union(ids("qb", 0, 9000)), ids("qa", 1500, 3000)
+    narrowed = prefilter_by_id(table, batch, id_bytes=1500 * 73)
+    assert narrowed.count() == kept and batch.subtract(narrowed).isEmpty()
+
+
+def test_a_group_can_be_cut_into_thousands_of_chunks(spark, monkeypatch):
+    monkeypatch.setattr(running, "fair_share", lambda spark, rows: 2)
+    rows = spark.range(20_000).withColumn("key", F.col("id") >= 5)
+    numbered = running.with_running(rows, ["key"], ["id"], rows=1, n=running.sum_before(F.lit(1)))
+    assert numbered.where(F.col("n") == F.col("id") - 5).count() == 19_995
+
+
 def test_date_ranges_join_without_a_nested_loop(spark, any_size):
     days = [on(day) for day in ("1969-12-31", "1970-01-01", "04-30", "05-01", "05-31", "06-01")]
     ranges = [("05-01", "05-31"), ("05-31", "05-31"), ("1900-01-01", "1969-12-31")]
@@ -128,7 +147,7 @@ def test_components_of_chains_hubs_and_loops(spark, any_size):
 def test_roots_of_a_long_chain_and_a_wide_family(spark, any_size):
     links = [{"child": f"n{n + 1}", "parent": f"n{n}"} for n in range(70)]
     links += [{"child": f"leaf{n}", "parent": "n2"} for n in range(40)]
-    result = trace_roots(frame(spark, links, "child string, parent string"))
+    result = trace_roots(save(frame(spark, links, "child string, parent string")))
 
     expected = [(f"n{n}", "n0", n) for n in range(1, 71)] + [(f"leaf{n}", "n0", 3) for n in range(40)]
     assert sorted(tuples(result)) == sorted(expected)
@@ -136,4 +155,4 @@ def test_roots_of_a_long_chain_and_a_wide_family(spark, any_size):
 
 def test_graphs_without_links(spark):
     nothing = frame(spark, [], "a string, b string")
-    assert connected_components(nothing).count() == trace_roots(nothing).count() == 0
+    assert connected_components(nothing).count() == trace_roots(save(nothing)).count() == 0

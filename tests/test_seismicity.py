@@ -87,6 +87,8 @@ def test_duplicates_match_brute_force(spark, any_size):
 def test_companion_counts_match_brute_force(spark, any_size):
     rows = CATALOG + [
         event("lonely", mag=6.0, latitude=-50.0),
+        *[event(f"copy{n}", "05-14 00:30", mag=6.1) for n in range(20)],
+        *[event(f"rival{n}", "05-15", mag=6 + n / 20) for n in range(12)],
         event("week", "05-21", mag=5.9),
         event("over", "05-21 00:00:00.001", mag=5.95),
     ]
@@ -113,6 +115,13 @@ def test_decay_fit_matches_a_search_and_respects_its_bounds(spark, any_size):
     assert (found["rising"][1], found["sudden"][1]) == pytest.approx((0.2, 3.0), abs=1e-12)
 
 
+def test_summing_delays_by_boxes_gives_the_same_fit(spark, request):
+    by_events = keyed(fit_decay(frame(spark, CATALOG)))
+    request.getfixturevalue("as_if_large")
+    by_boxes = keyed(fit_decay(frame(spark, CATALOG)))
+    assert by_boxes == {key: pytest.approx(fit, rel=1e-9) for key, fit in by_events.items()}
+
+
 @pytest.mark.parametrize(
     "job", [find_clusters, decluster, trace_triggers, likely_duplicates, count_companions, fit_decay]
 )

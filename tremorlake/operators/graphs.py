@@ -91,32 +91,29 @@ def _label_nodes(edges: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": names, "label": names[parent]})
 
 
-def trace_roots(links: DataFrame) -> DataFrame:
+def trace_roots(links: Saved) -> DataFrame:
     """For each child in a forest of (child, parent) ``links``: ``node``, ``root`` and ``depth``.
 
     In each pass a node leaps to where its ancestor points, which doubles the distance covered.
     Nodes that have reached their root take no further part, except to be looked up.
     """
-    start = links.toDF("node", "root").withColumns({"depth": F.lit(1), "arrived": F.lit(False)})
-    state = save(start, travelling=F.count("*"))
-    settled: list[DataFrame] = []
-    while state.metrics["travelling"]:
-        ancestors = reduce(DataFrame.union, settled, state.frame)
+    state = links.frame.toDF("node", "root").withColumns({"depth": F.lit(1), "arrived": F.lit(False)})
+    travelling, settled = links.rows, []
+    while travelling:
+        ancestors = reduce(DataFrame.union, settled, state)
         leaps = join_skewed(
-            state.frame.where(~F.col("arrived")),
+            state.where(~F.col("arrived")),
             ancestors.toDF("root", "next_root", "next_depth", "next_arrived"),
             ["root"],
             "left",
-            rows=state.metrics["travelling"],
+            rows=travelling,
+        ).select(
+            "node",
+            F.coalesce("next_root", "root").alias("root"),
+            (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth"),
+            F.coalesce("next_arrived", F.lit(True)).alias("arrived"),
         )
-        settled.append(state.frame.where("arrived"))
-        state = save(
-            leaps.select(
-                "node",
-                F.coalesce("next_root", "root").alias("root"),
-                (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth"),
-                F.coalesce("next_arrived", F.lit(True)).alias("arrived"),
-            ),
-            travelling=F.count_if(~F.col("arrived")),
-        )
-    return reduce(DataFrame.union, settled, state.frame).drop("arrived")
+        settled.append(state.where("arrived"))
+        saved = save(leaps, travelling=F.count_if(~F.col("arrived")))
+        state, travelling = saved.frame, saved.metrics["travelling"]
+    return reduce(DataFrame.union, settled, state).drop("arrived")

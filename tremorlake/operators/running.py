@@ -84,9 +84,8 @@ def with_running(
         )
 
     chunk = [*keys, "_chunk"]
-    chunked = _with_chunk(frame, keys, order, cuts)
     totals = (
-        chunked.where(F.col("_chunk").isNotNull())
+        _with_chunk(frame.join(F.broadcast(cuts.frame), keys), order, cuts.metrics["longest"])
         .groupBy(*chunk)
         .agg(*[running.aggregate(running.value).alias(name) for name, running in columns.items()])
     )
@@ -97,7 +96,8 @@ def with_running(
             for name, running in columns.items()
         ],
     )
-    local = chunked.withColumns(
+    every_row = frame.join(F.broadcast(cuts.frame), keys, "left")
+    local = _with_chunk(every_row, order, cuts.metrics["longest"]).withColumns(
         {name: running.over(running.value, chunk, order) for name, running in columns.items()}
     )
     return local.join(F.broadcast(carried), chunk, "left").select(
@@ -126,14 +126,13 @@ def _cut_points(frame: DataFrame, keys: list[str], order: Sequence[str], share:
     return save(cuts, longest=F.max(F.size("_cuts")))
 
 
-def _with_chunk(frame: DataFrame, keys: list[str], order: Sequence[str], cuts: Saved) -> DataFrame:
-    """Add ``_chunk``, the number of cuts at or before the row, or null in an uncut group."""
-    searched = frame.join(F.broadcast(cuts.frame), keys, "left").withColumn(
-        "_chunk", F.when(F.col("_cuts").isNotNull(), 0)
-    )
-    # A binary search, which settles one bit of the chunk number per step.
-    for bit in reversed(range(cuts.metrics["longest"].bit_length())):
+def _with_chunk(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    """Replace ``_cuts`` by ``_chunk``, the number of cuts at or before the row, by binary search."""
+    rows = rows.withColumns({"_position": F.struct(*order), "_chunk": F.lit(0)})
+    for bit in reversed(range(most_cuts.bit_length())):
         further = F.col("_chunk") + 2**bit
-        passed = F.get("_cuts", further - 1) <= F.struct(*order)
-        searched = searched.withColumn("_chunk", F.when(passed, further).otherwise(F.col("_chunk")))
-    return searched.drop("_cuts")
+        is_passed = F.get("_cuts", further - 1) <= F.col("_position")
+        rows = rows.withColumn("_chunk", F.when(is_passed, further).otherwise(F.col("_chunk")))
+    # The optimizer expands a join key into all the steps that made it, which triples it at each
+    # step. It does not look behind a generator.
+    return rows.drop("_cuts", "_position").withColumn("_chunk", F.explode(F.array("_chunk")))

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.times import DAY_MS
-from tremorlake.operators.filters import has_magnitude
-from tremorlake.operators.proximity import Grid, delay_ms, locate, pair_up, within_km
+from tremorlake.operators.filters import has_magnitude, reaches_magnitude
+from tremorlake.operators.proximity import Sites, locate
+from tremorlake.seismicity.companions import CompanionSearch
 
 STRONG_MAGNITUDE = 6.0
 REACH_KM = 50.0
@@ -23,33 +24,22 @@ _LOG_SPAN = math.log((SPAN_DAYS + OMORI_C_DAYS) / OMORI_C_DAYS)
 _BISECTIONS = 60
 
 
-def _surroundings(events: DataFrame, strong_from: float, before_ms: int) -> DataFrame:
-    """Each strong event paired with the events around it, itself among them.
-
-    The pairs are reduced in the task that finds them, and never shuffled.
-    """
-    points = locate(events.where(has_magnitude()))
-    grid = Grid(cell_km=REACH_KM, slot_ms=SPAN_MS // 2)
-    time_ms = F.col("time_ms")
-    strong = points.where(F.col("mag") >= strong_from)
-    reached = grid.reached(strong, REACH_KM, time_ms - before_ms, time_ms + SPAN_MS)
-    pairs = pair_up(reached, grid.home(points), grid.keys, events.count())
-    return pairs.where(delay_ms().between(-before_ms, SPAN_MS) & within_km(REACH_KM))
-
-
 def count_companions(events: DataFrame, strong_from: float = STRONG_MAGNITUDE) -> DataFrame:
     """Per strong event, the smaller ones within 50 km in the week before and in the week after."""
-    is_smaller = F.col("other.mag") < F.col("origin.mag")
-    is_aftershock = is_smaller & (delay_ms() > 0)
-    return (
-        _surroundings(events, strong_from, before_ms=SPAN_MS)
-        .groupBy("origin.id", "origin.mag")
+    strong = Sites(events.where(reaches_magnitude(strong_from)))
+    search = CompanionSearch(strong_from, REACH_KM, before_ms=SPAN_MS, after_ms=SPAN_MS)
+    is_later = F.col("is_later")
+    counts = (
+        search.parcels(strong.distinct.frame, locate(events.where(has_magnitude())))
+        .groupBy("id")
         .agg(
-            F.count_if(is_smaller & (delay_ms() < 0)).alias("foreshocks"),
-            F.count_if(is_aftershock).alias("aftershocks"),
-            F.max(F.when(is_aftershock, F.col("other.mag"))).alias("max_aftershock_mag"),
+            F.sum(F.when(~is_later, F.col("events"))).alias("foreshocks"),
+            F.sum(F.when(is_later, F.col("events"))).alias("aftershocks"),
+            F.max(F.when(is_later, F.col("max_mag"))).alias("max_aftershock_mag"),
         )
     )
+    for_all = strong.distinct.frame.select("id", "mag").join(counts, "id", "left")
+    return strong.share(for_all.fillna(0, ["foreshocks", "aftershocks"]))
 
 
 def fit_decay(
@@ -60,17 +50,20 @@ def fit_decay(
     The likelihood depends on a sequence only through its count and its mean log delay, so no
     sequence is ever gathered.
     """
-    log_delay = F.log1p(delay_ms() / (OMORI_C_DAYS * DAY_MS)) / _LOG_SPAN
+    strong = Sites(events.where(reaches_magnitude(strong_from)))
+    search = CompanionSearch(
+        strong_from, REACH_KM, before_ms=0, after_ms=SPAN_MS, log_scale_ms=OMORI_C_DAYS * DAY_MS
+    )
+    log_delay = F.sum("log_delays") / F.sum("events") / _LOG_SPAN
     sequences = (
-        _surroundings(events, strong_from, before_ms=0)
-        .where((F.col("other.mag") < F.col("origin.mag")) & (delay_ms() > 0))
-        .groupBy("origin.id")
-        .agg(F.count("*").alias("aftershocks"), F.avg(log_delay).alias("log_delay"))
+        search.parcels(strong.distinct.frame, locate(events.where(has_magnitude())))
+        .groupBy("id")
+        .agg(F.sum("events").alias("aftershocks"), log_delay.alias("log_delay"))
         .where(F.col("aftershocks") >= min_aftershocks)
     )
     fitted = sequences.select("id", "aftershocks", _best_p(F.col("log_delay")).alias("decay_p"))
     productivity = F.col("aftershocks") / _omori_integral(F.col("decay_p"))
-    return fitted.withColumn("productivity", productivity)
+    return strong.share(fitted.withColumn("productivity", productivity))
 
 
 def _expected_log_delay(p: Column) -> Column:

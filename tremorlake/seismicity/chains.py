@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.times import HOUR_MS
 from tremorlake.operators.graphs import trace_roots
-from tremorlake.operators.proximity import Grid, locate, pair_up, within_km
+from tremorlake.operators.proximity import Grid, Sites, locate, pair_up, within_km
 from tremorlake.operators.skew import join_skewed
 from tremorlake.scratch import Saved, save
 
@@ -18,7 +18,7 @@ GROWTH = 8
 
 # The first pass uses slots so short that an event shares its cell with about this many others,
 # and no cell has more than the second number.
-TYPICAL_CROWD, LARGEST_CROWD = 128, 4096
+TYPICAL_CROWD, LARGEST_CROWD = 64, 4096
 
 
 def trace_triggers(
@@ -29,21 +29,18 @@ def trace_triggers(
     The parent is the latest strictly earlier event of at least the same magnitude within reach; a
     tie goes to the smallest id.
     """
-    points = save(locate(events))
-    parents = _find_parents(points, reach_km, memory_ms)
-    roots = save(trace_roots(parents).toDF("id", "root_id", "generation"))
-    families = roots.frame.groupBy("root_id").agg((F.count("*") + 1).alias("family_size"))
-    members = (
-        points.frame.select("id")
-        .join(parents, "id", "left")
-        .join(roots.frame, "id", "left")
-        .withColumn("root_id", F.coalesce("root_id", "id"))
-    )
-    return (
-        join_skewed(members, families, ["root_id"], "left", rows=points.rows)
-        .fillna({"generation": 0, "family_size": 1})
-        .select("id", "parent_id", "root_id", "generation", "family_size")
+    sites = Sites(events)
+    parents = save(sites.share(_find_parents(sites.distinct, reach_km, memory_ms)))
+    lineages = parents.frame.join(trace_roots(parents).toDF("id", "root_id", "generation"), "id")
+    members = save(
+        locate(events)
+        .join(lineages, "id", "left")
+        .select("id", "parent_id", F.coalesce("root_id", "id").alias("root_id"), "generation")
+        .fillna({"generation": 0})
     )
+    families = members.frame.groupBy("root_id").agg(F.count("*").alias("family_size"))
+    sized = join_skewed(members.frame, families, ["root_id"], rows=members.rows)
+    return sized.select(*members.frame.columns, "family_size")
 
 
 def _find_parents(points: Saved, reach_km: float, memory_ms: int) -> DataFrame:
