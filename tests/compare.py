@@ -41,11 +41,14 @@ def assert_same_table(found: pa.Table, expected: pa.Table, ordered: bool = False
     for name in found.column_names:
         if found[name].equals(expected[name]):
             continue
-        for row, (one, other) in enumerate(zip(found[name].to_pylist(), expected[name].to_pylist())):
+        pairs = zip(found[name].to_pylist(), expected[name].to_pylist())
+        for row, (one, other) in enumerate(pairs):
             assert _agree(one, other), (found.take([row]).to_pylist(), name, other)
 
 
-def assert_matches_sql(found: DataFrame, statement: str, folder: str, ordered: bool = False) -> None:
+def assert_matches_sql(
+    found: DataFrame, statement: str, folder: str, ordered: bool = False
+) -> None:
     """Require a Spark result to equal that of a DuckDB statement."""
     assert_same_table(found.toArrow(), run_duckdb(statement, folder), ordered)
 

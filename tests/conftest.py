@@ -23,6 +23,8 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "6g",
+        # Tasks this short never repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -45,6 +47,7 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
     monkeypatch.setattr(declustering, "EVENTS_PER_TILE", 60)
     monkeypatch.setattr(clusters, "COMPARISONS_PER_PAIR", 4)
     monkeypatch.setattr(chains, "TYPICAL_CROWD", 3)
+    monkeypatch.setattr(companions, "FEW_STRONG_EVENTS", 0)
     monkeypatch.setattr(companions, "SMALL_BOX", 2)
     monkeypatch.setattr(companions, "COMPARISONS_PER_EVENT", 0)
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):

@@ -54,7 +54,8 @@ def service(monkeypatch):
 
 @pytest.mark.parametrize(("page_limit", "events_per_slice"), [(20000, 1000), (1, 1000), (2, 3)])
 def test_each_event_comes_once_whatever_the_page_size(spark, mirror, page_limit, events_per_slice):
-    events = read_feed(spark, mirror, Scope(page_limit=page_limit), events_per_slice=events_per_slice)
+    scope = Scope(page_limit=page_limit)
+    events = read_feed(spark, mirror, scope, events_per_slice=events_per_slice)
     assert by_id(events) == {row["id"]: row for row in WANTED}
 
 

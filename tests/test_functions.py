@@ -50,7 +50,7 @@ def test_a_scheduler_instant_counts_by_its_utc_date():
     assert Scope(start_date=evening).start_date == on("05-02")
 
 
-def test_a_table_of_requests_is_judged_like_single_scopes(spark):
+def test_a_table_of_requests_is_validated_like_single_scopes(spark):
     valid = [{}, {"start_date": "2018-05-31", "page_limit": 1}, {"min_latitude": 42.0}]
     rows = [{"run_id": n, **values} for n, values in enumerate(valid + INVALID_REQUESTS)]
     resolved = resolve_requests(frame(spark, rows, RUN_REQUEST)).where("is_valid")

@@ -99,7 +99,8 @@ def test_a_depth_estimate_falls_back_to_coarser_cells(spark, tmp_path):
 
 
 def test_the_forecast_beats_each_cells_mean_rate(spark, folder, catalog):
-    learned = naive.Catalog([r for r in catalog if at("03-01") <= r["event_time"] < at("07-01")], 3.0)
+    spring = [row for row in catalog if at("03-01") <= row["event_time"] < at("07-01")]
+    learned = naive.Catalog(spring, min_mag=3.0)
     counts = Counter(zip(np.floor(learned.latitude), np.floor(learned.longitude)))
     days = queries.cell_rate_forecast(spark, folder).toPandas()
     assert len(days) == 31 * len(counts) and (days.expected_events > 0).all()
@@ -152,7 +153,8 @@ def test_triggered_events_are_recognised_in_a_catalog_of_known_descent(spark):
         family = [(f"background{n}", time, mag, north, east)]
         for child in range(int(0.2 * 10 ** (0.8 * (mag - 3)) + rng.random())):
             later = time + timedelta(seconds=round(120 * 700 ** rng.random()))
-            family.append((f"child{n}.{child}", later, 2.0, rng.gauss(north, 0.04), rng.gauss(east, 0.04)))
+            nearby = rng.gauss(north, 0.04), rng.gauss(east, 0.04)
+            family.append((f"child{n}.{child}", later, 2.0, *nearby))
         rows += [
             event(key, when, mag=size, latitude=y, longitude=(x + 180) % 360 - 180)
             for key, when, size, y, x in family

@@ -129,7 +129,11 @@ def test_the_sql_route_gives_the_same_answers(revised):
     assert tuples(run_sql(revised, statements["daily_summary"])) == DAILY_FIGURES
     assert tuples(run_sql(revised, statements["bucket_summary"])) == BUCKET_FIGURES
     layers = run_sql(revised, statements["layer_comparison"], "2018-05-20", "2018-06-01")
-    assert tuples(layers) == [(on("05-20"), 1, 0, 0), (on("05-31"), 1, 1, 1), (on("06-01"), 1, 1, 0)]
+    assert tuples(layers) == [
+        (on("05-20"), 1, 0, 0),
+        (on("05-31"), 1, 1, 1),
+        (on("06-01"), 1, 1, 0),
+    ]
     assert "PartitionFilters: [isnotnull(event_date" in plan_of(layers)
     for view in ("raw_events", "daily_mag_buckets"):
         assert all(comment for _, _, comment in tuples(run_sql(revised, f"DESCRIBE {view}")))
@@ -228,7 +232,10 @@ def test_a_replayed_backlog_equals_its_batches_one_by_one(spark, warehouse, any_
     rows = [{**row, "batch_id": number} for number, batch in batches.items() for row in batch]
     backlog = frame(spark, rng.sample(rows, len(rows)), BACKLOG_EVENT)
 
-    expected = [(n, len(batch), *naive.upsert(table, batch), len(table)) for n, batch in batches.items()]
+    expected = [
+        (number, len(batch), *naive.upsert(table, batch), len(table))
+        for number, batch in batches.items()
+    ]
     assert sorted(tuples(replay_batches(warehouse, backlog))) == expected
     assert stored(warehouse) == table
     assert {row[2:] for row in tuples(replay_batches(warehouse, backlog))} == {(0, 0, len(table))}

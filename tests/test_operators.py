@@ -93,6 +93,11 @@ def test_the_id_prefilter_grows_coarser_but_never_loses_a_match(spark, monkeypat
     assert narrowed.count() == kept and batch.subtract(narrowed).isEmpty()
 
 
+def test_the_key_prefilter_keeps_every_partner(spark):
+    table = spark.range(100).withColumn("key", F.struct(F.col("id") % 10))
+    assert skew.prefilter_by_key(table, table.where("id < 3"), ["key"]).count() == 30
+
+
 def test_a_group_can_be_cut_into_thousands_of_chunks(spark, monkeypatch):
     monkeypatch.setattr(running, "fair_share", lambda spark, rows: 2)
     rows = spark.range(20_000).withColumn("key", F.col("id") >= 5)
@@ -121,7 +126,7 @@ def test_grid_finds_each_close_pair_once(spark, cell_km, reach_km):
     rows += [event(f"pole{n}", latitude=-90.0, longitude=n * 180.0) for n in (-1, 0, 1)]
     points, grid = locate(frame(spark, rows)), Grid(cell_km)
     pairs = pair_up(grid.reached(points, reach_km), grid.home(points), grid.keys)
-    found = tuples(pairs.where(within_km(reach_km)).select("origin.id", F.col("other.id").alias("b")))
+    found = tuples(pairs.where(within_km(reach_km)).select("origin.id", "other.id").toDF("a", "b"))
 
     events = naive.Catalog(rows)
     assert sorted(found) == [
@@ -137,7 +142,8 @@ def test_components_of_chains_hubs_and_loops(spark, any_size):
     links = [*zip(chain, chain[1:]), *[("hub", f"leaf{n}") for n in range(150)]]
     links += [(f"r{rng.randrange(120)}", f"r{rng.randrange(120)}") for _ in range(70)]
     links += [("alone", "alone"), ("", "\U0001f30b"), ("～", "\U0001f600"), *links[:20]]
-    result = connected_components(frame(spark, [{"a": a, "b": b} for a, b in links], "a string, b string"))
+    rows = [{"a": a, "b": b} for a, b in links]
+    result = connected_components(frame(spark, rows, "a string, b string"))
 
     expected = [(node, min(group), len(group)) for node, group in naive.components(links).items()]
     expected = [row for row in expected if row[2] > 1]
@@ -149,7 +155,8 @@ def test_roots_of_a_long_chain_and_a_wide_family(spark, any_size):
     links += [{"child": f"leaf{n}", "parent": "n2"} for n in range(40)]
     result = trace_roots(save(frame(spark, links, "child string, parent string")))
 
-    expected = [(f"n{n}", "n0", n) for n in range(1, 71)] + [(f"leaf{n}", "n0", 3) for n in range(40)]
+    expected = [(f"n{n}", "n0", n) for n in range(1, 71)]
+    expected += [(f"leaf{n}", "n0", 3) for n in range(40)]
     assert sorted(tuples(result)) == sorted(expected)
 
 

@@ -15,9 +15,9 @@ from tremorlake.errors import BrokenFetch, InvalidScope
 from tremorlake.plans.quarantine import stage_leniently
 from tremorlake.schema import EVENT, SAVED_PAGE
 from tremorlake.sources.export import one_page, read_pages, write_pages
+from tremorlake.sources.page_files import read_page_files
 from tremorlake.sources.pages import (
     read_events,
-    read_page_files,
     require_valid_fetches,
     scan_features,
     validate_fetches,

@@ -33,8 +33,9 @@ def pages(spark):
 
 @pytest.fixture
 def loaded(spark, warehouse):
-    """A warehouse with a model, an April event, and a newer version of ``a`` than the pages hold."""
-    bulk_load(warehouse, frame(spark, [event("old", "04-01"), event("a", updated="07-01", mag=5.0)]))
+    """Raw and its model, with an April event and a newer version of ``a`` than the pages hold."""
+    catalog = [event("old", "04-01"), event("a", updated="07-01", mag=5.0)]
+    bulk_load(warehouse, frame(spark, catalog))
     refresh_stale_dates(warehouse)
     return warehouse
 
@@ -43,7 +44,8 @@ def test_a_first_run_creates_the_tables_and_a_rerun_changes_nothing(pages, wareh
     assert run_etl(pages, warehouse.root) == RunReport(1, 3, 3, 2, 2, 2, 2)
     model, raw_files = sorted(tuples(warehouse.model.read())), files_by_date(warehouse.raw)
     assert run_etl(pages, warehouse.root) == RunReport(1, 3, 3, 2, 0, 2, 2)
-    assert (sorted(tuples(warehouse.model.read())), files_by_date(warehouse.raw)) == (model, raw_files)
+    assert sorted(tuples(warehouse.model.read())) == model
+    assert files_by_date(warehouse.raw) == raw_files
 
 
 def test_a_strict_run_writes_nothing_if_a_fetch_failed(pages, warehouse):
@@ -141,3 +143,13 @@ def test_the_command_line(spark, tmp_path, capsys):
     assert cli.main(["sql", "bucket_summary", *root]) == 0
     assert "100.0" in capsys.readouterr().out
     assert cli.main(["model", "--start-date", "2018-13-01", *root]) == 2
+
+
+def test_the_command_line_streams_landed_files(spark, warehouse, tmp_path, capsys):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "1.json").write_text(json.dumps(json.loads(body(event("a"))), indent=2))
+    (landing / "2.json").write_text(body(event("b"), {}))
+    assert cli.main(["stream", "--root", warehouse.root, "--page-files", str(landing)]) == 0
+    assert json.loads(capsys.readouterr().out) == {"skipped_pages": 1}
+    assert tuples(warehouse.model.read()) == [(on("05-14"), "<3.5", 1, 10.0)]

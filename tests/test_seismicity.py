@@ -59,7 +59,8 @@ def test_declustering_matches_the_serial_method(spark, any_size):
 
 def test_declustering_follows_a_chain_across_tiles(spark):
     rows = [
-        event(f"e{n:03}", mag=3.5 - n / 1000, latitude=0.5, longitude=n * 20 * KM) for n in range(200)
+        event(f"e{n:03}", mag=3.5 - n / 1000, latitude=0.5, longitude=n * 20 * KM)
+        for n in range(200)
     ]
     found = keyed(decluster(frame(spark, rows)))
     assert found == naive.declustered(rows)
@@ -123,7 +124,8 @@ def test_summing_delays_by_boxes_gives_the_same_fit(spark, request):
 
 
 @pytest.mark.parametrize(
-    "job", [find_clusters, decluster, trace_triggers, likely_duplicates, count_companions, fit_decay]
+    "job",
+    [find_clusters, decluster, trace_triggers, likely_duplicates, count_companions, fit_decay],
 )
 def test_a_catalog_without_usable_events_gives_no_rows(spark, job):
     assert job(frame(spark, [event("a", latitude=None)])).count() == 0

@@ -15,7 +15,7 @@ from tests.storage import stopping_at
 from tremorlake.analytics.daily_model import build_model
 from tremorlake.plans.merge import bulk_load
 from tremorlake.plans.rebuild import refresh_stale_dates
-from tremorlake.schema import DELIVERY, EVENT, RUN_REQUEST, SAVED_PAGE
+from tremorlake.schema import DELIVERY, EVENT, RUN_REQUEST
 from tremorlake.sources import dataset
 from tremorlake.streaming import expected_sql, ingest
 from tremorlake.streaming.changes import ChangeFeed, StrongEventAlerts
@@ -120,12 +120,13 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path):
 
 
 def test_a_keyed_table_keeps_its_rows_across_snapshots_and_repeats(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key long, value long", ["key"], snapshot_every=2)
+    columns = "key long, value long"
+    table = KeyedTable(spark, str(tmp_path), columns, ["key"], snapshot_every=2)
     expected: dict[int, int | None] = {}
     assert table.read().count() == 0
     for batch_id in (0, 1, 2, 2, 3, 4):
         changes = {batch_id: batch_id, 99: None if batch_id % 2 else batch_id}
-        rows = frame(spark, [{"key": k, "value": v} for k, v in changes.items()], "key long, value long")
+        rows = frame(spark, [{"key": k, "value": v} for k, v in changes.items()], columns)
         table.upsert(rows, batch_id, frame(spark, [{"key": batch_id - 3}], "key long"))
         expected |= changes
         expected.pop(batch_id - 3, None)

@@ -64,12 +64,11 @@ MONTHLY_SUMMARY = f"""
     FROM (SELECT *, unnest([0, 1, 2, 3]) AS level FROM raw_events) GROUP BY 1, 2, 3, 4"""
 
 STRONGEST_BY_REGION = """
-    SELECT region,
-        (row_number() OVER (PARTITION BY region ORDER BY mag DESC, event_time, id))::INTEGER AS rank,
-        id, event_time, mag, place
-    FROM (SELECT *,
-            coalesce(nullif(lower(trim(string_split(place, ',')[-1], ' ')), ''), 'unknown') AS region
+    SELECT region, (row_number() OVER strongest_first)::INTEGER AS rank, id, event_time, mag, place
+    FROM (SELECT *, lower(trim(string_split(place, ',')[-1], ' ')) AS last_part,
+            coalesce(nullif(last_part, ''), 'unknown') AS region
         FROM raw_events WHERE mag IS NOT NULL)
+    WINDOW strongest_first AS (PARTITION BY region ORDER BY mag DESC, event_time, id)
     QUALIFY rank <= 10"""
 
 PLACE_TIMELINE = """

@@ -111,7 +111,8 @@ def smoothed_density(
     patch_diagonal_km = _patch_diagonal_km(bandwidth_km, cutoff_km)
     subdivisions = math.ceil(cell_diagonal_km / patch_diagonal_km)
 
-    patch = [F.floor(F.col(c) * (cells_per_degree * subdivisions)) for c in ("latitude", "longitude")]
+    patches_per_degree = cells_per_degree * subdivisions
+    patch = [F.floor(F.col(name) * patches_per_degree) for name in ("latitude", "longitude")]
     patches = save(
         located.withColumns(unit_vector())
         .groupBy(*grid_cell(cells_per_degree), *patch)
@@ -150,7 +151,7 @@ def _cutoff_km(events: int, bandwidth_km: float, cell_diagonal_km: float) -> flo
 def _patch_diagonal_km(bandwidth_km: float, cutoff_km: float) -> float:
     """The largest patch whose centroid may stand for it.
 
-    Over a patch of diagonal w, the kernel's exponent changes by at most s = w * cutoff / bandwidth².
+    Over a patch of diagonal w, the kernel's exponent moves by up to s = w * cutoff / bandwidth².
     By Hoeffding's lemma, the centroid then misses the true sum by a factor of exp(s² / 8) at most.
     """
     return math.sqrt(8 * math.log1p(_PATCH_ERROR)) * bandwidth_km**2 / cutoff_km

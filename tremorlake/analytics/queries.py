@@ -10,7 +10,7 @@ from tremorlake.analytics import daily_model, maps, sampling, sketches, summarie
 from tremorlake.operators.filters import in_time_window, reaches_magnitude
 from tremorlake.plans.workspace import stored_model
 from tremorlake.scope import DEFAULT_SCOPE
-from tremorlake.scratch import save
+from tremorlake.scratch import new_folder, save_to
 from tremorlake.sources import dataset
 
 Window = tuple[date, date]
@@ -101,7 +101,8 @@ def smoothed_density_map(spark: SparkSession, folder: str, min_magnitude: float
 
 def approx_distinct_events(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct delivered ids per month and network, from stored daily sketches."""
-    stored = save(sketches.daily_id_sketches(dataset.feed_features(spark, folder)))
+    daily = sketches.daily_id_sketches(dataset.feed_features(spark, folder))
+    stored = save_to(daily, f"{new_folder(spark, 'sketches')}/daily_ids")
     return sketches.distinct_events(stored.frame)
 
 

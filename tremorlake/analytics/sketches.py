@@ -47,7 +47,9 @@ def depth_quantiles(events: DataFrame) -> DataFrame:
     quantiles = F.percentile_approx("depth_km", list(DEPTH_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         events.where(has_magnitude() & F.isnotnull("depth_km"))
-        .groupBy(utc_month("event_time").alias("month"), mag_bucket(F.col("mag")).alias("mag_bucket"))
+        .groupBy(
+            utc_month("event_time").alias("month"), mag_bucket(F.col("mag")).alias("mag_bucket")
+        )
         .agg(
             F.count("*").alias("depths"),
             *[quantiles[index].alias(name) for index, name in enumerate(DEPTH_QUANTILES)],

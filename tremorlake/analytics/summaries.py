@@ -78,10 +78,8 @@ def place_timeline(events: DataFrame) -> DataFrame:
     difference of the running counts at them.
     """
     opening, event, closing = range(3)
-    placed = events.where(F.isnotnull("place"))
-    marks = placed.select(
-        "id", "place", "mag", "event_time", F.explode(F.lit([opening, event, closing])).alias("mark")
-    )
+    placed = events.where(F.isnotnull("place")).select("id", "place", "mag", "event_time")
+    marks = placed.withColumn("mark", F.explode(F.lit([opening, event, closing])))
     is_event = F.col("mark") == event
     at_ms = F.unix_millis("event_time") - F.when(F.col("mark") == opening, DAY_MS).otherwise(0)
     counted = with_running(

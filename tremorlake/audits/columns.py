@@ -1,4 +1,4 @@
-"""A monthly profile of each column, to watch data quality and to judge schema changes."""
+"""A monthly profile of each column, to watch data quality and to plan schema changes."""
 
 from __future__ import annotations
 

@@ -82,7 +82,7 @@ def profile_properties(pages: DataFrame) -> DataFrame:
 def _kind_of(text: Column) -> Column:
     """The kind of a JSON value, from its text as Spark writes it."""
     first = F.substring(text, 1, 1)
-    # A plain decimal is judged by its digits, of which it may have more than a double holds.
+    # A plain decimal is read by its digits, of which it may have more than a double holds.
     whole = F.when(text.contains("E"), is_whole(text.try_cast("double"))).otherwise(
         ~text.contains(".") | text.endswith(".0")
     )

@@ -21,7 +21,7 @@ from tremorlake.scratch import save
 
 
 def preview_merge(raw: DataFrame, batch: DataFrame) -> DataFrame:
-    """A dry run of the upsert: what would happen to each staged id, and which columns would change."""
+    """A dry run of the upsert: its action on each staged id, and the columns it would change."""
     candidates = latest_versions(batch, F.count("*").alias("staged_rows"))
     stored = stored_keys(raw, version_of(batch.columns).alias("stored"))
     differing = [
@@ -29,6 +29,7 @@ def preview_merge(raw: DataFrame, batch: DataFrame) -> DataFrame:
         for name in batch.columns
         if name != "id"
     ]
+    changed_columns = F.when(F.col("action") == UPDATE, F.concat_ws(",", *differing))
     return (
         candidates.join(stored, "id", "left")
         .withColumn("action", merge_action())
@@ -38,7 +39,7 @@ def preview_merge(raw: DataFrame, batch: DataFrame) -> DataFrame:
             "action",
             "stored_date",
             utc_date("event_time").alias("staged_date"),
-            F.when(F.col("action") == UPDATE, F.concat_ws(",", *differing)).alias("changed_columns"),
+            changed_columns.alias("changed_columns"),
         )
     )
 

@@ -12,7 +12,7 @@ from tremorlake.analytics.daily_model import build_model
 from tremorlake.audits import columns, feed, layers, revisions
 from tremorlake.operators.upsert import upserted
 from tremorlake.scope import DEFAULT_SCOPE, Scope
-from tremorlake.scratch import save
+from tremorlake.scratch import new_folder, save_to
 from tremorlake.sources import dataset
 from tremorlake.sources.deliveries import flatten_deliveries
 
@@ -57,7 +57,8 @@ def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """The history table of all versions of all events, written and read back."""
-    return save(revisions.version_history(dataset.feed_features(spark, folder))).frame
+    history = revisions.version_history(dataset.feed_features(spark, folder))
+    return save_to(history, f"{new_folder(spark, 'history')}/event_versions").frame
 
 
 def model_as_of(

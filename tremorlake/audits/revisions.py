@@ -80,7 +80,7 @@ def models_as_of(deliveries: DataFrame, dates: Sequence[date]) -> DataFrame:
 
 
 def bucket_moves(deliveries: DataFrame) -> DataFrame:
-    """How events moved between magnitude buckets and days from their first version to their last."""
+    """How events moved between buckets and days from their first version to their last."""
     version = F.struct("updated", "delivery_id", "mag", utc_date("event_time").alias("event_date"))
     return (
         _versioned(deliveries)

@@ -21,7 +21,7 @@ from tremorlake.scope import Scope
 from tremorlake.session import build_session
 from tremorlake.sources.feed import fetch_pages
 from tremorlake.sources.mirror import open_feed
-from tremorlake.sources.pages import read_page_files
+from tremorlake.sources.page_files import read_page_files, stream_page_files
 from tremorlake.streaming.ingest import PageIngest
 from tremorlake.tables.warehouse import Warehouse
 
@@ -68,7 +68,11 @@ def _refresh(spark: SparkSession, options: argparse.Namespace, scope: Scope) ->
 def _stream(spark: SparkSession, options: argparse.Namespace, scope: Scope) -> dict:
     """Keep raw and the model current from a folder in which saved pages land."""
     job = PageIngest(Warehouse(spark, options.root), scope)
-    job.start(job.landed(options.landing), options.every).awaitTermination()
+    if options.page_files:
+        pages = stream_page_files(spark, options.page_files)
+    else:
+        pages = job.landed(options.page_table)
+    job.start(pages, options.every).awaitTermination()
     return {"skipped_pages": job.skipped_pages().count()}
 
 
@@ -83,6 +87,14 @@ def _sql(spark: SparkSession, options: argparse.Namespace, scope: Scope) -> None
         answer.show(options.show, truncate=False)
 
 
+def _add_saved_pages(parser: argparse.ArgumentParser):
+    """Let a command choose exactly one origin of pages, and return that group of options."""
+    origin = parser.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--page-table", help="Parquet folder of saved pages")
+    origin.add_argument("--page-files", help="folder of GeoJSON files")
+    return origin
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options. Every field of ``Scope`` is one."""
     root, window, area, source = (argparse.ArgumentParser(add_help=False) for _ in range(4))
@@ -96,10 +108,8 @@ def build_parser() -> argparse.ArgumentParser:
             default=field.default,
             help="default: %(default)s",
         )
-    origin = source.add_mutually_exclusive_group(required=True)
+    origin = _add_saved_pages(source)
     origin.add_argument("--feed", help="query URL of an FDSN event service, or a mirror folder")
-    origin.add_argument("--page-table", help="Parquet table of saved pages")
-    origin.add_argument("--page-files", help="folder of GeoJSON files")
     source.add_argument("--connections", type=int, default=4, help="requests to the feed at once")
     source.add_argument("--strict", action="store_true", help="stop at any broken fetch")
 
@@ -117,10 +127,11 @@ def build_parser() -> argparse.ArgumentParser:
     command("model", _model, window)
     command("refresh", _refresh)
     stream = command("stream", _stream, area)
-    stream.add_argument("--landing", required=True, help="folder of Parquet files of saved pages")
-    stream.add_argument("--every", help="interval such as '5 minutes'; default: stop when caught up")
+    _add_saved_pages(stream)
+    stream.add_argument("--every", help="such as '5 minutes'; default: stop when caught up")
     sql = command("sql", _sql, window)
-    sql.add_argument("statement", help=f"a file, or one of {sorted(analyst_sql.saved_statements())}")
+    saved = ", ".join(sorted(analyst_sql.saved_statements()))
+    sql.add_argument("statement", help=f"a file, or one of {saved}")
     sql.add_argument("--output", help="new folder for the whole answer as Parquet")
     sql.add_argument("--show", type=int, default=100, help="rows to print without --output")
     return parser

@@ -60,7 +60,8 @@ def best_versions(events: str, *tie_breakers: str, per: str = "id") -> str:
 
 def changes(target: str, batch: str, *added: str) -> str:
     """The rows of a batch that an upsert accepts."""
-    return f"""(SELECT {", ".join([EVENT_COLUMNS, *added])} FROM {best_versions(batch, *added)} AS new
+    columns = ", ".join([EVENT_COLUMNS, *added])
+    return f"""(SELECT {columns} FROM {best_versions(batch, *added)} AS new
         WHERE id NOT IN (SELECT id FROM {target})
         OR EXISTS (FROM {target} AS old WHERE old.id = new.id AND old.updated < new.updated))"""
 

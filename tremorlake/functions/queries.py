@@ -67,9 +67,10 @@ def batch_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def reviewed_shares(spark: SparkSession, folder: str) -> DataFrame:
     """The percentage of each date's events that have been reviewed."""
+    reviewed = F.count_if(is_reviewed(F.col("status")))
     return (
         dataset.raw_events(spark, folder)
         .groupBy(utc_date("event_time").alias("event_date"))
-        .agg(F.count("*").alias("events"), F.count_if(is_reviewed(F.col("status"))).alias("reviewed"))
+        .agg(F.count("*").alias("events"), reviewed.alias("reviewed"))
         .withColumn("pct_reviewed", percentage(F.col("reviewed"), F.col("events")))
     )

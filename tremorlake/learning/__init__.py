@@ -1 +1 @@
-"""Models that are learned from the catalog, saved, and checked on events that they have not seen."""
+"""Models that are learned from the catalog, saved, and checked on held-out events."""

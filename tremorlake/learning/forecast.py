@@ -46,7 +46,7 @@ def forecast_rates(events: DataFrame, start: date, last_learned: date, end: date
 
 
 def poisson_loss(forecast: str) -> Column:
-    """An aggregate: the negative log-likelihood of ``events`` under a forecast, up to a constant."""
+    """An aggregate: a forecast's negative log-likelihood of ``events``, up to a constant."""
     return F.sum(F.col(forecast) - F.col("events") * F.log(forecast))
 
 
@@ -77,9 +77,10 @@ def _with_rates(days: DataFrame, is_learned: Column) -> DataFrame:
     background = F.when(
         is_learned, F.try_divide(others, F.count_if(is_learned).over(cell) - 1)
     ).otherwise(F.avg(trimmed).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    burst_from = F.ceil(baseline + _BURST_SIGMAS * F.sqrt(baseline) + 1)
     return (
         days.withColumn("baseline", F.avg(F.when(is_learned, F.col("events"))).over(cell))
-        .withColumn("trimmed", F.least("events", F.ceil(baseline + _BURST_SIGMAS * F.sqrt(baseline) + 1)))
+        .withColumn("trimmed", F.least("events", burst_from))
         .withColumn("background", background)
         .withColumn("yesterday", F.lag("events").over(in_order))
         .withColumn("past_week", F.avg("events").over(in_order.rowsBetween(-7, -2)))
@@ -89,7 +90,12 @@ def _with_rates(days: DataFrame, is_learned: Column) -> DataFrame:
 
 def _fit(examples: DataFrame) -> list[float]:
     regression = GeneralizedLinearRegression(
-        family="poisson", link="identity", fitIntercept=False, labelCol="events", regParam=1e-6, tol=1e-3
+        family="poisson",
+        link="identity",
+        fitIntercept=False,
+        labelCol="events",
+        regParam=1e-6,
+        tol=1e-3,
     )
     model = regression.fit(examples.withColumn("features", array_to_vector(F.array(*RATES))))
     return [max(float(weight), least) for weight, least in zip(model.coefficients, _MIN_WEIGHTS)]

@@ -63,7 +63,7 @@ def train_magnitude_model(pairs: DataFrame, path: str) -> None:
 
 
 def predict_magnitudes(solutions: DataFrame, path: str) -> DataFrame:
-    """Add ``predicted_mag`` to automatic solutions. An unseen network gets the average correction."""
+    """Add ``predicted_mag`` to automatic solutions. An unseen network gets the mean correction."""
     scored = PipelineModel.load(path).transform(
         _with_inputs(solutions.withColumn("_solution", F.struct(*solutions.columns)))
     )

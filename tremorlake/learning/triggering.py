@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import GRID_CELL, grid_cell, has_position
@@ -54,7 +54,8 @@ class TriggerFunction:
     def rates(self) -> np.ndarray:
         """Events per cell and day for each step, per unit of potency."""
         per_day = self.delay_shares / (np.diff(DELAY_EDGES_MINUTES) / MINUTES_PER_DAY)
-        return np.einsum("m,d,r->mdr", self.productivity, per_day, self.ring_shares / CELLS_PER_RING)
+        per_cell = self.ring_shares / CELLS_PER_RING
+        return np.einsum("m,d,r->mdr", self.productivity, per_day, per_cell)
 
     def triggered_rate(self) -> Column:
         """The rate that a row's past adds to the background."""
@@ -78,7 +79,9 @@ class TriggeringFit:
     events: DataFrame
 
 
-def fit_triggering(events: DataFrame, tolerance: float = 1e-3, max_passes: int = 30) -> TriggeringFit:
+def fit_triggering(
+    events: DataFrame, tolerance: float = 1e-3, max_passes: int = 30
+) -> TriggeringFit:
     """Fit the model until a pass gains less than ``tolerance`` in log-likelihood per event.
 
     Every event with a position gets its cell's ``background_rate`` and ``triggered_rate`` at its
@@ -122,7 +125,7 @@ def fit_triggering(events: DataFrame, tolerance: float = 1e-3, max_passes: int =
 
 
 class _Expectation:
-    """The expectation step: share each event out between the background and the steps of the past."""
+    """The expectation step: share each event between the background and the steps of its past."""
 
     def __init__(self, history: DataFrame, loaded_days: int) -> None:
         self.history = history
@@ -147,8 +150,8 @@ class _Expectation:
 
 
 def _with_rates(history: DataFrame, cells: Saved, trigger: TriggerFunction) -> DataFrame:
-    backgrounds = cells.frame.select(*GRID_CELL, "background_rate")
-    joined = history.join(broadcast_if_small(backgrounds, cells.rows * _BYTES_PER_CELL), [*GRID_CELL])
+    rates = cells.frame.select(*GRID_CELL, "background_rate")
+    joined = history.join(broadcast_if_small(rates, cells.rows * _BYTES_PER_CELL), [*GRID_CELL])
     return joined.withColumn("triggered_rate", trigger.triggered_rate())
 
 

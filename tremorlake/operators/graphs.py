@@ -22,7 +22,7 @@ FINAL_EDGES = 100_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` that is linked to another, with its ``component`` and that component's ``size``.
+    """Each ``node`` that is linked to another, with its ``component`` and the ``size`` of that.
 
     ``links`` has two text columns and holds in both directions. A component is named after its
     smallest node.
@@ -97,7 +97,7 @@ def trace_roots(links: Saved) -> DataFrame:
     In each pass a node leaps to where its ancestor points, which doubles the distance covered.
     Nodes that have reached their root take no further part, except to be looked up.
     """
-    state = links.frame.toDF("node", "root").withColumns({"depth": F.lit(1), "arrived": F.lit(False)})
+    state = links.frame.select("*", F.lit(1), F.lit(False)).toDF("node", "root", "depth", "arrived")
     travelling, settled = links.rows, []
     while travelling:
         ancestors = reduce(DataFrame.union, settled, state)

@@ -127,7 +127,7 @@ def _cut_points(frame: DataFrame, keys: list[str], order: Sequence[str], share:
 
 
 def _with_chunk(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
-    """Replace ``_cuts`` by ``_chunk``, the number of cuts at or before the row, by binary search."""
+    """Replace ``_cuts`` by ``_chunk``, the number of cuts up to the row, by binary search."""
     rows = rows.withColumns({"_position": F.struct(*order), "_chunk": F.lit(0)})
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col("_chunk") + 2**bit

@@ -59,6 +59,15 @@ def prefilter_by_id(table: DataFrame, batch: DataFrame, id_bytes: int) -> DataFr
     return table
 
 
+def prefilter_by_key(table: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``prefilter_by_id`` for any join keys, by their hashes, if those are few enough."""
+    key_hash = F.xxhash64(*keys)
+    hashes = save(partners.select(key_hash.alias("_hash")).distinct())
+    if hashes.rows * _BYTES_PER_KEY > BROADCAST_BYTES:
+        return table
+    return table.join(F.broadcast(hashes.frame), key_hash == F.col("_hash"), "left_semi")
+
+
 def fair_share(spark: SparkSession, rows: int) -> int | None:
     """How many of ``rows`` one key may send to one task before that task lags behind the rest.
 

@@ -132,7 +132,7 @@ def accepted_versions(
     history = offers.withColumn("_is_offer", F.lit(1)).unionByName(
         held.withColumn("_is_offer", F.lit(0)), allowMissingColumns=True
     )
-    judged = with_running(
+    in_context = with_running(
         history,
         ["id"],
         order,
@@ -142,6 +142,6 @@ def accepted_versions(
     )
     is_new = F.col("_first").isNull()
     is_newer = F.col("_first.updated").isNotNull() & (F.col("updated") > F.col("_newest.updated"))
-    return judged.where((F.col("_is_offer") == 1) & (is_new | is_newer)).select(
+    return in_context.where((F.col("_is_offer") == 1) & (is_new | is_newer)).select(
         *offers.columns, F.col("_newest").dropFields("_earliness").alias("previous")
     )

@@ -1,4 +1,4 @@
-"""The main run: pages in, raw and the daily model out. A backfill is the same run on other dates."""
+"""The main run: pages in, raw and the daily model out. A backfill is that run on other dates."""
 
 from __future__ import annotations
 

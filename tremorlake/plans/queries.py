@@ -1,4 +1,4 @@
-"""The loading jobs, ready to run on a dataset folder. Each works on a scratch copy of the tables."""
+"""The loading jobs, ready to run on a dataset folder. Each changes a scratch copy of its tables."""
 
 from __future__ import annotations
 

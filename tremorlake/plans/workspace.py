@@ -18,7 +18,7 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 
 
 def seeded_warehouse(spark: SparkSession, folder: str, with_model: bool = False) -> Warehouse:
-    """A scratch warehouse that holds the dataset's catalog and, if asked, the model of all of it."""
+    """A scratch warehouse that holds the dataset's catalog and, if asked, its whole model."""
     warehouse = empty_warehouse(spark)
     catalog = dataset.raw_events(spark, folder)
     bulk_load(warehouse, catalog)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.files import OwnFolder
+from tremorlake.session import is_single_machine
 
 _short_lived: ContextVar[list[OwnFolder] | None] = ContextVar("short_lived", default=None)
 
@@ -37,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tremorlake-"))
     return context.getCheckpointDir()

@@ -67,7 +67,7 @@ def fit_decay(
 
 
 def _expected_log_delay(p: Column) -> Column:
-    """The mean of ln(1 + t/c), scaled to 0..1, that the law gives for an exponent. It falls with p."""
+    """The law's mean of ln(1 + t/c), scaled to 0..1. It falls as the exponent rises."""
     x = (1 - p) * _LOG_SPAN
     return F.when(F.abs(x) < 1e-3, 0.5 + x / 12).otherwise(-1 / F.expm1(-x) - 1 / x)
 

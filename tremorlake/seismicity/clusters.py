@@ -134,10 +134,10 @@ def _sparse_neighbours(points: Saved, rule: Neighbourhood) -> DataFrame:
 
 
 def _dense_links(points: Saved, rule: Neighbourhood) -> DataFrame:
-    """The pairs of dense nodes that have at least one pair of neighbours; each node with itself too.
+    """The pairs of dense nodes that have at least one pair of neighbours between them.
 
     Two boxes are ruled out by their bounds, or linked by trying their first and last events. The
-    pairs that this leaves open are halved and judged again, until comparing their events is cheap.
+    pairs that this leaves open are halved and tried again, until comparing their events is cheap.
     """
     dense = points.frame.where("is_dense")
     boxes = save(_summarize(dense, rule.box().alias("box"))).frame
@@ -146,20 +146,20 @@ def _dense_links(points: Saved, rule: Neighbourhood) -> DataFrame:
     span = (F.col("low.time_ms") - rule.reach_ms, F.col("high.time_ms") + rule.reach_ms)
     reached = grid.reached(anchored, 3 * rule.reach_km, *span)
     pairs = pair_up(reached, grid.home(anchored), grid.keys)
-    pairs = pairs.where(F.col("origin.node") <= F.col("other.node"))
+    pairs = pairs.where(F.col("origin.node") < F.col("other.node"))
 
     links = []
     for halvings in count():
         effort = F.when(~F.col("is_linked"), F.col("comparisons"))
-        judged = save(_judge(pairs, rule), total=F.sum(effort), largest=F.max(effort))
-        links.append(judged.frame.where("is_linked").select(*_NODES).distinct())
-        if not judged.metrics["total"]:
+        classified = save(_classify(pairs, rule), total=F.sum(effort), largest=F.max(effort))
+        links.append(classified.frame.where("is_linked").select(*_NODES).distinct())
+        if not classified.metrics["total"]:
             break
-        still_open = judged.frame.join(links[-1], _NODES, "left_anti")
+        still_open = classified.frame.join(links[-1], _NODES, "left_anti")
         parent = rule.box(halvings).alias("parent")
         if (
-            judged.metrics["largest"] <= COMPARISONS_PER_PAIR
-            and judged.metrics["total"] <= COMPARISONS_PER_EVENT * points.rows
+            classified.metrics["largest"] <= COMPARISONS_PER_PAIR
+            and classified.metrics["total"] <= COMPARISONS_PER_EVENT * points.rows
         ):
             neighbours = _open_up(still_open, dense.select("*", parent))
             neighbours = neighbours.where(rule.holds("origin", "other"))
@@ -182,7 +182,7 @@ def _summarize(dense: DataFrame, *box: Column) -> DataFrame:
     )
 
 
-def _judge(pairs: DataFrame, rule: Neighbourhood) -> DataFrame:
+def _classify(pairs: DataFrame, rule: Neighbourhood) -> DataFrame:
     """Keep the pairs of boxes whose bounds are within reach, and mark those seen to be linked."""
     gap_ms, *gaps = [
         F.greatest(
@@ -208,7 +208,7 @@ def _judge(pairs: DataFrame, rule: Neighbourhood) -> DataFrame:
 
 
 def _open_up(box_pairs: DataFrame, contents: DataFrame) -> DataFrame:
-    """Replace each pair of boxes by the pairs of their ``contents``, which name their ``parent``."""
+    """Turn each pair of boxes into the pairs of their ``contents``, which name a ``parent``."""
     return (
         box_pairs.select("origin_box", "other_box")
         .join(contents.alias("origin"), F.col("origin_box") == F.col("origin.parent"))

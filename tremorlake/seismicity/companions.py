@@ -3,7 +3,7 @@
 In a dense sequence, the pairs of strong events and their companions grow with the square of the
 catalog. So the companions are grouped into boxes of space, time and magnitude. A box that lies
 wholly in a strong event's window counts by its totals, and one wholly outside is dropped. A box on
-the window's edge is split along the dimension in which it crosses the edge, and is judged again.
+the window's edge is split along the dimension in which it crosses the edge, and is looked at again.
 Single events are compared only in the edge boxes that remain when that has become cheap.
 """
 
@@ -19,15 +19,20 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import AXES, EARTH_RADIUS_KM, squared_chord_of, squared_length
 from tremorlake.operators.proximity import Grid, delay_ms, pair_up, within_km
+from tremorlake.operators.skew import prefilter_by_key
 from tremorlake.scratch import save
 
+# Up to this many strong events need no boxes: no event can be compared more often than this.
+FEW_STRONG_EVENTS = 256
+
 # A box of up to this many events is never split.
-SMALL_BOX = 256
+SMALL_BOX = 1024
 
 # Splitting ends when the larger edge boxes need no more comparisons than this per catalog event.
-COMPARISONS_PER_EVENT = 16
+COMPARISONS_PER_EVENT = 64
 
 _BOUNDS = ("time_ms", "mag", *AXES)
+_SPLIT_KEY = ("parent", "edge")
 _SLOT_MS = 2**28
 
 # A box's log delays come from a Taylor series around the middle of its slot. With a slot this
@@ -63,39 +68,47 @@ class CompanionSearch:
     after_ms: int
     log_scale_ms: float | None = None
 
-    def parcels(self, strong: DataFrame, events: DataFrame) -> DataFrame:
+    def parcels(self, strong: Saved, events: DataFrame) -> DataFrame:
         """Groups of companions that together hold each companion of each strong ``id`` once.
 
         Both inputs come from ``locate``. A parcel has ``is_later``, ``events``, ``max_mag`` and,
         if asked for, ``log_delays``.
         """
         grid, time_ms = Grid(self.reach_km, _SLOT_MS), F.col("time_ms")
-        filed = grid.home(events)
-        coarsest = self._summarize(filed.select("*", *self._placed(_Grain())), *grid.keys)
-        boxes = save(coarsest, events=F.coalesce(F.sum("events"), F.lit(0)))
-        rows = boxes.metrics["events"]
         span = time_ms - self.before_ms, time_ms + self.after_ms
-        pairs = pair_up(grid.reached(strong, self.reach_km, *span), boxes.frame, grid.keys)
+        windows, filed = grid.reached(strong.frame, self.reach_km, *span), grid.home(events)
+        if strong.rows <= FEW_STRONG_EVENTS:
+            return self._singles(pair_up(F.broadcast(windows), filed, grid.keys))
 
+        coarsest = self._summarize(filed.select("*", *self._placed(_Grain())), *grid.keys)
+        boxes = save(coarsest, events=F.sum("events"))
+        pairs = pair_up(windows, boxes.frame, grid.keys)
+        return self._refine(pairs, filed, boxes.metrics["events"])
+
+    def _refine(self, pairs: DataFrame, filed: DataFrame, rows: int) -> DataFrame:
+        """Turn pairs of a strong event and a box into parcels, splitting boxes as far as needed."""
         is_large = F.isnotnull("edge") & (F.col("events") > SMALL_BOX)
         final: list[DataFrame] = []
         grains = {_Grain()}
         while True:
-            judged = save(
-                self._judge(pairs),
+            classified = save(
+                self._classify(pairs),
                 comparisons=F.sum(F.when(is_large, F.col("events").cast("double"))),
                 splits=F.collect_set(F.when(is_large, F.struct("box.grain.*", "edge"))),
             )
-            if (judged.metrics["comparisons"] or 0) <= COMPARISONS_PER_EVENT * rows:
+            if (classified.metrics["comparisons"] or 0) <= COMPARISONS_PER_EVENT * rows:
                 break
-            final.append(judged.frame.where(~is_large))
-            splits = [(_Grain(*grain), edge) for *grain, edge in judged.metrics["splits"]]
+            final.append(classified.frame.where(~is_large))
+            splits = [(_Grain(*grain), edge) for *grain, edge in classified.metrics["splits"]]
             grains |= {grain.split(edge) for grain, edge in splits}
-            parents = judged.frame.where(is_large).withColumnRenamed("box", "parent")
-            pairs = pair_up(parents, self._parts(filed, splits), ["parent", "edge"])
+            parents = classified.frame.where(is_large).withColumnRenamed("box", "parent")
+            pairs = pair_up(parents, self._parts(filed, parents, splits), _SPLIT_KEY)
 
-        verdicts = reduce(DataFrame.union, final, judged.frame)
-        singles = self._compare(verdicts.where(F.isnotnull("edge")), filed, grains, rows)
+        verdicts = reduce(DataFrame.union, final, classified.frame)
+        on_edge = verdicts.where(F.isnotnull("edge"))
+        contents = filed.withColumn("box", F.explode(F.array(*map(self._box, sorted(grains)))))
+        contents = prefilter_by_key(contents, on_edge, ["box"])
+        singles = self._singles(pair_up(on_edge.hint("merge"), contents, ["box"], rows))
         return verdicts.where(F.isnull("edge")).select(*singles.columns).union(singles)
 
     def _box(self, grain: _Grain) -> Column:
@@ -113,8 +126,10 @@ class CompanionSearch:
     def _placed(self, grain: _Grain) -> list[Column]:
         return [self._box(grain).alias("box"), F.lit(grain.slot_ms).alias("slot_ms")]
 
-    def _parts(self, filed: DataFrame, splits: Iterable[tuple[_Grain, str]]) -> DataFrame:
-        """The boxes that result from each kind of split, under their ``parent`` and its ``edge``."""
+    def _parts(
+        self, filed: DataFrame, parents: DataFrame, splits: Iterable[tuple[_Grain, str]]
+    ) -> DataFrame:
+        """The boxes that each kind of split yields, under their ``parent`` and its ``edge``."""
         places = [
             F.struct(
                 self._box(grain).alias("parent"),
@@ -123,7 +138,8 @@ class CompanionSearch:
             )
             for grain, edge in splits
         ]
-        return self._summarize(filed.select("*", F.inline(F.array(*places))), "parent", "edge")
+        placed = filed.select("*", F.inline(F.array(*places)))
+        return self._summarize(prefilter_by_key(placed, parents, _SPLIT_KEY), *_SPLIT_KEY)
 
     def _summarize(self, placed: DataFrame, *keys: str) -> DataFrame:
         """Per box: its events, their bounds, and the power sums of their offsets in the slot."""
@@ -137,7 +153,7 @@ class CompanionSearch:
         centred = placed.withColumn("middle_ms", (F.col("box.time") + 0.5) * F.col("slot_ms"))
         return centred.groupBy(*keys, "box", "slot_ms", "middle_ms").agg(*measures)
 
-    def _judge(self, pairs: DataFrame) -> DataFrame:
+    def _classify(self, pairs: DataFrame) -> DataFrame:
         """Drop the boxes outside a window, and name the ``edge``, if any, that the others cross."""
         low, high = (
             {name: F.col(f"other.{end}_{name}") - F.col(f"origin.{name}") for name in _BOUNDS}
@@ -161,7 +177,9 @@ class CompanionSearch:
             )
             measures.append(F.when(in_time, series).alias("log_delays"))
 
-        edge = F.when(farthest > reach, "space").when(~in_time, "time").when(high["mag"] >= 0, "mag")
+        edge = (
+            F.when(farthest > reach, "space").when(~in_time, "time").when(high["mag"] >= 0, "mag")
+        )
         return pairs.where((nearest <= reach) & overlaps & (low["mag"] < 0)).select(
             *[f"origin.{name}" for name in ("id", *_BOUNDS)],
             "other.box",
@@ -169,11 +187,8 @@ class CompanionSearch:
             *measures,
         )
 
-    def _compare(
-        self, on_edge: DataFrame, filed: DataFrame, grains: Iterable[_Grain], rows: int
-    ) -> DataFrame:
-        """The companions in the remaining edge boxes, as parcels of one."""
-        contents = filed.withColumn("box", F.explode(F.array(*map(self._box, sorted(grains)))))
+    def _singles(self, pairs: DataFrame) -> DataFrame:
+        """The companions among pairs of a strong event and another event, as parcels of one."""
         measures = [
             (delay_ms() > 0).alias("is_later"),
             F.lit(1).alias("events"),
@@ -182,8 +197,7 @@ class CompanionSearch:
         if self.log_scale_ms:
             measures.append(F.log1p(delay_ms() / self.log_scale_ms).alias("log_delays"))
         return (
-            pair_up(on_edge, contents, ["box"], rows)
-            .where(delay_ms().between(-self.before_ms, self.after_ms) & (delay_ms() != 0))
+            pairs.where(delay_ms().between(-self.before_ms, self.after_ms) & (delay_ms() != 0))
             .where((F.col("other.mag") < F.col("origin.mag")) & within_km(self.reach_km))
             .select("origin.id", *measures)
         )

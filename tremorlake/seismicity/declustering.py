@@ -134,9 +134,8 @@ def _sweep(tile: pd.DataFrame) -> pd.DataFrame:
     # Sorted along the longest axis, each window's candidates are one short run of rows.
     axis = AXES[np.argmax(tile[list(AXES)].to_numpy().std(axis=0))]
     tile = tile.sort_values(axis, ignore_index=True)
-    along, x, y, z, time_ms, reach_ms, reach = (
-        tile[name].to_numpy(copy=True) for name in (axis, *AXES, "time_ms", "reach_ms", "reach_chord2")
-    )
+    needed = (axis, *AXES, "time_ms", "reach_ms", "reach_chord2")
+    along, x, y, z, time_ms, reach_ms, reach = (tile[name].to_numpy(copy=True) for name in needed)
     radius = np.sqrt(reach) * 1.001
     starts, ends = np.searchsorted(along, [along - radius, along + radius])
 

@@ -2,7 +2,8 @@
 
 from tremorlake.expected_sql import LOCATED, distance_km
 
-_POINTS = f"(SELECT id, mag, latitude, longitude, epoch_ms(event_time) AS ms FROM raw_events WHERE {LOCATED})"
+_POINTS = f"""(SELECT id, mag, latitude, longitude, epoch_ms(event_time) AS ms
+    FROM raw_events WHERE {LOCATED})"""
 _APART_KM = distance_km("a", "b")
 _WEEK_MS = 168 * 3_600_000
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 SESSION_DEFAULTS = {
@@ -17,8 +18,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark's default, INT96, carries no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every column expression slows plan building tenfold.
+    # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One upsert generates more than the 100 classes that Spark would keep for the next one.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -50,6 +53,11 @@ def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def core_count(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
@@ -67,6 +75,11 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence], columns: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that, unlike the default, also sees files dated over a week back."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def ship_code_with_tasks() -> None:
     """Send this package's functions inside the tasks, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])

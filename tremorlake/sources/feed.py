@@ -151,7 +151,8 @@ def fetch_pages(
         for batch in batches:
             for first_ms, last_ms in batch.to_numpy().tolist():
                 for offset, body in page_through(feed, Slice(scope, first_ms, last_ms)):
-                    yield pd.DataFrame([{"first_ms": first_ms, "page_offset": offset, "body": body}])
+                    page = {"first_ms": first_ms, "page_offset": offset, "body": body}
+                    yield pd.DataFrame([page])
 
     ship_code_with_tasks()
     connections = connections or core_count(spark)

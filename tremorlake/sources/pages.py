@@ -9,7 +9,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -24,7 +24,6 @@ from tremorlake.functions.geojson import (
 from tremorlake.operators.skew import broadcast_if_small, join_skewed
 from tremorlake.schema import EVENT, feature_schema
 from tremorlake.scratch import save
-from tremorlake.session import small_frame
 
 log = logging.getLogger(__name__)
 
@@ -37,24 +36,6 @@ _FAILURES_NAMED = 10
 _BYTES_PER_KEY = 32
 
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Pages saved as one file each, at any depth. The files of one directory make up one fetch."""
-    found = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    path = F.regexp_replace("uri", ":///", ":/").alias("source_file")
-    texts = found.withColumn("uri", F.col("_metadata.file_path")).select(
-        path, F.col("content").cast("string").alias("body")
-    )
-    # A scan passes over empty files, but an empty response is a broken page and must be seen.
-    listed = small_frame(spark, [[uri] for uri in found.inputFiles()], "uri string").select(path)
-    empty = listed.subtract(texts.select("source_file"))
-    return texts.unionByName(empty, allowMissingColumns=True).select(
-        F.xxhash64("source_file").alias("page_id"),
-        F.xxhash64(F.regexp_replace("source_file", "/[^/]*$", "")).alias("fetch_id"),
-        "source_file",
-        "body",
-    )
-
-
 def decode_pages(pages: DataFrame, feature: StructType | None = None) -> DataFrame:
     """Replace ``body`` by ``features``, an array of ``feature`` that is null for a broken page."""
     envelope = (
@@ -97,7 +78,7 @@ def page_entries(pages: DataFrame, event_schema: StructType = EVENT) -> DataFram
 
 
 def scan_features(pages: DataFrame) -> DataFrame:
-    """Every entry of the readable pages, broken ones too, typed but otherwise as the feed sent it."""
+    """Every entry of the readable pages, broken ones too, typed but otherwise unchanged."""
     feature = F.col("feature")
     entries = page_entries(pages.select("page_id", "body")).where(F.col("position") > 0)
     return entries.select(

@@ -1,7 +1,7 @@
 """Jobs that follow each event from version to version, one delivery at a time.
 
 Their state is the log of the deliveries that they accepted, whose newest entry per id is the held
-version. A micro-batch is judged against it with running aggregates. Unlike a stateful Python
+version. A micro-batch is checked against it with running aggregates. Unlike a stateful Python
 function, that stays in the JVM and does not send all deliveries of a busy id to one task.
 """
 
@@ -92,7 +92,9 @@ class StrongEventAlerts(StreamJob):
     )
     ALERT_COLUMNS = "delivery_id long, id string, action string, received_at timestamp, mag double"
 
-    def __init__(self, spark: SparkSession, folder: str, threshold: float = TOP_BUCKET_FROM) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, threshold: float = TOP_BUCKET_FROM
+    ) -> None:
         super().__init__(spark, folder)
         self.threshold = threshold
         self._versions = BatchLog(spark, f"{self.folder}/versions", self.VERSION_COLUMNS)
@@ -106,7 +108,7 @@ class StrongEventAlerts(StreamJob):
         """Append the alerts that one micro-batch raises and withdraws."""
         is_strong = F.col("mag") >= self.threshold
         was_strong = F.coalesce(F.col("previous.mag") >= self.threshold, F.lit(False))
-        action = F.when(is_strong & ~was_strong, "raised").when(was_strong & ~is_strong, "withdrawn")
+        action = F.when(is_strong != was_strong, F.when(is_strong, "raised").otherwise("withdrawn"))
         known = self._versions.read(before=batch_id).select("id", "updated", "mag")
         with short_lived():
             versions = _accepted(known, deliveries).select(

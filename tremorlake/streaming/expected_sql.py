@@ -18,13 +18,15 @@ from tremorlake.expected_sql import (
 
 _LOADABLE = f"""(FROM {PAGE_ENTRIES}
     WHERE page_id NOT IN (SELECT page_id FROM {REJECTS}) AND {CALIFORNIA})"""
-_PAGE_WINNERS = f"""(SELECT {EVENT_COLUMNS}, dense_rank() OVER (ORDER BY fetched_at, page_id) AS turn
+_PAGE_WINNERS = f"""(SELECT {EVENT_COLUMNS},
+        dense_rank() OVER (ORDER BY fetched_at, page_id) AS turn
     FROM {best_versions(_LOADABLE, per="id, page_id")})"""
 _IN_TURN = f"""(SELECT *, row_number() OVER (ORDER BY received_at, delivery_id) AS turn
     FROM {DELIVERED})"""
 
 MODEL_AFTER_STREAM = f"""
-    WITH held AS (SELECT *, 0 AS turn FROM raw_events UNION ALL FROM {accepted_in_turn(_PAGE_WINNERS)}),
+    WITH held AS (SELECT *, 0 AS turn FROM raw_events
+            UNION ALL FROM {accepted_in_turn(_PAGE_WINNERS)}),
         latest AS (FROM held QUALIFY turn = max(turn) OVER (PARTITION BY id))
     FROM {model_of("latest")}"""
 

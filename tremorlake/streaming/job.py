@@ -12,10 +12,9 @@ from pyspark.sql.types import StructType
 
 from tremorlake.schema import DELIVERY
 from tremorlake.scratch import new_folder
-from tremorlake.session import overridden
+from tremorlake.session import core_count, file_stream, is_single_machine, overridden
 
 # Without a watermark, state only grows; RocksDB keeps it on disk and uploads just the changes.
-# A session that makes its own choice keeps it.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,6 +23,15 @@ STATE_DEFAULTS = {
 }
 
 
+def _state_settings(spark: SparkSession) -> dict[str, object]:
+    """The defaults for what the session has not chosen itself."""
+    defaults: dict[str, object] = dict(STATE_DEFAULTS)
+    if is_single_machine(spark):
+        # Each partition opens a store of its own, and Spark's 200 are meant for a cluster.
+        defaults["spark.sql.shuffle.partitions"] = core_count(spark)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 class StreamJob(ABC):
     """A restartable job that keeps its checkpoint and its tables in one shared ``folder``."""
 
@@ -46,15 +54,12 @@ class StreamJob(ABC):
         """Go on from the checkpoint: at an interval like ``"1 minute"``, or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        unset = {k: v for k, v in STATE_DEFAULTS.items() if self.spark.conf.get(k, None) is None}
-        with overridden(self.spark, unset):
+        with overridden(self.spark, _state_settings(self.spark)):
             return writer.trigger(**trigger).start()
 
     def landed(self, landing: str) -> DataFrame:
         """The stream of Parquet files in a folder. Producers must add files in order of arrival."""
-        # The default would overlook a file that is copied in with a time stamp over a week old.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
-        return reader.schema(self.input_schema).parquet(landing)
+        return file_stream(self.spark).schema(self.input_schema).parquet(landing)
 
     def catch_up(self, landing: str) -> None:
         """Process the files that have landed since the last run, then stop."""

@@ -12,6 +12,7 @@ from tremorlake.operators.filters import in_coverage
 from tremorlake.scope import DEFAULT_SCOPE, Scope
 from tremorlake.sources.deliveries import flatten_deliveries, is_broken
 from tremorlake.streaming.job import StreamJob
+from tremorlake.streaming.repeats import drop_repeats
 from tremorlake.streaming.sinks import KeyedTable
 
 
@@ -34,8 +35,9 @@ class FeedHealth(StreamJob):
             or_unknown("properties.net").alias("net"),
             is_broken().alias("is_broken"),
             (F.unix_millis("received_at") - F.col("properties.updated")).alias("delay_ms"),
-        ).dropDuplicates(["delivery_id"])
-        hours = deliveries.groupBy("hour_start", "net").agg(
+        )
+        firsts = drop_repeats(deliveries, "delivery_id")
+        hours = firsts.groupBy("hour_start", "net").agg(
             F.count("*").alias("deliveries"),
             F.count_if("is_broken").alias("broken"),
             F.max("delay_ms").alias("max_delay_ms"),
@@ -67,18 +69,15 @@ class ReprocessQueue(StreamJob):
             .where(in_coverage(self.area) & (utc_date("received_at") > F.col("event_date")))
         )
         # A streaming aggregate cannot count distinct values. So each row is split into one that
-        # stands for its delivery and one that stands for its event, and repeats of both are dropped.
+        # stands for its delivery and one for its event, and repeats of both are dropped.
         is_delivery = F.col("is_delivery")
-        firsts = (
-            late.withColumn("is_delivery", F.explode(F.lit([True, False])))
-            .select(
-                "event_date",
-                "received_at",
-                F.when(is_delivery, F.col("delivery_id")).alias("delivery_id"),
-                F.when(~is_delivery, F.col("id")).alias("id"),
-            )
-            .dropDuplicates(["event_date", "delivery_id", "id"])
+        halves = late.withColumn("is_delivery", F.explode(F.lit([True, False]))).select(
+            "event_date",
+            F.when(is_delivery, F.col("delivery_id")).alias("delivery_id"),
+            F.when(is_delivery, F.col("received_at")).alias("received_at"),
+            F.when(~is_delivery, F.col("id")).alias("id"),
         )
+        firsts = drop_repeats(halves, "event_date", "delivery_id", "id")
         last_received_at = F.max("received_at")
         queue = firsts.groupBy("event_date").agg(
             F.count("delivery_id").alias("late_deliveries"),

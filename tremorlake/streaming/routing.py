@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, StructType
 
 from tremorlake.operators.filters import match_scopes
-from tremorlake.schema import EVENT
+from tremorlake.schema import DELIVERY, EVENT, RUN_REQUEST
 from tremorlake.scope import resolve_requests
 from tremorlake.sources.deliveries import flatten_deliveries
 from tremorlake.streaming.job import StreamJob
+from tremorlake.streaming.repeats import drop_repeats
 
 
 class DistinctVersions(StreamJob):
@@ -20,7 +21,7 @@ class DistinctVersions(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         # State keys are compared as bytes. Adding zero turns -0.0 into the 0.0 that it equals.
         unsigned = {f.name: F.col(f.name) + 0.0 for f in EVENT if f.dataType == DoubleType()}
-        versions = flatten_deliveries(stream).withColumns(unsigned).dropDuplicates()
+        versions = drop_repeats(flatten_deliveries(stream).withColumns(unsigned))
         return versions.writeStream.format("parquet").option("path", f"{self.folder}/versions")
 
     def result(self) -> DataFrame:
@@ -30,7 +31,10 @@ class DistinctVersions(StreamJob):
 class ScopeRouting(StreamJob):
     """Copies each delivery to every valid run request that it meets, one partition per request."""
 
-    COLUMNS = "run_id long, delivery_id long, id string, event_time timestamp, mag double"
+    MATCH = StructType(
+        [RUN_REQUEST["run_id"], DELIVERY["delivery_id"]]
+        + [EVENT[name] for name in ("id", "event_time", "mag")]
+    )
 
     def __init__(self, spark: SparkSession, folder: str, requests: DataFrame) -> None:
         super().__init__(spark, folder)
@@ -38,17 +42,14 @@ class ScopeRouting(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         # Matching comes first, so that the state holds only deliveries that some scope wants.
-        matches = (
-            match_scopes(flatten_deliveries(stream, "delivery_id"), self.scopes)
-            .select("run_id", "delivery_id", "id", "event_time", "mag")
-            .dropDuplicates(["run_id", "delivery_id"])
-        )
+        matches = match_scopes(flatten_deliveries(stream, "delivery_id"), self.scopes)
+        matches = drop_repeats(matches.select(*self.MATCH.names), "run_id", "delivery_id")
         sink = matches.writeStream.format("parquet").option("path", f"{self.folder}/matches")
         return sink.partitionBy("run_id")
 
     def result(self) -> DataFrame:
-        matches = self.spark.read.schema(self.COLUMNS).parquet(f"{self.folder}/matches")
-        return matches.select("run_id", "delivery_id", "id", "event_time", "mag")
+        matches = self.spark.read.schema(self.MATCH).parquet(f"{self.folder}/matches")
+        return matches.select(*self.MATCH.names)
 
     def scope_rows(self, run_id: int) -> DataFrame:
         """One scope's matches, read from its own files alone."""

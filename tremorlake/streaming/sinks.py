@@ -33,7 +33,7 @@ class BatchLog:
         return int(files.read_text(self.spark, f"{self.path}/_batches") or 0)
 
     def read(self, before: int | None = None, since: int = 0) -> DataFrame:
-        """The rows, with their ``batch_id``, of all complete micro-batches or of a range of them."""
+        """The rows, with their ``batch_id``, of all complete micro-batches or a range of them."""
         batch_ids = range(since, self.batches() if before is None else before)
         reader = self.spark.read.schema(f"{self.columns}, batch_id long")
         if batch_ids:
@@ -85,5 +85,6 @@ class KeyedTable:
 
     def _collapse(self, changes: DataFrame) -> DataFrame:
         values = [name for name in changes.columns if name not in (*self.keys, "batch_id")]
-        latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_id").alias("row"))
+        last_written = F.max_by(F.struct(*values), "batch_id")
+        latest = changes.groupBy(*self.keys).agg(last_written.alias("row"))
         return latest.select(*self.keys, "row.*").where(~F.col("is_removed"))

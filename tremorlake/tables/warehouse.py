@@ -38,7 +38,7 @@ def required_null_counts(schema: StructType = EVENT) -> dict[str, Column]:
 
 def refuse_nulls(figures: Mapping[str, int]) -> None:
     """Raise if any of the ``required_null_counts`` among ``figures`` is not zero."""
-    found = [f"{name}={rows}" for name, rows in figures.items() if name.startswith("null_") and rows]
+    found = [f"{name}={n}" for name, n in figures.items() if name.startswith("null_") and n > 0]
     if found:
         raise MissingRequiredField(f"rows lack required values: {', '.join(found)}")
 
