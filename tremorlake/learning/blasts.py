@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.text import is_reviewed
 from tremorlake.functions.times import DAY_MS
+from tremorlake.session import small_frame
 
 # Stands for a null input. It lies below all real values, so one split isolates it.
 _MISSING = -1000.0
@@ -37,12 +38,15 @@ def _features() -> Column:
 
 def train_blast_model(events: DataFrame, path: str, seed: int = 42) -> None:
     """Learn from the labelled ones among ``events``, and save the model in a new folder."""
-    examples = events.select(_features(), blast_label().cast("double").alias("label"))
+    labelled = events.withColumn("label", blast_label().cast("double")).dropna(subset="label")
+    # One earthquake of which nothing is known, so that a catalog without reviews has a model too.
+    prior = small_frame(events.sparkSession, [[0.0]], "label double")
+    examples = labelled.unionByName(prior, allowMissingColumns=True).select(_features(), "label")
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     forest = RandomForestClassifier(
         numTrees=12, maxDepth=7, maxBins=64, minInstancesPerNode=5, seed=seed
     )
-    forest.fit(examples.where(F.isnotnull("label")).withMetadata("label", two_classes)).save(path)
+    forest.fit(examples.withMetadata("label", two_classes)).save(path)
 
 
 def score_blasts(events: DataFrame, path: str) -> DataFrame:

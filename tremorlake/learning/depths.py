@@ -21,6 +21,9 @@ MIN_EXAMPLES = 10
 # Depths are counted in steps of this size, which bounds the values that a cell's median sees.
 DEPTH_STEP_KM = 0.25
 
+# The depth that networks assign when they cannot resolve one; all that an untrained model knows.
+DEFAULT_DEPTH_KM = 10.0
+
 _WHOLE_WORLD = -1
 _BYTES_PER_CELL = 48
 
@@ -63,9 +66,8 @@ class DepthModel:
         """Open the folder that ``train_depth_model`` wrote."""
         table = spark.read.parquet(path)
         world = F.max(F.when(F.col("cell") == _WHOLE_WORLD, F.col("median_km")))
-        cells, overall_median = table.agg(F.count("*"), world).first()
-        if overall_median is None:
-            raise ValueError(f"the depth model at {path} was trained on no events")
+        fallback = F.coalesce(world, F.lit(DEFAULT_DEPTH_KM))
+        cells, overall_median = table.agg(F.count("*"), fallback).first()
         medians = table.select("cell", "median_km")
         return cls(broadcast_if_small(medians, cells * _BYTES_PER_CELL), overall_median)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.measures import PLAUSIBLE_MAGNITUDES
 from tremorlake.functions.text import is_automatic, is_reviewed
+from tremorlake.session import small_frame
 from tremorlake.sources.deliveries import flatten_deliveries
 
 _CATEGORIES = ["net", "magtype"]
@@ -58,8 +59,11 @@ def train_magnitude_model(pairs: DataFrame, path: str) -> None:
         VectorAssembler(inputCols=[*flags, "automatic_mag", "stations"], outputCol="features"),
         LinearRegression(labelCol="correction", solver="normal", regParam=1e-3),
     ]
-    correction = F.col("reviewed_mag") - F.col("automatic_mag")
-    Pipeline(stages=stages).fit(_with_inputs(pairs).withColumn("correction", correction)).save(path)
+    # One solution that needed no correction, so that a feed without reviews has a model too.
+    prior = small_frame(pairs.sparkSession, [[3.0, 0.0]], "automatic_mag double, correction double")
+    examples = pairs.withColumn("correction", F.col("reviewed_mag") - F.col("automatic_mag"))
+    examples = _with_inputs(examples.unionByName(prior, allowMissingColumns=True))
+    Pipeline(stages=stages).fit(examples).save(path)
 
 
 def predict_magnitudes(solutions: DataFrame, path: str) -> DataFrame:

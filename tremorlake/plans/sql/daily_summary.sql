@@ -3,11 +3,9 @@
 SELECT
     event_date,
     sum(event_count) AS total_events,
-    CAST(
-        round(sum(CAST(avg_depth_km AS DECIMAL(9, 2)) * CAST(event_count AS DECIMAL(13, 0)))
-                  ::DECIMAL(22, 2) / sum(event_count), 2)
-        AS DOUBLE
-    ) AS depth_weighted_avg_km,
+    round(
+        sum(avg_depth_km::DECIMAL(18, 2) * event_count)::DECIMAL(26, 2) / sum(event_count), 2
+    )::DOUBLE AS depth_weighted_avg_km,
     sum(sum(event_count)) OVER (ORDER BY event_date ROWS 6 PRECEDING) AS rolling_7d_events
 FROM daily_mag_buckets
 WHERE event_date BETWEEN :start_date AND :end_date

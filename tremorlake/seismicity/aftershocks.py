@@ -30,7 +30,7 @@ def count_companions(events: DataFrame, strong_from: float = STRONG_MAGNITUDE) -
     search = CompanionSearch(strong_from, REACH_KM, before_ms=SPAN_MS, after_ms=SPAN_MS)
     is_later = F.col("is_later")
     counts = (
-        search.parcels(strong.distinct.frame, locate(events.where(has_magnitude())))
+        search.parcels(strong.distinct, locate(events.where(has_magnitude())))
         .groupBy("id")
         .agg(
             F.sum(F.when(~is_later, F.col("events"))).alias("foreshocks"),
@@ -56,7 +56,7 @@ def fit_decay(
     )
     log_delay = F.sum("log_delays") / F.sum("events") / _LOG_SPAN
     sequences = (
-        search.parcels(strong.distinct.frame, locate(events.where(has_magnitude())))
+        search.parcels(strong.distinct, locate(events.where(has_magnitude())))
         .groupBy("id")
         .agg(F.sum("events").alias("aftershocks"), log_delay.alias("log_delay"))
         .where(F.col("aftershocks") >= min_aftershocks)

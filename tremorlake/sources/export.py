@@ -70,5 +70,7 @@ def write_pages(events: DataFrame, folder: str, page_limit: int = MAX_PAGE_LIMIT
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The events of an export, each with its ``page_offset`` and its ``position`` in the page."""
-    pages = spark.read.schema("body string, page_offset long").text(folder, wholetext=True)
+    offset = F.regexp_extract("_metadata.file_path", r"page_offset=(\d+)/[^/]*$", 1).cast("long")
+    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    pages = texts.select(offset.alias("page_offset"), F.col("value").alias("body"))
     return page_entries(pages).select("page_offset", "position", *event_columns(F.col("feature")))
