@@ -16,6 +16,8 @@ from tests.rows import at, by_id, event, frame, on, records, tuples
 from tremorlake.learning import blasts, depths, forecast, magnitudes, queries, triggering, zones
 from tremorlake.sources import dataset
 
+PAIR_COLUMNS = "automatic_mag double, reviewed_mag double, net string, magtype string, nst long"
+
 
 @pytest.fixture(scope="module")
 def folder() -> str:
@@ -62,19 +64,31 @@ def test_corrected_magnitudes_beat_automatic_ones(spark, folder):
 
 
 def test_the_magnitude_model_scores_unseen_and_null_inputs(spark, tmp_path):
-    columns = "automatic_mag double, reviewed_mag double, net string, magtype string, nst long"
     pairs = [
         {"automatic_mag": mag, "reviewed_mag": mag + bias, "net": net, "magtype": "", "nst": 5}
         for mag in (2.0, 3.0, 4.0)
         for net, bias in [("qa", 0.4), ("qb", -0.2)]
     ]
-    magnitudes.train_magnitude_model(frame(spark, pairs, columns), f"{tmp_path}/model")
+    magnitudes.train_magnitude_model(frame(spark, pairs, PAIR_COLUMNS), f"{tmp_path}/model")
     new = [{"automatic_mag": 3.0, "net": net} for net in ("qa", "zz", None)]
-    scored = magnitudes.predict_magnitudes(frame(spark, new, columns), f"{tmp_path}/model")
+    scored = magnitudes.predict_magnitudes(frame(spark, new, PAIR_COLUMNS), f"{tmp_path}/model")
     expected = {"qa": 3.4, "zz": 3.1, None: 3.1}
     assert dict(tuples(scored.select("net", "predicted_mag"))) == pytest.approx(expected, abs=0.01)
 
 
+def test_models_without_examples_fall_back_to_their_priors(spark, tmp_path):
+    nothing, new = frame(spark, []), frame(spark, [event("a")])
+    blasts.train_blast_model(nothing, f"{tmp_path}/blasts")
+    assert tuples(blasts.score_blasts(new, f"{tmp_path}/blasts")) == [("a", False, 0.0)]
+    depths.train_depth_model(nothing, f"{tmp_path}/depths")
+    [row] = records(depths.DepthModel.load(spark, f"{tmp_path}/depths").predict(new))
+    assert row["predicted_depth_km"] == depths.DEFAULT_DEPTH_KM
+    magnitudes.train_magnitude_model(frame(spark, [], PAIR_COLUMNS), f"{tmp_path}/magnitudes")
+    solution = frame(spark, [{"automatic_mag": 5.5, "net": "qa", "nst": 9}], PAIR_COLUMNS)
+    [row] = records(magnitudes.predict_magnitudes(solution, f"{tmp_path}/magnitudes"))
+    assert row["predicted_mag"] == 5.5
+
+
 def test_imputed_depths_beat_the_median(spark, folder, catalog):
     located = set(naive.Catalog(catalog).ids)
     learned = {

@@ -19,6 +19,7 @@ from tremorlake.functions.measures import (
     rounded_ratio,
 )
 from tremorlake.functions.times import utc_date
+from tremorlake.operators.date_ranges import calendar
 from tremorlake.operators.filters import has_magnitude
 
 MODEL_KEY = ["event_date", "mag_bucket"]
@@ -43,9 +44,9 @@ def build_model(events: DataFrame, *within: str) -> DataFrame:
     )
 
 
-def by_date(rows: DataFrame, *tie_breakers: str) -> DataFrame:
+def by_date(rows: DataFrame) -> DataFrame:
     """Earliest date first."""
-    return rows.orderBy("event_date", *tie_breakers)
+    return rows.orderBy("event_date")
 
 
 def by_events_descending(buckets: DataFrame) -> DataFrame:
@@ -104,18 +105,15 @@ def trend_history_start(start: date) -> date:
 def calendar_trend(model: DataFrame, start: date, end: date) -> DataFrame:
     """Every date and bucket of a window, with its seven-calendar-day sum and that sum's change."""
     first = trend_history_start(start)
-    calendar = (
-        model.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("event_date"))
-        .withColumn("mag_bucket", F.explode(F.lit(list(MAG_BUCKETS))))
-        .withColumn("event_count", F.lit(0))
+    zeros = calendar(model.sparkSession, start, end).withColumns(
+        {"mag_bucket": F.explode(F.lit(list(MAG_BUCKETS))), "event_count": F.lit(0)}
     )
-    counts = model.where(F.col("event_date").between(first, end)).select(*calendar.columns)
+    counts = model.where(F.col("event_date").between(first, end)).select(*zeros.columns)
     days = Window.partitionBy("mag_bucket").orderBy(F.unix_date("event_date"))
     week = F.sum("events").over(days.rangeBetween(1 - WEEK_DAYS, 0))
     fortnight = F.sum("events").over(days.rangeBetween(1 - 2 * WEEK_DAYS, 0))
     return (
-        counts.unionByName(calendar)
+        counts.unionByName(zeros)
         .groupBy(*MODEL_KEY)
         .agg(F.sum("event_count").alias("events"))
         .withColumns({"rolling_7d_events": week, "week_change": week - (fortnight - week)})

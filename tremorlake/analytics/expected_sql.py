@@ -30,6 +30,12 @@ BUCKET_TOTALS = f"""
     SELECT mag_bucket, count(*) AS events, count(DISTINCT event_date) AS days_present
     FROM {_COUNTED} WHERE event_date {MAY} GROUP BY ALL ORDER BY 2 DESC, 1"""
 
+CATALOG_BY_DATE = f"SELECT event_date, count(*) AS events FROM {_COUNTED} GROUP BY ALL ORDER BY 1"
+
+CATALOG_BY_BUCKET = f"""
+    SELECT mag_bucket, count(*) AS events, count(DISTINCT event_date) AS days_present
+    FROM {_COUNTED} GROUP BY ALL ORDER BY 2 DESC, 1"""
+
 BUCKET_SHARES = f"""
     WITH totals AS ({BUCKET_TOTALS})
     SELECT *, {rounded("100 * events / (SELECT sum(events) FROM totals)", 1)} AS pct_of_all_events

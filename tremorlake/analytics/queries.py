@@ -13,11 +13,11 @@ from tremorlake.scope import DEFAULT_SCOPE
 from tremorlake.scratch import new_folder, save_to
 from tremorlake.sources import dataset
 
-Window = tuple[date, date]
+Dates = tuple[date, date]
 MAY_2018 = DEFAULT_SCOPE.window
 
 
-def _model_of(spark: SparkSession, folder: str, window: Window) -> DataFrame:
+def _model_of(spark: SparkSession, folder: str, window: Dates) -> DataFrame:
     """The model of a window of dates. A dataset folder stores none, so it is built on the way."""
     return daily_model.build_model(dataset.raw_events(spark, folder).where(in_time_window(*window)))
 
@@ -27,34 +27,45 @@ def daily_mag_buckets(spark: SparkSession, folder: str) -> DataFrame:
     return stored_model(dataset.raw_events(spark, folder)).read()
 
 
-def daily_weighted_depth(spark: SparkSession, folder: str, window: Window = MAY_2018) -> DataFrame:
+def daily_weighted_depth(spark: SparkSession, folder: str, window: Dates = MAY_2018) -> DataFrame:
     """Daily event totals and the count-weighted mean depth."""
     return daily_model.weighted_depth(_model_of(spark, folder, window))
 
 
-def bucket_mix(spark: SparkSession, folder: str, window: Window = MAY_2018) -> DataFrame:
+def bucket_mix(spark: SparkSession, folder: str, window: Dates = MAY_2018) -> DataFrame:
     """Each magnitude bucket's events, active days and share of all events."""
     return daily_model.bucket_shares(_model_of(spark, folder, window))
 
 
-def rolling_7d_events(spark: SparkSession, folder: str, window: Window = MAY_2018) -> DataFrame:
+def rolling_7d_events(spark: SparkSession, folder: str, window: Dates = MAY_2018) -> DataFrame:
     """Daily event totals with their sum over the last seven dates that have events."""
     return daily_model.rolling_events(_model_of(spark, folder, window))
 
 
-def daily_totals(spark: SparkSession, folder: str, window: Window = MAY_2018) -> DataFrame:
-    """The events of each date, earliest first."""
-    return daily_model.by_date(daily_model.totals_by_date(_model_of(spark, folder, window)))
+def daily_totals(spark: SparkSession, folder: str, window: Dates = MAY_2018) -> DataFrame:
+    """The events of each date."""
+    return daily_model.totals_by_date(_model_of(spark, folder, window))
 
 
-def bucket_totals(spark: SparkSession, folder: str, window: Window = MAY_2018) -> DataFrame:
-    """The events and active days of each bucket, fullest first."""
-    totals = daily_model.totals_by_bucket(_model_of(spark, folder, window))
-    return daily_model.by_events_descending(totals)
+def bucket_totals(spark: SparkSession, folder: str, window: Dates = MAY_2018) -> DataFrame:
+    """The events and active days of each bucket."""
+    return daily_model.totals_by_bucket(_model_of(spark, folder, window))
+
+
+def catalog_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The events of each date of the whole catalog, earliest first."""
+    model = daily_model.build_model(dataset.raw_events(spark, folder))
+    return daily_model.by_date(daily_model.totals_by_date(model))
+
+
+def catalog_by_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """The events of each bucket of the whole catalog, fullest first."""
+    model = daily_model.build_model(dataset.raw_events(spark, folder))
+    return daily_model.by_events_descending(daily_model.totals_by_bucket(model))
 
 
 def calendar_rolling_counts(
-    spark: SparkSession, folder: str, window: Window = MAY_2018
+    spark: SparkSession, folder: str, window: Dates = MAY_2018
 ) -> DataFrame:
     """A gap-free daily trend per bucket, with seven-calendar-day sums and their weekly change."""
     start, end = window

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,6 +95,12 @@ def reconcile(raw: DataFrame, feed_events: DataFrame, area: Scope = DEFAULT_SCOP
     )
 
 
+def missing_dates(raw: DataFrame, feed_events: DataFrame) -> list[date]:
+    """The dates on which the feed has events and raw has none: the input of a backfill."""
+    served, stored = (rows.select(utc_date("event_time")).distinct() for rows in (feed_events, raw))
+    return sorted(row[0] for row in served.subtract(stored).collect())
+
+
 def find_gaps(raw: DataFrame, feed_events: DataFrame) -> DataFrame:
     """The stretches of dates without any stored event, and how many ids the feed has in each."""
     # One row per date, so the calendar bounds this window.

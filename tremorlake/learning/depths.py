@@ -30,8 +30,8 @@ _BYTES_PER_CELL = 48
 
 def _cell(level: int) -> Column:
     """One number for the row's cell on a grid and for its kind, blast or not."""
-    row = F.floor((F.col("latitude") + 90) / CELL_DEGREES[level])
-    column = F.floor((F.col("longitude") + 180) / CELL_DEGREES[level])
+    row = F.floor(F.col("latitude") / CELL_DEGREES[level])
+    column = F.floor(F.col("longitude") / CELL_DEGREES[level])
     is_blast = F.col("type").eqNullSafe("quarry blast")
     return F.shiftleft(row, 32) + F.shiftleft(column, 8) + 2 * level + is_blast.cast("int")
 

@@ -59,11 +59,12 @@ def train_magnitude_model(pairs: DataFrame, path: str) -> None:
         VectorAssembler(inputCols=[*flags, "automatic_mag", "stations"], outputCol="features"),
         LinearRegression(labelCol="correction", solver="normal", regParam=1e-3),
     ]
-    # One solution that needed no correction, so that a feed without reviews has a model too.
-    prior = small_frame(pairs.sparkSession, [[3.0, 0.0]], "automatic_mag double, correction double")
-    examples = pairs.withColumn("correction", F.col("reviewed_mag") - F.col("automatic_mag"))
-    examples = _with_inputs(examples.unionByName(prior, allowMissingColumns=True))
-    Pipeline(stages=stages).fit(examples).save(path)
+    if pairs.isEmpty():
+        # A feed without reviews gets a model that corrects nothing.
+        agreed = small_frame(pairs.sparkSession, [[3, 3]], "automatic_mag int, reviewed_mag int")
+        pairs = pairs.unionByName(agreed, allowMissingColumns=True)
+    correction = F.col("reviewed_mag") - F.col("automatic_mag")
+    Pipeline(stages=stages).fit(_with_inputs(pairs).withColumn("correction", correction)).save(path)
 
 
 def predict_magnitudes(solutions: DataFrame, path: str) -> DataFrame:

@@ -1,8 +1,10 @@
-"""Join dated rows to the date ranges that contain them, without a nested loop."""
+"""Ranges of dates: list one, or join rows to those that contain them without a nested loop."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.operators.skew import broadcast_if_small
@@ -11,6 +13,12 @@ BLOCK_DAYS = 16
 _BYTES_PER_COLUMN = 16
 
 
+def calendar(spark: SparkSession, start: date, end: date) -> DataFrame:
+    """One ``event_date`` for every day of an inclusive window."""
+    days = spark.range((end - start).days + 1, numPartitions=1)
+    return days.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("event_date"))
+
+
 def _block(day: Column | str) -> Column:
     return F.floor(F.unix_date(day) / BLOCK_DAYS)
 

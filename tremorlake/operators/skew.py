@@ -117,10 +117,20 @@ def salt_hot_keys(
 
 
 def join_skewed(
-    skewed: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", *, rows: int
+    skewed: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    rows: int,
+    other_bytes: float = math.inf,
 ) -> DataFrame:
-    """An inner, left, semi or anti join whose left side, of about ``rows`` rows, has hot keys."""
-    share = fair_share(skewed.sparkSession, rows)
-    if share:
+    """An inner, left, semi or anti join whose left side, of about ``rows`` rows, has hot keys.
+
+    If ``other`` is known to be small, it is broadcast, and hot keys do not matter.
+    """
+    if other_bytes <= BROADCAST_BYTES:
+        other = F.broadcast(other)
+    elif share := fair_share(skewed.sparkSession, rows):
         skewed, other, keys = salt_hot_keys(skewed, other, keys, share)
     return skewed.join(other, list(keys), how).drop("_salt")

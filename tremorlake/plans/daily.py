@@ -9,26 +9,29 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorlake.errors import RefusedInput
 from tremorlake.functions.times import utc_date
-from tremorlake.operators.filters import in_scope
+from tremorlake.operators.date_ranges import calendar
+from tremorlake.operators.filters import in_coverage, in_scope
 from tremorlake.plans.merge import merge_batch
-from tremorlake.plans.rebuild import rebuild_window
-from tremorlake.scope import DEFAULT_SCOPE, Scope, as_window
+from tremorlake.plans.rebuild import rebuild_dates, rebuild_window
+from tremorlake.scope import DEFAULT_SCOPE, Scope, as_date, as_window
 from tremorlake.scratch import save, short_lived
 from tremorlake.sources.pages import read_events
 from tremorlake.tables.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+ONE_DAY = timedelta(days=1)
+
 Result = TypeVar("Result")
 
 
@@ -68,14 +71,18 @@ def ingest_task(
 
     A broken fetch is left out, or ends the task before any table is written if ``strict``.
     """
-    wanted = in_scope(area.during(start, end))
+    fetched = _ingest(pages, root, in_scope(area.during(start, end)), strict)
+    log.info("fetched %d events for %s..%s", fetched, start, end)
+    return fetched
+
+
+def _ingest(pages: DataFrame, root: str, wanted: Column, strict: bool = False) -> int:
     warehouse = Warehouse(pages.sparkSession, root)
     warehouse.raw.recover()
     with short_lived():
         fetched = read_events(pages, wanted, warehouse.event_schema, strict=strict)
         if fetched.count:
             merge_batch(warehouse, fetched.events)
-    log.info("fetched %d events for %s..%s", fetched.count, start, end)
     return fetched.count
 
 
@@ -111,28 +118,38 @@ def catch_up(
     Returns, per ``interval_start``, the features ``fetched`` for its two dates and the
     ``model_events`` that the model now counts on them.
     """
-    spark = pages.sparkSession
     first, last = as_window(first_interval, last_interval)
-    end = last + timedelta(days=1)
-    anything_fetched = run_interval(pages, root, first, end, area, retry) > 0
-
-    warehouse = Warehouse(spark, root)
-    counts = spark.range(1, numPartitions=1).select(
-        F.explode(F.sequence(F.lit(first), F.lit(end))).alias("event_date"),
-        F.lit(0).alias("fetched"),
-        F.lit(0).alias("event_count"),
+    end = last + ONE_DAY
+    fetched = run_interval(pages, root, first, end, area, retry)
+
+    warehouse = Warehouse(pages.sparkSession, root)
+    counts = calendar(warehouse.spark, first, end).unionByName(
+        warehouse.model.read_window(first, end), allowMissingColumns=True
     )
-    parts = [warehouse.model.read_window(first, end).select("event_date", "event_count")]
-    if anything_fetched:
-        staged_date = utc_date("event_time").alias("event_date")
-        parts.append(warehouse.read_stage().select(staged_date, F.lit(1).alias("fetched")))
-    for part in parts:
-        counts = counts.unionByName(part, allowMissingColumns=True)
+    # After an empty fetch, the staging table still holds the batch of an earlier run.
+    if fetched:
+        staged = warehouse.read_stage().select(utc_date("event_time").alias("event_date"), "id")
+        counts = counts.unionByName(staged, allowMissingColumns=True)
 
     both_dates = Window.orderBy("event_date").rowsBetween(0, 1)
     intervals = counts.groupBy("event_date").agg(
-        F.sum(F.sum("fetched")).over(both_dates).alias("fetched"),
-        F.sum(F.sum("event_count")).over(both_dates).alias("model_events"),
+        F.sum(F.count("id") if fetched else F.lit(0)).over(both_dates).alias("fetched"),
+        F.sum(F.sum(F.zeroifnull("event_count"))).over(both_dates).alias("model_events"),
     )
     report = intervals.withColumnRenamed("event_date", "interval_start")
     return save(report.where(F.col("interval_start") <= last)).frame
+
+
+def backfill_intervals(
+    pages: DataFrame,
+    root: str,
+    starts: Iterable[date | str],
+    area: Scope = DEFAULT_SCOPE,
+    retry: Retry = DEFAULT_RETRY,
+) -> int:
+    """Run the intervals that start on scattered dates as one batch; return the fetched count."""
+    dates = {day for start in map(as_date, starts) for day in (start, start + ONE_DAY)}
+    wanted = utc_date("event_time").isin(sorted(dates)) & in_coverage(area)
+    fetched = retry.run(lambda: _ingest(pages, root, wanted))
+    retry.run(lambda: rebuild_dates(Warehouse(pages.sparkSession, root), dates))
+    return fetched

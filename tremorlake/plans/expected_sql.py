@@ -31,6 +31,8 @@ _HAWAII = f"""{day()} BETWEEN DATE '2020-01-01' AND DATE '2020-01-31' AND mag >=
 _ONE_DAY = "= DATE '2018-05-14'"
 _LAST_INTERVAL = "BETWEEN DATE '2018-05-31' AND DATE '2018-06-01'"
 _ALL_INTERVALS = "BETWEEN DATE '2018-05-01' AND DATE '2018-06-01'"
+_BACKFILLED = f"""IN (SELECT unnest([missing, missing + 1])
+    FROM (SELECT {day()} AS missing FROM {DELIVERED} EXCEPT SELECT {day()} FROM raw_events))"""
 _BATCH_WINNERS = f"""(SELECT *, dense_rank() OVER (ORDER BY batch_id) AS turn
     FROM {best_versions("staged_events", per="id, batch_id")})"""
 
@@ -72,6 +74,9 @@ INTERVAL_COUNTS = f"""{_loaded(f"{day()} {_ALL_INTERVALS} AND {CALIFORNIA}")}
         (SELECT count(mag) FROM loaded WHERE {day()} - interval_start IN (0, 1)) AS model_events
     FROM (SELECT DATE '2018-05-01' + range::INTEGER AS interval_start FROM range(31))"""
 
+MODEL_AFTER_BACKFILL = f"""{_loaded(f"{day()} {_BACKFILLED} AND {CALIFORNIA}")}
+    FROM {model_of("loaded")} WHERE event_date {_BACKFILLED}"""
+
 DAILY_SUMMARY_AFTER_MERGE = f"""
     SELECT *, (sum(total_events) OVER (ORDER BY event_date ROWS 6 PRECEDING))::BIGINT
         AS rolling_7d_events

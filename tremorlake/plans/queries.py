@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorlake.audits.layers import missing_dates
 from tremorlake.operators.upsert import latest_versions
 from tremorlake.plans.analyst_sql import run_sql, saved_statements
 from tremorlake.plans.batch import run_etl
-from tremorlake.plans.daily import catch_up, run_interval
+from tremorlake.plans.daily import backfill_intervals, catch_up, run_interval
 from tremorlake.plans.merge import merge_batch
 from tremorlake.plans.quarantine import stage_leniently
 from tremorlake.plans.rebuild import rebuild_window, refresh_stale_dates
@@ -90,6 +91,15 @@ def daily_interval_catchup(spark: SparkSession, folder: str) -> DataFrame:
     return catch_up(dataset.feed_pages(spark, folder), warehouse.root, *DEFAULT_SCOPE.window)
 
 
+def daily_interval_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The model that results from running the intervals of just the dates that raw is missing."""
+    warehouse = seeded_warehouse(spark, folder)
+    delivered = flatten_deliveries(dataset.feed_features(spark, folder))
+    starts = missing_dates(dataset.raw_events(spark, folder), delivered)
+    backfill_intervals(dataset.feed_pages(spark, folder), warehouse.root, starts)
+    return warehouse.model.read()
+
+
 def sql_scripts_run(spark: SparkSession, folder: str) -> DataFrame:
     """The saved daily summary statement, answered after the backlog has been merged."""
     warehouse = seeded_warehouse(spark, folder)

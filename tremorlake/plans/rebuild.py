@@ -20,7 +20,7 @@ def rebuild_window(warehouse: Warehouse, start: date | str, end: date | str) ->
     Other dates are left alone even if raw has changed on them; ``refresh_stale_dates`` is for that.
     """
     warehouse.prepare()
-    _rebuild(warehouse, warehouse.raw.dates(start, end) | warehouse.model.dates(start, end))
+    rebuild_dates(warehouse, warehouse.raw.dates(start, end) | warehouse.model.dates(start, end))
     model_total = warehouse.model.count()
     log.info("rebuilt the model for %s..%s; it has %d rows", start, end, model_total)
     return model_total
@@ -28,14 +28,15 @@ def rebuild_window(warehouse: Warehouse, start: date | str, end: date | str) ->
 
 def refresh_stale_dates(warehouse: Warehouse) -> set[date]:
     """Rebuild exactly the dates on which raw has changed, in this run or an earlier one."""
-    warehouse.prepare()
     stale = warehouse.stale_dates()
-    _rebuild(warehouse, stale)
+    rebuild_dates(warehouse, stale)
     log.info("refreshed %d dates of the model", len(stale))
     return stale
 
 
-def _rebuild(warehouse: Warehouse, dates: set[date]) -> None:
+def rebuild_dates(warehouse: Warehouse, dates: set[date]) -> None:
+    """Replace the model's rows on ``dates``. A date without events in raw ends up without rows."""
+    warehouse.prepare()
     if dates:
         warehouse.model.replace_dates(dates, build_model(warehouse.raw.read_dates(dates)))
         warehouse.mark_fresh(dates)

@@ -21,7 +21,7 @@ from tremorlake.functions.geojson import (
     event_columns,
     json_property,
 )
-from tremorlake.operators.skew import broadcast_if_small, join_skewed
+from tremorlake.operators.skew import join_skewed
 from tremorlake.schema import EVENT, feature_schema
 from tremorlake.scratch import save
 
@@ -167,8 +167,8 @@ def read_events(
         if strict:
             raise BrokenFetch(finding)
         log.warning("skipping %s", finding)
-        skipped = broadcast_if_small(failed, failures.rows * _BYTES_PER_KEY)
-        events = join_skewed(events, skipped, [unit], "left_anti", rows=entries.rows)
+        size = failures.rows * _BYTES_PER_KEY
+        events = join_skewed(events, failed, [unit], "anti", rows=entries.rows, other_bytes=size)
     return Fetched(events, entries.rows - failures.metrics["entries"], failed, failures.rows)
 
 

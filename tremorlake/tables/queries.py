@@ -67,6 +67,13 @@ def required_fields_check(spark: SparkSession, folder: str) -> DataFrame:
     return require_fields(dataset.staged_batch(spark, folder))
 
 
+def model_partitioned_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The built model table after a second attempt to create it, which keeps its rows."""
+    model = stored_model(dataset.raw_events(spark, folder))
+    model.create_if_missing()
+    return model.read()
+
+
 def model_window_scan(spark: SparkSession, folder: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The rows of a scope's dates in the stored model of the whole catalog."""
     return stored_model(dataset.raw_events(spark, folder)).read_window(*scope.window)
