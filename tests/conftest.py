@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from tremorlake.operators import graphs, skew
 from tremorlake.seismicity import chains, clusters, companions, declustering
-from tremorlake.session import build_session, overridden
+from tremorlake.session import build_session, defaulting
 from tremorlake.tables import dated
 from tremorlake.tables.warehouse import Warehouse
 
@@ -50,7 +50,7 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
     monkeypatch.setattr(companions, "FEW_STRONG_EVENTS", 0)
     monkeypatch.setattr(companions, "SMALL_BOX", 2)
     monkeypatch.setattr(companions, "COMPARISONS_PER_EVENT", 0)
-    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with defaulting(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 
 

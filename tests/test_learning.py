@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from collections import Counter
 from datetime import timedelta
@@ -33,9 +34,8 @@ def pairwise_auc(positives, negatives) -> float:
     return (np.sign(np.subtract.outer(np.array(positives), np.array(negatives))).mean() + 1) / 2
 
 
-def test_blasts_are_told_from_earthquakes(spark, folder, catalog):
-    scored = queries.blast_classifier(spark, folder)
-    rows = by_id(scored)
+def test_blasts_are_told_from_earthquakes(spark, folder, catalog, tmp_path):
+    rows = by_id(queries.blast_classifier(spark, folder, str(tmp_path)))
     assert rows.keys() == {row["id"] for row in catalog if row["event_time"] >= at("07-01")}
     assert all(0 <= row["blast_probability"] <= 1 for row in rows.values())
     scores = [
@@ -43,7 +43,8 @@ def test_blasts_are_told_from_earthquakes(spark, folder, catalog):
         for label in (True, False)
     ]
     assert pairwise_auc(*scores) >= 0.94
-    assert blasts.area_under_curve(scored) == pytest.approx(pairwise_auc(*scores), abs=1e-3)
+    report = json.loads((tmp_path / "report.json").read_text())
+    assert report["held_out_auc"] == pytest.approx(pairwise_auc(*scores), abs=1e-3)
 
 
 def test_the_blast_model_copes_with_one_class_and_null_inputs(spark, tmp_path):

@@ -1,16 +1,20 @@
 """The models, ready to run on a dataset folder.
 
-Those that predict learn from the time before July 2018, and log how they do on the time after.
+Those that predict learn from the time before July 2018 and are checked on the time after. Each
+run keeps its model and its ``report.json`` in ``output``, by default a new scratch folder.
 """
 
 from __future__ import annotations
 
+import json
 import logging
+from dataclasses import asdict
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorlake import files
 from tremorlake.functions.geo import has_position
 from tremorlake.learning import blasts, depths, forecast, magnitudes, triggering, zones
 from tremorlake.operators.filters import reaches_magnitude
@@ -26,54 +30,61 @@ def _is_early() -> Column:
     return F.col("event_time") < HELD_OUT_FROM
 
 
-def _model_path(spark: SparkSession) -> str:
-    return f"{new_folder(spark, 'model')}/model"
-
-
 def _mean_error(estimate: Column | float, truth: str) -> Column:
     return F.avg(F.abs(F.col(truth) - estimate))
 
 
-def blast_classifier(spark: SparkSession, folder: str) -> DataFrame:
+def _report(spark: SparkSession, output: str, **figures: object) -> None:
+    text = json.dumps(figures)
+    log.info("%s: %s", output, text)
+    files.write_text(spark, f"{output}/report.json", text)
+
+
+def blast_classifier(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The probability that each held-out event is a quarry blast."""
-    events, path = dataset.raw_events(spark, folder), _model_path(spark)
-    blasts.train_blast_model(events.where(_is_early()), path)
-    scored = save(blasts.score_blasts(events.where(~_is_early()), path)).frame
-    log.info("held-out area under the ROC curve: %s", blasts.area_under_curve(scored))
+    events, output = dataset.raw_events(spark, folder), output or new_folder(spark, "blasts")
+    blasts.train_blast_model(events.where(_is_early()), f"{output}/model")
+    scored = save(blasts.score_blasts(events.where(~_is_early()), f"{output}/model")).frame
+    _report(spark, output, held_out_auc=blasts.area_under_curve(scored))
     return scored
 
 
-def reviewed_magnitude_model(spark: SparkSession, folder: str) -> DataFrame:
+def reviewed_magnitude_model(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The predicted and the true reviewed magnitude of each held-out automatic solution."""
+    output = output or new_folder(spark, "magnitudes")
     pairs = save(magnitudes.review_pairs(dataset.feed_features(spark, folder))).frame
-    path = _model_path(spark)
-    magnitudes.train_magnitude_model(pairs.where(_is_early()), path)
-    predicted = magnitudes.predict_magnitudes(pairs.where(~_is_early()), path)
+    magnitudes.train_magnitude_model(pairs.where(_is_early()), f"{output}/model")
+    predicted = magnitudes.predict_magnitudes(pairs.where(~_is_early()), f"{output}/model")
     scored = save(
         predicted.select("id", "automatic_mag", "reviewed_mag", "predicted_mag"),
         model=_mean_error(F.col("predicted_mag"), "reviewed_mag"),
         uncorrected=_mean_error(F.col("automatic_mag"), "reviewed_mag"),
     )
-    log.info("held-out mean absolute error in magnitude: %s", scored.metrics)
+    _report(spark, output, held_out_mean_error=scored.metrics)
     return scored.frame
 
 
-def depth_imputation(spark: SparkSession, folder: str) -> DataFrame:
+def depth_imputation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """An estimated depth for each event that has none or was held out."""
-    events, path = dataset.raw_events(spark, folder).where(has_position()), _model_path(spark)
+    output = output or new_folder(spark, "depths")
+    events = dataset.raw_events(spark, folder).where(has_position())
     is_example = _is_early() & F.isnotnull("depth_km")
-    depths.train_depth_model(events.where(is_example), path)
-    model = depths.DepthModel.load(spark, path)
+    depths.train_depth_model(events.where(is_example), f"{output}/model")
+    model = depths.DepthModel.load(spark, f"{output}/model")
     scored = save(
         model.predict(events.where(~is_example)).select("id", "depth_km", "predicted_depth_km"),
         model=_mean_error(F.col("predicted_depth_km"), "depth_km"),
         median=_mean_error(model.overall_median, "depth_km"),
     )
-    log.info("held-out mean absolute error in km: %s", scored.metrics)
+    _report(spark, output, held_out_mean_error_km=scored.metrics)
     return scored.frame
 
 
-def cell_rate_forecast(spark: SparkSession, folder: str, min_magnitude: float = 3.0) -> DataFrame:
+def cell_rate_forecast(
+    spark: SparkSession, folder: str, output: str | None = None, min_magnitude: float = 3.0
+) -> DataFrame:
     """The next-day forecast for each active cell on each day of July 2018."""
     events = dataset.raw_events(spark, folder).where(reaches_magnitude(min_magnitude))
     scored = save(
@@ -81,17 +92,23 @@ def cell_rate_forecast(spark: SparkSession, folder: str, min_magnitude: float =
         model=forecast.poisson_loss("expected_events"),
         baseline=forecast.poisson_loss("baseline"),
     )
-    log.info("held-out Poisson loss: %s", scored.metrics)
+    _report(spark, output or new_folder(spark, "forecast"), held_out_loss=scored.metrics)
     return scored.frame.drop("baseline")
 
 
-def source_zone_clustering(spark: SparkSession, folder: str) -> DataFrame:
+def source_zone_clustering(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Each event's zone among 32 that were learned from all positions."""
-    events, path = dataset.raw_events(spark, folder), _model_path(spark)
-    zones.learn_zones(events, path)
-    return zones.assign_zones(events, path)
+    events, output = dataset.raw_events(spark, folder), output or new_folder(spark, "zones")
+    zones.learn_zones(events, f"{output}/model")
+    return zones.assign_zones(events, f"{output}/model")
 
 
-def triggering_model_fit(spark: SparkSession, folder: str) -> DataFrame:
+def triggering_model_fit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each event's probability of being background activity and not triggered by another."""
-    return triggering.fit_triggering(dataset.raw_events(spark, folder)).events
+    fit = triggering.fit_triggering(dataset.raw_events(spark, folder))
+    parameters = {name: values.tolist() for name, values in asdict(fit.trigger).items()}
+    output = output or new_folder(spark, "triggering")
+    _report(spark, output, **parameters, log_likelihoods=fit.log_likelihoods)
+    return fit.events

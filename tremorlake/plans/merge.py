@@ -26,12 +26,17 @@ from tremorlake.operators.upsert import (
     plan_upsert_sequence,
 )
 from tremorlake.scratch import Saved, save, short_lived
+from tremorlake.session import defaulting
 from tremorlake.tables.dated import DATE
 from tremorlake.tables.evolution import conform
 from tremorlake.tables.warehouse import Warehouse, refuse_nulls, required_null_counts
 
 log = logging.getLogger(__name__)
 
+# Spark deals files to tasks as if each were 4 MB larger than it is. Among the small files of quiet
+# dates, that would put all the busy dates into one task.
+_EVEN_SCANS = {"spark.sql.files.openCostInBytes": "256k"}
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -58,7 +63,7 @@ def merge_batch(warehouse: Warehouse, batch: DataFrame, arrival: Sequence[str] =
     """
     warehouse.prepare()
     staged = warehouse.stage(batch, keep=arrival)
-    with short_lived():
+    with short_lived(), defaulting(warehouse.spark, _EVEN_SCANS):
         plan = _plan(warehouse, staged, arrival)
         touched = frozenset(plan.metrics["old_dates"]) | frozenset(plan.metrics["new_dates"])
         if touched:

@@ -38,19 +38,16 @@ def build_session(
 
 
 @contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings inside the block and put the caller's values back afterwards."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, str(value))
+def defaulting(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply SQL settings inside the block, except those that the session has chosen itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, str(settings[key]))
     try:
         yield
     finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def is_single_machine(spark: SparkSession) -> bool:

@@ -16,7 +16,9 @@ from tremorlake.sources.pages import page_entries
 TIME_ORDER = ("event_time", "id")
 
 _PAGE_TEXT = '{"type":"FeatureCollection","metadata":{"limit":%d,"offset":%d},"features":[%s]}'
-_EVENTS_PER_TASK = 1_000_000
+
+# A task holds the text of all its pages in memory.
+_EVENTS_PER_TASK = 500_000
 
 
 def with_time_rank(events: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tremorlake.schema import DELIVERY
 from tremorlake.scratch import new_folder
-from tremorlake.session import core_count, file_stream, is_single_machine, overridden
+from tremorlake.session import core_count, defaulting, file_stream, is_single_machine
 
 # Without a watermark, state only grows; RocksDB keeps it on disk and uploads just the changes.
 STATE_DEFAULTS = {
@@ -23,15 +23,6 @@ STATE_DEFAULTS = {
 }
 
 
-def _state_settings(spark: SparkSession) -> dict[str, object]:
-    """The defaults for what the session has not chosen itself."""
-    defaults: dict[str, object] = dict(STATE_DEFAULTS)
-    if is_single_machine(spark):
-        # Each partition opens a store of its own, and Spark's 200 are meant for a cluster.
-        defaults["spark.sql.shuffle.partitions"] = core_count(spark)
-    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-
-
 class StreamJob(ABC):
     """A restartable job that keeps its checkpoint and its tables in one shared ``folder``."""
 
@@ -54,7 +45,11 @@ class StreamJob(ABC):
         """Go on from the checkpoint: at an interval like ``"1 minute"``, or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with overridden(self.spark, _state_settings(self.spark)):
+        settings: dict[str, object] = dict(STATE_DEFAULTS)
+        if is_single_machine(self.spark):
+            # Each partition opens a store of its own, and Spark's 200 are meant for a cluster.
+            settings["spark.sql.shuffle.partitions"] = core_count(self.spark)
+        with defaulting(self.spark, settings):
             return writer.trigger(**trigger).start()
 
     def landed(self, landing: str) -> DataFrame:

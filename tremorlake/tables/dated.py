@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from tremorlake import files
 from tremorlake.scope import as_window
 from tremorlake.scratch import save_to
-from tremorlake.session import core_count, overridden
+from tremorlake.session import core_count, defaulting
 
 log = logging.getLogger(__name__)
 
@@ -208,7 +208,7 @@ class DatedTable:
         schema = self.schema
         # By default Spark lists a table with one task per partition, however few cores it has.
         listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-        with overridden(self.spark, {listing: core_count(self.spark)}):
+        with defaulting(self.spark, {listing: core_count(self.spark)}):
             rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         return rows.to(schema.toNullable())
 
