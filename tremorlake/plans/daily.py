@@ -17,14 +17,17 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tremorlake.analytics.daily_model import totals_by_date
 from tremorlake.errors import RefusedInput
 from tremorlake.functions.times import utc_date
 from tremorlake.operators.date_ranges import calendar
 from tremorlake.operators.filters import in_coverage, in_scope
 from tremorlake.plans.merge import merge_batch
 from tremorlake.plans.rebuild import rebuild_dates, rebuild_window
+from tremorlake.schema import EVENT
 from tremorlake.scope import DEFAULT_SCOPE, Scope, as_date, as_window
 from tremorlake.scratch import save, short_lived
+from tremorlake.session import no_rows
 from tremorlake.sources.pages import read_events
 from tremorlake.tables.warehouse import Warehouse
 
@@ -123,21 +126,23 @@ def catch_up(
     fetched = run_interval(pages, root, first, end, area, retry)
 
     warehouse = Warehouse(pages.sparkSession, root)
-    counts = calendar(warehouse.spark, first, end).unionByName(
-        warehouse.model.read_window(first, end), allowMissingColumns=True
-    )
     # After an empty fetch, the staging table still holds the batch of an earlier run.
-    if fetched:
-        staged = warehouse.read_stage().select(utc_date("event_time").alias("event_date"), "id")
-        counts = counts.unionByName(staged, allowMissingColumns=True)
-
+    staged = warehouse.read_stage() if fetched else no_rows(warehouse.spark, EVENT)
+    staged_by_date = staged.groupBy(utc_date("event_time").alias("event_date")).count()
     both_dates = Window.orderBy("event_date").rowsBetween(0, 1)
-    intervals = counts.groupBy("event_date").agg(
-        F.sum(F.count("id") if fetched else F.lit(0)).over(both_dates).alias("fetched"),
-        F.sum(F.sum(F.zeroifnull("event_count"))).over(both_dates).alias("model_events"),
+    intervals = (
+        calendar(warehouse.spark, first, end)
+        .join(staged_by_date, "event_date", "left")
+        .join(totals_by_date(warehouse.model.read_window(first, end)), "event_date", "left")
+        .fillna(0)
+        .select(
+            F.col("event_date").alias("interval_start"),
+            F.sum("count").over(both_dates).alias("fetched"),
+            F.sum("events").over(both_dates).alias("model_events"),
+        )
     )
-    report = intervals.withColumnRenamed("event_date", "interval_start")
-    return save(report.where(F.col("interval_start") <= last)).frame
+    # Saved, so that the report outlasts the next write to these tables.
+    return save(intervals.where(F.col("interval_start") <= last)).frame
 
 
 def backfill_intervals(

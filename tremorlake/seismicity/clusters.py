@@ -140,12 +140,13 @@ def _dense_links(points: Saved, rule: Neighbourhood) -> DataFrame:
     pairs that this leaves open are halved and tried again, until comparing their events is cheap.
     """
     dense = points.frame.where("is_dense")
-    boxes = save(_summarize(dense, rule.box().alias("box"))).frame
-    anchored = boxes.select("*", "first.time_ms", "first.latitude", "first.longitude")
+    boxes = save(_summarize(dense, rule.box().alias("box")))
+    anchored = boxes.frame.select("*", "first.time_ms", "first.latitude", "first.longitude")
+    # Each box is up to one reach wide, so the first events of linked boxes are within three.
     grid = Grid(3 * rule.reach_km, rule.reach_ms)
     span = (F.col("low.time_ms") - rule.reach_ms, F.col("high.time_ms") + rule.reach_ms)
     reached = grid.reached(anchored, 3 * rule.reach_km, *span)
-    pairs = pair_up(reached, grid.home(anchored), grid.keys)
+    pairs = pair_up(reached, grid.home(anchored), grid.keys, boxes.rows)
     pairs = pairs.where(F.col("origin.node") < F.col("other.node"))
 
     links = []

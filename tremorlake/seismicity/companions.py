@@ -82,7 +82,7 @@ class CompanionSearch:
 
         coarsest = self._summarize(filed.select("*", *self._placed(_Grain())), *grid.keys)
         boxes = save(coarsest, events=F.sum("events"))
-        pairs = pair_up(windows, boxes.frame, grid.keys)
+        pairs = pair_up(windows, boxes.frame, grid.keys, boxes.rows)
         return self._refine(pairs, filed, boxes.metrics["events"])
 
     def _refine(self, pairs: DataFrame, filed: DataFrame, rows: int) -> DataFrame:
@@ -102,13 +102,14 @@ class CompanionSearch:
             splits = [(_Grain(*grain), edge) for *grain, edge in classified.metrics["splits"]]
             grains |= {grain.split(edge) for grain, edge in splits}
             parents = classified.frame.where(is_large).withColumnRenamed("box", "parent")
-            pairs = pair_up(parents, self._parts(filed, parents, splits), _SPLIT_KEY)
+            parts = self._parts(filed, parents, splits)
+            pairs = pair_up(parents, parts.hint("merge"), _SPLIT_KEY)
 
         verdicts = reduce(DataFrame.union, final, classified.frame)
         on_edge = verdicts.where(F.isnotnull("edge"))
         contents = filed.withColumn("box", F.explode(F.array(*map(self._box, sorted(grains)))))
         contents = prefilter_by_key(contents, on_edge, ["box"])
-        singles = self._singles(pair_up(on_edge.hint("merge"), contents, ["box"], rows))
+        singles = self._singles(pair_up(on_edge, contents, ["box"], rows * len(grains)))
         return verdicts.where(F.isnull("edge")).select(*singles.columns).union(singles)
 
     def _box(self, grain: _Grain) -> Column:

@@ -72,6 +72,11 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence], columns: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame, as a scan of no files."""
+    return spark.read.schema(schema).parquet()
+
+
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A stream reader that, unlike the default, also sees files dated over a week back."""
     return spark.readStream.option("maxFileAge", "36500d")

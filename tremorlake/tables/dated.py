@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from tremorlake import files
 from tremorlake.scope import as_window
 from tremorlake.scratch import save_to
-from tremorlake.session import core_count, defaulting
+from tremorlake.session import core_count, defaulting, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -110,7 +110,7 @@ class DatedTable:
 
     def truncate(self) -> None:
         """Discard all rows and partitions."""
-        self.overwrite(self.spark.read.schema(self.schema).parquet())
+        self.overwrite(no_rows(self.spark, self.schema))
 
     def replace_dates(self, dates: Collection[date], rows: DataFrame, row_count: int = 0) -> None:
         """Make ``rows``, which come from another table, the whole content of ``dates``."""
@@ -192,8 +192,7 @@ class DatedTable:
         """Overwrite the partitions of ``dates`` with no rows; one tiny job each, side by side."""
         if not dates:
             return
-        stored_fields = [field for field in schema if field.name != DATE]
-        nothing = self.spark.read.schema(StructType(stored_fields)).parquet()
+        nothing = no_rows(self.spark, StructType([f for f in schema if f.name != DATE]))
 
         @inheritable_thread_target(self.spark)
         def empty(day: date) -> None:
