@@ -9,7 +9,7 @@ from datetime import timedelta
 
 import numpy as np
 
-from tests.rows import at, epoch_ms, event
+from tests.rows import at, delivery, epoch_ms, event
 
 HOUR_MS, DAY_MS = 3_600_000, 86_400_000
 
@@ -50,6 +50,20 @@ def random_versions(rng: random.Random, count: int, ids: int) -> list[dict]:
     ]
 
 
+def random_deliveries(count: int) -> list[dict]:
+    """Deliveries of ``random_versions`` in no order, with tied arrivals and some broken ones."""
+    rng = random.Random(8)
+    rows = []
+    for number, version in enumerate(random_versions(rng, count, ids=60)):
+        version["event_time"] += timedelta(hours=rng.randrange(0, 36, 3), seconds=rng.randrange(2))
+        version["status"] = rng.choice(["automatic", "AUTOMATIC", "reviewed", "Reviewed", None])
+        version["latitude"] = rng.choice([36.0, 36.9, 36.5, 0.0, -0.0, 95.0, None])
+        version["id"] = None if number % 40 == 0 else version["id"]
+        received_at = at("05-02") + timedelta(hours=84 * rng.randrange(9))
+        rows.append(delivery(number, received_at, version, net=rng.choice(["qa", "QA", None])))
+    return rows
+
+
 def random_catalog(seed: int, per_site: int = 110) -> list[dict]:
     """Sequences at awkward places and times, with copies, ties and unusable rows."""
     rng = random.Random(seed)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -47,6 +49,14 @@ def test_widening_keeps_every_value_even_across_a_stop(spark, warehouse):
     assert dict(tuples(warehouse.raw.read().select("id", "felt"))) == {"a": 12, "b": None, "c": 0.5}
 
 
+def test_a_schema_survives_a_stop_while_its_file_is_replaced(warehouse):
+    add_columns(warehouse.raw, FELT)
+    description = Path(warehouse.raw.meta_path, "table.json")
+    description.rename(f"{description}.draft")
+    warehouse.prepare()
+    assert warehouse.event_schema == WITH_FELT
+
+
 def test_a_fraction_is_not_cut_to_fit_an_integer_column(spark, warehouse):
     add_columns(warehouse.raw, FELT)
     fractional = StructType([*EVENT, StructField("felt", DoubleType())])

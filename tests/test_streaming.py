@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -26,21 +25,7 @@ from tremorlake.streaming.routing import DistinctVersions, ScopeRouting
 from tremorlake.streaming.sinks import KeyedTable
 from tremorlake.streaming.swarms import SwarmSessions
 
-
-def random_deliveries(count: int) -> list[dict]:
-    rng = random.Random(8)
-    rows = []
-    for number, version in enumerate(naive.random_versions(rng, count, ids=60)):
-        version["event_time"] += timedelta(hours=rng.randrange(0, 36, 3), seconds=rng.randrange(2))
-        version["status"] = rng.choice(["automatic", "AUTOMATIC", "reviewed", "Reviewed", None])
-        version["latitude"] = rng.choice([36.0, 36.9, 36.5, 0.0, -0.0, 95.0, None])
-        version["id"] = None if number % 40 == 0 else version["id"]
-        received_at = at("05-02") + timedelta(hours=84 * rng.randrange(9))
-        rows.append(delivery(number, received_at, version, net=rng.choice(["qa", "QA", None])))
-    return rows
-
-
-DELIVERIES = random_deliveries(300)
+DELIVERIES = naive.random_deliveries(300)
 
 
 @pytest.fixture(scope="module")

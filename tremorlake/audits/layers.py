@@ -98,6 +98,7 @@ def reconcile(raw: DataFrame, feed_events: DataFrame, area: Scope = DEFAULT_SCOP
 def missing_dates(raw: DataFrame, feed_events: DataFrame) -> list[date]:
     """The dates on which the feed has events and raw has none: the input of a backfill."""
     served, stored = (rows.select(utc_date("event_time")).distinct() for rows in (feed_events, raw))
+    # One row per date, so the calendar bounds what is collected.
     return sorted(row[0] for row in served.subtract(stored).collect())
 
 

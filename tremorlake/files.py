@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_DRAFT = ".draft"
+
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for a location."""
@@ -40,13 +42,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a small UTF-8 file, or None if it is missing."""
+    """What ``write_text`` last wrote at ``path``, or None.
+
+    Outside HDFS, a writer may stop when the old file is gone and its draft not yet renamed.
+    """
     system, location = _resolve(spark, path)
-    if not system.exists(location):
+    found = next(filter(system.exists, (location, location.suffix(_DRAFT))), None)
+    if found is None:
         return None
-    stream = system.open(location)
+    stream = system.open(found)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes()).decode() or None
     finally:
         stream.close()
 
@@ -54,7 +60,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file by way of a draft, so that nobody sees it half written."""
     system, location = _resolve(spark, path)
-    draft = location.suffix(".draft")
+    draft = location.suffix(_DRAFT)
     stream = system.create(draft, True)
     try:
         stream.write(text.encode())

@@ -44,7 +44,7 @@ def train_blast_model(events: DataFrame, path: str, seed: int = 42) -> None:
     examples = labelled.unionByName(prior, allowMissingColumns=True).select(_features(), "label")
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     forest = RandomForestClassifier(
-        numTrees=12, maxDepth=7, maxBins=64, minInstancesPerNode=5, seed=seed
+        numTrees=12, maxDepth=7, maxBins=64, minInstancesPerNode=5, impurity="entropy", seed=seed
     )
     forest.fit(examples.withMetadata("label", two_classes)).save(path)
 

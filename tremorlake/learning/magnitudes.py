@@ -57,7 +57,7 @@ def train_magnitude_model(pairs: DataFrame, path: str) -> None:
         StringIndexer(inputCols=_CATEGORIES, outputCols=indices, handleInvalid="keep"),
         OneHotEncoder(inputCols=indices, outputCols=flags),
         VectorAssembler(inputCols=[*flags, "automatic_mag", "stations"], outputCol="features"),
-        LinearRegression(labelCol="correction", solver="normal", regParam=1e-3),
+        LinearRegression(labelCol="correction", regParam=1e-3),
     ]
     if pairs.isEmpty():
         # A feed without reviews gets a model that corrects nothing.

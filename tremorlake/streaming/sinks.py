@@ -49,6 +49,7 @@ class KeyedTable:
 
     A micro-batch writes only its changes, and readers take the latest row of each key. Every
     ``snapshot_every`` batches the whole table is written, so that readers can skip what is older.
+    That number must stay the same for the life of the table.
     """
 
     def __init__(
