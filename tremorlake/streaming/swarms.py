@@ -14,13 +14,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from tremorlake.functions.geo import GRID_CELL, grid_cell, has_position
 from tremorlake.functions.times import HOUR_MS
 from tremorlake.operators.skew import join_skewed
-from tremorlake.scratch import save, short_lived
+from tremorlake.scratch import Saved, save, short_lived
 from tremorlake.sources.deliveries import flatten_deliveries
 from tremorlake.streaming.job import StreamJob
 from tremorlake.streaming.sinks import BatchLog, KeyedTable
 
 SESSION_KEY = [*GRID_CELL, "first_time"]
 
+_BYTES_PER_SLOT = 96
+
 
 class SwarmSessions(StreamJob):
     """Sessions that a pause of more than ``gap_ms`` ends. A late event may join two of them."""
@@ -59,9 +61,13 @@ class SwarmSessions(StreamJob):
         )
         arrived = self._sightings.write(batch_id, sightings).frame
         with short_lived():
-            spans = save(self._changed_spans(arrived, self._sessions.read(before=batch_id))).frame
-            absorbed = spans.where(~F.col("is_new") & (F.col("first_time") > F.col("session")))
-            self._sessions.upsert(self._summarize(spans), batch_id, absorbed.select(*SESSION_KEY))
+            spans = save(
+                self._changed_spans(arrived, self._sessions.read(before=batch_id)),
+                slots=F.sum(self._slot("last_time") - self._slot("first_time") + 1),
+                earliest_slot=F.min(self._slot("first_time")),
+            )
+            absorbed = spans.frame.where("NOT is_new AND first_time > session").select(*SESSION_KEY)
+            self._sessions.upsert(self._summarize(spans), batch_id, absorbed)
 
     def _slot(self, instant: str) -> Column:
         return F.floor(F.unix_millis(instant) / self.gap_ms)
@@ -91,13 +97,15 @@ class SwarmSessions(StreamJob):
             .drop("start", "changed")
         )
 
-    def _summarize(self, spans: DataFrame) -> DataFrame:
+    def _summarize(self, spans: Saved) -> DataFrame:
         """The sessions that ``spans`` make up, recounted from all sightings in their slots."""
         covered = F.explode(F.sequence(self._slot("first_time"), self._slot("last_time")))
-        slots = spans.select(*GRID_CELL, covered.alias("slot"), "session").distinct()
-        known = self._sightings.read()
+        slots = spans.frame.select(*GRID_CELL, covered.alias("slot"), "session").distinct()
+        size = (spans.metrics["slots"] or 0) * _BYTES_PER_SLOT
+        # Parquet's statistics let this skip the files that hold only older slots.
+        known = self._sightings.read().where(F.col("slot") >= spans.metrics["earliest_slot"])
         return (
-            join_skewed(known, slots, [*GRID_CELL, "slot"], rows=known.count())
+            join_skewed(known, slots, [*GRID_CELL, "slot"], rows=known.count(), other_bytes=size)
             .groupBy(*GRID_CELL, "session")
             .agg(
                 F.max("last_time").alias("last_time"),
