@@ -160,6 +160,16 @@ def test_new_events_are_assigned_from_the_saved_centers(spark, tmp_path):
     assert row[2:] == pytest.approx((-1, 0, 0))
 
 
+def test_stray_events_do_not_draw_centers_away_from_busy_areas(spark, tmp_path):
+    n = F.col("id")
+    busy = spark.range(2_000_000).select(n, F.lit(10.0), n % 8 * 10.0)
+    stray = spark.range(-300, 0).select(n, n % 17 * 5.0, n % 36 * 5.0)
+    events = busy.union(stray).toDF("id", "latitude", "longitude")
+    zones.learn_zones(events, f"{tmp_path}/zones", zones=8)
+    assigned = zones.assign_zones(events.where(n.between(0, 7)), f"{tmp_path}/zones")
+    assert len({row["zone"] for row in records(assigned)}) == 8
+
+
 def test_triggered_events_are_recognised_in_a_catalog_of_known_descent(spark):
     rng, rows = random.Random(12), []
     for n in range(1500):

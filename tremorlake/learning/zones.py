@@ -1,65 +1,100 @@
-"""Learn compact geographic zones from where events happen, in place of hand-drawn boxes."""
+"""Learn compact geographic zones from where events happen, in place of hand-drawn boxes.
+
+This is k-means on unit vectors. The catalog is read once, to reduce it to the weighted centroids of
+cells far smaller than a zone; the passes then cost the same however many events there are. MLlib's
+k-means is of no use on such cells: it seeds without their weights, and so spends its centres on
+stray events.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.geo import AXES, grid_cell, has_position, unit_vector
+from tremorlake.functions.geo import AXES, GRID_CELL, grid_cell, has_position, unit_vector
 from tremorlake.scratch import save
 from tremorlake.session import small_frame
 
 CENTER = [f"center_{axis}" for axis in AXES]
 CELLS_PER_DEGREE = 4
 
+# Seeds are picked among blocks of two degrees, of which the globe has fewer than 17,000.
+_CELLS_PER_BLOCK = 2 * CELLS_PER_DEGREE
+_TRIES_PER_SEED = 32
+
+# The passes end when no centre moves further than this on the unit sphere, about 30 km.
+_SETTLED = 0.005
+_MAX_PASSES = 8
+
 _CENTER_COLUMNS = "zone int, center_x double, center_y double, center_z double"
 
 
 def learn_zones(events: DataFrame, path: str, zones: int = 32, seed: int = 42) -> None:
-    """Cluster the events' unit vectors with k-means, and save the centres in a new folder.
-
-    The catalog is read once, to reduce it to the weighted centroids of cells far smaller than a
-    zone. The iterations then cost the same however many events there are.
-    """
-    cells = save(
-        events.where(has_position())
-        .withColumns(unit_vector())
-        .groupBy(*grid_cell(CELLS_PER_DEGREE))
-        .agg(F.array(*map(F.avg, AXES)).alias("centroid"), F.count("*").alias("events"))
-    )
-    if cells.rows <= zones:
-        centers = [cell["centroid"] for cell in cells.frame.collect()]
-    else:
-        means = KMeans(k=zones, weightCol="events", seed=seed, tol=1e-3)
-        vectors = cells.frame.withColumn("features", array_to_vector(F.col("centroid")))
-        centers = [center.tolist() for center in means.fit(vectors).clusterCenters()]
-    rows = [(zone, *center) for zone, center in enumerate(centers)]
+    """Learn at most ``zones`` centres, and save them in a new folder."""
+    points = _points(events).withColumn("events", F.lit(1))
+    cells = save(_centroids(points, *grid_cell(CELLS_PER_DEGREE))).frame
+    blocks = _centroids(cells, *[F.floor(F.col(name) / _CELLS_PER_BLOCK) for name in GRID_CELL])
+    centers = _seed(_as_array(blocks), zones, np.random.default_rng(seed))
+    for _ in range(_MAX_PASSES):
+        previous = centers
+        centers = _as_array(_centroids(_with_zone(cells, centers), "zone"))[:, :3]
+        if centers.shape == previous.shape and np.allclose(centers, previous, 0, _SETTLED):
+            break
+    rows = [(zone, *center) for zone, center in enumerate(centers.tolist())]
     small_frame(events.sparkSession, rows, _CENTER_COLUMNS).coalesce(1).write.parquet(path)
 
 
 def assign_zones(events: DataFrame, path: str) -> DataFrame:
     """The nearest saved centre of each event that has a position. Nothing is shuffled."""
-    centers = events.sparkSession.read.schema(_CENTER_COLUMNS).parquet(path).collect()
-    # Among centres c, the one nearest to a point p has the greatest p.c - c.c / 2.
-    closeness = F.array(
-        *[
-            F.expr(f"x * {x!r}D + y * {y!r}D + z * {z!r}D - {(x * x + y * y + z * z) / 2!r}D")
-            for _, x, y, z in sorted(centers)
-        ]
-    ).cast("array<double>")
-    zone = F.array_position("closeness", F.array_max("closeness")) - 1
-    lookups = {
-        name: F.lit([center[name] for center in sorted(centers)]).cast("array<double>")
-        for name in CENTER
-    }
-    # Without null checks, the generated code is small enough for the JVM to compile it.
-    point = {axis: F.coalesce(value, F.lit(0.0)) for axis, value in unit_vector().items()}
+    saved = sorted(events.sparkSession.read.schema(_CENTER_COLUMNS).parquet(path).collect())
+    centers = np.reshape(saved, (-1, 4))[:, 1:]
+    coordinates = [
+        F.get(F.lit(values).cast("array<double>"), "zone").alias(name)
+        for name, values in zip(CENTER, centers.T.tolist())
+    ]
+    return _with_zone(_points(events), centers).select("id", "zone", *coordinates)
+
+
+def _points(events: DataFrame) -> DataFrame:
+    return events.where(has_position()).withColumns(unit_vector())
+
+
+def _centroids(points: DataFrame, *keys: Column | str) -> DataFrame:
+    """Per group, the mean position weighted by ``events``, and the sum of those."""
+    means = [(F.sum(F.col(axis) * F.col("events")) / F.sum("events")).alias(axis) for axis in AXES]
+    return points.groupBy(*keys).agg(*means, F.sum("events").alias("events"))
+
+
+def _as_array(centroids: DataFrame) -> np.ndarray:
+    """A bounded number of centroids in key order, as rows of x, y, z and weight."""
+    return np.reshape([row[-4:] for row in sorted(centroids.collect())], (-1, 4))
+
+
+def _seed(blocks: np.ndarray, zones: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++: draw blocks by their weighted squared distance, and keep the best draw."""
+    positions, weights = blocks[:, :3], blocks[:, 3]
+    costs, chosen = 4 * weights, []
+    while len(chosen) < zones and costs.any():
+        draws = random.choice(len(blocks), _TRIES_PER_SEED, p=costs / costs.sum())
+        distances = ((positions - positions[draws, None]) ** 2).sum(axis=2)
+        outcomes = np.minimum(costs, weights * distances)
+        best = outcomes.sum(axis=1).argmin()
+        costs = outcomes[best]
+        chosen.append(draws[best])
+    return positions[chosen]
+
+
+def _with_zone(points: DataFrame, centers: np.ndarray) -> DataFrame:
+    """Add ``zone``, the number of the centre c nearest to a point p: it maximises p.c - c.c / 2."""
+    scores = ", ".join(
+        f"x * {x!r}D + y * {y!r}D + z * {z!r}D - {(x * x + y * y + z * z) / 2!r}D"
+        for x, y, z in centers.tolist()
+    )
+    nearest = F.array_position("scores", F.array_max("scores")) - 1
     return (
-        events.where(has_position())
-        .withColumns(point)
-        .select("id", closeness.alias("closeness"))
-        .select("id", zone.cast("int").alias("zone"))
-        .withColumns({name: F.get(values, "zone") for name, values in lookups.items()})
+        # Without null checks, the generated code is small enough for the JVM to compile it.
+        points.withColumns({axis: F.coalesce(axis, F.lit(0.0)) for axis in AXES})
+        .withColumn("scores", F.expr(f"array({scores})").cast("array<double>"))
+        .withColumn("zone", nearest.cast("int"))
     )
