@@ -68,6 +68,15 @@ def test_a_reset_forgets_old_dates_and_newer_versions(pages, loaded):
         assert files_by_date(table).keys() == {"2018-05-14", "2018-05-31"}
 
 
+def test_a_reset_does_not_take_over_a_folder_with_other_files(pages, warehouse):
+    foreign = Path(warehouse.raw.path, "notes.txt")
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("not a table")
+    with pytest.raises(FileExistsError):
+        run_etl(pages, warehouse.root, reset=True)
+    assert foreign.exists()
+
+
 def test_an_interval_covers_two_dates_and_survives_a_stop_between_its_tasks(pages, warehouse):
     interval = (pages, warehouse.root, "2018-05-31", "2018-06-01")
     with stopping_at(daily, "model_task"):

@@ -65,6 +65,7 @@ def dominant_places(events: DataFrame, min_share: float = 0.005) -> DataFrame:
     """
     places = events.select("place").dropna()
     candidates = places.freqItems(["place"], min_share / 2).first()[0]
+    # All other places fall into one null group, so the total comes from the same few rows.
     counts = places.groupBy(F.when(F.col("place").isin(candidates), F.col("place")).alias("place"))
     return (
         counts.agg(

@@ -1,7 +1,8 @@
 """Apply a whole queue of loads at the cost of one, and still report on each of them.
 
 What happens to an id depends only on that id's own rows. So instead of rewriting raw once per
-load, these jobs work out every id's history side by side and write only the final state.
+load, these jobs work out every id's history side by side and write only the final state. The
+windows without a partition run over one row per load, never over events.
 """
 
 from __future__ import annotations

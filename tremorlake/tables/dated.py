@@ -57,10 +57,16 @@ class DatedTable:
         return self._description() is not None
 
     def create_if_missing(self) -> None:
-        """Create an empty table. An existing one keeps its rows and its schema."""
-        if not self.exists():
-            files.make_folder(self.spark, self.path)
-            self.set_schema(self.declared)
+        """Create an empty table. An existing one keeps its rows and its schema.
+
+        A folder with somebody else's files is not taken over, since later writes replace files.
+        """
+        if self.exists():
+            return
+        if files.child_names(self.spark, self.path):
+            raise FileExistsError(f"{self.path} is not empty, and {self.meta_path} is missing")
+        files.make_folder(self.spark, self.path)
+        self.set_schema(self.declared)
 
     @property
     def schema(self) -> StructType:
@@ -104,6 +110,7 @@ class DatedTable:
 
     def overwrite(self, rows: DataFrame, row_count: int = 0) -> None:
         """Replace all rows, and drop an unfinished rewrite. ``rows`` must not read this table."""
+        self.create_if_missing()
         schema = self.schema
         self.set_schema(schema)
         self._write(rows, schema, row_count, "overwrite")
