@@ -10,8 +10,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("raw_events", "staged_events", "feed_features", "feed_pages", "run_scopes")
-
 
 def dataset_folder(name: str) -> str:
     """One of the datasets in the folder that ``TEST_DATA_DIR`` names."""
@@ -22,11 +20,9 @@ def run_duckdb(statement: str, folder: str) -> pa.Table:
     """The result of a statement over the tables of a dataset folder."""
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            path = Path(folder, f"{table}.parquet")
-            if path.exists():
-                pattern = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(pattern)).create_view(table)
+        for path in Path(folder).glob("*.parquet"):
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(pattern)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -53,13 +53,15 @@ def test_running_aggregates_ignore_how_groups_are_cut(spark, any_size):
     assert Counter(tuples(result)) == Counter(expected)
 
 
-def test_a_hot_group_is_windowed_by_many_tasks(spark):
-    rows = 1_200_000
-    hot = spark.range(rows).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_hot_group_is_windowed_by_many_tasks(spark, hot_key):
+    rows = 600_000
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(hot_key)
+    hot = spark.range(rows).withColumn("key", key)
     numbered = running.with_running(hot, ["key"], ["id"], rows=rows, n=running.sum_before(F.lit(1)))
     per_task = (
         numbered.withColumn("task", F.spark_partition_id())
-        .where("key = 0")
+        .where(F.col("key").eqNullSafe(hot_key))
         .groupBy("task")
         .agg(F.count("*"), F.every(F.col("n") * 3 == F.col("id")))
     )
@@ -77,20 +79,21 @@ def test_salted_join_equals_plain_join(spark, as_if_large, how):
 
 
 def test_salting_bounds_the_rows_of_a_key(spark):
-    left = frame(spark, skewed_rows(3000), "key string, turn long, value long").dropna(subset="key")
+    left = frame(spark, skewed_rows(3000), "key string, turn long, value long")
+    left = left.replace("warm", None)
     salted, _, keys = salt_hot_keys(left, left.select("key").distinct(), ["key"], share=100)
     assert salted.groupBy(*keys).count().agg(F.max("count")).first()[0] < 200
 
 
-@pytest.mark.parametrize(("limit", "kept"), [(10**6, 1500), (200, 2000), (100, 9000), (0, 18000)])
-def test_the_id_prefilter_grows_coarser_but_never_loses_a_match(spark, monkeypatch, limit, kept):
+@pytest.mark.parametrize(("limit", "most"), [(10**6, 1500), (9999, 1700), (2000, 8000), (0, 18000)])
+def test_the_id_prefilter_grows_coarser_but_never_loses_a_match(spark, monkeypatch, limit, most):
     def ids(network: str, first: int, end: int):
         return spark.range(first, end).select(F.format_string(f"{network}%07d", "id").alias("id"))
 
     monkeypatch.setattr(skew, "BROADCAST_BYTES", limit)
     table, batch = ids("qa", 0, 9000).union(ids("qb", 0, 9000)), ids("qa", 1500, 3000)
     narrowed = prefilter_by_id(table, batch, id_bytes=1500 * 73)
-    assert narrowed.count() == kept and batch.subtract(narrowed).isEmpty()
+    assert narrowed.count() <= most and batch.subtract(narrowed).isEmpty()
 
 
 def test_the_key_prefilter_keeps_every_partner(spark):

@@ -8,43 +8,42 @@ from __future__ import annotations
 
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.operators.skew import join_skewed
 from tremorlake.scratch import Saved, save
-from tremorlake.session import ship_code_with_tasks
 
-# Contraction stops at this many edges. One task settles them faster than another pass could start.
-FINAL_EDGES = 100_000
+# Under one order a hub is gone in two passes, whereas a new order in each would only halve it.
+_PASSES_PER_ORDER = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` that is linked to another, with its ``component`` and the ``size`` of that.
 
-    ``links`` has two text columns and holds in both directions. A component is named after its
-    smallest node.
+    ``links`` has two columns of one type and holds in both directions. A component is named after
+    its smallest node.
 
     The method is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into
-    its neighbour of lowest hash, which removes a constant share of the nodes in each pass.
+    its neighbour of lowest hash, which removes a constant share of the nodes, until no edge is
+    left.
     """
     edges = save(_simple_edges(links.toDF("a", "b")))
     merges: list[Saved] = []
-    while edges.rows > FINAL_EDGES:
-        merges.append(save(_choose_representatives(edges.frame, seed=len(merges))))
+    while edges.rows or not merges:
+        order = len(merges) // _PASSES_PER_ORDER
+        merges.append(save(_choose_representatives(edges.frame, seed=order)))
         edges = save(_contract(edges, merges[-1].frame))
 
-    ship_code_with_tasks()
-    labels = save(edges.frame.groupBy().applyInPandas(_label_nodes, "node string, label string"))
+    labels = merges.pop()
     for merge in reversed(merges):
         labels = save(_inherit_labels(merge, labels.frame))
 
-    components = labels.frame.groupBy("label").agg(
+    components = labels.frame.groupBy("representative").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return join_skewed(labels.frame, components, ["label"], rows=labels.rows).drop("label")
+    named = join_skewed(labels.frame, components, ["representative"], rows=labels.rows)
+    return named.drop("representative")
 
 
 def _simple_edges(links: DataFrame) -> DataFrame:
@@ -74,21 +73,10 @@ def _contract(edges: Saved, representatives: DataFrame) -> DataFrame:
 
 
 def _inherit_labels(merge: Saved, labels: DataFrame) -> DataFrame:
-    """Undo one pass: a node takes its representative's label, or its name if it has none."""
-    known = labels.withColumnRenamed("node", "representative")
+    """Undo one pass: a node ends up wherever its representative does."""
+    known = labels.toDF("representative", "final")
     joined = join_skewed(merge.frame, known, ["representative"], "left", rows=merge.rows)
-    return joined.select("node", F.coalesce("label", "representative").alias("label"))
-
-
-def _label_nodes(edges: pd.DataFrame) -> pd.DataFrame:
-    """The components of at most ``FINAL_EDGES`` edges, by hooking trees and halving their paths."""
-    names, ends = np.unique(edges[["a", "b"]].to_numpy(), return_inverse=True)
-    parent = np.arange(len(names))
-    while np.any(np.ptp(roots := parent[ends], axis=1)):
-        np.minimum.at(parent, roots.max(axis=1), roots.min(axis=1))
-        while not np.array_equal(grandparent := parent[parent], parent):
-            parent = grandparent
-    return pd.DataFrame({"node": names, "label": names[parent]})
+    return joined.select("node", F.coalesce("final", "representative").alias("representative"))
 
 
 def trace_roots(links: Saved) -> DataFrame:

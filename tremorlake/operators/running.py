@@ -72,9 +72,10 @@ def with_running(
     ``order`` must tell the rows of a group apart. ``rows`` is the approximate size of ``frame``.
     A large frame is read up to three times, so it should be a scan or a saved result.
     """
-    keys = list(keys)
     share = fair_share(frame.sparkSession, rows)
-    cuts = _cut_points(frame, keys, order, share) if share else None
+    # Within structs nulls are equal, so a null key is cut like any other.
+    grouped = frame.withColumn("_group", F.struct(*keys))
+    cuts = _cut_points(grouped, order, share) if share else None
     if cuts is None or not cuts.rows:
         return frame.withColumns(
             {
@@ -83,21 +84,21 @@ def with_running(
             }
         )
 
-    chunk = [*keys, "_chunk"]
+    chunk, most_cuts = ["_group", "_chunk"], cuts.metrics["longest"]
     totals = (
-        _with_chunk(frame.join(F.broadcast(cuts.frame), keys), order, cuts.metrics["longest"])
+        _with_chunk(grouped.join(F.broadcast(cuts.frame), "_group"), order, most_cuts)
         .groupBy(*chunk)
         .agg(*[running.aggregate(running.value).alias(name) for name, running in columns.items()])
     )
     carried = totals.select(
         *chunk,
         *[
-            running.over(F.col(name), keys, ["_chunk"]).alias(f"_carried_{name}")
+            running.over(F.col(name), ["_group"], ["_chunk"]).alias(f"_carried_{name}")
             for name, running in columns.items()
         ],
     )
-    every_row = frame.join(F.broadcast(cuts.frame), keys, "left")
-    local = _with_chunk(every_row, order, cuts.metrics["longest"]).withColumns(
+    every_row = grouped.join(F.broadcast(cuts.frame), "_group", "left")
+    local = _with_chunk(every_row, order, most_cuts).withColumns(
         {name: running.over(running.value, chunk, order) for name, running in columns.items()}
     )
     return local.join(F.broadcast(carried), chunk, "left").select(
@@ -109,18 +110,18 @@ def with_running(
     )
 
 
-def _cut_points(frame: DataFrame, keys: list[str], order: Sequence[str], share: int) -> Saved:
+def _cut_points(frame: DataFrame, order: Sequence[str], share: int) -> Saved:
     """For each group above ``share`` rows, the sorted positions at which a new chunk begins.
 
     There is one cut per share, so ``skew.MAX_PIECES`` bounds the cuts of all groups together.
     """
-    positions = frame.select(*keys, F.struct(*order).alias("_position"))
+    positions = frame.select("_group", F.struct(*order).alias("_position"))
     sample, per_share = sample_for_shares(positions, share)
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("_position"))
+    place = F.row_number().over(Window.partitionBy("_group").orderBy("_position"))
     cuts = (
         sample.withColumn("_place", place)
         .where(F.col("_place") % per_share == 0)
-        .groupBy(*keys)
+        .groupBy("_group")
         .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
     )
     return save(cuts, longest=F.max(F.size("_cuts")))

@@ -23,8 +23,10 @@ MAX_PIECES = 2**16
 _PIECES_PER_TASK = 4
 _SAMPLES_PER_PIECE = 32
 
-# How many characters are dropped from the end of an id to give its stem, finest first.
-_STEM_CUTS = (0, 3, 6)
+# A Bloom filter is a table of 64-bit words, and each id sets a few bits in one of them.
+_BYTES_PER_WORD = 32
+_IDS_PER_WORD = 4
+_BITS_PER_ID = 3
 
 # What a hash table spends on a key besides its text.
 _BYTES_PER_KEY = 64
@@ -43,20 +45,20 @@ def broadcast_if_small(frame: DataFrame, size_bytes: int) -> DataFrame:
 def prefilter_by_id(table: DataFrame, batch: DataFrame, id_bytes: int) -> DataFrame:
     """Drop, without shuffling ``table``, rows whose id is surely not in ``batch``.
 
-    ``id_bytes`` is the ``key_bytes`` of the batch's ids. If they are too many to broadcast, their
-    stems stand in for them. Networks number events consecutively, so a batch has few stems, and
-    most of the table has others. Rows that merely share a stem stay, as do all rows if even the
-    stems are too many; the caller's exact join sorts them out.
+    ``id_bytes`` is the ``key_bytes`` of the batch's ids. If they are too many to broadcast, a Bloom
+    filter of bounded size stands in for them. Of the other rows it lets through about 1% up to
+    eight million ids, and half at sixty million; the caller's exact join sorts them out.
     """
-    stems, size_bytes = batch.select(F.col("id").alias("_stem")), id_bytes
-    for dropped in _STEM_CUTS:
-        stem = F.left("id", F.length("id") - dropped) if dropped else F.col("id")
-        if dropped:
-            saved = save(batch.select(stem.alias("_stem")).distinct(), size=key_bytes("_stem"))
-            stems, size_bytes = saved.frame, saved.metrics["size"]
-        if size_bytes <= BROADCAST_BYTES:
-            return table.join(F.broadcast(stems), stem == F.col("_stem"), "left_semi")
-    return table
+    if id_bytes <= BROADCAST_BYTES:
+        ids = batch.select(F.col("id").alias("_id"))
+        return table.join(F.broadcast(ids), F.col("id") == F.col("_id"), "left_semi")
+
+    wanted = id_bytes // (_BYTES_PER_KEY * _IDS_PER_WORD)
+    word = F.pmod(F.xxhash64("id"), F.lit(max(1, min(wanted, BROADCAST_BYTES // _BYTES_PER_WORD))))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({n}, id) & 63)" for n in range(_BITS_PER_ID)))
+    bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return table.join(F.broadcast(bloom), may_match, "left_semi")
 
 
 def prefilter_by_key(table: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -89,25 +91,31 @@ def sample_for_shares(frame: DataFrame, share: int) -> tuple[DataFrame, int]:
 
 
 def salt_hot_keys(
-    skewed: DataFrame, other: DataFrame, keys: Sequence[str], share: int
+    skewed: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    share: int,
+    deal_by: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Prepare an equi-join so that no task gets much more than ``share`` rows of one key.
 
-    Rows of ``skewed`` with a hot key are dealt over several salts, and their partners in ``other``
-    are repeated for each salt. The salt is a hash of the row, so a retried task deals the same
-    way. Returns both sides and the columns to join them on.
+    Rows of ``skewed`` with a hot key, be it null, are dealt over several salts, and their partners
+    in ``other`` are repeated for each salt. The salt is a hash of the row, or of its ``deal_by``
+    columns, so a retried task deals the same way. Returns both sides and the columns to join on.
     """
     keys = list(keys)
     sample, per_share = sample_for_shares(skewed.select(*keys), share)
     salts = F.ceil(F.count("*") / per_share).alias("_salts")
-    hot = save(sample.groupBy(*keys).agg(salts).where(F.col("_salts") > 1))
+    hot = save(sample.groupBy(F.struct(*keys).alias("_hot")).agg(salts).where(F.col("_salts") > 1))
     if not hot.rows:
         return skewed, other, keys
 
     def with_salts(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot.frame), keys, "left").fillna({"_salts": 1})
+        # Within structs, nulls are equal.
+        is_hot = F.struct(*keys) == F.col("_hot")
+        return side.join(F.broadcast(hot.frame), is_hot, "left").fillna({"_salts": 1})
 
-    dealt = F.pmod(F.xxhash64(*skewed.columns), F.col("_salts"))
+    dealt = F.pmod(F.xxhash64(*(deal_by or skewed.columns)), F.col("_salts"))
     repeated = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     return (
         with_salts(skewed).select(*skewed.columns, dealt.alias("_salt")),
@@ -124,6 +132,7 @@ def join_skewed(
     *,
     rows: int,
     other_bytes: float = math.inf,
+    deal_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner, left, semi or anti join whose left side, of about ``rows`` rows, has hot keys.
 
@@ -132,5 +141,5 @@ def join_skewed(
     if other_bytes <= BROADCAST_BYTES:
         other = F.broadcast(other)
     elif share := fair_share(skewed.sparkSession, rows):
-        skewed, other, keys = salt_hot_keys(skewed, other, keys, share)
+        skewed, other, keys = salt_hot_keys(skewed, other, keys, share, deal_by)
     return skewed.join(other, list(keys), how).drop("_salt")
