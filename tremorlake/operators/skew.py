@@ -42,20 +42,22 @@ def broadcast_if_small(frame: DataFrame, size_bytes: int) -> DataFrame:
     return F.broadcast(frame) if size_bytes <= BROADCAST_BYTES else frame.hint("merge")
 
 
-def prefilter_by_id(table: DataFrame, batch: DataFrame, id_bytes: int) -> DataFrame:
-    """Drop, without shuffling ``table``, rows whose id is surely not in ``batch``.
+def prefilter_by_id(
+    table: DataFrame, batch: DataFrame, id_bytes: int, key: str = "id"
+) -> DataFrame:
+    """Drop, without shuffling ``table``, rows whose ``key`` is surely not in ``batch``.
 
     ``id_bytes`` is the ``key_bytes`` of the batch's ids. If they are too many to broadcast, a Bloom
     filter of bounded size stands in for them. Of the other rows it lets through about 1% up to
     eight million ids, and half at sixty million; the caller's exact join sorts them out.
     """
     if id_bytes <= BROADCAST_BYTES:
-        ids = batch.select(F.col("id").alias("_id"))
-        return table.join(F.broadcast(ids), F.col("id") == F.col("_id"), "left_semi")
+        ids = batch.select(F.col(key).alias("_id"))
+        return table.join(F.broadcast(ids), F.col(key) == F.col("_id"), "left_semi")
 
     wanted = id_bytes // (_BYTES_PER_KEY * _IDS_PER_WORD)
-    word = F.pmod(F.xxhash64("id"), F.lit(max(1, min(wanted, BROADCAST_BYTES // _BYTES_PER_WORD))))
-    bits = F.expr(" | ".join(f"shiftleft(1L, hash({n}, id) & 63)" for n in range(_BITS_PER_ID)))
+    word = F.pmod(F.xxhash64(key), F.lit(max(1, min(wanted, BROADCAST_BYTES // _BYTES_PER_WORD))))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({n}, {key}) & 63)" for n in range(_BITS_PER_ID)))
     bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
     return table.join(F.broadcast(bloom), may_match, "left_semi")
