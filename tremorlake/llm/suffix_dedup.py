@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tremorlake.llm.frames import ROW_BYTES, enclose, one_row_per_id, unfold
 from tremorlake.llm.suffix_array import Sampling, match_suffixes, select_suffixes
 from tremorlake.llm.text import SPACE, WORD, slices, utf8, words
-from tremorlake.operators.skew import broadcast_if_small, join_skewed
+from tremorlake.operators.skew import broadcast_if_small, join_skewed, prefilter_by_id
 from tremorlake.scratch import Saved, save
 from tremorlake.session import ship_code_with_tasks
 
@@ -72,7 +72,8 @@ def remove_repeats(docs: DataFrame, sampling: Sampling = Sampling()) -> DataFram
     """
     unique = one_row_per_id(docs)
     cuts = _per_document(repeated_spans(unique, sampling), "start", "stop")
-    joined = enclose(unique, doc_id=F.col("doc_id")).join(cuts, "doc_id", "left")
+    side = broadcast_if_small(cuts.frame, cuts.metrics["size"])
+    joined = enclose(unique, doc_id=F.col("doc_id")).join(side, "doc_id", "left")
     text, spans = F.col("row.text"), F.coalesce("entries", F.array())
     lengths = F.transform(spans, lambda span: span["stop"] - span["start"])
     return unfold(
@@ -122,15 +123,17 @@ def _in_buckets(texts: DataFrame, suffixes: Saved) -> DataFrame:
 
     # As the argument of a lambda, a text is split once for all its suffixes.
     entries = F.transform(F.array(words("text")), with_contexts)[0]
-    return texts.join(wanted, "doc_id").select("doc_id", F.inline(entries))
+    # The suffixes grow with the corpus, so they meet their texts in a shuffle. All other texts are
+    # dropped at the scan.
+    needed = prefilter_by_id(texts, wanted.frame, wanted.rows * ROW_BYTES, "doc_id")
+    return needed.join(wanted.frame.hint("merge"), "doc_id").select("doc_id", F.inline(entries))
 
 
-def _per_document(rows: DataFrame, *columns: str) -> DataFrame:
-    """Gather ``columns`` into sorted ``entries`` per document, ready to be joined to the texts."""
+def _per_document(rows: DataFrame, *columns: str) -> Saved:
+    """Gather ``columns`` into sorted ``entries`` per document, and measure their ``size``."""
     entries = F.sort_array(F.collect_list(F.struct(*columns))).alias("entries")
     size = F.coalesce(F.sum(ROW_BYTES + F.size("entries") * _BYTES_PER_ENTRY), F.lit(0))
-    saved = save(rows.groupBy("doc_id").agg(entries), size=size)
-    return broadcast_if_small(saved.frame, saved.metrics["size"])
+    return save(rows.groupBy("doc_id").agg(entries), size=size)
 
 
 def _merge(spans: DataFrame) -> DataFrame:
