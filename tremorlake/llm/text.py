@@ -117,7 +117,8 @@ class Words:
     @cached_property
     def vocabulary_hashes(self) -> np.ndarray:
         """A 64-bit hash of each vocabulary entry, the same in every task."""
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary.to_pylist()), np.uint64)
+        spellings = self.vocabulary.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
     def lengths(self) -> np.ndarray:
         """The code points in each word."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
@@ -68,12 +69,14 @@ class Encoder:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
             self._hashes = np.insert(self._hashes, places[is_new], hashes[is_new])
             self._rows = np.insert(self._rows, places[is_new], rows[is_new])
-        return ids.take(rows[np.argsort(by_hash)])
+        rows[by_hash] = rows.copy()
+        return ids.take(rows)
 
     def _encode(self, texts: pa.Array) -> pa.Array:
         lists = [pa.array([], _IDS)]
         for part in slices(texts, _BYTES_ENCODED_AT_ONCE):
-            strings = [text.decode(errors="replace") for text in texts[part].to_pylist()]
+            spellings = texts[part].to_numpy(zero_copy_only=False)
+            strings = [text.decode(errors="replace") for text in spellings]
             encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             lists.append(pa.array([encoding.ids for encoding in encodings], _IDS))
         return pa.concat_arrays(lists)
@@ -97,6 +100,9 @@ def cut_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = shared.value
         if "encoder" not in kept:
+            # A task has one core, on which the tokenizer's own threads only get in each other's
+            # way.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             kept["encoder"] = Encoder(kept["definition"])
         for batch in batches:
             for part in slices(batch["text"], _SLICE_BYTES):
