@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests import naive
 from tests.compare import dataset_folder
 from tests.rows import at, by_id, event, frame, on, records, tuples
+from tremorlake.errors import NotSettled
 from tremorlake.learning import blasts, depths, forecast, magnitudes, queries, triggering, zones
 from tremorlake.sources import dataset
 
@@ -198,3 +199,25 @@ def test_triggered_events_are_recognised_in_a_catalog_of_known_descent(spark):
 def test_an_event_without_a_past_is_background(spark, rows):
     verdicts = triggering.fit_triggering(frame(spark, rows)).events
     assert tuples(verdicts.select("background_probability")) == [(1.0,)] * len(rows)
+
+
+def test_a_great_shock_triggers_at_once_far_off_and_weeks_later(spark):
+    south = {"latitude": -55.0, "longitude": 30.0}
+    rows = [
+        event("shock", "05-01 12:00", mag=7.5, **south),
+        event("soon", "05-01 12:00:40", **south),
+        event("far", "05-01 12:10", latitude=-55.0, longitude=30.345),
+        event("late", "05-21 12:00", **south),
+    ]
+    fit = triggering.fit_triggering(frame(spark, rows))
+    verdicts = dict(tuples(fit.events.select("id", "background_probability")))
+    assert verdicts.pop("shock") == 1 and max(verdicts.values()) < 0.5, verdicts
+
+
+def test_a_fit_that_does_not_settle_says_so(spark, tmp_path, monkeypatch):
+    events = frame(spark, [event("a")])
+    with pytest.raises(NotSettled):
+        triggering.fit_triggering(events, max_passes=1)
+    monkeypatch.setattr(zones, "MAX_PASSES", 0)
+    with pytest.raises(NotSettled):
+        zones.learn_zones(events, f"{tmp_path}/zones")

@@ -1,4 +1,4 @@
-"""The reasons for which a job refuses its input. Trying again does not cure any of them."""
+"""The reasons for which a job gives up. Trying again on the same input cures none of them."""
 
 
 class RefusedInput(ValueError):
@@ -19,3 +19,7 @@ class MissingRequiredField(RefusedInput):
 
 class UnsafeSchemaChange(RefusedInput):
     """A schema change could lose stored values or break existing readers."""
+
+
+class NotSettled(RuntimeError):
+    """An iterative fit was still changing when it reached its safety limit."""

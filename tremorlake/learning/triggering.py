@@ -1,73 +1,84 @@
 """A space-time model in which events trigger others (ETAS), fitted by expectation-maximisation.
 
-The rate in a cell is its own steady background plus a contribution from every event of the past
-ten days in that cell and the eight around it. As in Marsan and Lengliné (2008), a contribution is
-a step function, here of the trigger's magnitude class, the delay and the distance. Step functions
-need no pairs of events: all that an event inherits from the past is a few differences of running
-sums. Every pass of the fit is thus one scan.
+The rate at a place is its cell's steady background plus a contribution from every earlier event,
+however small, old or distant. As in Marsan and Lengliné (2008), a contribution is a step function,
+here of the trigger's magnitude class, the delay and the distance. Step functions need no pairs of
+events: all that an event inherits from the past is a few differences of running sums, taken on
+equal-area grids from a few kilometres up to the whole globe. Every pass of the fit is one scan.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
-from itertools import product
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.geo import GRID_CELL, grid_cell, has_position
+from tremorlake.errors import NotSettled
+from tremorlake.functions.geo import EARTH_RADIUS_KM
 from tremorlake.functions.measures import MIDDLE_BUCKET_FROM, PLAUSIBLE_MAGNITUDES, TOP_BUCKET_FROM
 from tremorlake.functions.times import DAY_MS, MINUTE_MS
-from tremorlake.operators.skew import broadcast_if_small, join_skewed
+from tremorlake.operators.proximity import Grid, locate
+from tremorlake.operators.running import sum_before, with_running
+from tremorlake.operators.skew import join_skewed
 from tremorlake.scratch import Saved, save
+from tremorlake.session import ship_code_with_tasks
 
 log = logging.getLogger(__name__)
 
-CELLS_PER_DEGREE = 5
-MINUTES_PER_DAY = DAY_MS // MINUTE_MS
+# Rates are given in events per day and background cell, which is this wide.
+CELL_KM = 20.0
 
-# The steps of the trigger function. Events of the same minute do not trigger each other.
-DELAY_EDGES_MINUTES = (1, 15, 150, MINUTES_PER_DAY, 10 * MINUTES_PER_DAY)
-CELLS_PER_RING = (1, 8)
-MAGNITUDE_CLASSES = 3
+# Where the steps of the delay begin. The last one runs to the end of the catalog.
+DELAYS_MS = (1, MINUTE_MS, 15 * MINUTE_MS, 150 * MINUTE_MS, DAY_MS, 10 * DAY_MS, 100 * DAY_MS)
 
-# Smaller events are recorded only in some regions. They can be triggered, but do not trigger.
-MIN_TRIGGER_MAGNITUDE = 3.0
+# A trigger spreads a share of its offspring evenly over the cells within each of these distances,
+# about four that are twice as wide, and the rest over the globe.
+REACHES_KM = (3.0, 25.0, 100.0, 500.0)
 
-_SHAPE = (MAGNITUDE_CLASSES, len(DELAY_EDGES_MINUTES) - 1, len(CELLS_PER_RING))
-_TERMS = {step: "past_{}_{}_{}".format(*step) for step in product(*map(range, _SHAPE))}
-_POTENCIES = [f"potency_{mag_class}" for mag_class in range(MAGNITUDE_CLASSES)]
-_BLOCK_MINUTES = 90 * MINUTES_PER_DAY
+# Where the magnitude classes begin, after that of the small and the unmeasured events.
+CLASS_FLOORS = (3.0, MIDDLE_BUCKET_FROM, TOP_BUCKET_FROM)
+
+_AREAS_KM2 = (*[(4 * reach) ** 2 for reach in REACHES_KM], 4 * math.pi * EARTH_RADIUS_KM**2)
+_SHAPE = (len(_AREAS_KM2), len(DELAYS_MS), len(CLASS_FLOORS) + 1)
+_POTENCIES = [f"potency_{mag_class}" for mag_class in range(_SHAPE[2])]
 _BYTES_PER_CELL = 48
 
+# A pass sums one term per step, numbered from 0, and these two.
+_BACKGROUND, _LOG_RATES = -2, -1
+
 
 @dataclass(frozen=True)
 class TriggerFunction:
-    """How many events a unit of potency triggers, and their shares by delay and by ring."""
+    """How many events a unit of potency triggers, and their shares by delay and by reach."""
 
     productivity: np.ndarray
     delay_shares: np.ndarray
-    ring_shares: np.ndarray
+    reach_shares: np.ndarray
+    delay_edges_days: np.ndarray
 
     def rates(self) -> np.ndarray:
         """Events per cell and day for each step, per unit of potency."""
-        per_day = self.delay_shares / (np.diff(DELAY_EDGES_MINUTES) / MINUTES_PER_DAY)
-        per_cell = self.ring_shares / CELLS_PER_RING
-        return np.einsum("m,d,r->mdr", self.productivity, per_day, per_cell)
-
-    def triggered_rate(self) -> Column:
-        """The rate that a row's past adds to the background."""
-        rates = self.rates()
-        return F.expr(" + ".join(f"{term} * {rates[step]:e}" for step, term in _TERMS.items()))
+        per_day = self.delay_shares / np.diff(self.delay_edges_days)
+        per_cell = self.reach_shares * CELL_KM**2 / _AREAS_KM2
+        return np.einsum("r,d,m->rdm", per_cell, per_day, self.productivity)
 
     def refitted(self, offspring: np.ndarray, exposure: np.ndarray) -> TriggerFunction:
         """The maximisation step, from the expected ``offspring`` of each step."""
-        productivity = _ratio(offspring.sum(axis=(1, 2)), exposure @ self.delay_shares)
+        productivity = _ratio(offspring.sum(axis=(0, 1)), exposure @ self.delay_shares)
         delays = _ratio(offspring.sum(axis=(0, 2)), productivity @ exposure)
-        rings = _ratio(offspring.sum(axis=(0, 1)), offspring.sum())
-        return TriggerFunction(productivity * delays.sum(), _ratio(delays, delays.sum()), rings)
+        return replace(
+            self,
+            productivity=productivity * delays.sum(),
+            delay_shares=_ratio(delays, delays.sum()),
+            reach_shares=_ratio(offspring.sum(axis=(1, 2)), offspring.sum()),
+        )
 
 
 @dataclass(frozen=True)
@@ -80,162 +91,159 @@ class TriggeringFit:
 
 
 def fit_triggering(
-    events: DataFrame, tolerance: float = 1e-3, max_passes: int = 30
+    events: DataFrame, tolerance: float = 1e-3, max_passes: int = 500
 ) -> TriggeringFit:
     """Fit the model until a pass gains less than ``tolerance`` in log-likelihood per event.
 
     Every event with a position gets its cell's ``background_rate`` and ``triggered_rate`` at its
-    time, in events per day, and its ``background_probability``.
+    time, in events per day, and its ``background_probability``. A fit that has not settled after
+    ``max_passes`` raises ``NotSettled``.
     """
-    binned = _binned(events)
-    minutes = save(_per_minute(binned), events=F.coalesce(F.sum("events"), F.lit(0)))
-    total = minutes.metrics["events"]
-    loaded_days, exposure = _exposure(minutes.frame)
-    history = save(_with_past(minutes.frame)).frame
+    points = save(_with_potency(events))
+    total = points.rows
+    loaded_days, edges, exposure = _exposure(points.frame)
+    history = save(_with_past(points))
 
     # The first guess: half of all events are background, and the steps share the rest evenly.
-    _, delays, rings = _SHAPE
-    productivity = np.full(MAGNITUDE_CLASSES, total / 2 / max(exposure[:, 0].sum(), 1))
-    trigger = TriggerFunction(productivity, np.full(delays, 1 / delays), np.full(rings, 1 / rings))
-    half_rate = (F.sum("events") / 2 / loaded_days).alias("background_rate")
-    cells = save(minutes.frame.groupBy(*GRID_CELL).agg(half_rate))
+    reaches, delays, classes = _SHAPE
+    by_delay = _ratio(np.full(delays, total / 2 / delays), exposure.sum(axis=0))
+    shares = _ratio(by_delay, by_delay.sum()), np.full(reaches, 1 / reaches)
+    trigger = TriggerFunction(np.full(classes, by_delay.sum()), *shares, edges)
+    cells = save(history.frame.groupBy("cell").agg((F.count("*") / 2).alias("value")))
     background = total / 2
 
-    expectation = _Expectation(history, loaded_days)
+    ship_code_with_tasks()
     log_likelihoods: list[float] = []
-    while total and len(log_likelihoods) < max_passes:
-        cells = expectation.run(cells, trigger)
+    while total and not (np.diff(log_likelihoods[-2:]) < tolerance * total).any():
+        if len(log_likelihoods) == max_passes:
+            raise NotSettled(f"the triggering model still improves after {max_passes} passes")
+        cells = _expect(_with_background(history, cells, loaded_days), trigger)
+        log_rates, *pull = [value for _, value in sorted(cells.metrics["sums"])]
         triggered = trigger.productivity @ exposure @ trigger.delay_shares
-        log_likelihoods.append(cells.metrics["log_rates"] - background - triggered)
+        log_likelihoods.append(float(log_rates - background - triggered))
         background = cells.metrics["background"]
-        offspring = trigger.rates() * np.reshape(cells.metrics["pull"], _SHAPE)
-        trigger = trigger.refitted(offspring, exposure)
-        if len(log_likelihoods) > 1 and np.diff(log_likelihoods)[-1] < tolerance * total:
-            break
+        trigger = trigger.refitted(trigger.rates() * np.reshape(pull, _SHAPE), exposure)
     log.info("%.0f of %d events are background; %s", background, total, trigger)
-
-    rates = _with_rates(history, cells, trigger).select(
-        *GRID_CELL, "minute", "background_rate", "triggered_rate"
-    )
-    share = F.col("background_rate") / (F.col("background_rate") + F.col("triggered_rate"))
-    verdicts = join_skewed(binned, rates, [*GRID_CELL, "minute"], rows=total).select(
-        "id", "background_rate", "triggered_rate", share.alias("background_probability")
-    )
+    verdicts = _judge(_with_background(history, cells, loaded_days), trigger)
     return TriggeringFit(trigger, log_likelihoods, verdicts)
 
 
-class _Expectation:
-    """The expectation step: share each event between the background and the steps of its past."""
-
-    def __init__(self, history: DataFrame, loaded_days: int) -> None:
-        self.history = history
-        self.rate = F.col("background_rate") + F.col("triggered_rate")
-        background = F.sum(F.col("weight") * F.col("background_rate"))
-        self.per_cell = [
-            (background / loaded_days).alias("background_rate"),
-            F.sum(F.col("events") * F.log(self.rate)).alias("log_rates"),
-            *[F.expr(f"sum(weight * {term}) AS {term}") for term in _TERMS.values()],
-        ]
-        self.overall = {
-            "background": F.sum("background_rate") * loaded_days,
-            "log_rates": F.sum("log_rates"),
-            "pull": F.array(*map(F.sum, _TERMS.values())),
-        }
-
-    def run(self, cells: Saved, trigger: TriggerFunction) -> Saved:
-        """The cells' new background rates, with the sums for the maximisation step as metrics."""
-        rated = _with_rates(self.history, cells, trigger)
-        weighted = rated.withColumn("weight", F.col("events") / self.rate)
-        return save(weighted.groupBy(*GRID_CELL).agg(*self.per_cell), **self.overall)
+def _with_background(history: Saved, cells: Saved, loaded_days: int) -> DataFrame:
+    rates = cells.frame.select("cell", (F.col("value") / loaded_days).alias("background_rate"))
+    size = cells.rows * _BYTES_PER_CELL
+    return join_skewed(history.frame, rates, ["cell"], rows=history.rows, other_bytes=size)
 
 
-def _with_rates(history: DataFrame, cells: Saved, trigger: TriggerFunction) -> DataFrame:
-    rates = cells.frame.select(*GRID_CELL, "background_rate")
-    joined = history.join(broadcast_if_small(rates, cells.rows * _BYTES_PER_CELL), [*GRID_CELL])
-    return joined.withColumn("triggered_rate", trigger.triggered_rate())
+def _steps(past: pa.Array) -> np.ndarray:
+    """Per event, the potency in each step of its past."""
+    at_least_as_old = past.flatten().to_numpy().reshape(-1, *_SHAPE)
+    return -np.diff(at_least_as_old, axis=2, append=0).reshape(len(past), -1).astype(float)
 
 
-def _binned(events: DataFrame) -> DataFrame:
-    """Each event's cell, minute, magnitude class and potency.
+def _expect(history: DataFrame, trigger: TriggerFunction) -> Saved:
+    """The expectation step: share each event between the background and the steps of its past.
 
-    Potency grows by a factor of 10^0.8 per magnitude, and the classes' fitted productivities
-    correct that slope. It is an integer, so that differences of long running sums stay exact.
+    Returns each cell's background events as ``value``, and the other sums as metrics.
     """
-    mag = F.col("mag")
-    potency = F.ceil(F.pow(10.0, 0.8 * F.least(mag, F.lit(PLAUSIBLE_MAGNITUDES[1]))))
-    mag_class = F.when(mag >= TOP_BUCKET_FROM, 2).when(mag >= MIDDLE_BUCKET_FROM, 1).otherwise(0)
-    binned = events.where(has_position()).select(
-        "id",
-        *grid_cell(CELLS_PER_DEGREE),
-        F.floor(F.unix_millis("event_time") / MINUTE_MS).alias("minute"),
-        mag_class.alias("mag_class"),
-        F.when(mag >= MIN_TRIGGER_MAGNITUDE, potency).otherwise(0).alias("potency"),
+    rates = trigger.rates().ravel()
+
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            steps, background = _steps(batch["past"]), batch["background_rate"].to_numpy()
+            rate = background + steps @ rates
+            sums = np.concatenate([[np.log(rate).sum()], 1 / rate @ steps])
+            for cell, term, value in (
+                (batch["cell"], np.full(len(rate), _BACKGROUND), background / rate),
+                (pa.nulls(len(sums), pa.int64()), np.arange(_LOG_RATES, len(rates)), sums),
+            ):
+                yield pa.record_batch({"cell": cell, "term": term, "value": value})
+
+    terms = history.drop("id").mapInArrow(share, "cell long, term long, value double")
+    is_background = F.col("term") == _BACKGROUND
+    return save(
+        terms.groupBy("cell", "term").agg(F.sum("value").alias("value")),
+        background=F.sum(F.when(is_background, F.col("value"))),
+        sums=F.collect_list(F.when(~is_background, F.struct("term", "value"))),
     )
-    return binned.withColumn("cell_lon", _wrapped(F.col("cell_lon")))
 
 
-def _wrapped(cell_lon: Column) -> Column:
-    return F.pmod(cell_lon, F.lit(360 * CELLS_PER_DEGREE))
+def _judge(history: DataFrame, trigger: TriggerFunction) -> DataFrame:
+    rates = trigger.rates().ravel()
 
+    def triggered_rate(past: pa.Array) -> pa.Array:
+        return pa.array(_steps(past) @ rates)
 
-def _per_minute(binned: DataFrame) -> DataFrame:
+    rated = history.withColumn("triggered_rate", F.arrow_udf(triggered_rate, "double")("past"))
+    share = F.col("background_rate") / (F.col("background_rate") + F.col("triggered_rate"))
+    return rated.select(
+        "id", "background_rate", "triggered_rate", share.alias("background_probability")
+    )
+
+
+def _with_potency(events: DataFrame) -> DataFrame:
+    """Each event's background ``cell``, and its potency in the column of its magnitude class.
+
+    Potency grows by a factor of 10^0.8 per magnitude, and the classes' fitted productivities
+    correct that slope. It is an integer, so that differences of long running sums stay exact.
+    """
+    mag = F.least(F.greatest("mag", F.lit(0.0)), F.lit(PLAUSIBLE_MAGNITUDES[1]))
+    mag_class = sum((mag >= floor).cast("int") for floor in CLASS_FLOORS)
     potencies = [
-        F.sum(F.when(F.col("mag_class") == mag_class, F.col("potency")).otherwise(0)).alias(name)
-        for mag_class, name in enumerate(_POTENCIES)
+        F.when(mag_class == number, F.ceil(F.pow(10.0, 0.8 * mag))).otherwise(0).alias(name)
+        for number, name in enumerate(_POTENCIES)
     ]
-    return binned.groupBy(*GRID_CELL, "minute").agg(F.count("*").alias("events"), *potencies)
+    filed = Grid(CELL_KM).home(locate(events)).withColumnRenamed("_cell", "cell")
+    return filed.select("id", "cell", "time_ms", "latitude", "longitude", *potencies)
 
 
-def _with_past(minutes: DataFrame) -> DataFrame:
-    """Each occupied cell and minute, with the potency that lies in every step of its past.
+def _with_past(points: Saved) -> DataFrame:
+    """Per event, its ``past``: for each reach, delay and class, the potency at least that old.
 
-    A minute is copied to the cells around it, and to the next block of time if it can reach it.
-    A window then covers one cell and block, so the calendar bounds its size.
+    On each grid, the triggers are listed under the cells that they reach, and every event looks at
+    the running sum of its own cell once per delay.
     """
-    minute = F.col("minute")
-    blocks = [F.floor((minute + ahead) / _BLOCK_MINUTES) for ahead in (0, DELAY_EDGES_MINUTES[-1])]
-    spread = (
-        minutes.withColumn("north", F.explode(F.lit([-1, 0, 1])))
-        .withColumn("east", F.explode(F.lit([-1, 0, 1])))
-        .withColumn("block", F.explode(F.sequence(*blocks)))
-        .withColumn("ring", F.greatest(F.abs("north"), F.abs("east")))
-        .withColumn("is_original", (F.col("ring") == 0) & (F.col("block") == blocks[0]))
-        .where(F.col("is_original") | (F.greatest(*_POTENCIES) > 0))
-        .withColumn("cell_lat", F.col("cell_lat") + F.col("north"))
-        .withColumn("cell_lon", _wrapped(F.col("cell_lon") + F.col("east")))
-    )
+    grids = [(Grid(2 * reach), reach) for reach in REACHES_KM]
+    everywhere = points.frame.withColumn("_cell", F.lit(0))
 
-    def older_than(mag_class: int, edge: int, ring: int) -> str:
-        return (
-            f"coalesce(sum(if(ring = {ring}, {_POTENCIES[mag_class]}, 0)) OVER ("
-            "PARTITION BY cell_lat, cell_lon, block ORDER BY minute "
-            f"RANGE BETWEEN UNBOUNDED PRECEDING AND {DELAY_EDGES_MINUTES[edge]} PRECEDING), 0)"
-        )
+    def by_reach(frames: list[DataFrame]) -> DataFrame:
+        numbered = [rows.withColumn("reach", F.lit(n)) for n, rows in enumerate(frames)]
+        return reduce(DataFrame.unionByName, numbered)
 
-    steps = [
-        F.expr(f"{older_than(m, d, r)} - {older_than(m, d + 1, r)}").alias(term)
-        for (m, d, r), term in _TERMS.items()
-    ]
-    windowed = spread.select(*GRID_CELL, "minute", "events", "is_original", *steps)
-    return windowed.where("is_original").drop("is_original")
+    triggers = by_reach([*[grid.reached(points.frame, km) for grid, km in grids], everywhere])
+    instants = F.array(*[F.col("time_ms") - delay for delay in DELAYS_MS])
+    looks = by_reach([*[grid.home(points.frame) for grid, _ in grids], everywhere]).select(
+        "reach", "_cell", "id", "cell", F.posexplode(instants).alias("delay", "time_ms")
+    )
+    # A trigger has no delay, so it sorts before the looks of its instant.
+    summed = with_running(
+        looks.unionByName(triggers.drop("latitude", "longitude"), allowMissingColumns=True),
+        ["reach", "_cell"],
+        ["time_ms", "delay", "id"],
+        rows=points.rows * len(_AREAS_KM2) * (len(DELAYS_MS) + 4),
+        **{f"older_{name}": sum_before(F.col(name)) for name in _POTENCIES},
+    )
+    older = F.array(*[f"older_{name}" for name in _POTENCIES]).alias("older")
+    past = F.flatten(F.sort_array(F.collect_list(F.struct("reach", "delay", older)))["older"])
+    return summed.where(F.isnotnull("delay")).groupBy("id", "cell").agg(past.alias("past"))
 
 
-def _exposure(minutes: DataFrame) -> tuple[int, np.ndarray]:
-    """The number of dates with events, and the potency whose offspring those dates could show.
+def _exposure(points: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of dates with events, the edges of the delays in days, and the exposure.
 
-    The latter is given per magnitude class and delay, and discounts delays that fall into gaps of
-    the catalog or past its end. Only one row per date is collected.
+    That is the potency whose offspring those dates could show, per magnitude class and delay. It
+    discounts delays that fall into gaps of the catalog or past its end. Only one row per date is
+    collected.
     """
-    daily = minutes.groupBy(F.floor(F.col("minute") / MINUTES_PER_DAY))
-    rows = sorted(daily.sum(*_POTENCIES).collect())
-    if not rows:
-        return 1, np.zeros(_SHAPE[:2])
-    table = np.array(rows, dtype=float)
+    rows = sorted(points.groupBy(F.floor(F.col("time_ms") / DAY_MS)).sum(*_POTENCIES).collect())
+    table = np.array(rows or [[0] * (1 + len(_POTENCIES))], dtype=float)
     days, potency = table[:, :1], table[:, 1:]
-    edges = np.array(DELAY_EDGES_MINUTES) / MINUTES_PER_DAY
+    starts = np.array(DELAYS_MS) / DAY_MS
+    edges = np.append(starts, max(np.ptp(days) + 1, 2 * starts[-1]))
     borders, loaded = days + [0, 1], np.arange(len(days))[:, None] + [0, 1]
-    loaded_by_edge = np.interp(days + 0.5 + edges, borders.ravel(), loaded.ravel())
-    return len(days), potency.T @ (np.diff(loaded_by_edge) / np.diff(edges))
+    # A date's triggers are taken to be spread evenly over its hours.
+    hours = (np.arange(24)[:, None, None] + 0.5) / 24
+    loaded_by_edge = np.interp(days + hours + edges, borders.ravel(), loaded.ravel()).mean(axis=0)
+    return len(days), edges, potency.T @ (np.diff(loaded_by_edge) / np.diff(edges))
 
 
 def _ratio(top: np.ndarray, bottom: np.ndarray | float) -> np.ndarray:

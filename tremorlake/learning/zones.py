@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tremorlake.errors import NotSettled
 from tremorlake.functions.geo import AXES, GRID_CELL, grid_cell, has_position, unit_vector
 from tremorlake.scratch import save
 from tremorlake.session import small_frame
@@ -25,22 +26,27 @@ _TRIES_PER_SEED = 32
 
 # The passes end when no centre moves further than this on the unit sphere, about 30 km.
 _SETTLED = 0.005
-_MAX_PASSES = 8
+MAX_PASSES = 300
 
 _CENTER_COLUMNS = "zone int, center_x double, center_y double, center_z double"
 
 
 def learn_zones(events: DataFrame, path: str, zones: int = 32, seed: int = 42) -> None:
-    """Learn at most ``zones`` centres, and save them in a new folder."""
+    """Learn at most ``zones`` centres, and save them in a new folder.
+
+    The passes go on until the centres have settled; after ``MAX_PASSES``, ``NotSettled`` is raised.
+    """
     points = _points(events).withColumn("events", F.lit(1))
     cells = save(_centroids(points, *grid_cell(CELLS_PER_DEGREE))).frame
     blocks = _centroids(cells, *[F.floor(F.col(name) / _CELLS_PER_BLOCK) for name in GRID_CELL])
     centers = _seed(_as_array(blocks), zones, np.random.default_rng(seed))
-    for _ in range(_MAX_PASSES):
+    for _ in range(MAX_PASSES):
         previous = centers
         centers = _as_array(_centroids(_with_zone(cells, centers), "zone"))[:, :3]
         if centers.shape == previous.shape and np.allclose(centers, previous, 0, _SETTLED):
             break
+    else:
+        raise NotSettled(f"the zones still move after {MAX_PASSES} passes")
     rows = [(zone, *center) for zone, center in enumerate(centers.tolist())]
     small_frame(events.sparkSession, rows, _CENTER_COLUMNS).coalesce(1).write.parquet(path)
 
