@@ -13,6 +13,7 @@ from tremorlake.errors import MissingRequiredField, UnsafeSchemaChange
 from tremorlake.plans.batch import run_etl
 from tremorlake.plans.merge import bulk_load, merge_batch
 from tremorlake.schema import EVENT, RAW_TABLE, SAVED_PAGE
+from tremorlake.streaming.ingest import PageIngest
 from tremorlake.tables.dated import DatedTable
 from tremorlake.tables.evolution import add_columns, evolve, widen_column
 
@@ -94,3 +95,23 @@ def test_unsafe_changes_are_refused(spark, warehouse):
         with pytest.raises(UnsafeSchemaChange):
             evolve(warehouse.raw, unsafe)
     assert (warehouse.raw.schema, files_by_date(warehouse.raw)) == (RAW_TABLE, before)
+
+
+@pytest.mark.parametrize("is_stream", [False, True])
+def test_a_load_absorbs_drift_and_loses_no_page(spark, warehouse, tmp_path, is_stream):
+    def load(number: int, **values) -> tuple[str, dict]:
+        text = body(*[feature(event(key), felt=value) for key, value in values.items()])
+        pages = frame(spark, [page(number, text)], SAVED_PAGE)
+        if is_stream:
+            pages.write.parquet(str(tmp_path / "landing"), mode="append")
+            PageIngest(warehouse).catch_up(str(tmp_path / "landing"))
+        else:
+            run_etl(pages, warehouse.root)
+        stored = warehouse.raw.read().select("id", "felt")
+        return stored.dtypes[1][1], dict(tuples(stored))
+
+    add_columns(warehouse.raw, FELT)
+    assert load(1, a=45.0, b=None) == ("bigint", {"a": 45, "b": None})
+    assert load(2, c=45.5) == ("double", {"a": 45, "b": None, "c": 45.5})
+    with pytest.raises(Exception, match="values of felt are not numbers"):
+        load(3, d="many")

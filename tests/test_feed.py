@@ -8,6 +8,7 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 
 from tests.rows import at, body, by_id, epoch_ms, event, frame
+from tremorlake.audits.feed import audit_paging
 from tremorlake.errors import BrokenFetch
 from tremorlake.scope import Scope
 from tremorlake.sources import feed as paging
@@ -101,3 +102,8 @@ def test_a_broken_response_fails_the_read(spark, response):
 def test_a_mistyped_mirror_is_not_an_empty_feed(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         open_feed(spark, str(tmp_path / "missing"))
+
+
+def test_a_download_can_be_audited(spark, mirror):
+    audit = audit_paging(paging.fetch_pages(spark, mirror, Scope(page_limit=2))).toPandas()
+    assert audit.complete.all() and audit.features.sum() == len(WANTED) and len(audit) == 31

@@ -25,7 +25,7 @@ from tremorlake.plans.replay import replay_batches
 from tremorlake.schema import BACKLOG_EVENT
 from tremorlake.scope import DEFAULT_SCOPE
 from tremorlake.tables.dated import DatedTable
-from tremorlake.tables.warehouse import Warehouse
+from tremorlake.tables.warehouse import Warehouse, require_fields
 
 FIRST_BATCH = [
     event("a01", "05-01 00:00", "05-01 01:00", 3.0, 10.0),
@@ -102,6 +102,20 @@ def test_only_newer_versions_win_and_only_their_dates_are_rewritten(spark, wareh
     assert files_by_date(warehouse.raw) == before
 
 
+def test_a_date_that_only_gains_rows_keeps_its_files(spark, warehouse):
+    bulk_load(warehouse, frame(spark, FIRST_BATCH))
+    [old_file] = files_by_date(warehouse.raw)["2018-05-14"]
+    merge_batch(warehouse, frame(spark, REVISIONS))
+    now = files_by_date(warehouse.raw)["2018-05-14"]
+    assert old_file in now and len(now) == 2
+
+
+def test_an_import_stores_a_repeated_id_once(spark, warehouse):
+    newer = event("a", "05-15", "06-01")
+    bulk_load(warehouse, frame(spark, [event("a"), newer]))
+    assert stored(warehouse) == {"a": newer}
+
+
 def test_the_model_after_revisions(revised):
     assert sorted(tuples(revised.model.read())) == [
         (on("05-01"), "3.5-4.4", 2, 7.5),
@@ -182,6 +196,8 @@ def test_a_null_in_a_required_column_is_refused_before_raw_changes(spark, wareho
     for load in (bulk_load, merge_batch):
         with pytest.raises(MissingRequiredField, match=missing):
             load(warehouse, faulty)
+    with pytest.raises(MissingRequiredField, match=f"null_{missing}=1"):
+        require_fields(faulty)
     assert warehouse.raw.count() == 0
 
 
@@ -195,6 +211,9 @@ def test_a_rerun_after_a_stop_loses_and_doubles_nothing(spark, warehouse, step):
         for file in files_by_date(warehouse.raw)["2018-05-01"]:
             file.unlink()
 
+    seen = after(FIRST_BATCH) if step == "_describe" else after(FIRST_BATCH, REVISIONS)
+    assert stored(warehouse) == seen
+    assert by_id(warehouse.raw.read_window("2018-05-03", "2018-05-04")).keys() == {"a06"}
     merge_batch(warehouse, frame(spark, REVISIONS))
     assert stored(warehouse) == after(FIRST_BATCH, REVISIONS)
 

@@ -18,6 +18,7 @@ from tremorlake.sources.export import one_page, read_pages, write_pages
 from tremorlake.sources.page_files import read_page_files
 from tremorlake.sources.pages import (
     read_events,
+    read_page_table,
     require_valid_fetches,
     scan_features,
     validate_fetches,
@@ -41,6 +42,11 @@ BROKEN_BODIES = [
     GOOD + "}",
     GOOD + " timeout",
     GOOD + GOOD,
+    GOOD + ',"retry":1',
+    GOOD + ',"retry":null',
+    GOOD + ',"page":' + GOOD,
+    GOOD + ',"complete":true} 503 junk',
+    GOOD + "}} 503 junk",
 ]
 BROKEN_FEATURES = [
     ({}, "missing_id"),
@@ -84,6 +90,17 @@ def test_a_body_is_parsed_once(spark, tmp_path):
     assert plan_of(scan).count("from_json") == 1
 
 
+def test_a_lazy_page_scan_holds_few_bodies_and_leaves_the_session_alone(spark, tmp_path):
+    pages_of(spark, *[GOOD] * 100).coalesce(1).write.parquet(str(tmp_path / "pages"))
+    pages = read_page_table(spark, str(tmp_path / "pages"))
+    assert pages.sparkSession is spark and len(pages.collect()) == 100
+    assert spark.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "4096"
+    to_rows = pages._jdf.queryExecution().executedPlan()
+    while to_rows.nodeName() != "ColumnarToRow":
+        to_rows = to_rows.children().head()
+    assert to_rows.metrics().apply("numInputBatches").value() == 25
+
+
 def test_one_broken_feature_fails_its_whole_fetch_even_outside_the_scope(spark, any_size):
     rows = [
         page(1, body(*[event(f"lost{n}") for n in range(12)]), fetch_id=1),
@@ -91,7 +108,8 @@ def test_one_broken_feature_fails_its_whole_fetch_even_outside_the_scope(spark,
         page(3, body(event("kept"), event("kept"), event("weak", mag=1.0)), fetch_id=2),
     ]
     fetched = read_events(frame(spark, rows, SAVED_PAGE), F.col("mag") >= 3)
-    assert (fetched.count, fetched.failed_count, tuples(fetched.failed)) == (2, 1, [(1,)])
+    assert (fetched.count, fetched.failed_count) == (2, 1)
+    assert tuples(fetched.failed) == [(1, "missing_id")]
     assert records(fetched.events.select(*EVENT.names)) == [event("kept")] * 2
 
 

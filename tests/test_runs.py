@@ -48,17 +48,37 @@ def test_a_first_run_creates_the_tables_and_a_rerun_changes_nothing(pages, wareh
     assert files_by_date(warehouse.raw) == raw_files
 
 
-def test_a_strict_run_writes_nothing_if_a_fetch_failed(pages, warehouse):
+def test_a_strict_run_writes_only_its_report_if_a_fetch_failed(pages, warehouse):
     with pytest.raises(BrokenFetch):
         run_etl(pages, warehouse.root, strict=True)
-    assert not Path(warehouse.root).exists()
+    assert [path.name for path in Path(warehouse.root).iterdir()] == ["reports"]
+
+
+def test_every_failed_fetch_can_be_read_after_the_run(spark, warehouse):
+    rows = [page(0, body(event("a"))), page(1, body({})), *[page(n, None) for n in range(2, 40)]]
+    assert run_etl(frame(spark, rows, SAVED_PAGE), warehouse.root).failed_fetches == 39
+    expected = [(1, "missing_id"), *[(n, "bad_page") for n in range(2, 40)]]
+    assert sorted(tuples(warehouse.failed_fetches().drop("reported_at"))) == expected
+
+
+def test_a_load_that_lost_every_fetch_exits_with_an_error(spark, warehouse, tmp_path):
+    saved = tmp_path / "saved"
+    saved.mkdir()
+    (saved / "1.json").write_text(body(event("a")))
+    (saved / "notes.txt").write_text("not a page")
+    for command in ("run", "ingest"):
+        assert cli.main([command, "--root", warehouse.root, "--page-files", str(saved)]) == 2
+    assert not warehouse.raw.exists()
 
 
 def test_an_empty_batch_changes_nothing_even_with_reset(pages, loaded):
-    before = sorted(Path(loaded.root).rglob("*"))
+    def table_files() -> list[Path]:
+        return sorted(f for layer in ("raw", "model") for f in Path(loaded.root, layer).rglob("*"))
+
+    before = table_files()
     report = run_etl(pages, loaded.root, Scope(min_magnitude=9.5), reset=True)
     assert report == RunReport(1, 0, 0, 0, 0, 2, 2)
-    assert sorted(Path(loaded.root).rglob("*")) == before
+    assert table_files() == before
 
 
 def test_a_reset_forgets_old_dates_and_newer_versions(pages, loaded):

@@ -12,17 +12,18 @@ from tests.compare import assert_matches_sql
 from tests.rows import at, body, by_id, delivery, event, frame, page, tuples
 from tests.storage import stopping_at
 from tremorlake.analytics.daily_model import build_model
+from tremorlake.operators.upsert import latest_versions
 from tremorlake.plans.merge import bulk_load
 from tremorlake.plans.rebuild import refresh_stale_dates
 from tremorlake.schema import DELIVERY, EVENT, RUN_REQUEST
 from tremorlake.sources import dataset
-from tremorlake.streaming import expected_sql, ingest
+from tremorlake.streaming import expected_sql, ingest, sinks
 from tremorlake.streaming.changes import ChangeFeed, StrongEventAlerts
 from tremorlake.streaming.job import StreamJob
 from tremorlake.streaming.monitoring import FeedHealth, ReprocessQueue
 from tremorlake.streaming.reviews import ReviewLatency
 from tremorlake.streaming.routing import DistinctVersions, ScopeRouting
-from tremorlake.streaming.sinks import KeyedTable
+from tremorlake.streaming.sinks import KeyedTable, StateLog
 from tremorlake.streaming.swarms import SwarmSessions
 
 DELIVERIES = naive.random_deliveries(300)
@@ -139,4 +140,25 @@ def test_streamed_pages_take_effect_one_by_one_across_a_stop(spark, warehouse):
         naive.upsert(table, [row for row in versions if row["mag"] is not None])
     assert by_id(warehouse.raw.read().drop("event_date")) == table
     assert sorted(tuples(job.result())) == sorted(tuples(build_model(frame(spark, table.values()))))
-    assert tuples(job.skipped_pages()) == [(99, 1)]
+    assert tuples(job.skipped_pages()) == [(99, "missing_id", 1)]
+
+
+def test_the_files_that_a_micro_batch_reads_stop_growing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 2)
+    columns = "id string, updated long"
+    log = StateLog(spark, str(tmp_path / "log"), columns, "id", latest_versions)
+    for batch_id in (0, 1, 2, 2, 3, 4, 5, 6):
+        log.write(batch_id, frame(spark, [{"id": "a", "updated": batch_id}], columns).coalesce(1))
+        assert len(log.state(before=batch_id + 1).inputFiles()) <= 3
+    assert sorted(tuples(log.state(before=7))) == [("a", 5, 5), ("a", 6, 6)]
+    assert log.read().count() == 7
+
+
+def test_a_backlog_is_worked_through_in_order_in_several_batches(spark, folder, tmp_path):
+    job, landing = StrongEventAlerts(spark, str(tmp_path)), str(tmp_path / "landing")
+    rows = sorted(DELIVERIES, key=lambda row: (row["received_at"], row["delivery_id"]))
+    for part in (rows[:90], rows[90:200], rows[200:]):
+        frame(spark, part, DELIVERY).coalesce(1).write.parquet(landing, mode="append")
+    job.catch_up(landing, max_bytes=1)
+    assert len(list(Path(job.folder, "checkpoint", "commits").glob("[0-9]*"))) == 3
+    assert_matches_sql(job.result(), expected_sql.ALERTS, folder)

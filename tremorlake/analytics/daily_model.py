@@ -62,7 +62,7 @@ def totals_by_date(model: DataFrame) -> DataFrame:
 def totals_by_bucket(model: DataFrame, *within: str) -> DataFrame:
     """The events of each bucket, and the number of dates on which it has some."""
     return model.groupBy(*within, "mag_bucket").agg(
-        F.sum("event_count").alias("events"), F.count("*").alias("days_present")
+        F.sum("event_count").alias("events"), F.count_distinct("event_date").alias("days_present")
     )
 
 

@@ -7,7 +7,7 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, fields
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tremorlake.errors import RefusedInput
 from tremorlake.plans import analyst_sql, daily
 from tremorlake.plans.batch import run_etl
+from tremorlake.plans.downloads import download_interval, ingest_downloads
 from tremorlake.plans.rebuild import refresh_stale_dates
-from tremorlake.schema import SAVED_PAGE
+from tremorlake.plans.withdrawals import withdraw_events
+from tremorlake.schema import DELIVERY
 from tremorlake.scope import Scope
-from tremorlake.session import build_session
+from tremorlake.session import MAX_BATCH_BYTES, build_session
 from tremorlake.sources.feed import fetch_pages
 from tremorlake.sources.mirror import open_feed
 from tremorlake.sources.page_files import read_page_files, stream_page_files
+from tremorlake.sources.pages import read_page_table
+from tremorlake.sources.recorded import RecordedFeed
 from tremorlake.streaming.ingest import PageIngest
+from tremorlake.tables.compaction import TARGET_FILE_BYTES, compact
 from tremorlake.tables.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,11 +39,11 @@ def _pages(spark: SparkSession, options: argparse.Namespace, scope: Scope) -> Da
         return fetch_pages(spark, feed, scope, connections=options.connections)
     if options.page_files:
         return read_page_files(spark, options.page_files)
-    return spark.read.schema(SAVED_PAGE).parquet(options.page_table)
+    return read_page_table(spark, options.page_table)
 
 
 def _is_strict(options: argparse.Namespace) -> bool:
-    """A download is a single fetch. Skipping it would report success after loading nothing."""
+    """A download must be whole. Skipping a part of it would report success for all of it."""
     return options.strict or bool(options.feed)
 
 
@@ -60,6 +65,41 @@ def _model(spark: SparkSession, options: argparse.Namespace, scope: Scope) -> di
     return {"model_total": daily.model_task(spark, options.root, *scope.window)}
 
 
+def _retry(options: argparse.Namespace) -> daily.Retry:
+    return daily.Retry(options.retries, timedelta(seconds=options.retry_seconds))
+
+
+def _daily(spark: SparkSession, options: argparse.Namespace, scope: Scope) -> dict:
+    """Both daily tasks against a live feed. A retry downloads the interval again."""
+    feed, retry = open_feed(spark, options.feed), _retry(options)
+    return {"fetched": download_interval(spark, feed, options.root, *scope.window, scope, retry)}
+
+
+def _replay(spark: SparkSession, options: argparse.Namespace, scope: Scope) -> dict:
+    """Download every fetch again from its saved pages, with retries, and upsert the whole ones."""
+    feed = RecordedFeed(read_page_table(spark, options.page_table), options.retries + 1)
+    warehouse = Warehouse(spark, options.root)
+    outcomes = ingest_downloads(warehouse, feed.fetches(), feed.download, _retry(options))
+    return dict(outcomes.groupBy("outcome").count().collect())
+
+
+def _withdraw(spark: SparkSession, options: argparse.Namespace, scope: Scope) -> dict:
+    """Remove the events that the feed has deleted from raw and the model."""
+    deliveries = spark.read.schema(DELIVERY).parquet(*options.deliveries)
+    return asdict(withdraw_events(Warehouse(spark, options.root), deliveries))
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace, scope: Scope) -> dict:
+    """Rewrite the dates of raw that small loads have fragmented."""
+    raw = Warehouse(spark, options.root).raw
+    return {"compacted_dates": len(compact(raw, options.target_file_bytes))}
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace, scope: Scope) -> None:
+    """Register raw and the model by name in the session's catalog."""
+    Warehouse(spark, options.root).publish()
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace, scope: Scope) -> dict:
     """Rebuild every date of the model on which raw has changed."""
     return {"refreshed_dates": len(refresh_stale_dates(Warehouse(spark, options.root)))}
@@ -69,9 +109,9 @@ def _stream(spark: SparkSession, options: argparse.Namespace, scope: Scope) -> d
     """Keep raw and the model current from a folder in which saved pages land."""
     job = PageIngest(Warehouse(spark, options.root), scope)
     if options.page_files:
-        pages = stream_page_files(spark, options.page_files)
+        pages = stream_page_files(spark, options.page_files, options.max_batch_bytes)
     else:
-        pages = job.landed(options.page_table)
+        pages = job.landed(options.page_table, options.max_batch_bytes)
     job.start(pages, options.every).awaitTermination()
     return {"skipped_pages": job.skipped_pages().count()}
 
@@ -112,6 +152,9 @@ def build_parser() -> argparse.ArgumentParser:
     origin.add_argument("--feed", help="query URL of an FDSN event service, or a mirror folder")
     source.add_argument("--connections", type=int, default=4, help="requests to the feed at once")
     source.add_argument("--strict", action="store_true", help="stop at any broken fetch")
+    retries, usual = argparse.ArgumentParser(add_help=False), daily.DEFAULT_RETRY
+    retries.add_argument("--retries", type=int, default=usual.times)
+    retries.add_argument("--retry-seconds", type=float, default=usual.delay.total_seconds())
 
     parser = argparse.ArgumentParser(prog="tremorlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -125,9 +168,18 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--reset", action="store_true", help="discard both tables before loading")
     command("ingest", _ingest, window, area, source)
     command("model", _model, window)
+    command("daily", _daily, window, area, retries).add_argument("--feed", required=True)
+    command("replay", _replay, retries).add_argument("--page-table", required=True)
     command("refresh", _refresh)
+    withdraw = command("withdraw", _withdraw)
+    withdraw.add_argument("deliveries", nargs="+", help="Parquet logs of deletions and versions")
+    command("compact", _compact).add_argument(
+        "--target-file-bytes", type=int, default=TARGET_FILE_BYTES
+    )
+    command("publish", _publish)
     stream = command("stream", _stream, area)
     _add_saved_pages(stream)
+    stream.add_argument("--max-batch-bytes", type=int, default=MAX_BATCH_BYTES)
     stream.add_argument("--every", help="such as '5 minutes'; default: stop when caught up")
     sql = command("sql", _sql, window)
     saved = ", ".join(sorted(analyst_sql.saved_statements()))

@@ -27,10 +27,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str, escaped: bool = True) -> str:
     """``path`` as a full URI, for readers that do not know the cluster's default file system."""
     system, location = _resolve(spark, path)
-    return system.makeQualified(location).toUri().toString()
+    full = system.makeQualified(location)
+    return (full.toUri() if escaped else full).toString()
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -38,7 +39,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # Fetched as one text, since a call into the JVM for each name takes longer than the listing.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -5,14 +5,16 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from tremorlake.errors import BrokenFetch
 from tremorlake.operators.filters import in_scope
 from tremorlake.plans.merge import MergeReport, merge_batch, reset_to_batch
 from tremorlake.plans.rebuild import rebuild_window
 from tremorlake.scope import DEFAULT_SCOPE, Scope
 from tremorlake.scratch import short_lived
-from tremorlake.sources.pages import read_events
+from tremorlake.sources.pages import Fetched, read_events
+from tremorlake.tables.evolution import make_room
 from tremorlake.tables.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,6 +33,31 @@ class RunReport:
     model_total: int
 
 
+def read_batch(
+    warehouse: Warehouse,
+    pages: DataFrame,
+    wanted: Column,
+    strict: bool = False,
+    may_fail_wholly: bool = False,
+) -> Fetched:
+    """Read the ``wanted`` events for a load, and widen raw if their numbers have drifted.
+
+    Failed fetches are stored among the warehouse's ``failed_fetches``. ``BrokenFetch`` is raised,
+    and no table is written, if any failed and the load is ``strict``, or if all failed and it is
+    not one that ``may_fail_wholly``.
+    """
+    warehouse.raw.recover()
+    fetched = read_events(pages, wanted, warehouse.event_schema)
+    if fetched.failed_count:
+        warehouse.report_failures(fetched.failed)
+        is_in_doubt = not (fetched.count or may_fail_wholly)
+        fetches = pages.select("fetch_id").distinct()
+        if strict or (is_in_doubt and fetched.failed_count == fetches.count()):
+            raise BrokenFetch(f"{fetched.finding}; see {warehouse.failures_path}")
+    make_room(warehouse.raw, fetched.events)
+    return fetched
+
+
 def run_etl(
     pages: DataFrame,
     root: str,
@@ -42,14 +69,13 @@ def run_etl(
     """Load the events of ``scope`` into the tables under ``root``, and rebuild the model's window.
 
     ``pages`` needs the columns ``fetch_id`` and ``body``. A fetch with a broken page or feature is
-    reported and left out, or ends the run before any table is written if ``strict``. With
+    reported and left out, or ends the run as ``read_batch`` describes. With
     ``reset``, both tables are discarded first. A run that finds no events changes nothing, even
     with ``reset``, and neither does running the same scope again.
     """
     warehouse = Warehouse(pages.sparkSession, root)
-    warehouse.raw.recover()
     with short_lived():
-        fetched = read_events(pages, in_scope(scope), warehouse.event_schema, strict=strict)
+        fetched = read_batch(warehouse, pages, in_scope(scope), strict)
         if fetched.count:
             load = reset_to_batch if reset else merge_batch
             merged = load(warehouse, fetched.events)

@@ -22,13 +22,13 @@ from tremorlake.errors import RefusedInput
 from tremorlake.functions.times import utc_date
 from tremorlake.operators.date_ranges import calendar
 from tremorlake.operators.filters import in_coverage, in_scope
+from tremorlake.plans.batch import read_batch
 from tremorlake.plans.merge import merge_batch
 from tremorlake.plans.rebuild import rebuild_dates, rebuild_window
 from tremorlake.schema import EVENT
 from tremorlake.scope import DEFAULT_SCOPE, Scope, as_date, as_window
 from tremorlake.scratch import save, short_lived
 from tremorlake.session import no_rows
-from tremorlake.sources.pages import read_events
 from tremorlake.tables.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,18 +45,25 @@ class Retry:
     times: int = 2
     delay: timedelta = timedelta(minutes=2)
 
-    def run(self, task: Callable[[], Result]) -> Result:
-        """Run a task until it succeeds or has no try left. Refused input is not tried again."""
+    def run(self, task: Callable[[], Result], curable: tuple[type, ...] = ()) -> Result:
+        """Run a task until it succeeds or has no try left.
+
+        Refused input is not tried again, unless the refusal is ``curable`` by fetching it anew.
+        """
         for _ in range(self.times):
             try:
                 return task()
-            except RefusedInput:
-                raise
-            except Exception:
+            except Exception as error:
+                if isinstance(error, RefusedInput) and not isinstance(error, curable):
+                    raise
                 log.exception("the task failed; it runs again in %s", self.delay)
-                time.sleep(self.delay.total_seconds())
+                self.pause()
         return task()
 
+    def pause(self) -> None:
+        """Wait until the next try is due."""
+        time.sleep(self.delay.total_seconds())
+
 
 DEFAULT_RETRY = Retry()
 
@@ -81,9 +88,8 @@ def ingest_task(
 
 def _ingest(pages: DataFrame, root: str, wanted: Column, strict: bool = False) -> int:
     warehouse = Warehouse(pages.sparkSession, root)
-    warehouse.raw.recover()
     with short_lived():
-        fetched = read_events(pages, wanted, warehouse.event_schema, strict=strict)
+        fetched = read_batch(warehouse, pages, wanted, strict)
         if fetched.count:
             merge_batch(warehouse, fetched.events)
     return fetched.count

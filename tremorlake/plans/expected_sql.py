@@ -8,6 +8,8 @@ from tremorlake.expected_sql import (
     MAY,
     MEETS_SCOPE,
     MERGED_BACKLOG,
+    PAGE_ENTRIES,
+    PAGES,
     REJECTS,
     VALID_SCOPES,
     accepted_in_turn,
@@ -131,3 +133,58 @@ MODEL_AFTER_REFRESH = f"""
     FROM {model_of(MERGED_BACKLOG)}"""
 
 QUARANTINED = f"FROM {REJECTS}"
+
+MODEL_AFTER_WITHDRAWALS = f"""
+    WITH log AS (SELECT id, properties.updated AS ms,
+                coalesce(lower(properties.status) = 'deleted', false) AS is_deletion
+            FROM (FROM feed_features UNION ALL FROM feed_deletions)),
+        standing AS (FROM log AS d WHERE is_deletion AND NOT EXISTS (
+            FROM log AS l WHERE l.id = d.id AND NOT l.is_deletion AND l.ms >= d.ms)),
+        remaining AS (FROM raw_events AS r WHERE NOT EXISTS (
+            FROM standing AS s WHERE s.id = r.id AND s.ms > epoch_ms(r.updated)))
+    FROM {model_of("remaining")}"""
+
+RETRIED_FETCHES = f"""
+    WITH RECURSIVE saved AS (SELECT fetch_id, page_offset, page_limit, len(features) AS entries,
+                CASE WHEN features IS NULL OR page_limit < 1 THEN 'bad_page'
+                    WHEN page_id IN (SELECT page_id FROM {REJECTS}) THEN 'bad_feature'
+                    WHEN entries < page_limit THEN 'complete' ELSE 'open' END AS state,
+                row_number() OVER (same ORDER BY fetched_at, page_id) AS turn,
+                count(*) OVER same AS turns
+            FROM {PAGES} WINDOW same AS (PARTITION BY fetch_id, page_offset)),
+        walk (fetch_id, attempt, asked, upcoming, total, state) AS (
+            SELECT DISTINCT fetch_id, attempt, 0::BIGINT, 1::BIGINT, 0::BIGINT, 'open'
+            FROM feed_pages, range(1, 4) AS attempts(attempt)
+            UNION ALL SELECT w.fetch_id, attempt, upcoming, upcoming + page_limit, total + entries,
+                coalesce(s.state, 'no_response')
+            FROM walk AS w LEFT JOIN saved AS s ON s.fetch_id = w.fetch_id
+                AND page_offset = upcoming AND turn = least(attempt, turns)
+            WHERE w.state = 'open'),
+        made AS (FROM walk WHERE state <> 'open' QUALIFY attempt <= coalesce(
+            min(attempt) FILTER (state = 'complete') OVER (PARTITION BY fetch_id), 3))
+    SELECT fetch_id, max(attempt)::INTEGER AS attempts,
+        CASE sign(max(total) FILTER (state = 'complete'))
+            WHEN 1 THEN 'loaded' WHEN 0 THEN 'empty' ELSE 'failed' END AS outcome,
+        coalesce(max(total) FILTER (state = 'complete'), 0) AS fetched,
+        arg_max(asked, attempt) FILTER (state <> 'complete') AS failed_offset,
+        arg_max(state, attempt) FILTER (state <> 'complete') AS reason
+    FROM made GROUP BY fetch_id"""
+
+GAP_AFTER_EACH_MONTH = f"""
+    WITH fetches AS (SELECT *, dense_rank() OVER (ORDER BY load_month) AS turn,
+                fetch_id IN (SELECT fetch_id FROM {REJECTS}) AS has_failed
+            FROM (SELECT fetch_id, date_trunc('month', min({day("fetched_at")}))::DATE AS load_month
+                FROM feed_pages GROUP BY fetch_id)),
+        sent AS (FROM {PAGE_ENTRIES} JOIN fetches USING (fetch_id) WHERE NOT has_failed),
+        taken AS {accepted_in_turn(best_versions("sent", "gap", per="id, turn"))},
+        months AS (SELECT load_month, turn, count(*) FILTER (has_failed) AS failed_fetches
+            FROM fetches GROUP BY ALL),
+        held AS (SELECT m.turn, id, last(gap ORDER BY t.turn) AS gap,
+                id NOT IN (SELECT id FROM raw_events) AS is_new
+            FROM months AS m JOIN taken AS t ON t.turn <= m.turn GROUP BY m.turn, id)
+    SELECT load_month, failed_fetches,
+        if(turn >= (SELECT min(turn) FROM sent WHERE gap <> floor(gap) OR abs(gap) >= 2 ** 63),
+            'double', 'bigint') AS gap_type,
+        (SELECT count(*) FROM raw_events) + count(*) FILTER (is_new) AS raw_total,
+        count(gap) AS gap_rows, coalesce(sum(gap), 0) AS gap_sum
+    FROM months LEFT JOIN held USING (turn) GROUP BY load_month, failed_fetches, turn"""

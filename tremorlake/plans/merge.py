@@ -1,8 +1,8 @@
 """Bring a batch into the stored raw table.
 
-Parquet has no row-level writes, so an upsert finds the rows that change and rewrites just their
-dates. A revision may move an event to any date. The match therefore looks at the whole table,
-but only at its ids and versions.
+Parquet has no row-level writes, so an upsert rewrites the dates on which a row is replaced, and
+appends a file to those that only gain rows. A revision may move an event to any date. The match
+therefore looks at the whole table, but only at its ids and versions.
 """
 
 from __future__ import annotations
@@ -12,13 +12,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tremorlake.functions.times import utc_date
 from tremorlake.operators.skew import broadcast_if_small, key_bytes, prefilter_by_id
 from tremorlake.operators.upsert import (
-    INSERT,
     UPDATE,
     is_change,
     latest_versions,
@@ -27,7 +26,7 @@ from tremorlake.operators.upsert import (
 )
 from tremorlake.scratch import Saved, save, short_lived
 from tremorlake.session import defaulting
-from tremorlake.tables.dated import DATE
+from tremorlake.tables.dated import DATE, on_dates
 from tremorlake.tables.evolution import conform
 from tremorlake.tables.warehouse import Warehouse, refuse_nulls, required_null_counts
 
@@ -64,13 +63,17 @@ def merge_batch(warehouse: Warehouse, batch: DataFrame, arrival: Sequence[str] =
     warehouse.prepare()
     staged = warehouse.stage(batch, keep=arrival)
     with short_lived(), defaulting(warehouse.spark, _EVEN_SCANS):
-        plan = _plan(warehouse, staged, arrival)
-        touched = frozenset(plan.metrics["old_dates"]) | frozenset(plan.metrics["new_dates"])
+        stored = warehouse.raw.read()
+        stored_rows = stored.count()
+        changes, staged_ids = _plan(stored, staged, arrival)
+        losing = frozenset(changes.metrics["old_dates"])
+        touched = losing | frozenset(changes.metrics["new_dates"])
         if touched:
             warehouse.mark_stale(touched)
-            warehouse.raw.rewrite_dates(touched, _new_content(warehouse, plan, touched))
-    inserted, replaced = plan.metrics["inserted"], plan.metrics["replaced"]
-    report = MergeReport(staged.rows, plan.rows, inserted, replaced, warehouse.raw.count(), touched)
+            warehouse.raw.rewrite_dates(losing, _new_content(stored, changes, losing))
+    inserted, replaced = changes.rows - changes.metrics["replaced"], changes.metrics["replaced"]
+    raw_total = stored_rows + inserted
+    report = MergeReport(staged.rows, staged_ids, inserted, replaced, raw_total, touched)
     log.info(
         "staged %d rows, which affected %d of the %d in raw",
         report.staged,
@@ -80,30 +83,32 @@ def merge_batch(warehouse: Warehouse, batch: DataFrame, arrival: Sequence[str] =
     return report
 
 
-def _plan(warehouse: Warehouse, staged: Saved, arrival: Sequence[str]) -> Saved:
-    """Decide the action for each staged id, and gather the counts and dates of the changes."""
-    target = prefilter_by_id(warehouse.raw.read(), staged.frame, staged.metrics["id_bytes"])
+def _plan(stored: DataFrame, staged: Saved, arrival: Sequence[str]) -> tuple[Saved, int]:
+    """The staged rows that change the table, with their counts and dates; and the ids staged."""
+    target = prefilter_by_id(stored, staged.frame, staged.metrics["id_bytes"])
     if arrival:
         plan = plan_upsert_sequence(target, staged.frame, arrival)
     else:
         plan = plan_upsert(target, staged.frame)
-    is_update = F.col("action") == UPDATE
-    return save(
-        plan.withColumn(DATE, utc_date("event_time")),
-        inserted=F.count_if(F.col("action") == INSERT),
+    considered, is_update = Observation(), F.col("action") == UPDATE
+    changes = save(
+        plan.observe(considered, F.count("*").alias("ids"))
+        .where(is_change())
+        .withColumn(DATE, utc_date("event_time")),
         replaced=F.count_if(is_update),
         replaced_bytes=key_bytes(F.when(is_update, F.col("id"))),
         old_dates=F.collect_set(F.when(is_update, F.col("stored_date"))),
-        new_dates=F.collect_set(F.when(is_change(), F.col(DATE))),
+        new_dates=F.collect_set(DATE),
     )
+    return changes, considered.get["ids"] if staged.rows else 0
 
 
-def _new_content(warehouse: Warehouse, plan: Saved, touched: frozenset[date]) -> DataFrame:
-    """What the touched dates hold after the upsert: their other rows, and the changes."""
-    updates = plan.frame.where(F.col("action") == UPDATE)
-    replaced_ids = broadcast_if_small(updates.select("id"), plan.metrics["replaced_bytes"])
-    kept = warehouse.raw.read_dates(touched).join(replaced_ids, "id", "left_anti")
-    return kept.unionByName(plan.frame.where(is_change()).select(*kept.columns))
+def _new_content(stored: DataFrame, changes: Saved, losing: frozenset[date]) -> DataFrame:
+    """The changes, and the rows that stay on the dates which are ``losing`` a version."""
+    updates = changes.frame.where(F.col("action") == UPDATE)
+    replaced_ids = broadcast_if_small(updates.select("id"), changes.metrics["replaced_bytes"])
+    kept = stored.where(on_dates(losing)).join(replaced_ids, "id", "left_anti")
+    return kept.unionByName(changes.frame.select(*kept.columns))
 
 
 def reset_to_batch(warehouse: Warehouse, batch: DataFrame) -> MergeReport:
@@ -123,14 +128,16 @@ def reset_to_batch(warehouse: Warehouse, batch: DataFrame) -> MergeReport:
     return MergeReport(staged.rows, winners.rows, winners.rows, 0, winners.rows, touched)
 
 
-def bulk_load(warehouse: Warehouse, catalog: DataFrame) -> None:
-    """Import a catalog that has one row per id.
+def bulk_load(warehouse: Warehouse, catalog: DataFrame, *, ids_are_unique: bool = False) -> None:
+    """Import a catalog.
 
-    An empty table takes it directly, without staging or matching. Into any other it is merged,
-    which also makes it safe to repeat an import that was cut short.
+    An empty table takes it directly, without staging or matching, unless an id is repeated; a
+    caller who knows that ``ids_are_unique`` saves that check. Otherwise it is merged, which also
+    makes it safe to repeat an import that was cut short.
     """
     warehouse.prepare()
-    if warehouse.raw.dates():
+    repeated = catalog.groupBy("id").count().where(F.col("count") > 1)
+    if warehouse.raw.dates() or not (ids_are_unique or repeated.isEmpty()):
         merge_batch(warehouse, catalog)
         return
     schema = warehouse.raw.schema

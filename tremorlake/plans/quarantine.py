@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.geojson import event_columns
 from tremorlake.scratch import save, save_to, short_lived
+from tremorlake.sources.drift import settle_numbers
 from tremorlake.sources.pages import page_entries
+from tremorlake.tables.evolution import make_room
 from tremorlake.tables.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,7 +31,9 @@ def stage_leniently(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
                 *origin, "reason", *event_columns(F.col("feature"), schema)
             )
         ).frame
-        staged = warehouse.stage(entries.where(F.isnull("reason")))
+        usable = settle_numbers(entries.where(F.isnull("reason")), schema)
+        make_room(warehouse.raw, usable)
+        staged = warehouse.stage(usable)
         rejects = entries.where(F.isnotnull("reason")).select(*origin, "id", "reason")
         quarantined = save_to(rejects, warehouse.quarantine_path)
     log.info("staged %d features and set aside %d rejects", staged.rows, quarantined.rows)

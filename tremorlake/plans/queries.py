@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.audits.layers import missing_dates
+from tremorlake.functions.times import utc_date
+from tremorlake.operators.skew import join_skewed
 from tremorlake.operators.upsert import latest_versions
 from tremorlake.plans.analyst_sql import run_sql, saved_statements
-from tremorlake.plans.batch import run_etl
-from tremorlake.plans.daily import backfill_intervals, catch_up, run_interval
+from tremorlake.plans.batch import read_batch, run_etl
+from tremorlake.plans.daily import Retry, backfill_intervals, catch_up, run_interval
+from tremorlake.plans.downloads import ingest_downloads
 from tremorlake.plans.merge import merge_batch
 from tremorlake.plans.quarantine import stage_leniently
 from tremorlake.plans.rebuild import rebuild_window, refresh_stale_dates
 from tremorlake.plans.replay import replay_batches, replay_runs
+from tremorlake.plans.withdrawals import withdraw_events
 from tremorlake.plans.workspace import empty_warehouse, seeded_warehouse
+from tremorlake.schema import GAP
 from tremorlake.scope import DEFAULT_SCOPE, Scope
+from tremorlake.scratch import save, short_lived
 from tremorlake.session import small_frame
 from tremorlake.sources import dataset
 from tremorlake.sources.deliveries import flatten_deliveries
+from tremorlake.sources.recorded import RecordedFeed
+from tremorlake.tables.evolution import add_columns
 
 ONE_DAY = DEFAULT_SCOPE.during("2018-05-14", "2018-05-14")
 HAWAII_JANUARY_2020 = Scope(
@@ -31,6 +41,8 @@ HAWAII_JANUARY_2020 = Scope(
     max_longitude=-154.0,
 )
 
+_BYTES_PER_FETCH = 32
+
 
 def batch_etl_run(spark: SparkSession, folder: str) -> DataFrame:
     """The daily model after the main run has loaded the default scope from the saved pages."""
@@ -145,3 +157,45 @@ def touched_days_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The rejects of a lenient load of all saved pages."""
     return stage_leniently(empty_warehouse(spark), dataset.feed_pages(spark, folder))
+
+
+def withdrawn_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole model after the events that the feed has deleted have been taken out of raw."""
+    warehouse = seeded_warehouse(spark, folder, with_model=True)
+    deliveries = dataset.feed_features(spark, folder).union(dataset.feed_deletions(spark, folder))
+    withdraw_events(warehouse, deliveries)
+    return warehouse.model.read()
+
+
+def feed_retry_load(spark: SparkSession, folder: str) -> DataFrame:
+    """What becomes of each fetch when the saved pages play the feed, and failures are retried."""
+    retry = Retry(delay=timedelta(0))
+    feed = RecordedFeed(dataset.feed_pages(spark, folder), attempts=retry.times + 1)
+    return ingest_downloads(empty_warehouse(spark), feed.fetches(), feed.download, retry)
+
+
+def schema_drift_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw's ``gap`` column after each month's fetches, during which it outgrows whole numbers."""
+    warehouse, pages = seeded_warehouse(spark, folder), dataset.feed_pages(spark, folder)
+    add_columns(warehouse.raw, GAP)
+    load_month = F.trunc(F.min(utc_date("fetched_at")), "month").alias("load_month")
+    fetches = save(
+        pages.groupBy("fetch_id").agg(load_month, F.count("*").alias("pages")),
+        months=F.collect_set("load_month"),
+        pages=F.sum("pages"),
+    )
+    sizes = {"rows": fetches.metrics["pages"], "other_bytes": fetches.rows * _BYTES_PER_FETCH}
+    gap_sum = F.coalesce(F.sum(F.col("gap").cast("double")), F.lit(0.0))
+    rows = []
+    for month in sorted(fetches.metrics["months"]):
+        due = fetches.frame.where(F.col("load_month") == month)
+        with short_lived():
+            own_pages = join_skewed(pages, due, ["fetch_id"], "semi", deal_by=["page_id"], **sizes)
+            fetched = read_batch(warehouse, own_pages, F.lit(True), may_fail_wholly=True)
+            if fetched.count:
+                merge_batch(warehouse, fetched.events)
+        stored = warehouse.raw.read()
+        totals = stored.agg(F.count("*"), F.count("gap"), gap_sum).first()
+        rows.append((month, fetched.failed_count, dict(stored.dtypes)["gap"], *totals))
+    columns = "load_month date, failed_fetches long, gap_type string"
+    return small_frame(spark, rows, f"{columns}, raw_total long, gap_rows long, gap_sum double")

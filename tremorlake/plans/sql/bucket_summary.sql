@@ -1,7 +1,7 @@
 -- Per magnitude bucket: its events, its active days and its percentage of the window's events.
--- The model has one row per date and bucket, so a bucket's rows are its active days.
 FROM daily_mag_buckets
 |> WHERE event_date BETWEEN :start_date AND :end_date
-|> AGGREGATE sum(event_count) AS events, count(*) AS days_present GROUP BY mag_bucket
+|> AGGREGATE sum(event_count) AS events, count(DISTINCT event_date) AS days_present
+   GROUP BY mag_bucket
 |> EXTEND round(events * 100.0 / sum(events) OVER (), 1)::DOUBLE AS pct_of_all_events
 |> ORDER BY events DESC, mag_bucket

@@ -21,16 +21,15 @@ def seeded_warehouse(spark: SparkSession, folder: str, with_model: bool = False)
     """A scratch warehouse that holds the dataset's catalog and, if asked, its whole model."""
     warehouse = empty_warehouse(spark)
     catalog = dataset.raw_events(spark, folder)
-    bulk_load(warehouse, catalog)
+    bulk_load(warehouse, catalog, ids_are_unique=True)
     if with_model:
         warehouse.model.append(build_model(catalog))
         warehouse.mark_fresh(warehouse.stale_dates())
     return warehouse
 
 
-def stored_model(events: DataFrame) -> DatedTable:
+def stored_model(events: DataFrame, name: str = "daily_mag_buckets") -> DatedTable:
     """A scratch model table that holds the model of ``events``."""
-    table = empty_warehouse(events.sparkSession).model
-    table.create_if_missing()
-    table.append(build_model(events))
+    table = empty_warehouse(events.sparkSession).model_table(name)
+    table.overwrite(build_model(events))
     return table

@@ -42,6 +42,9 @@ EVENT = StructType(
 
 EVENT_DATE = described("event_date", DateType(), "UTC date of the event; the partition column")
 
+# A property that raw can be given a column for. The feed sent whole numbers at first.
+GAP = described("gap", LongType(), "Widest angle without a station, in degrees")
+
 RAW_TABLE = StructType([*EVENT, EVENT_DATE])
 
 MODEL_TABLE = StructType(
@@ -112,16 +115,37 @@ RUN_REQUEST = _struct(
     reset_flag=BooleanType(),
 )
 
+# The numeric types that a column can change to without loss, narrowest first.
+WIDER_TYPES = {
+    "int": ("bigint", "double"),
+    "bigint": ("double",),
+    "float": ("double",),
+    "double": (),
+}
+
 
 def added_fields(event_schema: StructType) -> list[StructField]:
     """The columns beyond the standard ten. Each is filled from the property of the same name."""
     return [field for field in event_schema if field.name not in RAW_TABLE.names]
 
 
+def drifting_fields(event_schema: StructType) -> list[StructField]:
+    """The added columns that hold numbers, which the feed may come to send in a wider type."""
+    return [f for f in added_fields(event_schema) if f.dataType.simpleString() in WIDER_TYPES]
+
+
 def feature_schema(event_schema: StructType = EVENT) -> StructType:
-    """The part of a GeoJSON feature that must be decoded to fill ``event_schema``."""
+    """The part of a GeoJSON feature that must be decoded to fill ``event_schema``.
+
+    The ``drifting_fields`` are decoded as text; ``sources.drift`` turns them into numbers.
+    """
+    drifting = drifting_fields(event_schema)
+    added = [
+        StructField(field.name, StringType()) if field in drifting else field
+        for field in added_fields(event_schema)
+    ]
     return _struct(
         id=StringType(),
-        properties=StructType([*CAPTURED_PROPERTIES, *added_fields(event_schema)]),
+        properties=StructType([*CAPTURED_PROPERTIES, *added]),
         geometry=_struct(coordinates=ArrayType(DoubleType())),
     )

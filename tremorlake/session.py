@@ -26,6 +26,9 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# A stream works through a larger backlog in several micro-batches.
+MAX_BATCH_BYTES = 16 * 2**30
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -50,6 +53,15 @@ def defaulting(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
             spark.conf.unset(key)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """Another session with the same cluster, catalog and SQL settings, except for ``settings``."""
+    other = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - other.conf.getAll.items())
+    for key, value in {**inherited, **settings}.items():
+        other.conf.set(key, str(value))
+    return other
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode."""
     return spark.sparkContext.master.startswith("local")
@@ -77,9 +89,13 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet()
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A stream reader that, unlike the default, also sees files dated over a week back."""
-    return spark.readStream.option("maxFileAge", "36500d")
+def file_stream(spark: SparkSession, max_bytes: int | None = MAX_BATCH_BYTES) -> DataStreamReader:
+    """A stream reader that takes files oldest first, about ``max_bytes`` of them per micro-batch.
+
+    Unlike the default, it also sees files dated over a week back.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader
 
 
 def ship_code_with_tasks() -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tremorlake import schema
+from tremorlake.sources.pages import read_page_table
 
 
 def _read(spark: SparkSession, folder: str, name: str, columns: StructType) -> DataFrame:
@@ -32,9 +33,14 @@ def feed_features(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "feed_features", schema.DELIVERY)
 
 
+def feed_deletions(spark: SparkSession, folder: str) -> DataFrame:
+    """The deliveries by which the feed takes events back."""
+    return _read(spark, folder, "feed_deletions", schema.DELIVERY)
+
+
 def feed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The saved responses of the feed."""
-    return _read(spark, folder, "feed_pages", schema.SAVED_PAGE)
+    return read_page_table(spark, f"{folder}/feed_pages.parquet")
 
 
 def run_scopes(spark: SparkSession, folder: str) -> DataFrame:

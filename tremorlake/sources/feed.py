@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from http import HTTPStatus
 from typing import Protocol
 from urllib.parse import urlencode
@@ -25,13 +25,16 @@ from tremorlake.operators.filters import in_scope
 from tremorlake.operators.upsert import latest_versions
 from tremorlake.schema import EVENT
 from tremorlake.scope import Scope
-from tremorlake.scratch import save
+from tremorlake.scratch import new_folder, save
 from tremorlake.session import core_count, ship_code_with_tasks
-from tremorlake.sources.pages import read_events
+from tremorlake.sources.pages import read_events, read_page_table
 
 EPOCH = datetime(1970, 1, 1)
 EVENTS_PER_SLICE = 100_000
 
+# A Parquet writer would otherwise buffer a hundred bodies before it first looks at their size.
+_CHECK_EVERY_ROW = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+
 
 @dataclass(frozen=True)
 class Slice:
@@ -133,7 +136,9 @@ def fetch_pages(
     connections: int | None = None,
     events_per_slice: int = EVENTS_PER_SLICE,
 ) -> DataFrame:
-    """Download a scope as the pages of one fetch, with at most ``connections`` requests at once.
+    """Download a scope as saved pages, with at most ``connections`` requests at once.
+
+    Each slice is one fetch, whose id is its first millisecond.
 
     The slices and the responses are saved. The feed keeps changing, so work that is redone after
     the loss of an executor must not ask it again.
@@ -152,7 +157,7 @@ def fetch_pages(
             for first_ms, last_ms in batch.to_numpy().tolist():
                 for offset, body in page_through(feed, Slice(scope, first_ms, last_ms)):
                     page = {"first_ms": first_ms, "page_offset": offset, "body": body}
-                    yield pd.DataFrame([page])
+                    yield pd.DataFrame([{**page, "fetched_at": datetime.now(UTC)}])
 
     ship_code_with_tasks()
     connections = connections or core_count(spark)
@@ -160,13 +165,18 @@ def fetch_pages(
     days = spark.range(first_day, last_day + 1, 1, min(connections, last_day - first_day + 1))
     slices = save(days.mapInPandas(plan, "first_ms long, last_ms long"))
     spread = slices.frame.repartition(min(connections, slices.rows))
-    pages = save(spread.mapInPandas(download, "first_ms long, page_offset long, body string"))
-    return pages.frame.select(
+    columns = "first_ms long, page_offset long, body string, fetched_at timestamp"
+    pages = spread.mapInPandas(download, columns).select(
         F.xxhash64("first_ms", "page_offset").alias("page_id"),
-        F.lit(1).cast("long").alias("fetch_id"),
+        F.col("first_ms").alias("fetch_id"),
+        "fetched_at",
         "page_offset",
+        F.lit(scope.page_limit).cast("long").alias("page_limit"),
         "body",
     )
+    path = f"{new_folder(spark, 'download')}/pages"
+    pages.write.options(**_CHECK_EVERY_ROW).parquet(path)
+    return read_page_table(spark, path)
 
 
 def read_feed(

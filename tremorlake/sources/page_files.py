@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.session import file_stream, small_frame
+from tremorlake.session import MAX_BATCH_BYTES, file_stream
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,17 +13,26 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     found = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
     texts = _texts(found, F.col("content").cast("string"))
     # A scan passes over empty files, but an empty response is a broken page and must be seen.
-    listed = small_frame(spark, [[uri] for uri in found.inputFiles()], "uri string")
-    empty = listed.select(_source_file("uri")).subtract(texts.select("source_file"))
+    empty = _listing(found).select(_source_file("uri")).subtract(texts.select("source_file"))
     return _with_ids(texts.unionByName(empty, allowMissingColumns=True))
 
 
-def stream_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``read_page_files`` as a stream of the files that land in a folder."""
-    landed = file_stream(spark).text(folder, wholetext=True, recursiveFileLookup=True)
+def stream_page_files(
+    spark: SparkSession, folder: str, max_bytes: int | None = MAX_BATCH_BYTES
+) -> DataFrame:
+    """``read_page_files`` as a stream of the files that land in a folder, but for empty ones."""
+    landed = file_stream(spark, max_bytes).text(folder, wholetext=True, recursiveFileLookup=True)
     return _with_ids(_texts(landed, F.col("value")))
 
 
+def _listing(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a scan. The list stays in the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
+
+
 def _source_file(uri: str) -> Column:
     """One spelling for an address that Spark gives in two."""
     return F.regexp_replace(uri, ":///", ":/").alias("source_file")

@@ -9,9 +9,9 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from tremorlake.errors import BrokenFetch
 from tremorlake.functions.geojson import (
@@ -22,8 +22,10 @@ from tremorlake.functions.geojson import (
     json_property,
 )
 from tremorlake.operators.skew import join_skewed
-from tremorlake.schema import EVENT, feature_schema
+from tremorlake.schema import EVENT, SAVED_PAGE, feature_schema
 from tremorlake.scratch import save
+from tremorlake.session import defaulting, no_rows, session_with
+from tremorlake.sources.drift import settle_numbers
 
 log = logging.getLogger(__name__)
 
@@ -32,28 +34,39 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
-_FAILURES_NAMED = 10
+_KEYS_IN_MESSAGE = 10
 _BYTES_PER_KEY = 32
 
+# A body runs to megabytes, and Spark's Parquet reader would hold 4,096 of them at once.
+FEW_PAGES_AT_ONCE = {"spark.sql.parquet.columnarReaderBatchSize": 4}
+
+
+def read_page_table(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of saved pages, read a few at a time whenever and however it is used.
+
+    A scan keeps the settings of the session that made it, so the caller's own stay as they are.
+    """
+    scan = session_with(spark, FEW_PAGES_AT_ONCE).read.schema(SAVED_PAGE).parquet(path)
+    return no_rows(spark, SAVED_PAGE).limit(0).union(scan)
+
 
 def decode_pages(pages: DataFrame, feature: StructType | None = None) -> DataFrame:
     """Replace ``body`` by ``features``, an array of ``feature`` that is null for a broken page."""
-    envelope = (
-        StructType()
-        .add("page", StructType().add("features", ArrayType(feature or feature_schema())))
-        .add("complete", "boolean")
-        .add("error", "string")
-    )
-    # The parser stops after the first value and would overlook text that follows it. Inside an
-    # envelope, such text is a syntax error.
-    wrapped = F.concat(F.lit('{"page":'), "body", F.lit(',"complete":true}'))
+    page = StructType().add("features", ArrayType(feature or feature_schema()))
+    envelope = StructType().add("entries", MapType(StringType(), page)).add("error", "string")
+    # The parser stops after the first value and would overlook text that follows it. So the body
+    # is put into an object whose only other key, the body's own hash, no such text can supply.
+    seal = F.xxhash64("body").cast("string")
+    wrapped = F.concat(F.lit('{"entries":{"page":'), "body", F.lit(',"'), seal, F.lit('":null}}'))
     # Filters cannot move below a generator. Without it, each would parse the body once more.
     parsed = F.explode(F.array(F.from_json(wrapped, envelope, _STRICT_JSON)))
-    readable = F.col("_parsed.complete") & F.col("_parsed.error").isNull()
+    is_alone = F.map_keys("_parsed.entries") == F.array(F.lit("page"), "_seal")
+    readable = is_alone & F.col("_parsed.error").isNull()
     return (
-        pages.withColumn("_parsed", parsed)
-        .withColumn("features", F.when(readable, F.col("_parsed.page.features")))
-        .drop("body", "_parsed")
+        pages.withColumn("_seal", seal)
+        .withColumn("_parsed", parsed)
+        .withColumn("features", F.when(readable, F.col("_parsed.entries")["page"]["features"]))
+        .drop("body", "_seal", "_parsed")
     )
 
 
@@ -126,13 +139,19 @@ def require_valid_fetches(pages: DataFrame) -> None:
 
 @dataclass(frozen=True)
 class Fetched:
-    """The events that pages yielded, repeats included, and the keys of what had to be skipped."""
+    """The events that pages yielded, repeats included, and what ``failed`` for what reason."""
 
     events: DataFrame
     count: int
     failed: DataFrame
     failed_count: int
 
+    @property
+    def finding(self) -> str:
+        """A short account of the failures, for a message."""
+        keys = self.failed.drop("reason")
+        return f"broken data in {keys.columns[0]} {_first_keys(keys)} ({self.failed_count} in all)"
+
 
 def read_events(
     pages: DataFrame,
@@ -150,28 +169,31 @@ def read_events(
     The events keep the ``unit`` column and the ``carry`` columns of their page.
     """
     is_broken = F.isnotnull("reason")
-    entries = save(
-        page_entries(pages.select(unit, *carry, "body"), event_schema)
-        .select(unit, *carry, "reason", *event_columns(F.col("feature"), event_schema))
-        .where(is_broken | wanted)
-    )
+    with defaulting(pages.sparkSession, FEW_PAGES_AT_ONCE):
+        entries = save(
+            page_entries(pages.select(unit, *carry, "body"), event_schema)
+            .select(unit, *carry, "reason", *event_columns(F.col("feature"), event_schema))
+            .where(is_broken | wanted)
+        )
     failures = save(
         entries.frame.groupBy(unit)
-        .agg(F.max(is_broken).alias("has_failed"), F.count("*").alias("entries"))
-        .where("has_failed"),
+        .agg(F.min("reason").alias("reason"), F.count("*").alias("entries"))
+        .where(is_broken),
         entries=F.coalesce(F.sum("entries"), F.lit(0)),
     )
-    failed, events = failures.frame.select(unit), entries.frame.drop("reason")
+    failed, events = failures.frame.drop("entries"), entries.frame.drop("reason")
+    if failures.rows:
+        keys, size = failed.select(unit), failures.rows * _BYTES_PER_KEY
+        events = join_skewed(events, keys, [unit], "anti", rows=entries.rows, other_bytes=size)
+    count = entries.rows - failures.metrics["entries"]
+    fetched = Fetched(settle_numbers(events, event_schema), count, failed, failures.rows)
     if failures.rows:
-        finding = f"broken data in {unit} {_first_keys(failed)} ({failures.rows} in all)"
         if strict:
-            raise BrokenFetch(finding)
-        log.warning("skipping %s", finding)
-        size = failures.rows * _BYTES_PER_KEY
-        events = join_skewed(events, failed, [unit], "anti", rows=entries.rows, other_bytes=size)
-    return Fetched(events, entries.rows - failures.metrics["entries"], failed, failures.rows)
+            raise BrokenFetch(fetched.finding)
+        log.warning("skipping %s", fetched.finding)
+    return fetched
 
 
 def _first_keys(keys: DataFrame) -> list[int]:
     """A few values of a one-column frame, for a message."""
-    return [row[0] for row in keys.orderBy(*keys.columns).take(_FAILURES_NAMED)]
+    return [row[0] for row in keys.orderBy(*keys.columns).take(_KEYS_IN_MESSAGE)]

@@ -1,7 +1,7 @@
 """Jobs that follow each event from version to version, one delivery at a time.
 
-Their state is the log of the deliveries that they accepted, whose newest entry per id is the held
-version. A micro-batch is checked against it with running aggregates. Unlike a stateful Python
+Their state is the log of the deliveries that they accepted, compacted to the held version of each
+id. A micro-batch is checked against it with running aggregates. Unlike a stateful Python
 function, that stays in the JVM and does not send all deliveries of a busy id to one task.
 """
 
@@ -13,12 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tremorlake.functions.measures import TOP_BUCKET_FROM
 from tremorlake.functions.times import utc_date
-from tremorlake.operators.skew import key_bytes, prefilter_by_id
 from tremorlake.operators.upsert import INSERT, UPDATE, accepted_versions, latest_versions
 from tremorlake.scratch import save, short_lived
 from tremorlake.sources.deliveries import flatten_deliveries
 from tremorlake.streaming.job import StreamJob
-from tremorlake.streaming.sinks import BatchLog
+from tremorlake.streaming.sinks import BatchLog, StateLog, id_summary, rows_of_ids
 
 ARRIVAL = ["received_us", "delivery_id"]
 
@@ -30,8 +29,8 @@ def _arrivals(stream: DataFrame) -> DataFrame:
 
 def _accepted(known: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The deliveries that take effect, given all versions that are ``known`` to have done so."""
-    offers = save(deliveries.distinct(), id_bytes=key_bytes("id"))
-    held = latest_versions(prefilter_by_id(known, offers.frame, offers.metrics["id_bytes"]))
+    offers = save(deliveries.distinct(), **id_summary())
+    held = latest_versions(rows_of_ids(known, offers))
     return accepted_versions(held, offers.frame, ARRIVAL, rows=offers.rows)
 
 
@@ -49,7 +48,9 @@ class ChangeFeed(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame) -> None:
         super().__init__(spark, folder)
         self.catalog = catalog
-        self._changes = BatchLog(spark, f"{self.folder}/changes", self.COLUMNS)
+        self._changes = StateLog(
+            spark, f"{self.folder}/changes", self.COLUMNS, "id", latest_versions
+        )
 
     @staticmethod
     def _tracked(events: DataFrame, *carry: str) -> DataFrame:
@@ -62,7 +63,7 @@ class ChangeFeed(StreamJob):
     def apply(self, deliveries: DataFrame, batch_id: int) -> None:
         """Append the changes of one micro-batch."""
         initial = self._tracked(self.catalog)
-        known = initial.unionByName(self._changes.read(before=batch_id).select(*initial.columns))
+        known = initial.unionByName(self._changes.state(before=batch_id).select(*initial.columns))
         with short_lived():
             changes = _accepted(known, deliveries).select(
                 "delivery_id",
@@ -97,7 +98,9 @@ class StrongEventAlerts(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.threshold = threshold
-        self._versions = BatchLog(spark, f"{self.folder}/versions", self.VERSION_COLUMNS)
+        self._versions = StateLog(
+            spark, f"{self.folder}/versions", self.VERSION_COLUMNS, "id", latest_versions
+        )
         self._alerts = BatchLog(spark, f"{self.folder}/alerts", self.ALERT_COLUMNS)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -109,7 +112,7 @@ class StrongEventAlerts(StreamJob):
         is_strong = F.col("mag") >= self.threshold
         was_strong = F.coalesce(F.col("previous.mag") >= self.threshold, F.lit(False))
         action = F.when(is_strong != was_strong, F.when(is_strong, "raised").otherwise("withdrawn"))
-        known = self._versions.read(before=batch_id).select("id", "updated", "mag")
+        known = self._versions.state(before=batch_id).select("id", "updated", "mag")
         with short_lived():
             versions = _accepted(known, deliveries).select(
                 "delivery_id",

@@ -12,9 +12,11 @@ from tremorlake.plans.rebuild import refresh_stale_dates
 from tremorlake.schema import SAVED_PAGE
 from tremorlake.scope import DEFAULT_SCOPE, Scope
 from tremorlake.scratch import short_lived
-from tremorlake.sources.pages import read_events
+from tremorlake.session import MAX_BATCH_BYTES, file_stream, session_with
+from tremorlake.sources.pages import FEW_PAGES_AT_ONCE, read_events
 from tremorlake.streaming.job import StreamJob
 from tremorlake.streaming.sinks import BatchLog
+from tremorlake.tables.evolution import make_room
 from tremorlake.tables.warehouse import Warehouse
 
 
@@ -32,7 +34,13 @@ class PageIngest(StreamJob):
         super().__init__(warehouse.spark, f"{warehouse.root}/streams/page_ingest")
         self.warehouse = warehouse
         self.area = area
-        self._skipped = BatchLog(self.spark, f"{self.folder}/skipped_pages", "page_id long")
+        self._skipped = BatchLog(
+            self.spark, f"{self.folder}/skipped_pages", "page_id long, reason string"
+        )
+
+    def landed(self, landing: str, max_bytes: int | None = MAX_BATCH_BYTES) -> DataFrame:
+        reader = file_stream(session_with(self.spark, FEW_PAGES_AT_ONCE), max_bytes)
+        return reader.schema(self.input_schema).parquet(landing)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.apply)
@@ -50,6 +58,7 @@ class PageIngest(StreamJob):
             )
             self._skipped.write(batch_id, fetched.failed)
             if fetched.count:
+                make_room(self.warehouse.raw, fetched.events)
                 merge_batch(self.warehouse, fetched.events, arrival=["fetched_us", "page_id"])
         refresh_stale_dates(self.warehouse)
 

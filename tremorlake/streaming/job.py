@@ -12,7 +12,13 @@ from pyspark.sql.types import StructType
 
 from tremorlake.schema import DELIVERY
 from tremorlake.scratch import new_folder
-from tremorlake.session import core_count, defaulting, file_stream, is_single_machine
+from tremorlake.session import (
+    MAX_BATCH_BYTES,
+    core_count,
+    defaulting,
+    file_stream,
+    is_single_machine,
+)
 
 # Without a watermark, state only grows; RocksDB keeps it on disk and uploads just the changes.
 STATE_DEFAULTS = {
@@ -49,16 +55,16 @@ class StreamJob(ABC):
         if is_single_machine(self.spark):
             # Each partition opens a store of its own, and Spark's 200 are meant for a cluster.
             settings["spark.sql.shuffle.partitions"] = core_count(self.spark)
-        with defaulting(self.spark, settings):
+        with defaulting(stream.sparkSession, settings):
             return writer.trigger(**trigger).start()
 
-    def landed(self, landing: str) -> DataFrame:
+    def landed(self, landing: str, max_bytes: int | None = MAX_BATCH_BYTES) -> DataFrame:
         """The stream of Parquet files in a folder. Producers must add files in order of arrival."""
-        return file_stream(self.spark).schema(self.input_schema).parquet(landing)
+        return file_stream(self.spark, max_bytes).schema(self.input_schema).parquet(landing)
 
-    def catch_up(self, landing: str) -> None:
-        """Process the files that have landed since the last run, then stop."""
-        self.start(self.landed(landing)).awaitTermination()
+    def catch_up(self, landing: str, max_bytes: int | None = MAX_BATCH_BYTES) -> None:
+        """Process the files that have landed since the last run, ``max_bytes`` at a time."""
+        self.start(self.landed(landing, max_bytes)).awaitTermination()
 
 
 def replay(job: StreamJob, archive: DataFrame, increments: int = 3) -> DataFrame:
@@ -78,5 +84,6 @@ def replay(job: StreamJob, archive: DataFrame, increments: int = 3) -> DataFrame
         part = archive if after is None else archive.where(arrived > after)
         part = part if until is None else part.where(arrived <= until)
         part.write.parquet(landing, mode="append")
-        job.catch_up(landing)
+        # The files of one part are in no order, so they have to be one micro-batch.
+        job.catch_up(landing, max_bytes=None)
     return job.result()

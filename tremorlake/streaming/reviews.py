@@ -9,11 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from tremorlake.functions.text import is_automatic, is_reviewed
 from tremorlake.functions.times import WEEK_MS
 from tremorlake.operators.running import min_after, with_running
-from tremorlake.operators.skew import key_bytes, prefilter_by_id
 from tremorlake.scratch import Saved, save, short_lived
 from tremorlake.sources.deliveries import flatten_deliveries
 from tremorlake.streaming.job import StreamJob
-from tremorlake.streaming.sinks import BatchLog, KeyedTable
+from tremorlake.streaming.sinks import KeyedTable, StateLog, id_summary, rows_of_ids
 
 
 class ReviewLatency(StreamJob):
@@ -29,7 +28,7 @@ class ReviewLatency(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, patience_ms: int = WEEK_MS) -> None:
         super().__init__(spark, folder)
         self.patience_ms = patience_ms
-        self._sightings = BatchLog(spark, f"{self.folder}/sightings", self.SIGHTING_COLUMNS)
+        self._sightings = StateLog(spark, f"{self.folder}/sightings", self.SIGHTING_COLUMNS, "id")
         self._waits = KeyedTable(spark, f"{self.folder}/waits", self.WAIT_COLUMNS, ["id"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -43,10 +42,9 @@ class ReviewLatency(StreamJob):
 
     def apply(self, sightings: DataFrame, batch_id: int) -> None:
         """Log one micro-batch, and bring the waits of its ids up to date."""
-        arrived = self._sightings.write(batch_id, sightings.distinct(), id_bytes=key_bytes("id"))
-        known = self._sightings.read()
+        arrived = self._sightings.write(batch_id, sightings.distinct(), **id_summary())
         with short_lived():
-            history = save(prefilter_by_id(known, arrived.frame, arrived.metrics["id_bytes"]))
+            history = save(rows_of_ids(self._sightings.state(before=batch_id + 1), arrived))
             self._waits.upsert(self._first_waits(history, batch_id), batch_id)
 
     def _first_waits(self, sightings: Saved, batch_id: int) -> DataFrame:

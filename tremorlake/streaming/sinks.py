@@ -5,14 +5,18 @@ Each micro-batch owns one partition and overwrites it, so a repeat doubles nothi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake import files
+from tremorlake.operators.skew import key_bytes, prefilter_by_id
 from tremorlake.scratch import Saved, save_to
 
+# State is compacted after this many micro-batches. It must not change while a job's folder lives.
+SNAPSHOT_EVERY = 20
+
 
 class BatchLog:
     """An append-only table with the given DDL ``columns``. Every micro-batch must write to it."""
@@ -32,18 +36,72 @@ class BatchLog:
         """The number of complete micro-batches."""
         return int(files.read_text(self.spark, f"{self.path}/_batches") or 0)
 
-    def read(self, before: int | None = None, since: int = 0) -> DataFrame:
-        """The rows, with their ``batch_id``, of all complete micro-batches or a range of them."""
-        batch_ids = range(since, self.batches() if before is None else before)
+    def read(self) -> DataFrame:
+        """The rows of all complete micro-batches, with their ``batch_id``."""
+        complete = self.batches()
+        return self._scan([self.path] if complete else []).where(F.col("batch_id") < complete)
+
+    def read_range(self, since: int, before: int) -> DataFrame:
+        """The rows of a few consecutive micro-batches. The others are not even listed."""
+        return self._scan([self._partition(batch_id) for batch_id in range(since, before)])
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.columns}, batch_id long")
-        if batch_ids:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*map(self._partition, batch_ids))
+        return (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
 
     def _partition(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
 
 
+class StateLog(BatchLog):
+    """A log that every micro-batch looks back on, without reading one folder per earlier batch.
+
+    Every ``SNAPSHOT_EVERY`` batches, what ``condense`` keeps of the rows so far is written as a
+    snapshot, range-partitioned by ``key`` so that a filter on the key skips most of it. Two folders
+    take turns, which leaves the snapshot that a repeated micro-batch needs untouched.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: str,
+        key: str,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        super().__init__(spark, path, columns)
+        self.key = key
+        self.condense = condense
+
+    def write(self, batch_id: int, rows: DataFrame, **metrics: Column) -> Saved:
+        if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0 and self.batches() <= batch_id:
+            kept = self.condense(self.state(before=batch_id))
+            kept.orderBy(self.key).write.parquet(self._snapshot(batch_id), mode="overwrite")
+        return super().write(batch_id, rows, **metrics)
+
+    def state(self, before: int) -> DataFrame:
+        """What is kept of the rows before a micro-batch: a snapshot, and the batches since."""
+        since = max(before - 1, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+        recent = self.read_range(since, before)
+        if not since:
+            return recent
+        return recent.union(self.spark.read.schema(recent.schema).parquet(self._snapshot(since)))
+
+    def _snapshot(self, before: int) -> str:
+        return f"{self.path}.snapshot{before // SNAPSHOT_EVERY % 2}"
+
+
+def id_summary() -> dict[str, Column]:
+    """The metrics of a micro-batch that ``rows_of_ids`` needs."""
+    return {"id_bytes": key_bytes("id"), "first_id": F.min("id"), "last_id": F.max("id")}
+
+
+def rows_of_ids(state: DataFrame, batch: Saved) -> DataFrame:
+    """The state of a micro-batch's ids, and perhaps a little more, found without a shuffle."""
+    in_range = F.col("id").between(batch.metrics["first_id"], batch.metrics["last_id"])
+    return prefilter_by_id(state.where(in_range), batch.frame, batch.metrics["id_bytes"])
+
+
 class KeyedTable:
     """A table of the current row per key, for results that later micro-batches revise.
 
@@ -58,7 +116,7 @@ class KeyedTable:
         path: str,
         columns: str,
         keys: Sequence[str],
-        snapshot_every: int = 20,
+        snapshot_every: int = SNAPSHOT_EVERY,
     ) -> None:
         self._log = BatchLog(spark, path, f"{columns}, is_removed boolean")
         self.keys = list(keys)
@@ -82,7 +140,7 @@ class KeyedTable:
 
     def _since_snapshot(self, before: int) -> DataFrame:
         last = max(before - 1, 0)
-        return self._log.read(before, since=last - last % self.snapshot_every)
+        return self._log.read_range(last - last % self.snapshot_every, before)
 
     def _collapse(self, changes: DataFrame) -> DataFrame:
         values = [name for name in changes.columns if name not in (*self.keys, "batch_id")]

@@ -17,7 +17,7 @@ from tremorlake.operators.skew import join_skewed
 from tremorlake.scratch import Saved, save, short_lived
 from tremorlake.sources.deliveries import flatten_deliveries
 from tremorlake.streaming.job import StreamJob
-from tremorlake.streaming.sinks import BatchLog, KeyedTable
+from tremorlake.streaming.sinks import KeyedTable, StateLog
 
 SESSION_KEY = [*GRID_CELL, "first_time"]
 
@@ -42,7 +42,7 @@ class SwarmSessions(StreamJob):
         super().__init__(spark, folder)
         self.gap_ms = gap_ms
         self.min_events = min_events
-        self._sightings = BatchLog(spark, f"{self.folder}/sightings", self.SIGHTING_COLUMNS)
+        self._sightings = StateLog(spark, f"{self.folder}/sightings", self.SIGHTING_COLUMNS, "slot")
         self._sessions = KeyedTable(
             spark, f"{self.folder}/sessions", self.SESSION_COLUMNS, SESSION_KEY
         )
@@ -67,7 +67,7 @@ class SwarmSessions(StreamJob):
                 earliest_slot=F.min(self._slot("first_time")),
             )
             absorbed = spans.frame.where("NOT is_new AND first_time > session").select(*SESSION_KEY)
-            self._sessions.upsert(self._summarize(spans), batch_id, absorbed)
+            self._sessions.upsert(self._summarize(spans, batch_id), batch_id, absorbed)
 
     def _slot(self, instant: str) -> Column:
         return F.floor(F.unix_millis(instant) / self.gap_ms)
@@ -82,7 +82,13 @@ class SwarmSessions(StreamJob):
             F.max("last_time").alias("last_time"),
             F.lit(True).alias("is_new"),
         )
-        stored = sessions.select(*SESSION_KEY, "last_time", F.lit(False).alias("is_new"))
+        # The globe bounds the number of cells, so they can be broadcast.
+        earliest = arrived.groupBy(*GRID_CELL).agg(F.min("first_time").alias("earliest"))
+        stored = (
+            sessions.join(F.broadcast(earliest), list(GRID_CELL))
+            .where(F.unix_millis("last_time") + self.gap_ms >= F.unix_millis("earliest"))
+            .select(*SESSION_KEY, "last_time", F.lit(False).alias("is_new"))
+        )
 
         in_order = Window.partitionBy(*GRID_CELL).orderBy("first_time", "is_new")
         reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -97,13 +103,14 @@ class SwarmSessions(StreamJob):
             .drop("start", "changed")
         )
 
-    def _summarize(self, spans: Saved) -> DataFrame:
+    def _summarize(self, spans: Saved, batch_id: int) -> DataFrame:
         """The sessions that ``spans`` make up, recounted from all sightings in their slots."""
         covered = F.explode(F.sequence(self._slot("first_time"), self._slot("last_time")))
         slots = spans.frame.select(*GRID_CELL, covered.alias("slot"), "session").distinct()
         size = (spans.metrics["slots"] or 0) * _BYTES_PER_SLOT
         # Parquet's statistics let this skip the files that hold only older slots.
-        known = self._sightings.read().where(F.col("slot") >= spans.metrics["earliest_slot"])
+        known = self._sightings.state(before=batch_id + 1)
+        known = known.where(F.col("slot") >= spans.metrics["earliest_slot"])
         return (
             join_skewed(known, slots, [*GRID_CELL, "slot"], rows=known.count(), other_bytes=size)
             .groupBy(*GRID_CELL, "session")

@@ -14,19 +14,23 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tremorlake import files
 from tremorlake.scope import as_window
 from tremorlake.scratch import save_to
-from tremorlake.session import core_count, defaulting, no_rows
+from tremorlake.session import core_count, defaulting, no_rows, shuffle_width
+from tremorlake.tables import catalog
 
 log = logging.getLogger(__name__)
 
 DATE = "event_date"
 
+# The rows of a rewrite may bring this column, the number of the task that is to write each.
+TASK = "_task"
+
 # About 128 MB of compressed events.
 ROWS_PER_FILE = 4_000_000
 
@@ -35,22 +39,34 @@ SMALL_WRITE_ROWS = 500_000
 SMALL_WRITE_TASKS = 32
 
 
+def on_dates(dates: Collection[date | str]) -> Column:
+    """Whether a row lies on one of some dates."""
+    listed = ", ".join(f"DATE '{day}'" for day in dates)
+    return F.expr(f"{DATE} IN ({listed})") if dates else F.lit(False)
+
+
 class DatedTable:
     """A date-partitioned table whose files are sorted by ``cluster_by``.
 
     ``declared`` is the schema that the table is created with; from then on the stored one counts.
-    Methods that write size the files by ``row_count``. It may be left out if each date has only a
-    handful of rows.
+    Methods that write size the files by ``row_count``. Without it a write is taken to be large,
+    unless the table ``is_summary`` and so has only a handful of rows per date.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, declared: StructType, cluster_by: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        declared: StructType,
+        cluster_by: Sequence[str],
+        is_summary: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.meta_path = f"{self.path}.meta"
         self.declared = declared
         self.cluster_by = list(cluster_by)
+        self.is_summary = is_summary
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -77,6 +93,14 @@ class DatedTable:
     def set_schema(self, schema: StructType) -> None:
         """Record a schema under which the stored files can be read as they are."""
         self._describe({"schema": schema.jsonValue()})
+        self._refresh_name()
+
+    def publish(self, name: str, description: str, repoint: bool = False) -> None:
+        """Give the table a name in the session's catalog, which later writes keep up to date."""
+        self.create_if_missing()
+        entry = {"name": name, "description": description}
+        self._register(repoint=repoint, **entry)
+        files.write_text(self.spark, f"{self.meta_path}/published.json", json.dumps(entry))
 
     def dates(self, start: date | str = date.min, end: date | str = date.max) -> set[date]:
         """The dates of an inclusive window that have a partition, be it an emptied one."""
@@ -88,27 +112,45 @@ class DatedTable:
 
     def read(self) -> DataFrame:
         """All rows. The frame is valid until the table is next written."""
-        return self._scan([self.path])
+        return self._current([self.path])
 
     def read_dates(self, dates: Collection[date]) -> DataFrame:
         """The rows of some dates. The files of other dates are not even listed."""
-        return self._scan([self._partition(day) for day in sorted(self.dates() & set(dates))])
+        return self._current(self._partitions(dates), dates)
 
     def read_window(self, start: date | str, end: date | str) -> DataFrame:
         """The rows of an inclusive window of dates."""
         first, last = as_window(start, end)
-        return self.read_dates(self.dates(first, last)).where(F.col(DATE).between(first, last))
+        folders = [self._partition(day) for day in sorted(self.dates(first, last))]
+        return self._current(folders).where(F.col(DATE).between(first, last))
 
     def count(self) -> int:
         """The number of stored rows; 0 if the table is missing."""
         return self.read().count() if self.exists() else 0
 
-    def append(self, rows: DataFrame, row_count: int = 0) -> None:
+    def layout(self) -> DataFrame:
+        """Per date that has rows: their number, and the ``files`` and ``bytes`` that hold them."""
+        file = F.struct("_metadata.file_path", "_metadata.file_size").alias("file")
+        per_file = self._scan([self.path], self.schema).groupBy(DATE, file).count()
+        return per_file.groupBy(DATE).agg(
+            F.sum("count").alias("rows"),
+            F.count("*").alias("files"),
+            F.sum("file.file_size").alias("bytes"),
+        )
+
+    def append(self, rows: DataFrame, row_count: int | None = None) -> None:
         """Add rows, whose columns are matched to the table's by position."""
+        self.recover()
         schema = self.schema
         self._write(rows.toDF(*schema.names), schema, row_count, "append")
 
-    def overwrite(self, rows: DataFrame, row_count: int = 0) -> None:
+    def append_batches(self, rows: DataFrame, batch: str, batch_count: int) -> None:
+        """Add small batches, numbered from 0 in the column ``batch``, each in files of its own."""
+        self.recover()
+        numbered = rows.withColumn(TASK, F.col(batch).cast("int"))
+        self._write(numbered, self.schema, None, "append", tasks=max(batch_count, 1))
+
+    def overwrite(self, rows: DataFrame, row_count: int | None = None) -> None:
         """Replace all rows, and drop an unfinished rewrite. ``rows`` must not read this table."""
         self.create_if_missing()
         schema = self.schema
@@ -117,14 +159,17 @@ class DatedTable:
 
     def truncate(self) -> None:
         """Discard all rows and partitions."""
-        self.overwrite(no_rows(self.spark, self.schema))
+        self.overwrite(no_rows(self.spark, self.schema), 0)
 
-    def replace_dates(self, dates: Collection[date], rows: DataFrame, row_count: int = 0) -> None:
+    def replace_dates(
+        self, dates: Collection[date], rows: DataFrame, row_count: int | None = None
+    ) -> None:
         """Make ``rows``, which come from another table, the whole content of ``dates``."""
         self._replace(dates, rows, self.schema, row_count)
 
     def delete_window(self, start: date | str, end: date | str) -> None:
         """Delete the rows of an inclusive window of dates, and no others."""
+        self.recover()
         self._empty(self.dates(start, end), self.schema)
 
     def rewrite_dates(
@@ -132,73 +177,106 @@ class DatedTable:
     ) -> None:
         """``replace_dates`` for rows that exist nowhere but in this table, so none may be lost.
 
+        Rows on other dates must be new. They are appended, and those dates keep their files.
+
         Partitions cannot be swapped atomically. The new content is therefore first saved beside
-        the table and noted in its description; after a stop at any later point, ``recover``
-        finishes the job. A new ``schema`` takes effect together with the rows.
+        the table and noted in its description. From then on readers see it, and after a stop
+        ``recover`` finishes the job. A new ``schema`` takes effect together with the rows.
         """
         copy = files.OwnFolder(self.spark, self.meta_path, "rewrite")
+        tasks = {"tasks": F.max(TASK) + 1} if TASK in rows.columns else {}
+        saved = save_to(rows, copy.path, dates=F.collect_set(DATE), **tasks)
         rewrite = {
             "folder": copy.name,
-            "rows": save_to(rows, copy.path).rows,
+            "rows": saved.rows,
+            "tasks": saved.metrics.get("tasks"),
             "dates": sorted(day.isoformat() for day in dates),
+            "extended": sorted(day.isoformat() for day in set(saved.metrics["dates"]) - set(dates)),
             "schema": (schema or self.schema).jsonValue(),
         }
         self._describe({"schema": self.schema.jsonValue(), "rewrite": rewrite})
-        self._finish(rewrite)
+        self._finish(rewrite, self._copy(rewrite).where(on_dates(rewrite["extended"])))
         copy.remove()
 
     def recover(self) -> None:
         """Finish a rewrite that an earlier run began. Writers call this before they read."""
         rewrite = (self._description() or {}).get("rewrite")
         if rewrite:
-            self._finish(rewrite)
+            self._finish(rewrite, self._not_yet_appended(rewrite))
             leftover = f"{self.meta_path}/{rewrite['folder']}"
             log.warning("finished an interrupted rewrite; %s is no longer needed", leftover)
 
-    def _finish(self, rewrite: dict) -> None:
+    def _copy(self, rewrite: dict, *more: StructField) -> DataFrame:
+        schema = StructType([*StructType.fromJson(rewrite["schema"]), *more])
+        return self.spark.read.schema(schema).parquet(f"{self.meta_path}/{rewrite['folder']}")
+
+    def _not_yet_appended(self, rewrite: dict) -> DataFrame:
+        new = self._copy(rewrite).where(on_dates(rewrite["extended"]))
+        folders = self._partitions([date.fromisoformat(day) for day in rewrite["extended"]])
+        return new.exceptAll(self._scan(folders, new.schema).select(*new.columns))
+
+    def _finish(self, rewrite: dict, to_append: DataFrame) -> None:
         schema = StructType.fromJson(rewrite["schema"])
-        rows = self.spark.read.schema(schema).parquet(f"{self.meta_path}/{rewrite['folder']}")
-        self._replace(set(map(date.fromisoformat, rewrite["dates"])), rows, schema, rewrite["rows"])
+        if dates := set(map(date.fromisoformat, rewrite["dates"])):
+            rows = self._copy(rewrite, StructField(TASK, IntegerType()))
+            rows = rows.where(~on_dates(rewrite["extended"]))
+            self._replace(dates, rows, schema, rewrite["rows"], rewrite["tasks"])
+        if rewrite["extended"]:
+            self._write(to_append, schema, rewrite["rows"], "append")
         self.set_schema(schema)
 
     def _replace(
-        self, dates: Collection[date], rows: DataFrame, schema: StructType, row_count: int
+        self,
+        dates: Collection[date],
+        rows: DataFrame,
+        schema: StructType,
+        row_count: int | None,
+        tasks: int | None = None,
     ) -> None:
-        written = self._write(rows, schema, row_count, "overwrite", partitions="dynamic")
+        written = self._write(rows, schema, row_count, "overwrite", "dynamic", tasks)
         # A dynamic overwrite only reaches the dates that received rows.
-        self._empty((self.dates() & set(dates)) - written, schema)
+        self._empty(set(dates) - written, schema)
 
     def _write(
         self,
         rows: DataFrame,
         schema: StructType,
-        row_count: int,
+        row_count: int | None,
         mode: str,
         partitions: str = "static",
+        tasks: int | None = None,
     ) -> set[date]:
         """Write rows in the table's layout, and return the dates that received some."""
+        if tasks:
+            dealt = rows.repartitionById(tasks, TASK).to(schema.toNullable())
+        else:
+            dealt = self._distribute(rows.to(schema.toNullable()), row_count)
         observation = Observation()
         (
-            self._distribute(rows.to(schema.toNullable()), row_count)
-            .observe(observation, F.collect_set(DATE).alias("dates"))
+            dealt.observe(observation, F.collect_set(DATE).alias("dates"))
             .sortWithinPartitions(DATE, *self.cluster_by)
             .write.option("partitionOverwriteMode", partitions)
             .parquet(self.path, mode=mode, partitionBy=DATE)
         )
+        self._refresh_name()
         return set(observation.get["dates"])
 
-    def _distribute(self, rows: DataFrame, row_count: int) -> DataFrame:
+    def _distribute(self, rows: DataFrame, row_count: int | None) -> DataFrame:
         """Deal rows to tasks. A large date is split by key range, so its files do not overlap."""
         tasks = min(core_count(self.spark), SMALL_WRITE_TASKS)
-        if row_count <= SMALL_WRITE_ROWS:
+        if self.is_summary or (row_count is not None and row_count <= SMALL_WRITE_ROWS):
             return rows.repartition(tasks, DATE)
-        tasks = max(tasks, math.ceil(row_count / ROWS_PER_FILE))
+        if row_count is None:
+            tasks = shuffle_width(self.spark)
+        else:
+            tasks = max(tasks, math.ceil(row_count / ROWS_PER_FILE))
         return rows.repartitionByRange(tasks, DATE, *self.cluster_by)
 
     def _empty(self, dates: Collection[date], schema: StructType) -> None:
-        """Overwrite the partitions of ``dates`` with no rows; one tiny job each, side by side."""
-        if not dates:
+        """Overwrite those of ``dates`` that have rows with none; a tiny job each, side by side."""
+        if not dates or not (folders := self._partitions(dates)):
             return
+        filled = self._scan(folders, schema).select(DATE).distinct().collect()
         nothing = no_rows(self.spark, StructType([f for f in schema if f.name != DATE]))
 
         @inheritable_thread_target(self.spark)
@@ -206,17 +284,45 @@ class DatedTable:
             nothing.write.parquet(self._partition(day), mode="overwrite")
 
         with ThreadPoolExecutor(min(core_count(self.spark), SMALL_WRITE_TASKS)) as pool:
-            list(pool.map(empty, dates))
+            list(pool.map(empty, [row[DATE] for row in filled]))
+        self._refresh_name()
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not self.exists():
+    def _current(self, folders: Sequence[str], dates: Collection[date] | None = None) -> DataFrame:
+        """The rows in some folders, as they are once an unfinished rewrite has been finished."""
+        description = self._description()
+        if description is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        schema = self.schema
+        rewrite = description.get("rewrite")
+        schema = StructType.fromJson((rewrite or description)["schema"])
+        rows = self._scan(folders, schema)
+        if rewrite:
+            is_replaced = on_dates(rewrite["dates"])
+            pending = self._copy(rewrite).where(is_replaced).union(self._not_yet_appended(rewrite))
+            if dates is not None:
+                pending = pending.where(on_dates(dates))
+            rows = rows.where(~is_replaced).unionByName(pending)
+        return rows.to(schema.toNullable())
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         # By default Spark lists a table with one task per partition, however few cores it has.
         listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
         with defaulting(self.spark, {listing: core_count(self.spark)}):
-            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return rows.to(schema.toNullable())
+            return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+    def _register(self, name: str, **options) -> None:
+        folder = files.qualified(self.spark, self.path, escaped=False)
+        catalog.register(self.spark, name, folder, self.schema, partition=DATE, **options)
+
+    def _refresh_name(self) -> None:
+        """If the table has a name in this session's catalog, let that show the last write."""
+        if text := files.read_text(self.spark, f"{self.meta_path}/published.json"):
+            entry = json.loads(text)
+            folder = files.qualified(self.spark, self.path, escaped=False)
+            if catalog.registered_folder(self.spark, entry["name"]) == folder:
+                self._register(**entry)
+
+    def _partitions(self, dates: Collection[date]) -> list[str]:
+        return [self._partition(day) for day in sorted(self.dates() & set(dates))]
 
     def _partition(self, day: date) -> str:
         return f"{self.path}/{DATE}={day.isoformat()}"

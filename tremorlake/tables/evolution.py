@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tremorlake.errors import UnsafeSchemaChange
+from tremorlake.schema import WIDER_TYPES, drifting_fields
 from tremorlake.tables.dated import DatedTable
 
-WIDENINGS = {("int", "bigint"), ("int", "double"), ("bigint", "double"), ("float", "double")}
-
 
 def _check_type(name: str, source: DataType, target: DataType) -> None:
     step = (source.simpleString(), target.simpleString())
-    if source != target and step not in WIDENINGS:
+    if source != target and step[1] not in WIDER_TYPES.get(step[0], ()):
         raise UnsafeSchemaChange(f"cannot change {name} from {' to '.join(step)} without loss")
 
 
@@ -85,3 +84,11 @@ def widen_column(table: DatedTable, name: str, kind: DataType) -> None:
     schema = table.schema
     wider = StructField(name, kind, schema[name].nullable, schema[name].metadata)
     evolve(table, StructType([wider if field.name == name else field for field in schema]))
+
+
+def make_room(table: DatedTable, batch: DataFrame) -> None:
+    """Widen the added columns for which a batch has come with a wider type."""
+    for field in drifting_fields(table.schema):
+        sent = batch.schema[field.name].dataType
+        if sent.simpleString() in WIDER_TYPES[field.dataType.simpleString()]:
+            widen_column(table, field.name, sent)

@@ -39,3 +39,34 @@ RAW_WITH_WIDENED_GAP = f"""
         fractional AS (FROM usable WHERE gap <> floor(gap)),
         first_load AS {best_versions("whole", "gap")}
     FROM {merged("first_load", "fractional", "gap")}"""
+
+
+def _column_counts(table: str, relation: str, **kinds: str) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT '{table}' AS table_name, '{name}' AS column_name, '{kind}' AS data_type,
+            {name == "event_date"} AS is_partition, count(*) AS row_count,
+            count({name}) AS non_null_count FROM {relation}"""
+        for kind, names in kinds.items()
+        for name in names.split()
+    )
+
+
+_RAW_COLUMNS = _column_counts(
+    "raw.events",
+    f"({RAW_WITH_DATES})",
+    string="id place type status",
+    timestamp="event_time updated",
+    double="mag depth_km latitude longitude",
+    date="event_date",
+)
+_MODEL_COLUMNS = _column_counts(
+    "model.daily_mag_buckets",
+    CATALOG_MODEL,
+    date="event_date",
+    string="mag_bucket",
+    bigint="event_count",
+    double="avg_depth_km",
+)
+
+# The data dictionary without its descriptions.
+COLUMN_COUNTS = f"{_RAW_COLUMNS} UNION ALL {_MODEL_COLUMNS}"

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructType
+from pyspark.sql.types import DoubleType, LongType
 
 from tremorlake.analytics.daily_model import build_model
 from tremorlake.functions.geojson import event_columns
 from tremorlake.operators.filters import in_time_window
-from tremorlake.plans.merge import merge_batch
+from tremorlake.plans.merge import bulk_load, merge_batch
+from tremorlake.plans.rebuild import refresh_stale_dates
 from tremorlake.plans.workspace import empty_warehouse, seeded_warehouse, stored_model
-from tremorlake.schema import EVENT, described
+from tremorlake.schema import GAP, described
 from tremorlake.scope import DEFAULT_SCOPE, Scope
 from tremorlake.scratch import save
 from tremorlake.sources import dataset
 from tremorlake.sources.deliveries import flatten_deliveries
+from tremorlake.sources.drift import fits, settle_numbers
 from tremorlake.sources.pages import page_entries
-from tremorlake.tables.evolution import add_columns, widen_column
-from tremorlake.tables.warehouse import require_fields
+from tremorlake.tables.catalog import data_dictionary
+from tremorlake.tables.evolution import add_columns, make_room, widen_column
+from tremorlake.tables.warehouse import MODEL_NAME, RAW_NAME, require_fields
 
 
 def raw_clustered_write(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,17 +112,28 @@ def schema_add_column(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_widen_type(spark: SparkSession, folder: str) -> DataFrame:
     """A raw table that stored ``gap`` as an integer, after being widened to take fractions too."""
-    comment = "Widest angle without a station, in degrees"
-    as_sent = StructType([*EVENT, described("gap", DoubleType(), comment)])
-    entries = page_entries(dataset.feed_pages(spark, folder).select("body"), as_sent)
-    usable = entries.where(F.isnull("reason")).select(*event_columns(F.col("feature"), as_sent))
-    events = save(usable).frame
-    as_integer = F.col("gap").try_cast("long")
-    fits_integer = F.col("gap").eqNullSafe(as_integer)
-
     warehouse = empty_warehouse(spark)
-    add_columns(warehouse.raw, described("gap", LongType(), comment))
-    merge_batch(warehouse, events.where(fits_integer).withColumn("gap", as_integer))
+    add_columns(warehouse.raw, GAP)
+    schema = warehouse.event_schema
+    entries = page_entries(dataset.feed_pages(spark, folder).select("body"), schema)
+    usable = entries.where(F.isnull("reason")).select(*event_columns(F.col("feature"), schema))
+    events, is_whole = save(usable).frame, fits("gap", "bigint")
+    for part in (is_whole, ~is_whole):
+        batch = settle_numbers(events.where(part), schema)
+        make_room(warehouse.raw, batch)
+        merge_batch(warehouse, batch)
+    # This only does something if the feed has not sent a fraction yet.
     widen_column(warehouse.raw, "gap", DoubleType())
-    merge_batch(warehouse, events.where(~fits_integer))
     return warehouse.raw.read().drop("event_date")
+
+
+def catalog_registration(spark: SparkSession, folder: str) -> DataFrame:
+    """The data dictionary that another session finds for tables published empty and then loaded.
+
+    The names are moved to this scratch copy, so do not run it in a catalog that serves real ones.
+    """
+    warehouse = empty_warehouse(spark)
+    warehouse.publish(repoint=True)
+    bulk_load(warehouse, dataset.raw_events(spark, folder), ids_are_unique=True)
+    refresh_stale_dates(warehouse)
+    return data_dictionary(spark.newSession(), [RAW_NAME, MODEL_NAME])

@@ -4,6 +4,7 @@
     raw/stage_events           the latest batch
     raw/quarantine             what the latest lenient load set aside
     model/daily_mag_buckets    counts and mean depth per date and magnitude bucket
+    reports/failed_fetches     every fetch that a load has had to leave out, and why
 """
 
 from __future__ import annotations
@@ -23,9 +24,12 @@ from tremorlake.operators.skew import key_bytes
 from tremorlake.schema import EVENT, MODEL_TABLE, RAW_TABLE
 from tremorlake.scope import Scope
 from tremorlake.scratch import Saved, save_to
+from tremorlake.tables.catalog import create_namespace
 from tremorlake.tables.dated import DATE, DatedTable
 from tremorlake.tables.evolution import conform
 
+RAW_NAME, MODEL_NAME = "raw.events", "model.daily_mag_buckets"
+
 
 def required_null_counts(schema: StructType = EVENT) -> dict[str, Column]:
     """Aggregates that count the nulls in each required column.
@@ -50,6 +54,30 @@ def require_fields(batch: DataFrame, schema: StructType = EVENT) -> DataFrame:
     return batch
 
 
+class DateNote:
+    """A set of dates in a small file, by which a job remembers unfinished work across a stop."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+
+    def read(self) -> set[date]:
+        """The noted dates."""
+        text = files.read_text(self.spark, self.path)
+        return set(map(date.fromisoformat, json.loads(text or "[]")))
+
+    def add(self, dates: Collection[date]) -> None:
+        """Note some more dates."""
+        self._write(self.read() | set(dates))
+
+    def discard(self, dates: Collection[date]) -> None:
+        """Forget some dates."""
+        self._write(self.read() - set(dates))
+
+    def _write(self, dates: Collection[date]) -> None:
+        files.write_text(self.spark, self.path, json.dumps(sorted(map(str, dates))))
+
+
 class Warehouse:
     """The raw layer, its staging table and the daily model."""
 
@@ -58,12 +86,31 @@ class Warehouse:
         self.root = root.rstrip("/")
         # The id comes last so that even a run of equal magnitudes at one place can be split.
         self.raw = DatedTable(spark, f"{self.root}/raw/events", RAW_TABLE, ["mag", "place", "id"])
-        self.model = DatedTable(
-            spark, f"{self.root}/model/daily_mag_buckets", MODEL_TABLE, ["mag_bucket"]
-        )
+        self.model = self.model_table("daily_mag_buckets")
         self.stage_path = f"{self.root}/raw/stage_events"
         self.quarantine_path = f"{self.root}/raw/quarantine"
-        self._stale_dates_path = f"{self.model.meta_path}/stale_dates.json"
+        self.failures_path = f"{self.root}/reports/failed_fetches"
+        self._stale = DateNote(spark, f"{self.model.meta_path}/stale_dates.json")
+
+    def model_table(self, name: str) -> DatedTable:
+        """A table of the model layer, with the columns of the daily model."""
+        path = f"{self.root}/model/{name}"
+        return DatedTable(self.spark, path, MODEL_TABLE, ["mag_bucket"], is_summary=True)
+
+    def publish(self, repoint: bool = False) -> None:
+        """Register raw and the model in the session's catalog, with their descriptions.
+
+        If the names stand for another root's tables, they are only taken over with ``repoint``.
+        """
+        self.prepare()
+        for table, name, description in (
+            (self.raw, RAW_NAME, "The current version of every seismic event"),
+            (self.model, MODEL_NAME, "Events and their mean depth per date and magnitude bucket"),
+        ):
+            # Dropping a namespace deletes its folder, so that must not be where the tables are.
+            namespace = name.partition(".")[0]
+            create_namespace(self.spark, namespace, f"{self.root}/namespaces/{namespace}")
+            table.publish(name, description, repoint)
 
     def prepare(self) -> None:
         """Get ready to write: create missing tables, and finish what a stopped run left undone."""
@@ -99,19 +146,26 @@ class Warehouse:
         """The stored events of a scope, read from the partitions of its dates alone."""
         return self.raw.read_window(*scope.window).where(in_coverage(scope)).drop(DATE)
 
+    def report_failures(self, failed: DataFrame) -> None:
+        """Add a load's failed fetches, as ``fetch_id`` and ``reason``, to ``failed_fetches``."""
+        fetch_id = F.col("fetch_id").cast("long").alias("fetch_id")
+        rows = failed.select(fetch_id, "reason", F.current_timestamp().alias("reported_at"))
+        rows.write.parquet(self.failures_path, mode="append")
+
+    def failed_fetches(self) -> DataFrame:
+        """Every fetch that a load has left out. Those of one load share their ``reported_at``."""
+        folders = [self.failures_path] * files.exists(self.spark, self.failures_path)
+        columns = "fetch_id long, reason string, reported_at timestamp"
+        return self.spark.read.schema(columns).parquet(*folders)
+
     def stale_dates(self) -> set[date]:
         """The dates on which raw has changed since the model was last built for them."""
-        text = files.read_text(self.spark, self._stale_dates_path)
-        return set(map(date.fromisoformat, json.loads(text or "[]")))
+        return self._stale.read()
 
     def mark_stale(self, dates: Collection[date]) -> None:
         """Note, before raw changes on ``dates``, that the model will lag behind on them."""
-        self._set_stale_dates(self.stale_dates() | set(dates))
+        self._stale.add(dates)
 
     def mark_fresh(self, dates: Collection[date]) -> None:
         """Note that the model has been rebuilt on ``dates``."""
-        self._set_stale_dates(self.stale_dates() - set(dates))
-
-    def _set_stale_dates(self, dates: Collection[date]) -> None:
-        text = json.dumps(sorted(day.isoformat() for day in dates))
-        files.write_text(self.spark, self._stale_dates_path, text)
+        self._stale.discard(dates)
