@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from tremorlake.operators import skew
 from tremorlake.seismicity import chains, clusters, companions, declustering
 from tremorlake.session import build_session, defaulting
+from tremorlake.streaming import sinks
 from tremorlake.tables import dated
 from tremorlake.tables.warehouse import Warehouse
 
@@ -43,10 +44,10 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
     monkeypatch.setattr(skew, "MIN_TASK_ROWS", 4)
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(dated, "SMALL_WRITE_ROWS", 0)
-    monkeypatch.setattr(declustering, "EVENTS_PER_TILE", 60)
+    monkeypatch.setattr(declustering, "SPECK_KM", 12.0)
+    monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 1)
     monkeypatch.setattr(clusters, "COMPARISONS_PER_PAIR", 4)
     monkeypatch.setattr(chains, "TYPICAL_CROWD", 3)
-    monkeypatch.setattr(companions, "FEW_STRONG_EVENTS", 0)
     monkeypatch.setattr(companions, "SMALL_BOX", 2)
     monkeypatch.setattr(companions, "COMPARISONS_PER_EVENT", 0)
     with defaulting(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):

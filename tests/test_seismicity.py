@@ -10,6 +10,7 @@ import pytest
 from tests import naive
 from tests.compare import dataset_folder
 from tests.rows import at, event, frame, records, tuples
+from tremorlake.analytics.daily_model import build_model
 from tremorlake.seismicity import queries
 from tremorlake.seismicity.aftershocks import count_companions, fit_decay
 from tremorlake.seismicity.chains import trace_triggers
@@ -116,11 +117,11 @@ def test_decay_fit_matches_a_search_and_respects_its_bounds(spark, any_size):
     assert (found["rising"][1], found["sudden"][1]) == pytest.approx((0.2, 3.0), abs=1e-12)
 
 
-def test_summing_delays_by_boxes_gives_the_same_fit(spark, request):
-    by_events = keyed(fit_decay(frame(spark, CATALOG)))
+def test_splitting_the_boxes_further_gives_the_same_fit(spark, request):
+    coarse = keyed(fit_decay(frame(spark, CATALOG)))
     request.getfixturevalue("as_if_large")
-    by_boxes = keyed(fit_decay(frame(spark, CATALOG)))
-    assert by_boxes == {key: pytest.approx(fit, rel=1e-9) for key, fit in by_events.items()}
+    fine = keyed(fit_decay(frame(spark, CATALOG)))
+    assert fine == {key: pytest.approx(fit, rel=1e-9) for key, fit in coarse.items()}
 
 
 @pytest.mark.parametrize(
@@ -135,5 +136,9 @@ def test_queries_without_sql_match_brute_force_on_a_dataset(spark):
     folder = dataset_folder("sf0.01")
     rows = records(dataset.raw_events(spark, folder))
     assert keyed(queries.space_time_clusters(spark, folder)) == naive.clusters(rows)
-    assert keyed(queries.window_declustering(spark, folder)) == naive.declustered(rows)
+    roles = naive.declustered(rows)
+    assert keyed(queries.window_declustering(spark, folder)) == roles
+    mainshocks = frame(spark, [row for row in rows if "mainshock" in roles.get(row["id"], ())])
+    model = queries.declustered_daily_model(spark, folder)
+    assert sorted(tuples(model)) == sorted(tuples(build_model(mainshocks)))
     assert_same_fits(keyed(queries.aftershock_decay_fit(spark, folder)), naive.decay_fits(rows))

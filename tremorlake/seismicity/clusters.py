@@ -26,7 +26,7 @@ from tremorlake.functions.geo import (
 from tremorlake.functions.times import HOUR_MS
 from tremorlake.operators.graphs import connected_components
 from tremorlake.operators.proximity import Grid, locate, pair_up
-from tremorlake.operators.skew import join_skewed
+from tremorlake.operators.skew import join_skewed, prefilter_by_key
 from tremorlake.scratch import Saved, save
 
 # Boxes are compared event by event once that takes no more than this per pair of boxes, and no
@@ -167,7 +167,7 @@ def _dense_links(points: Saved, rule: Neighbourhood) -> DataFrame:
             links.append(neighbours.select("origin.node", "other.node").distinct())
             break
         halves = _summarize(dense, rule.box(halvings + 1).alias("box"), parent)
-        pairs = _open_up(still_open, save(halves).frame)
+        pairs = _open_up(still_open, halves)
     return reduce(DataFrame.union, links)
 
 
@@ -209,9 +209,15 @@ def _classify(pairs: DataFrame, rule: Neighbourhood) -> DataFrame:
 
 
 def _open_up(box_pairs: DataFrame, contents: DataFrame) -> DataFrame:
-    """Turn each pair of boxes into the pairs of their ``contents``, which name a ``parent``."""
-    return (
-        box_pairs.select("origin_box", "other_box")
-        .join(contents.alias("origin"), F.col("origin_box") == F.col("origin.parent"))
-        .join(contents.alias("other"), F.col("other_box") == F.col("other.parent"))
-    )
+    """Turn each pair of boxes into the pairs of their ``contents``, which name a ``parent``.
+
+    Only the contents of those boxes are shuffled, and a crowded box is spread over several tasks.
+    """
+    pairs = box_pairs.select("origin_box", "other_box")
+    parents = pairs.select(F.explode(F.array(*pairs.columns)).alias("parent"))
+    inside = save(prefilter_by_key(contents, parents, ["parent"]))
+    for side in ("origin", "other"):
+        box = f"{side}_box"
+        members = inside.frame.select(F.col("parent").alias(box), F.struct("*").alias(side))
+        pairs = join_skewed(members, pairs, [box], rows=inside.rows)
+    return pairs

@@ -22,9 +22,6 @@ from tremorlake.operators.proximity import Grid, delay_ms, pair_up, within_km
 from tremorlake.operators.skew import prefilter_by_key
 from tremorlake.scratch import Saved, save
 
-# Up to this many strong events need no boxes: no event can be compared more often than this.
-FEW_STRONG_EVENTS = 256
-
 # A box of up to this many events is never split.
 SMALL_BOX = 1024
 
@@ -77,9 +74,6 @@ class CompanionSearch:
         grid, time_ms = Grid(self.reach_km, _SLOT_MS), F.col("time_ms")
         span = time_ms - self.before_ms, time_ms + self.after_ms
         windows, filed = grid.reached(strong.frame, self.reach_km, *span), grid.home(events)
-        if strong.rows <= FEW_STRONG_EVENTS:
-            return self._singles(pair_up(F.broadcast(windows), filed, grid.keys))
-
         coarsest = self._summarize(filed.select("*", *self._placed(_Grain())), *grid.keys)
         boxes = save(coarsest, events=F.sum("events"))
         pairs = pair_up(windows, boxes.frame, grid.keys, boxes.rows)

@@ -1,10 +1,15 @@
 """Separate mainshocks from their foreshocks and aftershocks (Gardner and Knopoff, 1974).
 
 Going from the strongest event down, an event is a mainshock unless it lies in the window of an
-earlier-found one. That reads as a serial process, but windows are local. So each tile of the
-globe runs it on its own events and a margin, and reports the mainshocks that nothing outside
-could overrule. Their windows then settle most other events, and the few that remain go round
-again. The strongest open event is settled in every pass, and the result is exactly the serial one.
+earlier-found one. That reads as a serial process, but windows are local. So each tile of space and
+time runs it on its own events and a margin, and reports the mainshocks that nothing outside could
+overrule. Their windows then settle most other events, and the few that remain go round again. The
+strongest open event is settled in every pass, and the result is exactly the serial one.
+
+A tile does not see single events. They are first reduced to the strongest of each *speck*, a box
+far smaller than any window, so the size of a tile is bounded by its extent however dense the
+catalog
+is.
 """
 
 from __future__ import annotations
@@ -16,22 +21,26 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.geo import AXES, EARTH_RADIUS_KM, squared_chord, squared_chord_of
+from tremorlake.functions.geo import (
+    AXES,
+    EARTH_RADIUS_KM,
+    squared_chord,
+    squared_chord_of,
+    squared_length,
+)
 from tremorlake.functions.times import DAY_MS
 from tremorlake.operators.proximity import Grid, delay_ms, locate, pair_up
-from tremorlake.operators.running import sum_before, with_running
 from tremorlake.scratch import Saved, save
 from tremorlake.session import ship_code_with_tasks, shuffle_width
 
 MAGNITUDE_RANGE = (3.0, 10.0)
 
-TILE_KM = 1500.0
-TILE_MARGIN_KM = 100.0
+# The sides of a speck, a tile and a tile's margin.
+SPECK_KM, TILE_KM, TILE_MARGIN_KM = 3.0, 750.0, 100.0
+SPECK_MS, TILE_MS, TILE_MARGIN_MS = DAY_MS, 360 * DAY_MS, 60 * DAY_MS
 
-# A tile takes only so many of its strongest open events into one pass; the others wait.
-EVENTS_PER_TILE = 80_000
-
-_TILE = [f"tile_{axis}" for axis in AXES]
+_DIMENSIONS = (*AXES, "time_ms")
+_TILE = [f"tile_{name}" for name in _DIMENSIONS]
 _RANK = ["weakness", "time_ms", "id"]
 _GRID = Grid(cell_km=50.0, slot_ms=30 * DAY_MS)
 
@@ -48,6 +57,24 @@ def window_days(mag: Column) -> Column:
 
 def decluster(events: DataFrame) -> DataFrame:
     """Each event's ``role``, and the strongest mainshock whose window holds it."""
+    points = _with_windows(events)
+    claim = F.struct(*[f"origin.{name}" for name in _RANK], delay_ms().alias("delay_ms"))
+    claims = _claims(_find_mainshocks(points), points)
+    best = claims.groupBy("other.id").agg(F.min(claim).alias("claim"))
+    role = (
+        F.when(F.col("claim.id") == F.col("id"), "mainshock")
+        .when(F.col("claim.delay_ms") < 0, "foreshock")
+        .otherwise("aftershock")
+    )
+    return best.select("id", role.alias("role"), F.col("claim.id").alias("mainshock_id"))
+
+
+def only_mainshocks(events: DataFrame) -> DataFrame:
+    """The rows of ``events`` that ``decluster`` calls mainshocks."""
+    return events.join(_find_mainshocks(_with_windows(events)), "id", "left_semi")
+
+
+def _with_windows(events: DataFrame) -> Saved:
     mag = F.col("mag")
     located = locate(events.where(mag.between(*MAGNITUDE_RANGE))).withColumns(
         {
@@ -57,24 +84,20 @@ def decluster(events: DataFrame) -> DataFrame:
             "reach_ms": F.floor(window_days(mag) * DAY_MS),
         }
     )
-    points = still_open = save(located)
-    claims: list[DataFrame] = []
-    while still_open.rows or not claims:
-        mainshocks = save(_certain_mainshocks(still_open)).frame
-        claims.append(save(_claims(mainshocks, points)).frame)
-        still_open = save(still_open.frame.join(claims[-1], "id", "left_anti"))
-
-    best = reduce(DataFrame.union, claims).groupBy("id").agg(F.min("claim").alias("claim"))
-    role = (
-        F.when(F.col("claim.id") == F.col("id"), "mainshock")
-        .when(F.col("claim.delay_ms") < 0, "foreshock")
-        .otherwise("aftershock")
-    )
-    return best.select("id", role.alias("role"), F.col("claim.id").alias("mainshock_id"))
+    return save(located)
+
+
+def _find_mainshocks(still_open: Saved) -> DataFrame:
+    found = [still_open.frame.limit(0)]
+    while still_open.rows:
+        found.append(save(_certain_mainshocks(still_open.frame)).frame)
+        settled = _claims(found[-1], still_open).select("other.id")
+        still_open = save(still_open.frame.join(settled, "id", "left_anti"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _claims(mainshocks: DataFrame, points: Saved) -> DataFrame:
-    """For each event that some of these mainshocks outrank and cover, the best of them.
+    """The pairs of one of these mainshocks and an event that it outranks and covers.
 
     Mainshocks keep a window's distance from each other, so few of them reach any one cell, however
     dense the catalog is. A mainshock claims itself.
@@ -87,69 +110,103 @@ def _claims(mainshocks: DataFrame, points: Saved) -> DataFrame:
         .where(F.abs(delay_ms()) <= F.col("origin.reach_ms"))
         .where(squared_chord("origin", "other") <= F.col("origin.reach_chord2"))
         .where(F.struct(*origin) <= F.struct(*other))
-        .groupBy("other.id")
-        .agg(F.min(F.struct(*origin, delay_ms().alias("delay_ms"))).alias("claim"))
     )
 
 
-def _certain_mainshocks(still_open: Saved) -> DataFrame:
+def _sides(km: float, ms: int) -> dict[str, float]:
+    """The sides of a box in the units of each dimension."""
+    return dict(zip(_DIMENSIONS, [km / EARTH_RADIUS_KM] * len(AXES) + [ms]))
+
+
+def _specks(points: DataFrame) -> DataFrame:
+    """The strongest event of each speck, and how far from it the others and their windows extend.
+
+    The others lie within ``spread``, a chord, and ``spread_ms``; their windows within ``shadow``
+    and ``shadow_ms``.
+    """
+    speck = [F.floor(F.col(name) / side) for name, side in _sides(SPECK_KM, SPECK_MS).items()]
+    others = [name for name in points.columns if name not in _RANK]
+    specks = points.groupBy(*speck).agg(
+        F.min(F.struct(*_RANK, *others)).alias("leader"),
+        F.max("reach_ms").alias("longest_ms"),
+        F.struct(*[F.min(name).alias(name) for name in _DIMENSIONS]).alias("low"),
+        F.struct(*[F.max(name).alias(name) for name in _DIMENSIONS]).alias("high"),
+    )
+    leader, low, high = map(F.col, ("leader", "low", "high"))
+    *extents, spread_ms = [F.greatest(leader[n] - low[n], high[n] - leader[n]) for n in _DIMENSIONS]
+    spread = F.sqrt(squared_length(*extents))
+    # Widened by a hair, so that rounding cannot make a doubtful case look certain.
+    spread = F.when(spread > 0, spread + 1e-12).otherwise(0.0)
+    return specks.select(
+        "leader.*",
+        spread.alias("spread"),
+        spread_ms.alias("spread_ms"),
+        (spread + F.sqrt("leader.reach_chord2") + 1e-12).alias("shadow"),
+        (spread_ms + F.col("longest_ms")).alias("shadow_ms"),
+    )
+
+
+def _certain_mainshocks(still_open: DataFrame) -> DataFrame:
     """The open events that their own tile proves to be mainshocks.
 
-    Tiles are cubes around the globe. Each sees its own events, and as guests all those whose window
-    reaches it or its margin. A guest beyond the margin ``is_exposed``: the window of an event that
-    the tile does not see could hold it.
+    Each tile sees its own specks, and as guests all those whose shadow reaches it or its margin. A
+    guest beyond the margin ``is_exposed``: the window of an event that the tile does not see could
+    hold it.
     """
-    margin = TILE_MARGIN_KM / TILE_KM
-    halo = margin + F.col("reach_km") / TILE_KM
-    tiled, is_guest, is_exposed = still_open.frame, F.lit(False), F.lit(False)
-    for axis, tile in zip(AXES, _TILE):
-        place = F.col(axis) * (EARTH_RADIUS_KM / TILE_KM)
+    tiled, is_guest, is_exposed = _specks(still_open), F.lit(False), F.lit(False)
+    margins = _sides(TILE_MARGIN_KM, TILE_MARGIN_MS)
+    for (name, side), tile in zip(_sides(TILE_KM, TILE_MS).items(), _TILE):
+        place, margin = F.col(name) / side, margins[name] / side
+        halo = margin + F.col("shadow" if name in AXES else "shadow_ms") / side
         reached = F.sequence(F.floor(place - halo), F.floor(place + halo))
         tiled = tiled.withColumn(tile, F.explode(reached))
         is_guest |= F.floor(place) != F.col(tile)
         is_exposed |= ~(place - F.col(tile)).between(-margin, 1 + margin)
     tiled = tiled.withColumns({"is_guest": is_guest, "is_exposed": is_exposed})
-
-    if still_open.rows > EVENTS_PER_TILE:
-        stronger = sum_before(F.lit(1))
-        ranked = with_running(tiled, _TILE, _RANK, rows=still_open.rows, stronger=stronger)
-        tiled = ranked.where(F.col("stronger") < EVENTS_PER_TILE)
-
-    columns = still_open.frame.columns
+    columns = still_open.columns
 
     def settle(tile: pd.DataFrame) -> pd.DataFrame:
-        mainshocks = _sweep(tile)
+        mainshocks = tile if tile["is_guest"].all() else _sweep(tile)
         return mainshocks.loc[~mainshocks["is_guest"], columns]
 
     ship_code_with_tasks()
     spread = tiled.repartition(shuffle_width(tiled.sparkSession), *_TILE)
-    return spread.groupBy(*_TILE).applyInPandas(settle, still_open.frame.schema)
+    return spread.groupBy(*_TILE).applyInPandas(settle, still_open.schema)
 
 
 def _sweep(tile: pd.DataFrame) -> pd.DataFrame:
-    """Go through a tile's events in rank order, and return those that are certainly mainshocks.
+    """Go through a tile's specks in rank order, and return those certainly led by a mainshock.
 
-    An exposed event may or may not be one, and passes that doubt on to all events in its window.
+    A speck that is exposed, or that a window covers only in part, may or may not hold a mainshock.
+    It passes that doubt on to all specks in its shadow.
     """
-    # Sorted along the longest axis, each window's candidates are one short run of rows.
+    # Sorted along the longest axis, each shadow's candidates are one short run of rows.
     axis = AXES[np.argmax(tile[list(AXES)].to_numpy().std(axis=0))]
     tile = tile.sort_values(axis, ignore_index=True)
-    needed = (axis, *AXES, "time_ms", "reach_ms", "reach_chord2")
-    along, x, y, z, time_ms, reach_ms, reach = (tile[name].to_numpy(copy=True) for name in needed)
-    radius = np.sqrt(reach) * 1.001
-    starts, ends = np.searchsorted(along, [along - radius, along + radius])
 
-    in_doubt = tile["is_exposed"].to_numpy(copy=True)
+    def arrays(*names: str) -> list[np.ndarray]:
+        return [tile[name].to_numpy(copy=True) for name in names]
+
+    along, x, y, z, time_ms, in_doubt = arrays(axis, *_DIMENSIONS, "is_exposed")
+    reach2, spread, shadow = arrays("reach_chord2", "spread", "shadow")
+    reach_ms, spread_ms, shadow_ms = arrays("reach_ms", "spread_ms", "shadow_ms")
+    starts, ends = np.searchsorted(along, [along - shadow, along + shadow])
+
     is_covered, is_mainshock = np.zeros((2, len(tile)), dtype=bool)
-    for event in tile[_RANK].sort_values(_RANK).index:
-        if is_covered[event]:
+    for speck in tile[_RANK].sort_values(_RANK).index:
+        if is_covered[speck]:
+            continue
+        delays = np.abs(time_ms[starts[speck] : ends[speck]] - time_ms[speck])
+        is_near = delays <= shadow_ms[speck]
+        near, delays = starts[speck] + np.flatnonzero(is_near), delays[is_near]
+        dx, dy, dz = x[near] - x[speck], y[near] - y[speck], z[near] - z[speck]
+        chord2 = dx * dx + dy * dy + dz * dz
+        if in_doubt[speck]:
+            in_doubt[near[chord2 <= shadow[speck] ** 2]] = True
             continue
-        delays = time_ms[starts[event] : ends[event]] - time_ms[event]
-        near = starts[event] + np.flatnonzero(np.abs(delays) <= reach_ms[event])
-        dx, dy, dz = x[near] - x[event], y[near] - y[event], z[near] - z[event]
-        in_window = near[dx * dx + dy * dy + dz * dz <= reach[event]]
-        if in_doubt[event]:
-            in_doubt[in_window] = True
-        else:
-            is_mainshock[event] = is_covered[in_window] = True
+        is_mainshock[speck] = True
+        in_doubt[near[(chord2 <= reach2[speck]) & (delays <= reach_ms[speck])]] = True
+        farthest2 = chord2 + spread[near] * (2 * np.sqrt(chord2) + spread[near])
+        is_inside = (farthest2 <= reach2[speck]) & (delays + spread_ms[near] <= reach_ms[speck])
+        is_covered[near[is_inside]] = True
     return tile[is_mainshock]

@@ -1,6 +1,6 @@
 """DuckDB statements of what the studies of related events must return."""
 
-from tremorlake.expected_sql import LOCATED, distance_km
+from tremorlake.expected_sql import LOCATED, distance_km, model_of
 
 _POINTS = f"""(SELECT id, mag, latitude, longitude, epoch_ms(event_time) AS ms
     FROM raw_events WHERE {LOCATED})"""
@@ -54,3 +54,15 @@ TRIGGER_CHAINS = f"""
             UNION ALL SELECT p.id, p.parent_id, l.root_id, l.generation + 1
                 FROM parents AS p JOIN lineage AS l ON l.id = p.parent_id)
     SELECT *, count(*) OVER (PARTITION BY root_id) AS family_size FROM lineage"""
+
+MODEL_OF_DISTINCT_SHOCKS = f"""
+    WITH RECURSIVE pairs AS (SELECT id, canonical_id AS alias FROM ({ALIAS_GROUPS})
+            UNION SELECT id_a, id_b FROM ({LIKELY_DUPLICATES})),
+        ties AS (FROM pairs UNION SELECT alias, id FROM pairs),
+        joined (id, member) AS (SELECT id, id FROM raw_events
+            UNION SELECT j.id, t.alias FROM joined AS j JOIN ties AS t ON t.id = j.member),
+        chosen AS (FROM raw_events
+            JOIN (SELECT id, min(member) AS shock FROM joined GROUP BY id) USING (id)
+            WHERE mag IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY shock ORDER BY updated DESC NULLS LAST, id) = 1)
+    FROM {model_of("chosen")}"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.operators.filters import reaches_magnitude
+from tremorlake.plans.workspace import stored_model
 from tremorlake.seismicity import aftershocks, chains, clusters, declustering, identity, magnitudes
 from tremorlake.sources import dataset
 
@@ -49,3 +50,15 @@ def trigger_chains(spark: SparkSession, folder: str, min_magnitude: float = 3.0)
     """Each event's likely trigger, and the event at the start of its chain."""
     events = dataset.raw_events(spark, folder)
     return chains.trace_triggers(events.where(reaches_magnitude(min_magnitude)))
+
+
+def deduplicated_daily_model(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored daily model in which each physical shock counts once, whatever ids it has."""
+    events, deliveries = dataset.raw_events(spark, folder), dataset.feed_features(spark, folder)
+    return stored_model(identity.distinct_shocks(events, deliveries), "daily_shocks").read()
+
+
+def declustered_daily_model(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored daily model of the mainshocks alone, whose trends show background activity."""
+    mainshocks = declustering.only_mainshocks(dataset.raw_events(spark, folder))
+    return stored_model(mainshocks, "daily_mainshocks").read()
