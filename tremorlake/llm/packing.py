@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.llm.frames import enclose, unfold
+from tremorlake.llm.text import SMALL_BATCHES
 from tremorlake.operators.skew import MAX_PIECES
 from tremorlake.scratch import save
-from tremorlake.session import shuffle_width, small_frame
+from tremorlake.session import defaulting, shuffle_width, small_frame
 
 # A size that more rows share than this may be cut into several ranges.
 MIN_RANGE_ROWS = 256
@@ -51,7 +52,8 @@ def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
         sequence_id=unknown,
         offset=unknown,
     )
-    state = save(start, waiting=F.count_if(F.col("size").between(1, capacity)))
+    with defaulting(spark, SMALL_BATCHES):
+        state = save(start, waiting=F.count_if(F.col("size").between(1, capacity)))
     if state.metrics["waiting"] < state.rows:
         raise ValueError(f"every length must lie in 1..{capacity}")
 

@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 
 from tremorlake.llm.bk_tree import build_trees, search_trees
 from tremorlake.llm.frames import ROW_BYTES, filter_by_ids, one_row_per_id
-from tremorlake.llm.text import map_texts
+from tremorlake.llm.text import SMALL_BATCHES, map_texts
 from tremorlake.operators.graphs import connected_components
 from tremorlake.operators.skew import join_skewed
 from tremorlake.scratch import Saved, save
+from tremorlake.session import defaulting
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -102,7 +103,8 @@ def shard_masks(fingerprints: int, radius: int) -> list[int]:
 
 def _group(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    prints = save(docs.select(doc_id, fingerprint("text", shingle_words).alias("fingerprint")))
+    with defaulting(docs.sparkSession, SMALL_BATCHES):
+        prints = save(docs.select(doc_id, fingerprint("text", shingle_words).alias("fingerprint")))
     distinct = save(prints.frame.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     components = connected_components(_links(_shards(distinct, radius), radius))
     named = distinct.frame.join(components, "node", "left").select(

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from tremorlake.llm.frames import ROW_BYTES, enclose, one_row_per_id, unfold
 from tremorlake.llm.suffix_array import Sampling, match_suffixes, select_suffixes
-from tremorlake.llm.text import SPACE, WORD, slices, utf8, words
+from tremorlake.llm.text import SMALL_BATCHES, SPACE, WORD, release_memory, slices, utf8, words
 from tremorlake.operators.skew import broadcast_if_small, join_skewed, prefilter_by_id
 from tremorlake.scratch import Saved, save
-from tremorlake.session import ship_code_with_tasks
+from tremorlake.session import defaulting, ship_code_with_tasks
 
 # The suffixes in a bucket on average, and about the most that one seed adds to a bucket.
 BUCKET_ROWS = 4096
@@ -90,10 +90,12 @@ def _retain_suffixes(texts: DataFrame, sampling: Sampling) -> Saved:
             doc_ids = batch["doc_id"].to_numpy()
             for part in slices(batch["text"]):
                 yield select_suffixes(doc_ids[part], batch["text"][part], sampling)
+            release_memory()
 
     ship_code_with_tasks()
     columns = "doc_id long, seed long, position int, start int, stop int"
-    return save(texts.withColumn("text", utf8("text")).mapInArrow(select, columns))
+    with defaulting(texts.sparkSession, SMALL_BATCHES):
+        return save(texts.withColumn("text", utf8("text")).mapInArrow(select, columns))
 
 
 def _in_buckets(texts: DataFrame, suffixes: Saved) -> DataFrame:

@@ -25,6 +25,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A task works on this much text at a time, which bounds its arrays. A longer text goes alone.
 SLICE_BYTES = 2**20
 
+# Spark would send texts to Python 64 MB at a time, and both sides hold several copies of a batch.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 4 * SLICE_BYTES}
+
 
 def or_empty(text: Column | str) -> Column:
     """A text column with the empty text in place of null."""
@@ -51,11 +54,19 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
         first = stop
 
 
+def release_memory() -> None:
+    """Give freed memory back. A Python worker outlives its task, and would keep its peak size."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """A column of type ``kind`` that ``function`` computes from slices of UTF-8 texts."""
 
     def by_slice(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in slices(texts)])
+        results = pa.concat_arrays([function(texts[part]) for part in slices(texts)])
+        release_memory()
+        return results
 
     ship_code_with_tasks()
     return F.arrow_udf(by_slice, kind)(utf8(text))

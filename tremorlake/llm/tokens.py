@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tremorlake.llm.text import Words, places_in, slices, starts_of, utf8
+from tremorlake.llm.text import Words, places_in, release_memory, slices, starts_of, utf8
 from tremorlake.session import ship_code_with_tasks
 
 # A Python worker remembers the ids of this many words, in about 100 MB.
 REMEMBERED_WORDS = 2_000_000
 
-_SLICE_BYTES = 2**22
+_SLICE_BYTES = 5 * 2**20
 _BYTES_ENCODED_AT_ONCE = 2**15
 _IDS = pa.list_(pa.int32())
 _PROBE = b" One  two,\tthree's\n\nfour 56 . "
@@ -103,6 +103,9 @@ def cut_pieces(
             # A task has one core, on which the tokenizer's own threads only get in each other's
             # way.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            # Arrow's own allocator holds on to the arrays that the growing memory leaves behind.
+            release_memory()
+            pa.set_memory_pool(pa.system_memory_pool())
             kept["encoder"] = Encoder(kept["definition"])
         for batch in batches:
             for part in slices(batch["text"], _SLICE_BYTES):
@@ -110,6 +113,7 @@ def cut_pieces(
                 ended = np.insert(ids, starts[1:], end_id)
                 pieces = _pieces(batch["doc_id"][part], ended, np.diff(starts) + 1, capacity)
                 yield pieces if with_ids else pieces.drop_columns("ids")
+                release_memory()
 
     ship_code_with_tasks()
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long"
