@@ -77,7 +77,7 @@ class CompanionSearch:
         coarsest = self._summarize(filed.select("*", *self._placed(_Grain())), *grid.keys)
         boxes = save(coarsest, events=F.sum("events"))
         pairs = pair_up(windows, boxes.frame, grid.keys, boxes.rows)
-        return self._refine(pairs, filed, boxes.metrics["events"])
+        return self._refine(pairs, filed, boxes.metrics["events"] or 0)
 
     def _refine(self, pairs: DataFrame, filed: DataFrame, rows: int) -> DataFrame:
         """Turn pairs of a strong event and a box into parcels, splitting boxes as far as needed."""
