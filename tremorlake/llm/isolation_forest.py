@@ -1,9 +1,12 @@
 """An isolation forest (Liu, Ting and Zhou, 2008): anomalies are cut off after few random splits.
 
-The trees are grown on normal rows only, so an anomaly usually lies outside the range of a node
-and no stored split could tell it from the node's outermost row. Had it been among the node's rows,
-the split would have fallen between it and them with probability ``distance / (distance + range)``.
-A path ends at each node with that probability, and its expected length is what is scored.
+All features share one scale, and a split falls on a feature in proportion to its range (Guha et
+al., 2016), so features that hardly vary do not isolate rows by chance.
+
+The trees are grown on normal rows only, so an anomaly usually lies outside the box of a node, and
+no stored split could tell it from the node's outermost row. Had it been among the node's rows, the
+split would have fallen between it and them with probability ``distance / (distance + ranges)``. A
+path ends at each node with that probability, and its expected length is what is scored.
 """
 
 from __future__ import annotations
@@ -23,7 +26,8 @@ def _expected_depth(rows: int) -> float:
 class IsolationForest:
     """Arrays indexed by tree and node. The children of node ``i`` are ``2i + 1`` and ``2i + 2``.
 
-    A leaf has the feature -1, and ``remainder`` is the depth that its rows would still need.
+    ``low`` and ``high`` are the corners of a node's box. A leaf has the feature -1, and
+    ``remainder`` is the depth that its rows would still need.
     """
 
     feature: np.ndarray
@@ -40,25 +44,27 @@ class IsolationForest:
     ) -> IsolationForest:
         """Grow each tree on its own draw from two or more ``rows``.
 
-        ``resolution`` is added to every range, so that a tiny departure from a constant feature
+        ``resolution`` is added to the ranges of a box, so that a tiny departure from equal rows
         does not count as much as a large one.
         """
         random = np.random.default_rng(seed)
         rows_per_tree = min(rows_per_tree, len(rows))
         inner_nodes = 2 ** math.ceil(math.log2(rows_per_tree)) - 1
         feature = np.full((trees, 2 * inner_nodes + 1), -1)
-        cut, low, high, remainder = np.zeros((4, *feature.shape))
+        cut, remainder = np.zeros((2, *feature.shape))
+        low, high = np.zeros((2, *feature.shape, rows.shape[1]), np.float32)
         for tree in range(trees):
             pending = [(0, random.choice(rows, rows_per_tree, replace=False))]
             while pending:
                 node, members = pending.pop()
-                if len(members) <= 1 or node >= inner_nodes:
+                ranges = np.ptp(members, axis=0)
+                if node >= inner_nodes or not ranges.any():
                     remainder[tree, node] = _expected_depth(len(members))
                     continue
-                feature[tree, node] = random.integers(rows.shape[1])
+                low[tree, node], high[tree, node] = members.min(axis=0), members.max(axis=0)
+                feature[tree, node] = random.choice(len(ranges), p=ranges / ranges.sum())
                 values = members[:, feature[tree, node]]
-                low[tree, node], high[tree, node] = least, most = values.min(), values.max()
-                cut[tree, node] = random.uniform(least, most) if least < most else np.inf
+                cut[tree, node] = random.uniform(values.min(), values.max())
                 is_above = values > cut[tree, node]
                 pending += [(2 * node + 1, members[~is_above]), (2 * node + 2, members[is_above])]
         return cls(feature, cut, low, high, remainder, rows_per_tree, resolution)
@@ -68,12 +74,13 @@ class IsolationForest:
         tree = np.arange(len(self.feature))
         node = np.zeros((len(rows), len(tree)), np.int64)
         length, still_inside = np.zeros(node.shape), np.ones(node.shape)
+        points = rows[:, None].astype(np.float32)
         while (is_inner := (feature := self.feature[tree, node]) >= 0).any():
-            values = np.take_along_axis(rows, feature, axis=1)
             low, high = self.low[tree, node], self.high[tree, node]
-            distance = np.maximum(np.maximum(low - values, values - high), 0) * is_inner
+            distance = np.abs(points - np.clip(points, low, high)).sum(axis=2) * is_inner
             length += still_inside * is_inner
-            still_inside *= 1 - distance / (distance + high - low + self.resolution)
+            still_inside *= 1 - distance / (distance + (high - low).sum(axis=2) + self.resolution)
+            values = np.take_along_axis(rows, feature, axis=1)
             node = np.where(is_inner, 2 * node + 1 + (values > self.cut[tree, node]), node)
         return (length + still_inside * self.remainder[tree, node]).mean(axis=1)
 
