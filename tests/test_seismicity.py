@@ -6,17 +6,19 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import naive
 from tests.compare import dataset_folder
 from tests.rows import at, event, frame, records, tuples
 from tremorlake.analytics.daily_model import build_model
-from tremorlake.seismicity import queries
+from tremorlake.seismicity import clusters, queries
 from tremorlake.seismicity.aftershocks import count_companions, fit_decay
 from tremorlake.seismicity.chains import trace_triggers
 from tremorlake.seismicity.clusters import find_clusters
 from tremorlake.seismicity.declustering import decluster
 from tremorlake.seismicity.identity import likely_duplicates
+from tremorlake.session import defaulting
 from tremorlake.sources import dataset
 
 CATALOG = naive.random_catalog(seed=11)
@@ -54,6 +56,15 @@ def test_dense_groups_join_only_through_a_true_pair(spark, any_size):
     assert {cluster for _, cluster in found.values()} == {"s000", "s100", "s110"}
 
 
+def test_a_crowded_box_is_opened_by_several_tasks(spark, as_if_large):
+    events = spark.range(3000).withColumn("parent", F.greatest(F.col("id") - 999, F.lit(0)))
+    box_pairs = frame(spark, [{"origin_box": 1, "other_box": 0}], "origin_box long, other_box long")
+    with defaulting(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        pairs = clusters._open_up(box_pairs, events)
+        sizes = [size for _, size in tuples(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 1000 and max(sizes) < 500
+
+
 def test_declustering_matches_the_serial_method(spark, any_size):
     assert keyed(decluster(frame(spark, CATALOG))) == naive.declustered(CATALOG)
 

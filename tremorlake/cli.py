@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorlake.errors import RefusedInput
+from tremorlake.errors import BrokenFetch, RefusedInput
 from tremorlake.plans import analyst_sql, daily
 from tremorlake.plans.batch import run_etl
 from tremorlake.plans.downloads import download_interval, ingest_downloads
@@ -42,22 +42,22 @@ def _pages(spark: SparkSession, options: argparse.Namespace, scope: Scope) -> Da
     return read_page_table(spark, options.page_table)
 
 
-def _is_strict(options: argparse.Namespace) -> bool:
-    """A download must be whole. Skipping a part of it would report success for all of it."""
-    return options.strict or bool(options.feed)
+def _checks(options: argparse.Namespace) -> dict[str, bool]:
+    """When a load fails: if no fetch is whole, or if any part of a download is broken."""
+    return {"strict": options.strict or bool(options.feed), "require_any": True}
 
 
 def _run(spark: SparkSession, options: argparse.Namespace, scope: Scope) -> dict:
     """Load a scope and rebuild its window of the model; also for backfills."""
     pages = _pages(spark, options, scope)
-    report = run_etl(pages, options.root, scope, reset=options.reset, strict=_is_strict(options))
+    report = run_etl(pages, options.root, scope, reset=options.reset, **_checks(options))
     return asdict(report)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace, scope: Scope) -> dict:
     """The first daily task: upsert an interval's events into raw."""
-    pages, strict = _pages(spark, options, scope), _is_strict(options)
-    return {"fetched": daily.ingest_task(pages, options.root, *scope.window, scope, strict=strict)}
+    pages, checks = _pages(spark, options, scope), _checks(options)
+    return {"fetched": daily.ingest_task(pages, options.root, *scope.window, scope, **checks)}
 
 
 def _model(spark: SparkSession, options: argparse.Namespace, scope: Scope) -> dict:
@@ -80,7 +80,10 @@ def _replay(spark: SparkSession, options: argparse.Namespace, scope: Scope) -> d
     feed = RecordedFeed(read_page_table(spark, options.page_table), options.retries + 1)
     warehouse = Warehouse(spark, options.root)
     outcomes = ingest_downloads(warehouse, feed.fetches(), feed.download, _retry(options))
-    return dict(outcomes.groupBy("outcome").count().collect())
+    counts = dict(outcomes.groupBy("outcome").count().collect())
+    if counts.keys() == {"failed"}:
+        raise BrokenFetch(f"all {counts['failed']} fetches failed; see {warehouse.failures_path}")
+    return counts
 
 
 def _withdraw(spark: SparkSession, options: argparse.Namespace, scope: Scope) -> dict:

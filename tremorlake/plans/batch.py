@@ -37,22 +37,21 @@ def read_batch(
     warehouse: Warehouse,
     pages: DataFrame,
     wanted: Column,
+    *,
     strict: bool = False,
-    may_fail_wholly: bool = False,
+    require_any: bool = False,
 ) -> Fetched:
     """Read the ``wanted`` events for a load, and widen raw if their numbers have drifted.
 
     Failed fetches are stored among the warehouse's ``failed_fetches``. ``BrokenFetch`` is raised,
-    and no table is written, if any failed and the load is ``strict``, or if all failed and it is
-    not one that ``may_fail_wholly``.
+    before any table is written, with ``strict`` if any failed and with ``require_any`` if all did.
     """
     warehouse.raw.recover()
     fetched = read_events(pages, wanted, warehouse.event_schema)
     if fetched.failed_count:
         warehouse.report_failures(fetched.failed)
-        is_in_doubt = not (fetched.count or may_fail_wholly)
         fetches = pages.select("fetch_id").distinct()
-        if strict or (is_in_doubt and fetched.failed_count == fetches.count()):
+        if strict or (require_any and fetched.failed_count == fetches.count()):
             raise BrokenFetch(f"{fetched.finding}; see {warehouse.failures_path}")
     make_room(warehouse.raw, fetched.events)
     return fetched
@@ -65,6 +64,7 @@ def run_etl(
     *,
     reset: bool = False,
     strict: bool = False,
+    require_any: bool = False,
 ) -> RunReport:
     """Load the events of ``scope`` into the tables under ``root``, and rebuild the model's window.
 
@@ -75,7 +75,8 @@ def run_etl(
     """
     warehouse = Warehouse(pages.sparkSession, root)
     with short_lived():
-        fetched = read_batch(warehouse, pages, in_scope(scope), strict)
+        wanted = in_scope(scope)
+        fetched = read_batch(warehouse, pages, wanted, strict=strict, require_any=require_any)
         if fetched.count:
             load = reset_to_batch if reset else merge_batch
             merged = load(warehouse, fetched.events)

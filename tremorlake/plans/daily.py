@@ -76,20 +76,22 @@ def ingest_task(
     area: Scope = DEFAULT_SCOPE,
     *,
     strict: bool = False,
+    require_any: bool = False,
 ) -> int:
     """Upsert the interval's events in ``area``, if any, and return how many were fetched.
 
-    A broken fetch is left out, or ends the task before any table is written if ``strict``.
+    A broken fetch is left out, or ends the task as ``read_batch`` describes.
     """
-    fetched = _ingest(pages, root, in_scope(area.during(start, end)), strict)
+    wanted = in_scope(area.during(start, end))
+    fetched = _ingest(pages, root, wanted, strict=strict, require_any=require_any)
     log.info("fetched %d events for %s..%s", fetched, start, end)
     return fetched
 
 
-def _ingest(pages: DataFrame, root: str, wanted: Column, strict: bool = False) -> int:
+def _ingest(pages: DataFrame, root: str, wanted: Column, **checks: bool) -> int:
     warehouse = Warehouse(pages.sparkSession, root)
     with short_lived():
-        fetched = read_batch(warehouse, pages, wanted, strict)
+        fetched = read_batch(warehouse, pages, wanted, **checks)
         if fetched.count:
             merge_batch(warehouse, fetched.events)
     return fetched.count

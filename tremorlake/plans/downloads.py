@@ -52,7 +52,7 @@ def ingest_downloads(
 
     Returns per ``fetch_id`` its ``attempts``, ``outcome`` and ``fetched`` features, and where and
     why its last failed attempt failed. A failed attempt loads nothing. Fetches that fail for good
-    are stored among the warehouse's ``failed_fetches``; if all do, ``BrokenFetch`` is raised.
+    are stored among the warehouse's ``failed_fetches``; if all do, no table is written.
     """
     warehouse.raw.recover()
     has_failed = F.isnotnull("reason")
@@ -68,10 +68,8 @@ def ingest_downloads(
         if not batches[-1].failed_count:
             break
 
-    if lost := batches[-1].failed_count:
+    if batches[-1].failed_count:
         warehouse.report_failures(reports[-1].frame.where(has_failed))
-        if lost == reports[0].rows:
-            raise BrokenFetch(f"all {lost} fetches failed; see {warehouse.failures_path}")
     if any(batch.count for batch in batches):
         events = reduce(DataFrame.unionByName, [batch.events for batch in batches])
         make_room(warehouse.raw, events)

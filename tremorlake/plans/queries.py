@@ -191,7 +191,7 @@ def schema_drift_load(spark: SparkSession, folder: str) -> DataFrame:
         due = fetches.frame.where(F.col("load_month") == month)
         with short_lived():
             own_pages = join_skewed(pages, due, ["fetch_id"], "semi", deal_by=["page_id"], **sizes)
-            fetched = read_batch(warehouse, own_pages, F.lit(True), may_fail_wholly=True)
+            fetched = read_batch(warehouse, own_pages, F.lit(True))
             if fetched.count:
                 merge_batch(warehouse, fetched.events)
         stored = warehouse.raw.read()
