@@ -37,9 +37,14 @@ def key_bytes(key: Column | str) -> Column:
     return F.coalesce(F.sum(F.octet_length(key) + _BYTES_PER_KEY), F.lit(0))
 
 
+def fits_broadcast(size_bytes: float) -> bool:
+    """Whether every executor may be sent so many bytes."""
+    return size_bytes <= BROADCAST_BYTES
+
+
 def broadcast_if_small(frame: DataFrame, size_bytes: int) -> DataFrame:
     """Mark a join side of measured size: broadcast it if it is small, else shuffle it."""
-    return F.broadcast(frame) if size_bytes <= BROADCAST_BYTES else frame.hint("merge")
+    return F.broadcast(frame) if fits_broadcast(size_bytes) else frame.hint("merge")
 
 
 def prefilter_by_id(
@@ -51,7 +56,7 @@ def prefilter_by_id(
     filter of bounded size stands in for them. Of the other rows it lets through about 1% up to
     eight million ids, and half at sixty million; the caller's exact join sorts them out.
     """
-    if id_bytes <= BROADCAST_BYTES:
+    if fits_broadcast(id_bytes):
         ids = batch.select(F.col(key).alias("_id"))
         return table.join(F.broadcast(ids), F.col(key) == F.col("_id"), "left_semi")
 
@@ -67,7 +72,7 @@ def prefilter_by_key(table: DataFrame, partners: DataFrame, keys: Sequence[str])
     """``prefilter_by_id`` for any join keys, by their hashes, if those are few enough."""
     key_hash = F.xxhash64(*keys)
     hashes = save(partners.select(key_hash.alias("_hash")).distinct())
-    if hashes.rows * _BYTES_PER_KEY > BROADCAST_BYTES:
+    if not fits_broadcast(hashes.rows * _BYTES_PER_KEY):
         return table
     return table.join(F.broadcast(hashes.frame), key_hash == F.col("_hash"), "left_semi")
 
@@ -140,7 +145,7 @@ def join_skewed(
 
     If ``other`` is known to be small, it is broadcast, and hot keys do not matter.
     """
-    if other_bytes <= BROADCAST_BYTES:
+    if fits_broadcast(other_bytes):
         other = F.broadcast(other)
     elif share := fair_share(skewed.sparkSession, rows):
         skewed, other, keys = salt_hot_keys(skewed, other, keys, share, deal_by)
