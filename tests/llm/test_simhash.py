@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests import naive
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashes
@@ -43,6 +44,17 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, tmp_path, any_size)
     assert sorted(tuples(queries.simhash_groups(spark, str(tmp_path)))) == sorted(expected)
 
 
+def test_the_parts_of_a_crowded_shard_lose_no_link(spark, monkeypatch, any_size):
+    monkeypatch.setattr(simhash, "SHARD_ROWS", 8)
+    monkeypatch.setattr(simhash, "fingerprint", lambda *_: F.col("doc_id"))
+    # These differ only in their low bits, so every link has to be found in the one crowded shard.
+    prints = np.random.default_rng(2).choice(2**11, 150, replace=False).tolist()
+    links = [(a, b) for a in prints for b in prints if (a ^ b).bit_count() <= 1]
+    expected = [(n, n, min(group)) for n, group in naive.components(links).items()]
+    found = near_duplicate_groups(documents(spark, [(n, "") for n in prints]), max_distance=1)
+    assert sorted(tuples(found)) == sorted(expected)
+
+
 @pytest.mark.parametrize("mask", [0, 0b111])
 def test_a_tree_search_finds_exactly_the_nodes_within_the_radius(mask):
     rng = np.random.default_rng(1)

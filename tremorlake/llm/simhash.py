@@ -6,9 +6,10 @@ The bits are then divided into blocks. Two fingerprints within the radius agree
 fingerprints are sharded by those bits, and a fingerprint is only looked up in the trees of its own
 shard.
 
-A crowded shard is cut into parts. Each part's trees are built once and sent to the tasks that probe
-them, from executor to executor. A task keeps only enough links to connect what it found, so the
-links do not grow with the square of a group. The result is exact.
+A shard is probed in the task that builds its trees. A crowded shard is cut into parts, which must
+also probe each other: its trees are built once and broadcast, or shuffled if their measured size is
+too large for that. A task keeps only enough links to connect what it found, so the links do not
+grow with the square of a group. The result is exact.
 """
 
 from __future__ import annotations
@@ -27,9 +28,9 @@ from tremorlake.llm.bk_tree import build_trees, search_trees
 from tremorlake.llm.frames import ROW_BYTES, filter_by_ids, one_row_per_id
 from tremorlake.llm.text import SMALL_BATCHES, map_texts
 from tremorlake.operators.graphs import connected_components
-from tremorlake.operators.skew import join_skewed
+from tremorlake.operators.skew import fits_broadcast, join_skewed
 from tremorlake.scratch import Saved, save
-from tremorlake.session import defaulting
+from tremorlake.session import defaulting, shuffle_width
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -41,7 +42,10 @@ SHARD_ROWS = 4096
 # More blocks make smaller trees but more copies. Blocks are added until a tree is this small.
 TREE_ROWS = 256
 
-_CELL = ["mask", "shard", "tree_part", "probe_part"]
+# A node in a broadcast row: its name, fingerprint and edge, with their offsets and null flags.
+_NODE_BYTES = 48
+
+_PART = ["mask", "shard", "part"]
 
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -105,8 +109,9 @@ def _group(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     with defaulting(docs.sparkSession, SMALL_BATCHES):
         prints = save(docs.select(doc_id, fingerprint("text", shingle_words).alias("fingerprint")))
-    distinct = save(prints.frame.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    components = connected_components(_links(_shards(distinct, radius), radius))
+        firsts = prints.frame.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+        distinct = save(firsts)
+        components = connected_components(_links(distinct, radius))
     named = distinct.frame.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
@@ -117,8 +122,8 @@ def _group(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     )
 
 
-def _shards(distinct: Saved, radius: int) -> DataFrame:
-    """One row per ``part`` of a ``shard`` under a ``mask``, with its ``members``."""
+def _links(distinct: Saved, radius: int) -> DataFrame:
+    """Pairs of nodes that connect all fingerprints within ``radius`` of each other."""
     shard_count = max(1, math.ceil(distinct.rows / SHARD_ROWS))
     masks = shard_masks(distinct.rows, radius)
     masked = F.col("fingerprint").bitwiseAND(F.col("mask"))
@@ -126,7 +131,8 @@ def _shards(distinct: Saved, radius: int) -> DataFrame:
     copies = copies.withColumn("shard", F.pmod(F.xxhash64(masked), F.lit(shard_count)))
 
     parts = F.ceil(F.count("*") / (4 * SHARD_ROWS)).alias("parts")
-    crowded = save(copies.groupBy("mask", "shard").agg(parts).where(F.col("parts") > 1))
+    is_crowded = F.col("parts") > 1
+    crowded = save(copies.groupBy("mask", "shard").agg(parts).where(is_crowded))
     sized = join_skewed(
         copies,
         crowded.frame,
@@ -135,18 +141,45 @@ def _shards(distinct: Saved, radius: int) -> DataFrame:
         rows=distinct.rows * len(masks),
         other_bytes=crowded.rows * ROW_BYTES,
     ).fillna({"parts": 1})
-    part = F.pmod(F.xxhash64("node"), "parts").alias("part")
-    members = F.sort_array(F.collect_list(F.struct("node", "fingerprint")))
-    return sized.groupBy("mask", "shard", "parts", part).agg(members.alias("members"))
 
+    links = _search(_trees(sized.where(~is_crowded)).withColumn("probes", F.col("members")), radius)
+    if not crowded.rows:
+        return links
+    shared = save(_trees(sized.where(is_crowded)), size=F.sum(F.size("members")) * _NODE_BYTES)
+    return links.union(_search(_with_probes(shared), radius))
 
-def _links(shards: DataFrame, radius: int) -> DataFrame:
-    """Pairs of nodes that connect all fingerprints within ``radius`` of each other."""
+
+def _trees(copies: DataFrame) -> DataFrame:
+    """One row per ``part`` of a ``shard`` under a ``mask``: its ``members`` and their ``edges``."""
 
     def build(members: pa.Array, masks: pa.Array) -> pa.Array:
         pairs = zip(members, masks.to_numpy().view(np.uint64))
         return pa.array([build_trees(_unpack(own)[1], mask) for own, mask in pairs])
 
+    part = F.pmod(F.xxhash64("node"), "parts").alias("part")
+    members = F.sort_array(F.collect_list(F.struct("node", "fingerprint")))
+    gathered = copies.groupBy("mask", "shard", "parts", part).agg(members.alias("members"))
+    return gathered.withColumn("edges", F.arrow_udf(build, "array<long>")("members", "mask"))
+
+
+def _with_probes(trees: Saved) -> DataFrame:
+    """Bring each part's trees to their ``probes``: its own members, and those of later parts."""
+    part = F.col("part")
+    probing = trees.frame.select(
+        "mask", "shard", part.alias("probe_part"), F.col("members").alias("probes")
+    )
+    probed = F.explode(F.sequence(F.lit(0), "probe_part"))
+    if fits_broadcast(trees.metrics["size"]):
+        tasks = shuffle_width(probing.sparkSession)
+        dealt = probing.repartition(tasks, "mask", "shard", "probe_part")
+        return dealt.withColumn("part", probed).join(F.broadcast(trees.frame), _PART)
+    repeated = trees.frame.withColumn("probe_part", F.explode(F.sequence(part, F.col("parts") - 1)))
+    return probing.withColumn("part", probed).join(repeated.hint("merge"), [*_PART, "probe_part"])
+
+
+def _search(trees: DataFrame, radius: int) -> DataFrame:
+    """Look up each row's ``probes`` in its trees, and link them to what they find."""
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, mask in enumerate(batch["mask"].to_numpy().view(np.uint64)):
@@ -156,23 +189,7 @@ def _links(shards: DataFrame, radius: int) -> DataFrame:
                 matches = search_trees(nodes, edges, mask, probes, radius)
                 yield _spanning_links(probe_names, names, matches)
 
-    part = F.col("part")
-    trees = shards.withColumn("edges", F.arrow_udf(build, "array<long>")("members", "mask")).select(
-        "mask",
-        "shard",
-        part.alias("tree_part"),
-        F.explode(F.sequence(part, F.col("parts") - 1)).alias("probe_part"),
-        "members",
-        "edges",
-    )
-    probing = shards.select(
-        "mask",
-        "shard",
-        F.explode(F.sequence(F.lit(0), part)).alias("tree_part"),
-        part.alias("probe_part"),
-        F.col("members").alias("probes"),
-    )
-    return trees.join(probing.hint("merge"), _CELL).mapInArrow(search, "a long, b long")
+    return trees.select("mask", "members", "edges", "probes").mapInArrow(search, "a long, b long")
 
 
 def _unpack(members: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
