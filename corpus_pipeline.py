@@ -2,11 +2,13 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All
 but the last return the columns that they were given.
+
+    spark-submit corpus_pipeline.py /data/corpus /data/prepared
 """
 
 from __future__ import annotations
 
-import logging
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +20,11 @@ from tremorlake.llm.packing import pack_best_fit
 from tremorlake.llm.quality_rules import fit_rules, keep_passing
 from tremorlake.llm.queries import SEQUENCE_TOKENS, tokenizer_file
 from tremorlake.llm.simhash import drop_near_duplicates
+from tremorlake.llm.stages import StagedRun
 from tremorlake.llm.suffix_dedup import remove_repeats
 from tremorlake.llm.tokens import cut_pieces
-from tremorlake.scratch import new_folder, save_to, short_lived
-
-log = logging.getLogger(__name__)
+from tremorlake.scratch import new_folder
+from tremorlake.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,16 +66,25 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written and read again."""
-    docs = corpus.documents(spark, sf_dir)
-    folder = new_folder(spark, "corpus")
-    for name, stage in STAGES:
-        with short_lived():
-            result = save_to(stage(spark, docs, sf_dir), f"{folder}/{name}")
-        log.info("%s left %d rows", name, result.rows)
-        docs = result.frame
-    return docs
+    return StagedRun(spark, sf_dir, new_folder(spark, "corpus")).run(STAGES)
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the stages into a lasting folder, and print each one's rows and table."""
+    parser = argparse.ArgumentParser(description="Prepare a corpus for training.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the results; a stopped run goes on there")
+    options = parser.parse_args(arguments)
+    staged = StagedRun(build_session(), options.corpus, options.output)
+    staged.run(STAGES)
+    for result in staged.finished():
+        print(result.name, result.rows, f"{staged.output}/{result.table}", sep="\t")
 
 
 def _beside(docs: DataFrame, *needed: str) -> DataFrame:
     """The ``needed`` columns beside the whole row, which no result can then replace."""
     return enclose(docs, **{name: F.col(name) for name in needed})
+
+
+if __name__ == "__main__":
+    main()
