@@ -9,7 +9,7 @@ import pytest
 
 from tests import naive
 from tests.compare import assert_matches_sql
-from tests.rows import at, body, by_id, delivery, event, frame, page, tuples
+from tests.rows import at, body, by_id, delivery, event, frame, on, page, tuples
 from tests.storage import stopping_at
 from tremorlake.analytics.daily_model import build_model
 from tremorlake.operators.upsert import latest_versions
@@ -17,7 +17,7 @@ from tremorlake.plans.merge import bulk_load
 from tremorlake.plans.rebuild import refresh_stale_dates
 from tremorlake.schema import DELIVERY, EVENT, RUN_REQUEST
 from tremorlake.sources import dataset
-from tremorlake.streaming import expected_sql, ingest, sinks
+from tremorlake.streaming import expected_sql, ingest, sinks, withdrawals
 from tremorlake.streaming.changes import ChangeFeed, StrongEventAlerts
 from tremorlake.streaming.job import StreamJob
 from tremorlake.streaming.monitoring import FeedHealth, ReprocessQueue
@@ -143,6 +143,32 @@ def test_streamed_pages_take_effect_one_by_one_across_a_stop(spark, warehouse):
     assert tuples(job.skipped_pages()) == [(99, "missing_id", 1)]
 
 
+def test_an_old_version_does_not_bring_a_withdrawn_event_back(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 1)
+    stored = [event("gone", "05-01"), event("back"), event("frozen", updated=None)]
+    bulk_load(warehouse, frame(spark, [*stored, event("tied", updated="05-20")]))
+    deletions = [
+        delivery(n, "05-21", event(key, None, "05-20", status="DELETED"))
+        for n, key in enumerate(["gone", "back", "frozen", "tied", "unseen"])
+    ]
+    versions = [
+        event("gone", "05-01", "05-19"),
+        event("gone", updated=None),
+        event("unseen"),
+        event("back", updated="05-22", mag=5.0),
+    ]
+
+    job = withdrawals.DeliveryIngest(warehouse)
+    with stopping_at(withdrawals, "refresh_stale_dates"):
+        land(job, deletions)
+    assert by_id(warehouse.raw.read()).keys() == {"frozen", "tied"}
+    land(job, [delivery(n, "05-23", version) for n, version in enumerate(versions, 10)])
+    land(job, [delivery(20, "05-24", event(None))])
+    assert by_id(warehouse.raw.read()).keys() == {"back", "frozen", "tied"}
+    expected = [(on("05-14"), "<3.5", 2, 10.0), (on("05-14"), ">=4.5", 1, 10.0)]
+    assert sorted(tuples(job.result())) == expected
+
+
 def test_the_files_that_a_micro_batch_reads_stop_growing(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 2)
     columns = "id string, updated long"

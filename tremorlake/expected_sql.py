@@ -122,14 +122,20 @@ def fetched(condition: str) -> str:
 IS_UNBROKEN = """(id IS NOT NULL AND properties.time IS NOT NULL
     AND coalesce(len(geometry.coordinates), 0) >= 2)"""
 
-DELIVERED = f"""(SELECT DISTINCT delivery_id, received_at, id,
+
+def delivered(log: str) -> str:
+    """The unbroken deliveries of a log, flattened, each once."""
+    return f"""(SELECT DISTINCT delivery_id, received_at, id,
         {instant("properties.time")} AS event_time, {instant("properties.updated")} AS updated,
         properties.mag AS mag, geometry.coordinates[3] AS depth_km,
         geometry.coordinates[2] AS latitude, geometry.coordinates[1] AS longitude,
         properties.place AS place, properties.type AS type, properties.status AS status,
         coalesce(properties.net, 'unknown') AS net,
         properties.felt AS felt, properties.tsunami AS tsunami
-    FROM feed_features WHERE {IS_UNBROKEN})"""
+    FROM {log} WHERE {IS_UNBROKEN})"""
+
+
+DELIVERED = delivered("feed_features")
 
 VALID_SCOPES = """(SELECT run_id, first_day, last_day, floor_mag, south, north, west, east, resets
     FROM (SELECT run_id,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.operators.skew import broadcast_if_small, key_bytes, prefilter_by_id
@@ -25,13 +25,22 @@ class WithdrawalReport:
     remaining: int
 
 
+def is_deletion() -> Column:
+    """Whether a delivery takes its event back."""
+    return F.coalesce(F.col("properties.status").rlike(r"(?i)\Adeleted\z"), F.lit(False))
+
+
+def is_withdrawn() -> Column:
+    """Whether a version's ``updated`` is before ``deleted_ms``; false if either is null."""
+    return F.coalesce(F.unix_millis("updated") < F.col("deleted_ms"), F.lit(False))
+
+
 def standing_deletions(deliveries: DataFrame) -> Saved:
     """Each ``id`` whose latest deletion, ``deleted_ms``, is later than all its live versions.
 
     A deletion is often a stub without time or place, so a row only needs an id and a version.
     """
-    is_deletion = F.coalesce(F.col("properties.status").rlike(r"(?i)\Adeleted\z"), F.lit(False))
-    versions = deliveries.select("id", "properties.updated", is_deletion.alias("is_deletion"))
+    versions = deliveries.select("id", "properties.updated", is_deletion().alias("is_deletion"))
     latest = versions.dropna().groupBy("id").agg(
         F.max(F.when(F.col("is_deletion"), F.col("updated"))).alias("deleted_ms"),
         F.max(F.when(~F.col("is_deletion"), F.col("updated"))).alias("live_ms"),
@@ -40,6 +49,25 @@ def standing_deletions(deliveries: DataFrame) -> Saved:
     return save(latest.where(stands).drop("live_ms"), id_bytes=key_bytes("id"))
 
 
+def find_withdrawn(warehouse: Warehouse, deletions: Saved) -> Saved:
+    """The ids and ``dates`` of the stored events that are older than their deletion."""
+    stored = prefilter_by_id(warehouse.raw.read(), deletions.frame, deletions.metrics["id_bytes"])
+    return save(
+        stored.join(deletions.frame, "id").where(is_withdrawn()).select("id", DATE),
+        dates=F.collect_set(DATE),
+        id_bytes=key_bytes("id"),
+    )
+
+
+def remove_events(warehouse: Warehouse, gone: Saved) -> None:
+    """Rewrite raw without what ``find_withdrawn`` found, and mark those dates as stale."""
+    if dates := gone.metrics["dates"]:
+        warehouse.mark_stale(dates)
+        ids = broadcast_if_small(gone.frame.select("id"), gone.metrics["id_bytes"])
+        kept = warehouse.raw.read_dates(dates).join(ids, "id", "left_anti")
+        warehouse.raw.rewrite_dates(dates, kept)
+
+
 def withdraw_events(warehouse: Warehouse, deliveries: DataFrame) -> WithdrawalReport:
     """Delete the stored events that are older than a standing deletion, and rebuild their dates.
 
@@ -49,21 +77,10 @@ def withdraw_events(warehouse: Warehouse, deliveries: DataFrame) -> WithdrawalRe
     warehouse.prepare()
     unbuilt = DateNote(warehouse.spark, f"{warehouse.model.meta_path}/withdrawn_dates.json")
     with short_lived():
-        deletions = standing_deletions(deliveries)
-        id_bytes = deletions.metrics["id_bytes"]
-        stored = prefilter_by_id(warehouse.raw.read(), deletions.frame, id_bytes)
-        is_older = F.unix_millis("updated") < F.col("deleted_ms")
-        gone = save(
-            stored.join(deletions.frame, "id").where(is_older).select("id", DATE),
-            dates=F.collect_set(DATE),
-            id_bytes=key_bytes("id"),
-        )
-        if dates := gone.metrics["dates"]:
-            unbuilt.add(dates)
-            warehouse.mark_stale(dates)
-            ids = broadcast_if_small(gone.frame.select("id"), gone.metrics["id_bytes"])
-            kept = warehouse.raw.read_dates(dates).join(ids, "id", "left_anti")
-            warehouse.raw.rewrite_dates(dates, kept)
+        gone = find_withdrawn(warehouse, standing_deletions(deliveries))
+        if gone.rows:
+            unbuilt.add(gone.metrics["dates"])
+            remove_events(warehouse, gone)
     if dates := unbuilt.read():
         rebuild_dates(warehouse, dates)
         unbuilt.discard(dates)

@@ -8,8 +8,7 @@ strongest open event is settled in every pass, and the result is exactly the ser
 
 A tile does not see single events. They are first reduced to the strongest of each *speck*, a box
 far smaller than any window, so the size of a tile is bounded by its extent however dense the
-catalog
-is.
+catalog is.
 """
 
 from __future__ import annotations

@@ -13,6 +13,7 @@ from tremorlake.expected_sql import (
     accepted_in_turn,
     best_versions,
     day,
+    delivered,
     model_of,
 )
 
@@ -23,6 +24,7 @@ _PAGE_WINNERS = f"""(SELECT {EVENT_COLUMNS},
     FROM {best_versions(_LOADABLE, per="id, page_id")})"""
 _IN_TURN = f"""(SELECT *, row_number() OVER (ORDER BY received_at, delivery_id) AS turn
     FROM {DELIVERED})"""
+_WHOLE_LOG = "(FROM feed_features UNION ALL FROM feed_deletions)"
 
 MODEL_AFTER_STREAM = f"""
     WITH held AS (SELECT *, 0 AS turn FROM raw_events
@@ -30,6 +32,18 @@ MODEL_AFTER_STREAM = f"""
         latest AS (FROM held QUALIFY turn = max(turn) OVER (PARTITION BY id))
     FROM {model_of("latest")}"""
 
+MODEL_AFTER_DELIVERIES = f"""
+    WITH versions AS (SELECT *, 0 AS turn FROM raw_events
+            UNION ALL SELECT {EVENT_COLUMNS}, row_number() OVER (ORDER BY received_at, delivery_id)
+            FROM {delivered(_WHOLE_LOG)}
+            WHERE updated IS NOT NULL AND lower(status) IS DISTINCT FROM 'deleted'),
+        held AS (FROM versions QUALIFY row_number()
+            OVER (PARTITION BY id ORDER BY updated DESC NULLS FIRST, turn) = 1),
+        remaining AS (FROM held WHERE NOT EXISTS (FROM {_WHOLE_LOG} AS d
+            WHERE d.id = held.id AND lower(d.properties.status) = 'deleted'
+                AND d.properties.updated > epoch_ms(held.updated)))
+    FROM {model_of("remaining")}"""
+
 CHANGES = f"""
     SELECT delivery_id, id, if(lag(id) OVER in_turn IS NULL, 'insert', 'update') AS action,
         lag({day()}) OVER in_turn AS old_date, {day()} AS new_date,

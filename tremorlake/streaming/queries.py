@@ -14,6 +14,7 @@ from tremorlake.streaming.monitoring import FeedHealth, ReprocessQueue
 from tremorlake.streaming.reviews import ReviewLatency
 from tremorlake.streaming.routing import DistinctVersions, ScopeRouting
 from tremorlake.streaming.swarms import SwarmSessions
+from tremorlake.streaming.withdrawals import DeliveryIngest
 
 
 def incremental_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,6 +23,13 @@ def incremental_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     return replay(job, dataset.feed_pages(spark, folder))
 
 
+def stream_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily model after all deliveries and deletions have been streamed into raw."""
+    job = DeliveryIngest(seeded_warehouse(spark, folder, with_model=True))
+    log = dataset.feed_features(spark, folder).union(dataset.feed_deletions(spark, folder))
+    return replay(job, log)
+
+
 def stream_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The inserts and updates that the deliveries make to the catalog."""
     job = ChangeFeed(spark, new_folder(spark, "changes"), dataset.raw_events(spark, folder))
