@@ -15,7 +15,7 @@ grow with the square of a group. The result is exact.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations, repeat
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.llm.bk_tree import build_trees, search_trees
 from tremorlake.llm.frames import ROW_BYTES, filter_by_ids, one_row_per_id
-from tremorlake.llm.text import SMALL_BATCHES, map_texts
+from tremorlake.llm.text import SMALL_BATCHES, map_texts, stretches
 from tremorlake.operators.graphs import connected_components
 from tremorlake.operators.skew import fits_broadcast, join_skewed
 from tremorlake.scratch import Saved, save
@@ -48,6 +48,17 @@ _NODE_BYTES = 48
 _PART = ["mask", "shard", "part"]
 
 
+def shingles(text: bytes, size: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """The shingles of a text, a stretch at a time, so that a long text needs no more memory."""
+    words, is_short = [], True
+    for stretch in stretches(text):
+        words = words[max(len(words) - size + 1, 0) :] + stretch.lower().split()
+        is_short = is_short and len(words) < size
+        yield zip(*[words[shift:] for shift in range(size)])
+    if is_short and words:
+        yield [words]
+
+
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The SimHash of a whole text, as the bits of a long.
 
@@ -57,11 +68,12 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
     """
 
     def of_text(data: bytes) -> np.ndarray:
-        words = data.lower().split()
-        runs = zip(*[words[shift:] for shift in range(min(shingle_words, len(words)))])
-        digests = map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(HASH_SEED))
-        bits = np.unpackbits(np.fromiter(digests, np.uint64).view(np.uint8)).reshape(-1, 64)
-        return np.packbits(2 * bits.sum(axis=0, dtype=np.uint32) > len(bits)).view(np.int64)
+        lead = np.zeros(64, np.int64)
+        for runs in shingles(data, shingle_words):
+            digests = map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(HASH_SEED))
+            bits = np.unpackbits(np.fromiter(digests, np.uint64).view(np.uint8)).reshape(-1, 64)
+            lead += 2 * bits.sum(axis=0, dtype=np.int32) - len(bits)
+        return np.packbits(lead > 0).view(np.int64)
 
     def of_texts(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([of_text(data) for data in texts.to_pylist()]))

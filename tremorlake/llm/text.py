@@ -5,12 +5,12 @@ A word is a run of anything but ASCII white space. A null text has no words.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -28,6 +28,8 @@ SLICE_BYTES = 2**20
 # Spark would send texts to Python 64 MB at a time, and both sides hold several copies of a batch.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 4 * SLICE_BYTES}
 
+_SPACE_BYTE = re.compile(SPACE.encode())
+
 
 def or_empty(text: Column | str) -> Column:
     """A text column with the empty text in place of null."""
@@ -54,6 +56,15 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
         first = stop
 
 
+def stretches(text: bytes) -> Iterator[bytes]:
+    """One text in parts of about ``SLICE_BYTES``, cut between words."""
+    first = 0
+    while space := _SPACE_BYTE.search(text, first + SLICE_BYTES):
+        yield text[first : space.start()]
+        first = space.start()
+    yield text[first:]
+
+
 def release_memory() -> None:
     """Give freed memory back. A Python worker outlives its task, and would keep its peak size."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
@@ -83,6 +94,15 @@ def places_in(lengths: np.ndarray) -> np.ndarray:
     return np.arange(starts[-1]) - np.repeat(starts[:-1], lengths)
 
 
+def ranks(values: np.ndarray) -> np.ndarray:
+    """For each value, the number of distinct smaller ones. Takes less memory than hashing."""
+    order = np.argsort(values)
+    rises = np.diff(values[order]) != 0
+    numbers = np.zeros(len(values), np.int64)
+    numbers[order[1:]] = rises.cumsum(dtype=np.int32)
+    return numbers
+
+
 def tally(groups: np.ndarray, values: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
     """A table of how often each group has each value."""
     return np.bincount(groups * shape[1] + values, minlength=shape[0] * shape[1]).reshape(shape)
@@ -136,11 +156,17 @@ class Words:
         return pc.utf8_length(self.vocabulary.view(pa.large_string())).to_numpy()[self.codes]
 
     def count_bytes(self, groups: np.ndarray, group_count: int, classes: np.ndarray) -> np.ndarray:
-        """Per group of words, the number of their bytes in each of the ``byte_classes``."""
+        """Per group of consecutive words, how many bytes it has in each of the ``byte_classes``."""
         spelled = self.vocabulary.take(self.codes)
-        sizes = pc.binary_length(spelled).to_numpy()
-        data = np.frombuffer(spelled.buffers()[2] or b"", np.uint8, sizes.sum())
-        return tally(np.repeat(groups, sizes), classes[data], (group_count, int(classes.max()) + 1))
+        first_words = np.searchsorted(groups, np.arange(group_count + 1))
+        bounds = starts_of(pc.binary_length(spelled).to_numpy())[first_words]
+        data = np.frombuffer(spelled.buffers()[2] or b"", np.uint8, bounds[-1])
+        table = np.zeros((group_count, int(classes.max()) + 1), np.int64)
+        for first in range(0, len(data), SLICE_BYTES):
+            stop = first + SLICE_BYTES
+            owners = np.repeat(np.arange(group_count), np.diff(bounds.clip(first, stop)))
+            table += tally(owners, classes[data[first:stop]], table.shape)
+        return table
 
     def stutters(self) -> np.ndarray:
         """For each word, whether it equals the word before it in its text."""
@@ -149,13 +175,12 @@ class Words:
     def in_repeated_triple(self) -> np.ndarray:
         """For each word, whether it lies in a run of three that its text has twice or more."""
         size = len(self.vocabulary)
+        # Numbering the pairs first keeps the number of a triple within 64 bits.
+        pairs = ranks((self.owners[:-2] * size + self.codes[:-2]) * size + self.codes[1:-1])
         first = np.flatnonzero(self.owners[:-2] == self.owners[2:])
-        triples = pd.DataFrame(
-            {
-                "head": self.owners[first] * size + self.codes[first],
-                "tail": self.codes[first + 1] * size + self.codes[first + 2],
-            }
-        )
+        triples = ranks((pairs * size + self.codes[2:])[first])
+        first = first[(np.bincount(triples) > 1)[triples]]
         covered = np.zeros(len(self.codes), bool)
-        covered[first[triples.duplicated(keep=False).to_numpy()][:, None] + np.arange(3)] = True
+        for shift in range(3):
+            covered[first + shift] = True
         return covered
