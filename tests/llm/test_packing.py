@@ -9,6 +9,7 @@ import struct
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
@@ -54,6 +55,15 @@ def test_remembering_words_changes_no_id(monkeypatch, name, remembered):
         assert found == [plain.encode(text, add_special_tokens=False).ids for text in batch]
 
 
+def test_words_of_any_characters_get_their_own_ids():
+    rng, plain = random.Random(0), Tokenizer.from_file(tokenizer_file())
+    parts = [*map(chr, range(128)), *"éİΣ\u0301\u00a0", "'s", "'ll", "<|endoftext|>", "the"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 6))) for _ in range(20_000)]
+    ids, starts = Encoder(plain.to_str()).encode(pa.array([text.encode() for text in texts]))
+    found = [own.tolist() for own in np.split(ids, starts[1:-1])]
+    assert found == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_sequences_give_back_every_document(spark):
     rows = [*enumerate(TEXTS), (9, TEXTS[9]), (None, "no id"), (50, "a " * 63), (51, "a " * 64)]
     rows.append((52, prose(1, 20_000)))

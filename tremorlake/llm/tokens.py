@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tremorlake.llm.text import Words, places_in, release_memory, slices, starts_of, utf8
+from tremorlake.llm.word_memory import UNKNOWN, WordMemory
 from tremorlake.session import ship_code_with_tasks
 
-# A Python worker remembers the ids of this many words, in about 100 MB.
+# A Python worker remembers the ids of this many words, in about 70 MB.
 REMEMBERED_WORDS = 2_000_000
 
-_SLICE_BYTES = 5 * 2**20
+_SLICE_BYTES = 5 * 2**19
 _BYTES_ENCODED_AT_ONCE = 2**15
 _IDS = pa.list_(pa.int32())
 _PROBE = b" One  two,\tthree's\n\nfour 56 . "
@@ -40,11 +41,7 @@ class Encoder:
         self._tokenizer.no_padding()
         whole, by_word = (self._encode(pa.array(texts)) for texts in ([_PROBE], _PROBE.split()))
         self._ignores_spaces = whole.flatten().equals(by_word.flatten())
-
-        # The remembered words and their ids, and an index of their rows that is sorted by hash.
-        # The empty word ends the index, so that every search finds a row.
-        self._words, self._ids = pa.array([b""], pa.large_binary()), pa.array([[]], _IDS)
-        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._memory = WordMemory(REMEMBERED_WORDS, max(self._tokenizer.get_vocab().values()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in one array, and the ``starts_of`` the texts in it."""
@@ -57,20 +54,13 @@ class Encoder:
 
     def _recall(self, words: Words) -> pa.Array:
         """The ids of each vocabulary entry, from memory where possible."""
-        by_hash = np.argsort(words.vocabulary_hashes)
-        hashes, asked = words.vocabulary_hashes[by_hash], words.vocabulary.take(by_hash)
-        places = np.searchsorted(self._hashes, hashes)
-        rows = self._rows[places]
-        is_new = pc.not_equal(self._words.take(rows), asked).to_numpy(zero_copy_only=False)
-        new_words = asked.filter(is_new)
-        rows[is_new] = len(self._words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self._ids, self._encode(new_words)])
-        if len(ids) <= REMEMBERED_WORDS:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-            self._hashes = np.insert(self._hashes, places[is_new], hashes[is_new])
-            self._rows = np.insert(self._rows, places[is_new], rows[is_new])
-        rows[by_hash] = rows.copy()
-        return ids.take(rows)
+        rows = self._memory.find(words.vocabulary, words.vocabulary_hashes)
+        is_new = rows == UNKNOWN
+        new_words = words.vocabulary.filter(is_new)
+        new_ids = self._encode(new_words)
+        self._memory.add(new_words, words.vocabulary_hashes[is_new], new_ids)
+        places = np.where(is_new, len(rows) + is_new.cumsum() - 1, np.arange(len(rows)))
+        return pa.concat_arrays([self._memory.ids(rows).cast(_IDS), new_ids]).take(places)
 
     def _encode(self, texts: pa.Array) -> pa.Array:
         lists = [pa.array([], _IDS)]
@@ -103,7 +93,7 @@ def cut_pieces(
             # A task has one core, on which the tokenizer's own threads only get in each other's
             # way.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            # Arrow's own allocator holds on to the arrays that the growing memory leaves behind.
+            # Arrow's own allocator holds on to the arrays of earlier slices.
             release_memory()
             pa.set_memory_pool(pa.system_memory_pool())
             kept["encoder"] = Encoder(kept["definition"])
