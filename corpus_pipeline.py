@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tremorlake.llm import corpus
 from tremorlake.llm.frames import enclose, unfold
 from tremorlake.llm.mixing import mix_sources
-from tremorlake.llm.packing import pack_best_fit
+from tremorlake.llm.packing import assemble_sequences, pack_best_fit
 from tremorlake.llm.quality_rules import fit_rules, keep_passing
 from tremorlake.llm.queries import SEQUENCE_TOKENS, tokenizer_file
 from tremorlake.llm.simhash import drop_near_duplicates
@@ -69,14 +69,26 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return StagedRun(spark, sf_dir, new_folder(spark, "corpus")).run(STAGES)
 
 
+def prepare(spark: SparkSession, folder: str, output: str) -> StagedRun:
+    """Run the stages into a lasting ``output`` folder, then fill the sequences with token ids."""
+    staged = StagedRun(spark, folder, output)
+
+    def fill_sequences(spark: SparkSession, placements: DataFrame, sf_dir: str) -> DataFrame:
+        packed_docs = staged.read(staged.finished()[len(STAGES) - 2])
+        pieces = cut_pieces(packed_docs, tokenizer_file(), SEQUENCE_TOKENS, with_ids=True)
+        return assemble_sequences(placements, pieces)
+
+    staged.run([*STAGES, ("token_sequences", fill_sequences)])
+    return staged
+
+
 def main(arguments: list[str] | None = None) -> None:
-    """Run the stages into a lasting folder, and print each one's rows and table."""
+    """Prepare a corpus, and print each stage's rows and table."""
     parser = argparse.ArgumentParser(description="Prepare a corpus for training.")
     parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="the folder for the results; a stopped run goes on there")
     options = parser.parse_args(arguments)
-    staged = StagedRun(build_session(), options.corpus, options.output)
-    staged.run(STAGES)
+    staged = prepare(build_session(), options.corpus, options.output)
     for result in staged.finished():
         print(result.name, result.rows, f"{staged.output}/{result.table}", sep="\t")
 
