@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections import Counter
 
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from tests.llm.texts import ODD_TEXTS, junk, prose, with_clashes
 from tests.rows import tuples
+from tremorlake.llm.queries import tokenizer_file
 from tremorlake.session import small_frame
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -54,6 +57,22 @@ def test_planted_cases_are_caught_stage_by_stage(spark, tmp_path, monkeypatch):
     assert Counter(n for (n,) in tuples(pieces.where("piece = 0").select("doc_id"))) == uses
 
 
+def test_the_command_line_writes_the_tokens_of_every_mixed_document(spark, tmp_path, capsys):
+    write_corpus(spark, tmp_path, [(n, prose(n, 100)) for n in range(40)], [])
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "output")])
+    printed = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    tables = {name: table for name, _, table in printed}
+
+    found = Counter()
+    for row in spark.read.parquet(tables["token_sequences"]).collect():
+        for doc_id, start, stop in zip(row.doc_ids, row.offsets, [*row.offsets[1:], None]):
+            found[(doc_id, *row.ids[start:stop])] += 1
+    encode = Tokenizer.from_file(tokenizer_file()).encode
+    mixed = tuples(spark.read.parquet(tables["temperature_mixing"]).select("doc_id", "text"))
+    expected = Counter((n, *encode(text, add_special_tokens=False).ids, 0) for n, text in mixed)
+    assert found == expected and max(found.values()) > 1
+
+
 def test_an_empty_corpus(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
