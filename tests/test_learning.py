@@ -15,7 +15,18 @@ from tests import naive
 from tests.compare import dataset_folder
 from tests.rows import at, by_id, event, frame, on, records, tuples
 from tremorlake.errors import NotSettled
-from tremorlake.learning import blasts, depths, forecast, magnitudes, queries, triggering, zones
+from tremorlake.learning import (
+    blasts,
+    depths,
+    forecast,
+    history,
+    magnitudes,
+    queries,
+    triggering,
+    zones,
+)
+from tremorlake.operators.proximity import Grid
+from tremorlake.scratch import save
 from tremorlake.sources import dataset
 
 PAIR_COLUMNS = "automatic_mag double, reviewed_mag double, net string, magtype string, nst long"
@@ -221,3 +232,30 @@ def test_a_fit_that_does_not_settle_says_so(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(zones, "MAX_PASSES", 0)
     with pytest.raises(NotSettled):
         zones.learn_zones(events, f"{tmp_path}/zones")
+
+
+@pytest.mark.parametrize("slab_moments", [150, 10**6])
+def test_pasts_summed_by_slab_equal_those_of_all_pairs(spark, monkeypatch, slab_moments):
+    monkeypatch.setattr(history, "SLAB_MOMENTS", slab_moments)
+    rows = naive.random_catalog(seed=5, per_site=40) + [event(f"copy{n}") for n in range(200)]
+    rows += [event("just", "05-14 12:00:00.001"), event("minute", "05-14 12:01", mag=None)]
+    points = save(triggering._with_potency(frame(spark, rows)))
+    steps = history.Steps(triggering.REACHES_KM, triggering.DELAYS_MS, classes=4)
+    found = history.sum_pasts(steps, points).frame.orderBy("id").toArrow()
+
+    events = points.frame.orderBy("id").toPandas()
+    ages = events.time_ms.to_numpy()[:, None] - events.time_ms.to_numpy()
+    delay = np.searchsorted(steps.delays_ms, ages, "right") - 1
+    potencies = np.eye(steps.classes)[events.mag_class] * events.potency.to_numpy()[:, None]
+    reaches = []
+    for km in steps.reaches_km:
+        home = dict(tuples(Grid(2 * km).home(points.frame).select("id", "_cell")))
+        listed = set(tuples(Grid(2 * km).reached(points.frame, km).select("id", "_cell")))
+        reaches.append([[(other, home[key]) in listed for other in events.id] for key in events.id])
+    expected = [
+        ((delay == step) & is_near) @ potencies
+        for is_near in [*reaches, True]
+        for step in range(len(steps.delays_ms))
+    ]
+    assert found["id"].to_pylist() == list(events.id)
+    assert np.array_equal(steps.unpack(found["past"].combine_chunks()), np.hstack(expected))

@@ -13,7 +13,6 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +23,8 @@ from tremorlake.errors import NotSettled
 from tremorlake.functions.geo import EARTH_RADIUS_KM
 from tremorlake.functions.measures import MIDDLE_BUCKET_FROM, PLAUSIBLE_MAGNITUDES, TOP_BUCKET_FROM
 from tremorlake.functions.times import DAY_MS, MINUTE_MS
+from tremorlake.learning.history import Steps, sum_pasts
 from tremorlake.operators.proximity import Grid, locate
-from tremorlake.operators.running import sum_before, with_running
 from tremorlake.operators.skew import join_skewed
 from tremorlake.scratch import Saved, save
 from tremorlake.session import ship_code_with_tasks
@@ -46,8 +45,8 @@ REACHES_KM = (3.0, 25.0, 100.0, 500.0)
 CLASS_FLOORS = (3.0, MIDDLE_BUCKET_FROM, TOP_BUCKET_FROM)
 
 _AREAS_KM2 = (*[(4 * reach) ** 2 for reach in REACHES_KM], 4 * math.pi * EARTH_RADIUS_KM**2)
-_SHAPE = (len(_AREAS_KM2), len(DELAYS_MS), len(CLASS_FLOORS) + 1)
-_POTENCIES = [f"potency_{mag_class}" for mag_class in range(_SHAPE[2])]
+_STEPS = Steps(REACHES_KM, DELAYS_MS, len(CLASS_FLOORS) + 1)
+_SHAPE = _STEPS.shape
 _BYTES_PER_CELL = 48
 
 # A pass sums one term per step, numbered from 0, and these two.
@@ -102,7 +101,7 @@ def fit_triggering(
     points = save(_with_potency(events))
     total = points.rows
     loaded_days, edges, exposure = _exposure(points.frame)
-    history = save(_with_past(points))
+    history = sum_pasts(_STEPS, points)
 
     # The first guess: half of all events are background, and the steps share the rest evenly.
     reaches, delays, classes = _SHAPE
@@ -134,12 +133,6 @@ def _with_background(history: Saved, cells: Saved, loaded_days: int) -> DataFram
     return join_skewed(history.frame, rates, ["cell"], rows=history.rows, other_bytes=size)
 
 
-def _steps(past: pa.Array) -> np.ndarray:
-    """Per event, the potency in each step of its past."""
-    at_least_as_old = past.flatten().to_numpy().reshape(-1, *_SHAPE)
-    return -np.diff(at_least_as_old, axis=2, append=0).reshape(len(past), -1).astype(float)
-
-
 def _expect(history: DataFrame, trigger: TriggerFunction) -> Saved:
     """The expectation step: share each event between the background and the steps of its past.
 
@@ -149,7 +142,7 @@ def _expect(history: DataFrame, trigger: TriggerFunction) -> Saved:
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            steps, background = _steps(batch["past"]), batch["background_rate"].to_numpy()
+            steps, background = _STEPS.unpack(batch["past"]), batch["background_rate"].to_numpy()
             rate = background + steps @ rates
             sums = np.concatenate([[np.log(rate).sum()], 1 / rate @ steps])
             for cell, term, value in (
@@ -171,7 +164,7 @@ def _judge(history: DataFrame, trigger: TriggerFunction) -> DataFrame:
     rates = trigger.rates().ravel()
 
     def triggered_rate(past: pa.Array) -> pa.Array:
-        return pa.array(_steps(past) @ rates)
+        return pa.array(_STEPS.unpack(past) @ rates)
 
     rated = history.withColumn("triggered_rate", F.arrow_udf(triggered_rate, "double")("past"))
     share = F.col("background_rate") / (F.col("background_rate") + F.col("triggered_rate"))
@@ -181,50 +174,17 @@ def _judge(history: DataFrame, trigger: TriggerFunction) -> DataFrame:
 
 
 def _with_potency(events: DataFrame) -> DataFrame:
-    """Each event's background ``cell``, and its potency in the column of its magnitude class.
+    """Each event's background ``cell``, its ``mag_class`` and its ``potency``.
 
     Potency grows by a factor of 10^0.8 per magnitude, and the classes' fitted productivities
     correct that slope. It is an integer, so that differences of long running sums stay exact.
     """
     mag = F.least(F.greatest("mag", F.lit(0.0)), F.lit(PLAUSIBLE_MAGNITUDES[1]))
     mag_class = sum((mag >= floor).cast("int") for floor in CLASS_FLOORS)
-    potencies = [
-        F.when(mag_class == number, F.ceil(F.pow(10.0, 0.8 * mag))).otherwise(0).alias(name)
-        for number, name in enumerate(_POTENCIES)
-    ]
+    potency = F.ceil(F.pow(10.0, 0.8 * mag))
     filed = Grid(CELL_KM).home(locate(events)).withColumnRenamed("_cell", "cell")
-    return filed.select("id", "cell", "time_ms", "latitude", "longitude", *potencies)
-
-
-def _with_past(points: Saved) -> DataFrame:
-    """Per event, its ``past``: for each reach, delay and class, the potency at least that old.
-
-    On each grid, the triggers are listed under the cells that they reach, and every event looks at
-    the running sum of its own cell once per delay.
-    """
-    grids = [(Grid(2 * reach), reach) for reach in REACHES_KM]
-    everywhere = points.frame.withColumn("_cell", F.lit(0))
-
-    def by_reach(frames: list[DataFrame]) -> DataFrame:
-        numbered = [rows.withColumn("reach", F.lit(n)) for n, rows in enumerate(frames)]
-        return reduce(DataFrame.unionByName, numbered)
-
-    triggers = by_reach([*[grid.reached(points.frame, km) for grid, km in grids], everywhere])
-    instants = F.array(*[F.col("time_ms") - delay for delay in DELAYS_MS])
-    looks = by_reach([*[grid.home(points.frame) for grid, _ in grids], everywhere]).select(
-        "reach", "_cell", "id", "cell", F.posexplode(instants).alias("delay", "time_ms")
-    )
-    # A trigger has no delay, so it sorts before the looks of its instant.
-    summed = with_running(
-        looks.unionByName(triggers.drop("latitude", "longitude"), allowMissingColumns=True),
-        ["reach", "_cell"],
-        ["time_ms", "delay", "id"],
-        rows=points.rows * len(_AREAS_KM2) * (len(DELAYS_MS) + 4),
-        **{f"older_{name}": sum_before(F.col(name)) for name in _POTENCIES},
-    )
-    older = F.array(*[f"older_{name}" for name in _POTENCIES]).alias("older")
-    past = F.flatten(F.sort_array(F.collect_list(F.struct("reach", "delay", older)))["older"])
-    return summed.where(F.isnotnull("delay")).groupBy("id", "cell").agg(past.alias("past"))
+    rated = filed.withColumns({"mag_class": mag_class, "potency": potency})
+    return rated.select("id", "cell", "time_ms", "latitude", "longitude", "mag_class", "potency")
 
 
 def _exposure(points: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
@@ -234,8 +194,12 @@ def _exposure(points: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
     discounts delays that fall into gaps of the catalog or past its end. Only one row per date is
     collected.
     """
-    rows = sorted(points.groupBy(F.floor(F.col("time_ms") / DAY_MS)).sum(*_POTENCIES).collect())
-    table = np.array(rows or [[0] * (1 + len(_POTENCIES))], dtype=float)
+    by_class = [
+        F.sum(F.when(F.col("mag_class") == number, F.col("potency")).otherwise(0))
+        for number in range(_STEPS.classes)
+    ]
+    rows = sorted(points.groupBy(F.floor(F.col("time_ms") / DAY_MS)).agg(*by_class).collect())
+    table = np.array(rows or [[0] * (1 + len(by_class))], dtype=float)
     days, potency = table[:, :1], table[:, 1:]
     starts = np.array(DELAYS_MS) / DAY_MS
     edges = np.append(starts, max(np.ptp(days) + 1, 2 * starts[-1]))
