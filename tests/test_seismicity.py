@@ -12,7 +12,7 @@ from tests import naive
 from tests.compare import dataset_folder
 from tests.rows import at, event, frame, records, tuples
 from tremorlake.analytics.daily_model import build_model
-from tremorlake.seismicity import clusters, queries
+from tremorlake.seismicity import clusters, declustering, queries
 from tremorlake.seismicity.aftershocks import count_companions, fit_decay
 from tremorlake.seismicity.chains import trace_triggers
 from tremorlake.seismicity.clusters import find_clusters
@@ -153,3 +153,17 @@ def test_queries_without_sql_match_brute_force_on_a_dataset(spark):
     model = queries.declustered_daily_model(spark, folder)
     assert sorted(tuples(model)) == sorted(tuples(build_model(mainshocks)))
     assert_same_fits(keyed(queries.aftershock_decay_fit(spark, folder)), naive.decay_fits(rows))
+
+
+def test_a_crowded_tile_takes_its_specks_over_several_passes(spark, monkeypatch):
+    sweep = declustering._sweep
+
+    def bounded_sweep(tile):
+        if len(tile) > 20:
+            raise MemoryError(f"a tile has {len(tile)} specks")
+        return sweep(tile)
+
+    monkeypatch.setattr(declustering, "TILE_SPECKS", 20)
+    monkeypatch.setattr(declustering, "_sweep", bounded_sweep)
+    apart = [event(f"far{n}", latitude=20 + n // 7 / 6, longitude=n % 7 / 4) for n in range(70)]
+    assert keyed(decluster(frame(spark, CATALOG + apart))) == naive.declustered(CATALOG + apart)

@@ -7,8 +7,9 @@ overrule. Their windows then settle most other events, and the few that remain g
 strongest open event is settled in every pass, and the result is exactly the serial one.
 
 A tile does not see single events. They are first reduced to the strongest of each *speck*, a box
-far smaller than any window, so the size of a tile is bounded by its extent however dense the
-catalog is.
+far smaller than any window. No event's role depends on weaker ones, so a crowded tile takes only
+its strongest specks, and leaves the others to a later pass. The size of a tile is thus bounded
+however dense the catalog is.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import (
@@ -38,6 +39,9 @@ MAGNITUDE_RANGE = (3.0, 10.0)
 SPECK_KM, TILE_KM, TILE_MARGIN_KM = 3.0, 750.0, 100.0
 SPECK_MS, TILE_MS, TILE_MARGIN_MS = DAY_MS, 360 * DAY_MS, 60 * DAY_MS
 
+# The most specks that a tile takes in one pass.
+TILE_SPECKS = 50_000
+
 _DIMENSIONS = (*AXES, "time_ms")
 _TILE = [f"tile_{name}" for name in _DIMENSIONS]
 _RANK = ["weakness", "time_ms", "id"]
@@ -170,7 +174,9 @@ def _certain_mainshocks(still_open: DataFrame) -> DataFrame:
 
     ship_code_with_tasks()
     spread = tiled.repartition(shuffle_width(tiled.sparkSession), *_TILE)
-    return spread.groupBy(*_TILE).applyInPandas(settle, still_open.schema)
+    rank = F.row_number().over(Window.partitionBy(*_TILE).orderBy(*_RANK))
+    strongest = spread.withColumn("rank", rank).where(F.col("rank") <= TILE_SPECKS)
+    return strongest.groupBy(*_TILE).applyInPandas(settle, still_open.schema)
 
 
 def _sweep(tile: pd.DataFrame) -> pd.DataFrame:
