@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import naive
 from tests.rows import event, frame, on, plan_of, tuples
-from tremorlake.operators import running, skew
+from tremorlake.operators import graphs, running, skew
 from tremorlake.operators.date_ranges import join_date_ranges
 from tremorlake.operators.graphs import connected_components, trace_roots
 from tremorlake.operators.proximity import Grid, locate, pair_up, within_km
@@ -166,3 +166,16 @@ def test_roots_of_a_long_chain_and_a_wide_family(spark, any_size):
 def test_graphs_without_links(spark):
     nothing = frame(spark, [], "a string, b string")
     assert connected_components(nothing).count() == trace_roots(save(nothing)).count() == 0
+
+
+def test_the_leaves_of_a_deep_tree_are_not_saved_in_every_pass(spark, as_if_large, monkeypatch):
+    written = []
+
+    def counted(rows, **metrics):
+        written.append(save(rows, **metrics))
+        return written[-1]
+
+    monkeypatch.setattr(graphs, "save", counted)
+    links = spark.range(1, 1017).withColumn("parent", F.least(F.col("id") - 1, F.lit(16)))
+    assert sorted(tuples(trace_roots(save(links)))) == [(n, 0, min(n, 17)) for n in range(1, 1017)]
+    assert sum(saved.rows for saved in written) < 1500

@@ -12,7 +12,7 @@ from tests import naive
 from tests.compare import dataset_folder
 from tests.rows import at, event, frame, records, tuples
 from tremorlake.analytics.daily_model import build_model
-from tremorlake.seismicity import clusters, declustering, queries
+from tremorlake.seismicity import chains, clusters, declustering, queries
 from tremorlake.seismicity.aftershocks import count_companions, fit_decay
 from tremorlake.seismicity.chains import trace_triggers
 from tremorlake.seismicity.clusters import find_clusters
@@ -167,3 +167,21 @@ def test_a_crowded_tile_takes_its_specks_over_several_passes(spark, monkeypatch)
     monkeypatch.setattr(declustering, "_sweep", bounded_sweep)
     apart = [event(f"far{n}", latitude=20 + n // 7 / 6, longitude=n % 7 / 4) for n in range(70)]
     assert keyed(decluster(frame(spark, CATALOG + apart))) == naive.declustered(CATALOG + apart)
+
+
+@pytest.mark.parametrize("recent, most_joined", [(6, len(CATALOG)), (4096, 0)])
+def test_only_events_without_a_recent_parent_are_joined(spark, monkeypatch, recent, most_joined):
+    search_back, joined = chains._search_back, []
+
+    def counted(seeking, *arguments):
+        joined.append(seeking.where("id != 'first'").count())
+        return search_back(seeking, *arguments)
+
+    monkeypatch.setattr(chains, "RECENT_EVENTS", recent)
+    monkeypatch.setattr(chains, "shuffle_width", lambda spark: 1)
+    monkeypatch.setattr(chains, "_search_back", counted)
+    rows = [*CATALOG, event("first", "1950-01-01", latitude=-90.0)]
+    with defaulting(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
+        found = keyed(trace_triggers(frame(spark, rows).where("mag >= 3")))
+    assert found == naive.trigger_chains(rows)
+    assert sum(joined) <= most_joined and any(joined) == bool(most_joined)

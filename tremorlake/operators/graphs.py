@@ -7,16 +7,19 @@ most one pass.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.operators.skew import join_skewed
+from tremorlake.operators.skew import fits_broadcast, join_skewed
 from tremorlake.scratch import Saved, save
 
 # Under one order a hub is gone in two passes, whereas a new order in each would only halve it.
 _PASSES_PER_ORDER = 4
 
+_BYTES_PER_LINK = 256
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` that is linked to another, with its ``component`` and the ``size`` of that.
@@ -83,9 +86,40 @@ def trace_roots(links: Saved) -> DataFrame:
     """For each child in a forest of (child, parent) ``links``: ``node``, ``root`` and ``depth``.
 
     In each pass a node leaps to where its ancestor points, which doubles the distance covered.
-    Nodes that have reached their root take no further part, except to be looked up.
+    While the forest is large, the nodes to which none points are first set aside. They take their
+    roots from their ancestors at the end, so a pass costs only as much as is left of the forest.
     """
-    state = links.frame.select("*", F.lit(1), F.lit(False)).toDF("node", "root", "depth", "arrived")
+    first = links.frame.select("*", F.lit(1)).toDF("node", "root", "depth")
+    levels = [Saved(first, links.rows, {})]
+    while levels[-1].rows and not fits_broadcast(levels[-1].rows * _BYTES_PER_LINK):
+        nodes = levels[-1].frame
+        ancestors = nodes.select(F.col("root").alias("node")).distinct()
+        inner = save(nodes.join(ancestors, "node", "left_semi"))
+        levels.append(save(_leap(inner, inner.frame, inner.rows)))
+    traced = _leap_to_roots(levels[-1])
+    for level, inner in reversed(list(pairwise(levels))):
+        traced = save(_leap(level, traced, inner.rows)).frame
+    return traced
+
+
+def _leap(nodes: Saved, ancestors: DataFrame, ancestor_rows: int) -> DataFrame:
+    """Let each node point to where its ancestor does, if that is among ``ancestors``."""
+    onward = ancestors.toDF("root", "next_root", "next_depth")
+    size = ancestor_rows * _BYTES_PER_LINK
+    met = join_skewed(nodes.frame, onward, ["root"], "left", rows=nodes.rows, other_bytes=size)
+    return met.select("node", *_after_leap())
+
+
+def _after_leap() -> list[Column]:
+    return [
+        F.coalesce("next_root", "root").alias("root"),
+        (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth"),
+    ]
+
+
+def _leap_to_roots(links: Saved) -> DataFrame:
+    """Let all nodes leap. Those at their root take no further part, except to be looked up."""
+    state = links.frame.withColumn("arrived", F.lit(False))
     travelling, settled = links.rows, []
     while travelling:
         ancestors = reduce(DataFrame.union, settled, state)
@@ -97,8 +131,7 @@ def trace_roots(links: Saved) -> DataFrame:
             rows=travelling,
         ).select(
             "node",
-            F.coalesce("next_root", "root").alias("root"),
-            (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth"),
+            *_after_leap(),
             F.coalesce("next_arrived", F.lit(True)).alias("arrived"),
         )
         settled.append(state.where("arrived"))

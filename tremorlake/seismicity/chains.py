@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tremorlake.functions.geo import AXES, squared_chord_of, unit_vector
 from tremorlake.functions.times import HOUR_MS
 from tremorlake.operators.graphs import trace_roots
 from tremorlake.operators.proximity import Grid, Sites, locate, pair_up, within_km
-from tremorlake.operators.skew import join_skewed
+from tremorlake.operators.skew import join_skewed, prefilter_by_key
 from tremorlake.scratch import Saved, save
+from tremorlake.session import ship_code_with_tasks, shuffle_width
+
+# An event first looks at this many of the events before it in its cell.
+RECENT_EVENTS = 4096
+_LONGEST_STRIDE = 256
+_EVENTS_PER_TASK = 250_000
 
 # Each pass of the search looks this many times further back than the one before.
 GROWTH = 8
@@ -46,9 +57,88 @@ def trace_triggers(
 def _find_parents(points: Saved, reach_km: float, memory_ms: int) -> DataFrame:
     """The ``id`` and ``parent_id`` of the events that have a parent.
 
-    In a dense sequence the parent is nearly always among the last few events, while the whole
-    span holds countless ones. So the search goes back in stretches of growing length, and an event
-    drops out as soon as it has found one. The stretches end on slot borders and do not overlap.
+    In a dense sequence the parent is nearly always among the last few events, and elsewhere the
+    whole span holds only a few. So one sort settles most events, and joins search for the rest.
+    """
+    recent = save(_search_recent(points, reach_km, memory_ms), open=F.count_if("is_open"))
+    found = recent.frame.where(~F.col("is_open")).drop("is_open")
+    if not recent.metrics["open"]:
+        return found
+    ids = recent.frame.where("is_open")
+    seeking = save(prefilter_by_key(points.frame, ids, ["id"]).join(ids, "id", "left_semi")).frame
+    grid, time_ms = Grid(4 * reach_km, max(memory_ms, 1)), F.col("time_ms")
+    spans = grid.reached(seeking, reach_km, time_ms - memory_ms, time_ms - 1)
+    nearby = save(prefilter_by_key(grid.home(points.frame), spans, grid.keys).drop(*grid.keys))
+    return found.union(_search_back(seeking, nearby, reach_km, memory_ms))
+
+
+def _search_recent(points: Saved, reach_km: float, memory_ms: int) -> DataFrame:
+    """The events with a ``parent_id`` among the recent ones, and those whose search ``is_open``.
+
+    Events are listed under all cells that they reach, and each searches the list of its own cell.
+    The lists are cut by range, so a crowded cell is spread over several tasks.
+    """
+    grid, depth = Grid(4 * reach_km), RECENT_EVENTS
+    filed = grid.home(points.frame).withColumnRenamed("_cell", "_home")
+    listed = grid.reached(filed, reach_km).select(
+        "_cell", "id", *Sites.KEY, (F.col("_cell") == F.col("_home")).alias("is_home")
+    )
+    tasks = max(shuffle_width(listed.sparkSession), points.rows // _EVENTS_PER_TASK)
+    # Spark ranks a magnitude that is not a number above all others.
+    mag = F.nanvl("mag", F.lit(math.inf))
+    in_order = (
+        listed.repartitionByRange(tasks, "_cell", "time_ms")
+        .sortWithinPartitions("_cell", "time_ms", F.desc("id"))
+        .withColumns({**unit_vector(), "mag": mag, "reach_chord2": squared_chord_of(reach_km)})
+        .drop("latitude", "longitude")
+    )
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: list[pa.RecordBatch] = []
+        for batch in batches:
+            rows = pa.concat_batches([*kept, batch])
+            yield _look_back(rows, len(rows) - len(batch), depth, memory_ms)
+            kept = [rows.slice(max(len(rows) - depth, 0))]
+
+    ship_code_with_tasks()
+    return in_order.mapInArrow(search, "id string, parent_id string, is_open boolean")
+
+
+def _look_back(rows: pa.RecordBatch, first: int, depth: int, memory_ms: int) -> pa.RecordBatch:
+    """Let the rows from ``first`` on go back to a parent, or to the end of their cell or span."""
+    names = ("_cell", "time_ms", "mag", *AXES, "reach_chord2", "is_home")
+    cell, time_ms, mag, x, y, z, reach2, is_home = (
+        rows[name].to_numpy(zero_copy_only=False) for name in names
+    )
+    parent, is_open = np.full(len(rows), -1), is_home & (np.arange(len(rows)) >= first)
+    seeking, seen = np.flatnonzero(is_open), 0
+    while len(seeking := seeking[seeking > seen]) and seen < depth:
+        stride = min(max(seen, 4), _LONGEST_STRIDE, depth - seen)
+        others = np.maximum(seeking[:, None] - seen - 1 - np.arange(stride), 0)
+        row, column = np.nonzero(mag[others] >= mag[seeking, None])
+        own, other = seeking[row], others[row, column]
+        dx, dy, dz = x[own] - x[other], y[own] - y[other], z[own] - z[other]
+        is_near = dx * dx + dy * dy + dz * dz <= reach2[own]
+        own, other = own[is_near], other[is_near]
+        age = time_ms[own] - time_ms[other]
+        fits = (cell[own] == cell[other]) & (age > 0) & (age <= memory_ms)
+        np.maximum.at(parent, own[fits], other[fits])
+
+        last = others[:, -1]
+        has_more = (cell[last] == cell[seeking]) & (time_ms[seeking] - time_ms[last] <= memory_ms)
+        is_open[seeking] = has_more & (parent[seeking] < 0)
+        seeking, seen = seeking[is_open[seeking]], seen + stride
+    parent_id = rows["id"].take(pa.array(parent, mask=parent < 0))
+    verdicts = pa.record_batch({"id": rows["id"], "parent_id": parent_id, "is_open": is_open})
+    return verdicts.filter(is_open | (parent >= 0))
+
+
+def _search_back(seeking: DataFrame, points: Saved, reach_km: float, memory_ms: int) -> DataFrame:
+    """The ``id`` and ``parent_id`` of those of ``seeking`` that have a parent among ``points``.
+
+    The whole span may hold countless events. So the search goes back in stretches of growing
+    length, and an event drops out as soon as it has found one. The stretches end on slot borders
+    and do not overlap.
     """
     time_ms = F.col("time_ms")
 
@@ -60,7 +150,7 @@ def _find_parents(points: Saved, reach_km: float, memory_ms: int) -> DataFrame:
     borders = [time_ms, *map(slot_start, widths[1:]), time_ms - memory_ms]
     latest = F.min(F.struct((-F.col("other.time_ms")).alias("age"), "other.id"))
 
-    seeking, found = points.frame, []
+    found = []
     for width, until, since in zip(widths, borders, borders[1:]):
         grid = Grid(cell_km, width)
         stretches = seeking.withColumns({"first_ms": since, "last_ms": until - 1})
