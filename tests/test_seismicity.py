@@ -185,3 +185,21 @@ def test_only_events_without_a_recent_parent_are_joined(spark, monkeypatch, rece
         found = keyed(trace_triggers(frame(spark, rows).where("mag >= 3")))
     assert found == naive.trigger_chains(rows)
     assert sum(joined) <= most_joined and any(joined) == bool(most_joined)
+
+
+def test_events_under_the_strongest_windows_never_reach_a_tile(spark, monkeypatch, any_size):
+    certain_mainshocks, tiled = declustering._certain_mainshocks, []
+
+    def counted(still_open):
+        tiled.append(still_open.count())
+        return certain_mainshocks(still_open)
+
+    monkeypatch.setattr(declustering, "FIRST_PASS_EVENTS", 5)
+    monkeypatch.setattr(declustering, "_certain_mainshocks", counted)
+    rows = [event(f"e{n}", mag=3 + n / 100, latitude=36 + n / 1000) for n in range(300)]
+    rows += [event("shock", mag=6.5), event("elsewhere", latitude=0.0)]
+    # The weaker of these two has the longer window, which holds the stronger one.
+    rows.append(event("later", at("05-14") + timedelta(days=900), mag=6.49))
+    kept = declustering.only_mainshocks(frame(spark, rows))
+    assert keyed(kept).keys() == {"shock", "elsewhere", "later"}
+    assert sum(tiled) < 10

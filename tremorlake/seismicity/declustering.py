@@ -4,7 +4,8 @@ Going from the strongest event down, an event is a mainshock unless it lies in t
 earlier-found one. That reads as a serial process, but windows are local. So each tile of space and
 time runs it on its own events and a margin, and reports the mainshocks that nothing outside could
 overrule. Their windows then settle most other events, and the few that remain go round again. The
-strongest open event is settled in every pass, and the result is exactly the serial one.
+strongest open event is settled in every pass, and the result is exactly the serial one. The first
+passes take only the strongest events, whose windows settle most of a dense catalog in one scan.
 
 A tile does not see single events. They are first reduced to the strongest of each *speck*, a box
 far smaller than any window. No event's role depends on weaker ones, so a crowded tile takes only
@@ -21,15 +22,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorlake.functions.geo import (
-    AXES,
-    EARTH_RADIUS_KM,
-    squared_chord,
-    squared_chord_of,
-    squared_length,
-)
+from tremorlake.functions.geo import AXES, EARTH_RADIUS_KM, squared_chord_of, squared_length
 from tremorlake.functions.times import DAY_MS
-from tremorlake.operators.proximity import Grid, delay_ms, locate, pair_up
+from tremorlake.operators.proximity import Grid, locate
+from tremorlake.operators.skew import broadcast_if_small, join_skewed, key_bytes
 from tremorlake.scratch import Saved, save
 from tremorlake.session import ship_code_with_tasks, shuffle_width
 
@@ -42,10 +38,14 @@ SPECK_MS, TILE_MS, TILE_MARGIN_MS = DAY_MS, 360 * DAY_MS, 60 * DAY_MS
 # The most specks that a tile takes in one pass.
 TILE_SPECKS = 50_000
 
+# The first pass takes about this many events, and each later one this many times more.
+FIRST_PASS_EVENTS, GROWTH = 20_000, 16
+
 _DIMENSIONS = (*AXES, "time_ms")
 _TILE = [f"tile_{name}" for name in _DIMENSIONS]
 _RANK = ["weakness", "time_ms", "id"]
 _GRID = Grid(cell_km=50.0, slot_ms=30 * DAY_MS)
+_BYTES_PER_WINDOW = 200
 
 
 def window_km(mag: Column) -> Column:
@@ -61,9 +61,11 @@ def window_days(mag: Column) -> Column:
 def decluster(events: DataFrame) -> DataFrame:
     """Each event's ``role``, and the strongest mainshock whose window holds it."""
     points = _with_windows(events)
-    claim = F.struct(*[f"origin.{name}" for name in _RANK], delay_ms().alias("delay_ms"))
-    claims = _claims(_find_mainshocks(points), points)
-    best = claims.groupBy("other.id").agg(F.min(claim).alias("claim"))
+    claim = F.col("claim")
+    delay_ms = (F.col("time_ms") - claim["time_ms"]).alias("delay_ms")
+    brief = F.struct(*[claim[name].alias(name) for name in _RANK], delay_ms)
+    claims = _with_claim(points, _find_mainshocks(points))
+    best = claims.groupBy("id").agg(F.min(brief).alias("claim"))
     role = (
         F.when(F.col("claim.id") == F.col("id"), "mainshock")
         .when(F.col("claim.delay_ms") < 0, "foreshock")
@@ -74,7 +76,8 @@ def decluster(events: DataFrame) -> DataFrame:
 
 def only_mainshocks(events: DataFrame) -> DataFrame:
     """The rows of ``events`` that ``decluster`` calls mainshocks."""
-    return events.join(_find_mainshocks(_with_windows(events)), "id", "left_semi")
+    ids = save(_find_mainshocks(_with_windows(events)).select("id"), id_bytes=key_bytes("id"))
+    return events.join(broadcast_if_small(ids.frame, ids.metrics["id_bytes"]), "id", "left_semi")
 
 
 def _with_windows(events: DataFrame) -> Saved:
@@ -91,30 +94,48 @@ def _with_windows(events: DataFrame) -> Saved:
 
 
 def _find_mainshocks(still_open: Saved) -> DataFrame:
-    found = [still_open.frame.limit(0)]
+    found, wanted = [still_open.frame.limit(0)], FIRST_PASS_EVENTS
     while still_open.rows:
-        found.append(save(_certain_mainshocks(still_open.frame)).frame)
-        settled = _claims(found[-1], still_open).select("other.id")
-        still_open = save(still_open.frame.join(settled, "id", "left_anti"))
+        found.append(save(_certain_mainshocks(_strongest(still_open, wanted))).frame)
+        still_open = save(_with_claim(still_open, found[-1]).where(F.isnull("claim")).drop("claim"))
+        wanted = min(wanted * GROWTH, still_open.rows)
     return reduce(DataFrame.unionByName, found)
 
 
-def _claims(mainshocks: DataFrame, points: Saved) -> DataFrame:
-    """The pairs of one of these mainshocks and an event that it outranks and covers.
+def _strongest(points: Saved, count: int) -> DataFrame:
+    """About ``count`` points, or more if magnitudes tie, that outrank all the others."""
+    if count >= points.rows:
+        return points.frame
+    share = count / points.rows
+    [weakest] = points.frame.approxQuantile("weakness", [share], max(share / 10, 1e-4))
+    return points.frame.where(F.col("weakness") <= weakest)
+
+
+def _with_claim(points: Saved, mainshocks: DataFrame) -> DataFrame:
+    """Add ``claim``: the first in rank of these mainshocks that outranks and covers the point.
 
     Mainshocks keep a window's distance from each other, so few of them reach any one cell, however
     dense the catalog is. A mainshock claims itself.
     """
     time_ms, reach_ms = F.col("time_ms"), F.col("reach_ms")
-    windows = _GRID.reached(mainshocks, F.col("reach_km"), time_ms - reach_ms, time_ms + reach_ms)
-    origin, other = ([f"{side}.{name}" for name in _RANK] for side in ("origin", "other"))
-    return (
-        pair_up(windows, _GRID.home(points.frame), _GRID.keys, points.rows)
-        .where(F.abs(delay_ms()) <= F.col("origin.reach_ms"))
-        .where(squared_chord("origin", "other") <= F.col("origin.reach_chord2"))
-        .where(F.struct(*origin) <= F.struct(*other))
+    reached = _GRID.reached(mainshocks, F.col("reach_km"), time_ms - reach_ms, time_ms + reach_ms)
+    in_rank_order = F.sort_array(F.collect_list(F.struct(*_RANK, *AXES, "reach_chord2", reach_ms)))
+    cells = save(
+        reached.groupBy(*_GRID.keys).agg(in_rank_order.alias("windows")),
+        windows=F.coalesce(F.sum(F.size("windows")), F.lit(0)),
     )
 
+    def claims(window: Column) -> Column:
+        return (
+            (F.abs(time_ms - window["time_ms"]) <= window["reach_ms"])
+            & (squared_length(*[window[n] - F.col(n) for n in AXES]) <= window["reach_chord2"])
+            & (F.struct(*[window[n].alias(n) for n in _RANK]) <= F.struct(*_RANK))
+        )
+
+    sizes = {"rows": points.rows, "other_bytes": cells.metrics["windows"] * _BYTES_PER_WINDOW}
+    met = join_skewed(_GRID.home(points.frame), cells.frame, _GRID.keys, "left", **sizes)
+    return met.select(*points.frame.columns, F.get(F.filter("windows", claims), 0).alias("claim"))
+
 
 def _sides(km: float, ms: int) -> dict[str, float]:
     """The sides of a box in the units of each dimension."""
@@ -169,13 +190,15 @@ def _certain_mainshocks(still_open: DataFrame) -> DataFrame:
     columns = still_open.columns
 
     def settle(tile: pd.DataFrame) -> pd.DataFrame:
-        mainshocks = tile if tile["is_guest"].all() else _sweep(tile)
+        mainshocks = _sweep(tile)
         return mainshocks.loc[~mainshocks["is_guest"], columns]
 
     ship_code_with_tasks()
     spread = tiled.repartition(shuffle_width(tiled.sparkSession), *_TILE)
-    rank = F.row_number().over(Window.partitionBy(*_TILE).orderBy(*_RANK))
-    strongest = spread.withColumn("rank", rank).where(F.col("rank") <= TILE_SPECKS)
+    by_tile = Window.partitionBy(*_TILE)
+    rank = F.row_number().over(by_tile.orderBy(*_RANK))
+    ranked = spread.withColumns({"rank": rank, "only_guests": F.every("is_guest").over(by_tile)})
+    strongest = ranked.where((F.col("rank") <= TILE_SPECKS) & ~F.col("only_guests"))
     return strongest.groupBy(*_TILE).applyInPandas(settle, still_open.schema)
 
 
