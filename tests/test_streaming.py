@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -188,3 +189,20 @@ def test_a_backlog_is_worked_through_in_order_in_several_batches(spark, folder,
     job.catch_up(landing, max_bytes=1)
     assert len(list(Path(job.folder, "checkpoint", "commits").glob("[0-9]*"))) == 3
     assert_matches_sql(job.result(), expected_sql.ALERTS, folder)
+
+
+def test_revisions_and_deletions_of_a_batch_share_one_rewrite(spark, warehouse, any_size):
+    stored = [event("gone"), event("revised"), event("back", "05-02"), event("alone", "05-01")]
+    stays = event("stays", "05-02")
+    bulk_load(warehouse, frame(spark, [*stored, stays]))
+    live = [event(key, "05-02", "05-22", mag=5.0) for key in ("revised", "back", "new")]
+    deleted = [event(key, None, "05-20", status="deleted") for key in ("gone", "back", "alone")]
+    rows = [delivery(n, "05-23", version) for n, version in enumerate(live + deleted)]
+
+    warehouse.raw.rewrite_dates = Mock(wraps=warehouse.raw.rewrite_dates)
+    job = withdrawals.DeliveryIngest(warehouse)
+    job.apply(frame(spark, rows, DELIVERY), 0)
+    assert warehouse.raw.rewrite_dates.call_count == 1
+    assert by_id(warehouse.raw.read().drop("event_date")) == {r["id"]: r for r in [*live, stays]}
+    expected = [(on("05-02"), "<3.5", 1, 10.0), (on("05-02"), ">=4.5", 3, 10.0)]
+    assert sorted(tuples(job.result())) == expected

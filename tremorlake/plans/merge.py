@@ -8,7 +8,7 @@ therefore looks at the whole table, but only at its ids and versions.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -54,12 +54,19 @@ class MergeReport:
         return self.inserted + self.replaced
 
 
-def merge_batch(warehouse: Warehouse, batch: DataFrame, arrival: Sequence[str] = ()) -> MergeReport:
+def merge_batch(
+    warehouse: Warehouse,
+    batch: DataFrame,
+    arrival: Sequence[str] = (),
+    rewrite: Callable[[frozenset[date], DataFrame], None] | None = None,
+) -> MergeReport:
     """Stage a batch and upsert it into raw, by the rules of ``operators.upsert``.
 
     With ``arrival``, the integer columns of that name divide the rows into many batches, which
-    take effect in that order.
+    take effect in that order. If the batch changes raw, ``rewrite`` is called in place of its
+    ``rewrite_dates``, so that a caller can make further changes in the same write.
     """
+    rewrite = rewrite or warehouse.raw.rewrite_dates
     warehouse.prepare()
     staged = warehouse.stage(batch, keep=arrival)
     with short_lived(), defaulting(warehouse.spark, _EVEN_SCANS):
@@ -70,7 +77,7 @@ def merge_batch(warehouse: Warehouse, batch: DataFrame, arrival: Sequence[str] =
         touched = losing | frozenset(changes.metrics["new_dates"])
         if touched:
             warehouse.mark_stale(touched)
-            warehouse.raw.rewrite_dates(losing, _new_content(stored, changes, losing))
+            rewrite(losing, _new_content(stored, changes, losing))
     inserted, replaced = changes.rows - changes.metrics["replaced"], changes.metrics["replaced"]
     raw_total = stored_rows + inserted
     report = MergeReport(staged.rows, staged_ids, inserted, replaced, raw_total, touched)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,22 +52,31 @@ def standing_deletions(deliveries: DataFrame) -> Saved:
 
 
 def find_withdrawn(warehouse: Warehouse, deletions: Saved) -> Saved:
-    """The ids and ``dates`` of the stored events that are older than their deletion."""
+    """The ids, versions and ``dates`` of the stored events that are older than their deletion."""
     stored = prefilter_by_id(warehouse.raw.read(), deletions.frame, deletions.metrics["id_bytes"])
     return save(
-        stored.join(deletions.frame, "id").where(is_withdrawn()).select("id", DATE),
+        stored.join(deletions.frame, "id").where(is_withdrawn()).select("id", "updated", DATE),
         dates=F.collect_set(DATE),
         id_bytes=key_bytes("id"),
     )
 
 
-def remove_events(warehouse: Warehouse, gone: Saved) -> None:
-    """Rewrite raw without what ``find_withdrawn`` found, and mark those dates as stale."""
-    if dates := gone.metrics["dates"]:
-        warehouse.mark_stale(dates)
-        ids = broadcast_if_small(gone.frame.select("id"), gone.metrics["id_bytes"])
-        kept = warehouse.raw.read_dates(dates).join(ids, "id", "left_anti")
-        warehouse.raw.rewrite_dates(dates, kept)
+def remove_events(
+    warehouse: Warehouse, gone: Saved, dates: Collection[date] = (), rows: DataFrame | None = None
+) -> None:
+    """Rewrite raw without what ``find_withdrawn`` found, and mark those dates as stale.
+
+    ``dates`` and ``rows`` are those of another ``rewrite_dates``, which is done in the same write.
+    Newer versions that it brings stay.
+    """
+    if losing := set(gone.metrics["dates"]):
+        warehouse.mark_stale(losing)
+        stored = warehouse.raw.read_dates(losing - set(dates))
+        content = stored if rows is None else stored.unionByName(rows)
+        versions = broadcast_if_small(gone.frame.drop(DATE), gone.metrics["id_bytes"])
+        rows = content.join(versions, ["id", "updated"], "left_anti").select(*stored.columns)
+    if rows is not None:
+        warehouse.raw.rewrite_dates(losing | set(dates), rows)
 
 
 def withdraw_events(warehouse: Warehouse, deliveries: DataFrame) -> WithdrawalReport:

@@ -6,6 +6,8 @@ of it. This job remembers the latest deletion of every id, and admits no version
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -49,11 +51,17 @@ class DeliveryIngest(StreamJob):
 
     def apply(self, deliveries: DataFrame, batch_id: int) -> None:
         """Bring one micro-batch into both tables. Doing so again changes nothing."""
+        self.warehouse.prepare()
         with short_lived():
             batch = save(deliveries, **id_summary())
             deletions = self._remember_deletions(batch, batch_id)
-            merge_batch(self.warehouse, self._admitted(batch, deletions), ARRIVAL)
-            remove_events(self.warehouse, find_withdrawn(self.warehouse, deletions))
+            # No admitted version is outdated, so what has to go is known before the upsert, and
+            # one write serves both.
+            gone = find_withdrawn(self.warehouse, deletions)
+            remove = partial(remove_events, self.warehouse, gone)
+            merged = merge_batch(self.warehouse, self._admitted(batch, deletions), ARRIVAL, remove)
+            if not merged.affected:
+                remove()
         refresh_stale_dates(self.warehouse)
 
     def result(self) -> DataFrame:
