@@ -5,14 +5,17 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tests.rows import body, by_id, event, feature, frame, page, tuples
 from tests.storage import files_by_date, stopping_at
 from tremorlake.errors import MissingRequiredField, UnsafeSchemaChange
-from tremorlake.plans.batch import run_etl
+from tremorlake.plans import queries
+from tremorlake.plans.batch import read_batch, run_etl
 from tremorlake.plans.merge import bulk_load, merge_batch
 from tremorlake.schema import EVENT, RAW_TABLE, SAVED_PAGE
+from tremorlake.session import core_count
 from tremorlake.streaming.ingest import PageIngest
 from tremorlake.tables.dated import DatedTable
 from tremorlake.tables.evolution import add_columns, evolve, widen_column
@@ -115,3 +118,19 @@ def test_a_load_absorbs_drift_and_loses_no_page(spark, warehouse, tmp_path, is_s
     assert load(2, c=45.5) == ("double", {"a": 45, "b": None, "c": 45.5})
     with pytest.raises(Exception, match="values of felt are not numbers"):
         load(3, d="many")
+
+
+def test_a_month_whose_pages_lie_in_one_file_is_parsed_on_all_cores(spark, tmp_path, monkeypatch):
+    tasks, count = [], 20 * core_count(spark)
+
+    def counted(warehouse, pages, wanted):
+        tasks.append(pages.select(F.spark_partition_id()).distinct().count())
+        return read_batch(warehouse, pages, wanted)
+
+    monkeypatch.setattr(queries, "read_batch", counted)
+    pages = [page(n, body(feature(event(f"e{n}"), gap=0.5))) for n in range(count)]
+    frame(spark, pages, SAVED_PAGE).coalesce(1).write.parquet(f"{tmp_path}/feed_pages.parquet")
+    frame(spark, [event("old")]).write.parquet(f"{tmp_path}/raw_events.parquet")
+    [month] = tuples(queries.schema_drift_load(spark, str(tmp_path)))
+    assert month[1:] == (0, "double", count + 1, count, count / 2)
+    assert tasks == [core_count(spark)]

@@ -26,16 +26,12 @@ from tremorlake.operators.upsert import (
 )
 from tremorlake.scratch import Saved, save, short_lived
 from tremorlake.session import defaulting
-from tremorlake.tables.dated import DATE, on_dates
+from tremorlake.tables.dated import DATE, EVEN_SCANS, on_dates
 from tremorlake.tables.evolution import conform
 from tremorlake.tables.warehouse import Warehouse, refuse_nulls, required_null_counts
 
 log = logging.getLogger(__name__)
 
-# Spark deals files to tasks as if each were 4 MB larger than it is. Among the small files of quiet
-# dates, that would put all the busy dates into one task.
-_EVEN_SCANS = {"spark.sql.files.openCostInBytes": "256k"}
-
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -69,7 +65,7 @@ def merge_batch(
     rewrite = rewrite or warehouse.raw.rewrite_dates
     warehouse.prepare()
     staged = warehouse.stage(batch, keep=arrival)
-    with short_lived(), defaulting(warehouse.spark, _EVEN_SCANS):
+    with short_lived(), defaulting(warehouse.spark, EVEN_SCANS):
         stored = warehouse.raw.read()
         stored_rows = stored.count()
         changes, staged_ids = _plan(stored, staged, arrival)

@@ -24,7 +24,7 @@ from tremorlake.plans.workspace import empty_warehouse, seeded_warehouse
 from tremorlake.schema import GAP
 from tremorlake.scope import DEFAULT_SCOPE, Scope
 from tremorlake.scratch import save, short_lived
-from tremorlake.session import small_frame
+from tremorlake.session import core_count, small_frame
 from tremorlake.sources import dataset
 from tremorlake.sources.deliveries import flatten_deliveries
 from tremorlake.sources.recorded import RecordedFeed
@@ -191,7 +191,9 @@ def schema_drift_load(spark: SparkSession, folder: str) -> DataFrame:
         due = fetches.frame.where(F.col("load_month") == month)
         with short_lived():
             own_pages = join_skewed(pages, due, ["fetch_id"], "semi", deal_by=["page_id"], **sizes)
-            fetched = read_batch(warehouse, own_pages, F.lit(True))
+            # A month's pages lie together in a few files, whose tasks would do all the parsing.
+            spread = own_pages.repartition(core_count(spark), "page_id")
+            fetched = read_batch(warehouse, spread, F.lit(True))
             if fetched.count:
                 merge_batch(warehouse, fetched.events)
         stored = warehouse.raw.read()

@@ -38,6 +38,13 @@ ROWS_PER_FILE = 4_000_000
 SMALL_WRITE_ROWS = 500_000
 SMALL_WRITE_TASKS = 32
 
+# Spark deals files to tasks as if each were 4 MB larger than it is. Among the small files of quiet
+# dates, that would put all the busy dates into one task.
+EVEN_SCANS = {"spark.sql.files.openCostInBytes": "256k"}
+
+# Spark's default, INT96, is larger and has to be converted value by value.
+_PLAIN_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def on_dates(dates: Collection[date | str]) -> Column:
     """Whether a row lies on one of some dates."""
@@ -185,7 +192,8 @@ class DatedTable:
         """
         copy = files.OwnFolder(self.spark, self.meta_path, "rewrite")
         tasks = {"tasks": F.max(TASK) + 1} if TASK in rows.columns else {}
-        saved = save_to(rows, copy.path, dates=F.collect_set(DATE), **tasks)
+        with defaulting(rows.sparkSession, EVEN_SCANS | _PLAIN_TIMES):
+            saved = save_to(rows, copy.path, dates=F.collect_set(DATE), **tasks)
         rewrite = {
             "folder": copy.name,
             "rows": saved.rows,
